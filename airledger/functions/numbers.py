@@ -34,6 +34,21 @@ def percentage(part: str, whole: str) -> str:
     return f"(100D * {part} / {whole})"
 
 
+def clamp(value: str, low: float, high: float) -> str:
+    """The value held within two bounds. Null stays null."""
+    return f"if({value} IS NULL, NULL, greatest({double(low)}, least({double(high)}, {value})))"
+
+
+def signed_log(value: str) -> str:
+    """A logarithm that also takes the zero and negative values that instruments report, and tames spikes."""
+    return f"(signum({value}) * log1p(abs({value})))"
+
+
+def signed_exp(value: str) -> str:
+    """The inverse of `signed_log`, always finite."""
+    return f"(signum({value}) * expm1(least(abs({value}), 700D)))"
+
+
 def denoised(value: str) -> str:
     """The value at eight decimals, which is the same whatever order it was summed in."""
     return f"(rint(({value}) * 1e8) / 1e8 + 0D)"

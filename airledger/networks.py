@@ -3,7 +3,7 @@
 One normalisation path serves every network, so supporting another means describing it here.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 QUANTITY_GROUPS = ("dust", "voc", "wind")
@@ -11,13 +11,18 @@ PERIODS = ("year", "24hr", "1hr")
 REPORT_YEARS = (2019, 2020, 2021, 2022, 2023)
 KMH_PER_MS = 3.6
 
+# Two factors of the published reports are physically doubtful: they leave nsw nitrogen dioxide in pphm
+# and understate qld ozone tenfold. These are the physical factors to µg/m³.
+CORRECTED_FACTORS = {"qld": {"o3": 2140}, "nsw": {"no2": 18.8}}
+
 
 @dataclass(frozen=True)
 class Measure:
-    """One instrument's column: its raw name, its header in source files and its unit conversion."""
+    """One instrument's column: its raw name, its source header, and the factor to its reported unit."""
 
     name: str
     header: str
+    unit: str = ""
     factor: float = 1.0
     group: str | None = None
     converted_name: str | None = None
@@ -91,15 +96,21 @@ class Network:
             if limit.period == period and limit.measure in wanted
         }
 
-    def with_factors(self, factors: Mapping[str, float]) -> "Network":
-        """The same network with some unit factors replaced."""
-        measures = (replace(each, factor=factors.get(each.name, each.factor)) for each in self.measures)
-        return replace(self, measures=tuple(measures))
+    def with_measure(self, name: str, **changes) -> "Network":
+        """The same network with some fields of one measure replaced."""
+        changed = replace(self.measure(name), **changes)
+        return replace(self, measures=tuple(changed if m == self.measure(name) else m for m in self.measures))
+
+    def corrected(self) -> "Network":
+        """The same network with its doubtful factors replaced by the `CORRECTED_FACTORS`."""
+        network = self
+        for name, factor in CORRECTED_FACTORS.get(self.name, {}).items():
+            network = network.with_measure(name, factor=factor, unit="ug/m3")
+        return network
 
     def with_wind_in_kmh(self) -> "Network":
         """The same network reporting its wind speed, logged in m/s, as ``wind_speed_kmh``."""
-        speed = replace(self.measure("wind_speed"), factor=KMH_PER_MS, converted_name="wind_speed_kmh")
-        return replace(self, measures=tuple(speed if m.name == speed.name else m for m in self.measures))
+        return self.with_measure("wind_speed", unit="km/h", factor=KMH_PER_MS, converted_name="wind_speed_kmh")
 
 
 def _limits(daily_pm2_5: float) -> tuple[Limit, ...]:
@@ -122,26 +133,26 @@ def _limits(daily_pm2_5: float) -> tuple[Limit, ...]:
 QLD = Network(
     name="qld",
     measures=(
-        Measure("wind_dir", "Wind Direction (degTN)", group="wind"),
-        Measure("wind_speed", "Wind Speed (m/s)", group="wind"),
-        Measure("wind_dir_std", "Wind Sigma Theta (deg)"),
-        Measure("wind_speed_std", "Wind Speed Std Dev (m/s)"),
-        Measure("air_temp", "Air Temperature (degC)"),
-        Measure("humidity", "Relative Humidity (%)"),
-        Measure("nitrogen_oxide", "Nitrogen Oxide (ppm)", 1248),
-        Measure("no2", "Nitrogen Dioxide (ppm)", 1880, "dust"),
-        Measure("nox", "Nitrogen Oxides (ppm)", 1311.2),
-        Measure("so2", "Sulfur Dioxide (ppm)", 2620, "dust"),
-        Measure("pm10", "PM10 (ug/m^3)", group="dust"),
-        Measure("pm2_5", "PM2.5 (ug/m^3)", group="dust"),
-        Measure("visibility_particles", "Visibility-reducing Particles (Mm^-1)"),
-        Measure("nitric_oxide", "Nitric Oxide (ppm)", 1248),
-        Measure("pressure", "Barometric Pressure (hPa)"),
-        Measure("o3", "Ozone (ppm)", 214),
-        Measure("benzene", "Benzene (ppb)", 3.2, "voc"),
-        Measure("toluene", "Toluene (ppb)", 3.77, "voc"),
-        Measure("xylenes", "Xylenes (total) (ppb)", 4.34, "voc"),
-        Measure("formaldehyde", "Formaldehyde (ppb)", 1.23),
+        Measure("wind_dir", "Wind Direction (degTN)", "deg", group="wind"),
+        Measure("wind_speed", "Wind Speed (m/s)", "m/s", group="wind"),
+        Measure("wind_dir_std", "Wind Sigma Theta (deg)", "deg"),
+        Measure("wind_speed_std", "Wind Speed Std Dev (m/s)", "m/s"),
+        Measure("air_temp", "Air Temperature (degC)", "degC"),
+        Measure("humidity", "Relative Humidity (%)", "%"),
+        Measure("nitrogen_oxide", "Nitrogen Oxide (ppm)", "ug/m3", 1248),
+        Measure("no2", "Nitrogen Dioxide (ppm)", "ug/m3", 1880, "dust"),
+        Measure("nox", "Nitrogen Oxides (ppm)", "ug/m3", 1311.2),
+        Measure("so2", "Sulfur Dioxide (ppm)", "ug/m3", 2620, "dust"),
+        Measure("pm10", "PM10 (ug/m^3)", "ug/m3", group="dust"),
+        Measure("pm2_5", "PM2.5 (ug/m^3)", "ug/m3", group="dust"),
+        Measure("visibility_particles", "Visibility-reducing Particles (Mm^-1)", "1/Mm"),
+        Measure("nitric_oxide", "Nitric Oxide (ppm)", "ug/m3", 1248),
+        Measure("pressure", "Barometric Pressure (hPa)", "hPa"),
+        Measure("o3", "Ozone (ppm)", "ug/m3", 214),
+        Measure("benzene", "Benzene (ppb)", "ug/m3", 3.2, "voc"),
+        Measure("toluene", "Toluene (ppb)", "ug/m3", 3.77, "voc"),
+        Measure("xylenes", "Xylenes (total) (ppb)", "ug/m3", 4.34, "voc"),
+        Measure("formaldehyde", "Formaldehyde (ppb)", "ug/m3", 1.23),
     ),
     limits=_limits(daily_pm2_5=20),
 )
@@ -150,14 +161,14 @@ QLD = Network(
 NSW = Network(
     name="nsw",
     measures=(
-        Measure("wind_dir", "WDR", group="wind"),
-        Measure("wind_speed", "WSP", KMH_PER_MS, "wind", converted_name="wind_speed_kmh"),
-        Measure("air_temp", "TEMP"),
-        Measure("no2", "NO2", group="dust"),
-        Measure("pm10", "PM10", group="dust"),
-        Measure("pm2_5", "PM2.5", group="dust"),
-        Measure("humidity", "HUMID"),
-        Measure("rain", "RAIN"),
+        Measure("wind_dir", "WDR", "deg", group="wind"),
+        Measure("wind_speed", "WSP", "km/h", KMH_PER_MS, "wind", converted_name="wind_speed_kmh"),
+        Measure("air_temp", "TEMP", "degC"),
+        Measure("no2", "NO2", "pphm", group="dust"),
+        Measure("pm10", "PM10", "ug/m3", group="dust"),
+        Measure("pm2_5", "PM2.5", "ug/m3", group="dust"),
+        Measure("humidity", "HUMID", "%"),
+        Measure("rain", "RAIN", "mm"),
     ),
     limits=_limits(daily_pm2_5=25),
     token_headers=True,
@@ -167,10 +178,6 @@ NSW = Network(
 
 NETWORKS = (QLD, NSW)
 
-# Two factors of the published reports are physically doubtful: they leave nsw nitrogen dioxide in pphm
-# and understate qld ozone tenfold. These are the physical ones, for use with `Network.with_factors`.
-CORRECTED_FACTORS = {"qld": {"o3": 2140}, "nsw": {"no2": 18.8}}
-
 
 def network_named(name: str) -> Network:
     """One of the built-in `NETWORKS`."""

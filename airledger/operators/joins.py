@@ -11,6 +11,9 @@ from airledger.session import checkpoint
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 5_000_000
 
+# One monitor logs 8,784 rows a year. A station above this size pools many monitors and has no bound.
+MAX_STATION_ROWS = 500_000
+
 
 def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether a narrow table is small enough to send to every executor. Counting stops at the bound."""
@@ -51,6 +54,20 @@ def lookup_join(
     return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_crowded(
+    rows: DataFrame, key: str, max_rows: int, census: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with at most ``max_rows`` rows, which fit one task, and those of any other keys.
+
+    ``census`` is a cheaper table to count instead, such as the raw lines behind some readings.
+    """
+    sizes = (rows if census is None else census).groupBy(key).count()
+    crowded = checkpoint(sizes.where(f"count > {max_rows}").select(key))
+    if crowded.isEmpty():
+        return rows, None
+    return lookup_join(rows, crowded, [key], "left_anti"), lookup_join(rows, crowded, [key], "left_semi")
+
+
 def with_area(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``area_id`` to rows already aggregated per station, leaving out stations without an area."""
     return rows.join(stations.where("area_id IS NOT NULL").select("station_id", "area_id"), "station_id")

@@ -13,7 +13,7 @@ from airledger.functions import clock
 from airledger.functions.literals import double
 from airledger.functions.numbers import finite, is_finite
 from airledger.networks import Network
-from airledger.operators.grouping import computed_once, union_extracts
+from airledger.operators.grouping import computed_once, stack_measures, union_extracts
 
 # The headers of the two clock columns in source files, and their raw names.
 CLOCK_HEADERS = {"Date": "date_text", "Time": "time_text"}
@@ -119,6 +119,13 @@ def to_readings(
     return convert_units(timed, network, measures, keep=[*keep, "ts"])
 
 
+def measure_values(readings: DataFrame) -> DataFrame:
+    """Readings in long form: a row per value that isn't missing, with ``measure`` and ``value``."""
+    measures = select_measures(readings)
+    others = [name for name in readings.columns if name not in measures]
+    return stack_measures(readings, others, measures).where("value IS NOT NULL")
+
+
 def unreadable_rows(raw: DataFrame, network: Network) -> DataFrame:
     """The raw rows that `to_readings` leaves out for their time, unchanged and with a ``reason``."""
     failed = with_timestamp(raw, network).where("ts IS NULL")

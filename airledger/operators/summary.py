@@ -12,7 +12,6 @@ from airledger.functions.numbers import round_report
 from airledger.networks import PERIODS
 from airledger.operators.filters import filter_years
 from airledger.operators.grouping import (
-    STATION,
     STATION_DAY,
     STATION_YEAR,
     aggregate,
@@ -20,19 +19,15 @@ from airledger.operators.grouping import (
     stack_measures,
     struct_array,
 )
-from airledger.operators.joins import lookup_join
+from airledger.operators.joins import MAX_STATION_ROWS, split_crowded
 from airledger.operators.normalize import select_measures
 from airledger.operators.ordering import rank_descending
 from airledger.operators.percentiles import bounded_distribution, spread_distribution
-from airledger.session import checkpoint
 
 P90 = 0.9
 YEAR_KEYS = ("station_id", "year")
 STATISTICS = ("annual_mean", "hourly_max", "hourly_p90", "daily_max", "daily_p90")
 
-# One monitor logs 8,784 rows a year. A station above this size pools many monitors and has no bound.
-MAX_STATION_ROWS = 500_000
-
 
 def daily_mean(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per station and calendar day that has rows: their number and each measure's mean."""
@@ -60,19 +55,14 @@ def hourly_distribution(
     """Per station and year, the mean, maximum and exact percentile of all values.
 
     Rows are counted per station first. Stations within ``max_station_rows`` are sorted in memory and
-    the others are ranked across the cluster. ``census`` is a cheaper table to count, such as the raw
-    lines behind the readings; it must hold at least as many rows for every station.
+    the others are ranked across the cluster. ``census`` is as in `split_crowded`.
     """
     rows = readings.selectExpr(*STATION_YEAR, *measures)
-    sizes = aggregate(readings if census is None else census, STATION, "count(*) AS n")
-    crowded = checkpoint(sizes.where(f"n > {max_station_rows}").select(*STATION))
-    if crowded.isEmpty():
-        return bounded_distribution(rows, YEAR_KEYS, measures, fraction)
-    ordinary = lookup_join(rows, crowded, STATION, "left_anti")
-    pooled = lookup_join(rows, crowded, STATION, "left_semi")
-    return bounded_distribution(ordinary, YEAR_KEYS, measures, fraction).unionByName(
-        spread_distribution(pooled, YEAR_KEYS, measures, fraction)
-    )
+    ordinary, crowded = split_crowded(rows, "station_id", max_station_rows, census)
+    years = bounded_distribution(ordinary, YEAR_KEYS, measures, fraction)
+    if crowded is None:
+        return years
+    return years.unionByName(spread_distribution(crowded, YEAR_KEYS, measures, fraction))
 
 
 def interleave_stats(distribution: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -83,6 +73,13 @@ def interleave_stats(distribution: DataFrame, measures: Sequence[str]) -> DataFr
     return distribution.selectExpr(*YEAR_KEYS, *columns)
 
 
+def _measures_of(readings: DataFrame, measures: Sequence[str] | None) -> Sequence[str]:
+    measures = select_measures(readings) if measures is None else measures
+    if not measures:
+        raise ValueError("there is no measure to summarise")
+    return measures
+
+
 def summarize(
     readings: DataFrame,
     period: str = "year",
@@ -96,9 +93,7 @@ def summarize(
     """
     if period not in PERIODS:
         raise ValueError(f"unknown period {period!r}; choose from {', '.join(PERIODS)}")
-    measures = select_measures(readings) if measures is None else measures
-    if not measures:
-        raise ValueError("there is no measure to summarise")
+    measures = _measures_of(readings, measures)
     if period == "year":
         return annual_mean(readings, measures)
     if period == "24hr":
@@ -107,9 +102,10 @@ def summarize(
 
 
 def yearly_statistics(
-    readings: DataFrame, measures: Sequence[str], census: DataFrame | None = None
+    readings: DataFrame, measures: Sequence[str] | None = None, census: DataFrame | None = None
 ) -> DataFrame:
     """All five unrounded `STATISTICS` side by side, per station, year and measure that has a value."""
+    measures = _measures_of(readings, measures)
     hourly = hourly_distribution(readings, measures, census=census).alias("hourly")
     daily = daily_distribution(readings, measures).alias("daily")
     statistics = stack_measures(

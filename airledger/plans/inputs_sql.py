@@ -79,6 +79,16 @@ def statistics_of(values: str) -> str:
           GROUP BY ALL) USING (station_id, year, measure))"""
 
 
+def reported_statistics_of(values: str) -> str:
+    """A statement for `statistics_of`, rounded."""
+    figures = each("annual_mean, hourly_max, hourly_p90, daily_max, daily_p90", rounded("{m}") + " AS {m}")
+    return f"SELECT station_id, year, measure, {figures} FROM {statistics_of(values)}"
+
+
+# A template for the finite decimal number in a text cell.
+NUMBER = r"""CASE WHEN regexp_full_match({m}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+    AND isfinite(try_cast({m} AS DOUBLE)) THEN try_cast({m} AS DOUBLE) END"""
+
 _FINITE = "CASE WHEN isfinite({m}) THEN {m} END AS {m}"
 _QLD_CONVERTED = ", ".join(
     f"CASE WHEN isfinite({name}) THEN {name} * {factor}e0 END AS {name}" for name, factor in QLD_FACTORS.items()

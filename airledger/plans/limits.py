@@ -59,7 +59,7 @@ def corrected_factor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How yearly results would change if the doubtful unit factors were replaced by the physical ones."""
 
     def impact(network: Network, measure: str, corrected: float) -> DataFrame:
-        unconverted = valued_readings(spark, data_dir, network.with_factors({measure: 1}), [measure])
+        unconverted = valued_readings(spark, data_dir, network.with_measure(measure, factor=1), [measure])
         factors = {"listed": network.measure(measure).factor, "corrected": corrected}
         return criteria.factor_impact(unconverted, measure, factors, network.criteria("1hr").get(measure))
 

@@ -19,6 +19,14 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(configuration)
 
+    def uri(self) -> str:
+        """The folder's full URI, with the scheme of the cluster's default file system if it had none."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
+    def make(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a pattern."""
         found = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []

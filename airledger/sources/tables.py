@@ -65,7 +65,7 @@ def _settings(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
 def _measure(entry: Row) -> Measure:
     if not re.fullmatch(r"[A-Za-z]\w*", entry.measure, re.ASCII):
         raise ValueError(f"measure_headers names {entry.measure!r}, which is not a plain column name")
-    return Measure(entry.measure, entry.header_text, entry.factor, entry.quantity_group)
+    return Measure(entry.measure, entry.header_text, factor=entry.factor, group=entry.quantity_group)
 
 
 def configured_networks(spark: SparkSession, data_dir: str, with_limits: bool = False) -> dict[str, Network]:
