@@ -47,6 +47,14 @@ def assess_criteria(spark: SparkSession, data_dir: str, output: str | None = Non
     return save_table(verdicts, f"{output or new_folder(spark, 'assessment')}/assessment")
 
 
+def assess_criteria_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts under the physical unit factors, in which nsw nitrogen dioxide meets its limits in µg/m³."""
+    return each_network(
+        lambda network: criteria.assess_criteria(readings(spark, data_dir, network), network),
+        [network.corrected() for network in configured_networks(spark, data_dir, with_limits=True).values()],
+    )
+
+
 def exceedance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings and days above each short-term limit in the ``criteria`` table, per station and year."""
     return each_network(

@@ -50,6 +50,13 @@ SELECT network, station_id, year, measure, avg_period, max(value) AS value, crit
        max(value) > criterion + 1e-9 AS exceeds
 FROM assessed GROUP BY 1, 2, 3, 4, 5, criterion"""
 
+ASSESS_CRITERIA_CORRECTED = f"""WITH listed AS (FROM measure_headers)
+FROM (WITH measure_headers AS (
+          SELECT * REPLACE (CASE network || ' ' || measure WHEN 'qld o3' THEN 2140 WHEN 'nsw no2' THEN 18.8e0
+                                 ELSE factor END AS factor)
+          FROM listed)
+      FROM ({ASSESS_CRITERIA}))"""
+
 EXCEEDANCE_COUNTS = f"""WITH {_ASSESSED}
 SELECT network, station_id, year, measure, avg_period, count(*) AS n_assessed,
        count(*) FILTER (value > criterion + 1e-9) AS n_exceeding

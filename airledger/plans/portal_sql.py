@@ -4,7 +4,7 @@ Pages are read with regular expressions here, independently of the HTML parser t
 decode only the character entities in `_ENTITIES` and expect every link to be closed.
 """
 
-from airledger.plans.inputs_sql import NUMBER, QLD_TS, reported_statistics_of
+from airledger.plans.inputs_sql import NUMBER, QLD_MEASURES, QLD_TS, each, reported_statistics_of
 
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "''", "&#39;": "''", "&nbsp;": "\xa0", "&amp;": "&"}
 _INSIDE_TAG = """(?:"[^"]*"|''[^'']*''|[^>"''])*"""
@@ -87,6 +87,9 @@ CATALOG_MANIFEST = f"""WITH {_CRAWL}
 SELECT station_id, year, url, http_status, coalesce(http_status = 200, false) AS available
 FROM catalogs LEFT JOIN web_responses USING (url)"""
 
+FETCH_MANIFEST = f"""WITH {_CRAWL}
+SELECT DISTINCT url, http_status, content_type, body FROM catalogs LEFT JOIN web_responses USING (url)"""
+
 EXTRACT_LINKS = f"WITH {_LINKS} SELECT * EXCLUDE (content_type) FROM links WHERE content_type = 'text/html'"
 
 FIRST_DOWNLOAD_LINK = f"""
@@ -123,6 +126,15 @@ SELECT url, col_no, header, measure, count(line_no) FILTER (cell IN ('', 'n/a',
             ELSE 'float' END AS kind
 FROM cells GROUP BY 1, 2, 3, 4"""
 
+_MEASURE_CELL = NUMBER.format(m="cells[{m}_at]") + " AS {m}"
+
+PARSE_CSV_PAYLOADS = f"""WITH {CSV}
+SELECT url, line_no, date_text, time_text, {each(QLD_MEASURES, _MEASURE_CELL)}
+FROM csv_lines
+JOIN (SELECT url, {each(QLD_MEASURES, "min(col_no) FILTER (measure = '{m}') AS {m}_at")}
+      FROM csv_columns GROUP BY 1) USING (url)
+WHERE content_type = 'text/csv'"""
+
 QLD_PORTAL_INGEST = f"""WITH {_CRAWL}, {CSV}
 SELECT station_id, csv_url, ts, year(ts)::INT AS year, measure, value FROM routes JOIN csv_values ON url = csv_url"""
 

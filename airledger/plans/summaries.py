@@ -50,6 +50,21 @@ def annual_mean(spark: SparkSession, data_dir: str, groups: Sequence[str] = POLL
     return yearly_summary(spark, data_dir, "year", groups)
 
 
+def nsw_summary_24hr(spark: SparkSession, data_dir: str, groups: Sequence[str] = ("dust",)) -> DataFrame:
+    """The highest and the 90th-percentile daily mean of every nsw station and year."""
+    return yearly_summary(spark, data_dir, "24hr", groups, "nsw")
+
+
+def nsw_summary_1hr(spark: SparkSession, data_dir: str, groups: Sequence[str] = ("dust",)) -> DataFrame:
+    """The highest and the 90th-percentile hourly value of every nsw station and year."""
+    return yearly_summary(spark, data_dir, "1hr", groups, "nsw")
+
+
+def nsw_annual_mean(spark: SparkSession, data_dir: str, groups: Sequence[str] = ("dust",)) -> DataFrame:
+    """The mean of all values of every nsw station and year."""
+    return yearly_summary(spark, data_dir, "year", groups, "nsw")
+
+
 def daily_mean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The calendar-day pollutant means of every qld station, stored split by year."""
     days = summary.daily_mean(readings(spark, data_dir, QLD, POLLUTANTS), POLLUTANTS)

@@ -2,6 +2,7 @@
 
 from airledger.plans.inputs_sql import (
     DUST,
+    NSW,
     POLLUTANTS,
     QLD,
     QLD_MEASURES,
@@ -27,6 +28,16 @@ ANNUAL_MEAN = f"WITH {QLD} SELECT station_id, year, {each(POLLUTANTS, _MEAN)} FR
 
 YEARLY_SUMMARY = f"WITH {QLD} SELECT station_id, year, {each(QLD_MEASURES, _MEAN)} FROM qld GROUP BY 1, 2"
 
+_NSW_DUST = "no2, pm10, pm2_5"
+
+NSW_SUMMARY_24HR = f"""WITH {NSW}
+SELECT station_id, year, {each(_NSW_DUST, _MAX_AND_P90)}
+FROM (SELECT station_id, year, {each(_NSW_DUST, "avg({m}) AS {m}")} FROM nsw GROUP BY 1, 2, date) GROUP BY 1, 2"""
+
+NSW_SUMMARY_1HR = f"WITH {NSW} SELECT station_id, year, {each(_NSW_DUST, _MAX_AND_P90)} FROM nsw GROUP BY 1, 2"
+
+NSW_ANNUAL_MEAN = f"WITH {NSW} SELECT station_id, year, {each(_NSW_DUST, _MEAN)} FROM nsw GROUP BY 1, 2"
+
 TRANSPOSE_SUMMARY = f"""WITH {QLD}
 SELECT station_id, measure, statistic,
        {each("2019, 2020, 2021, 2022, 2023", "max(figure) FILTER (year = {m}) AS y{m}")}

@@ -18,6 +18,11 @@ def climate_table(spark: SparkSession, data_dir: str, years: Sequence[int] = REP
     return climate.climate_table(readings(spark, data_dir, NSW, _CLIMATE), years)
 
 
+def pivot_months(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+    """The nsw climate tables ready to print: months as columns, and figures as text with two decimals."""
+    return climate.format_months(climate.pivot_months(climate_table(spark, data_dir, years)))
+
+
 def climate_anomalies(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
     """How much warmer or wetter each month was at an nsw station than its normal over some years."""
     return climate.climate_anomalies(readings(spark, data_dir, NSW, _CLIMATE), years)

@@ -1,7 +1,8 @@
 """DuckDB statements of the climate tables, wind roses and calms."""
 
-from airledger.plans.inputs_sql import BINNED, DUST, NSW, QLD, SECTOR, SPEED_BIN, rounded, values_of
+from airledger.plans.inputs_sql import BINNED, DUST, NSW, QLD, SECTOR, SPEED_BIN, each, rounded, values_of
 
+_MONTHS = "jan, feb, mar, apr, may, jun, jul, aug, sep, oct, nov, dec, annual"
 _CALM_PCT = "100e0 * count(*) FILTER (wind_speed = 0) / count(*)"
 
 
@@ -29,6 +30,15 @@ JOIN (SELECT station_id, statistic, max(value) AS highest, min(value) AS lowest
       FROM figures WHERE month > 0 GROUP BY ALL) USING (station_id, statistic))"""
 
 
+def climate_by_month_of(table: str, figure: str = "value") -> str:
+    """A statement for `climate_of` with a column per month, holding an expression of its value."""
+    column = f"max({figure}) FILTER (lower(label) = '{{m}}') AS \"{{m}}\""
+    return f"""SELECT station_id, statistic, {each(_MONTHS, column)},
+       coalesce(string_agg(label, ',' ORDER BY month) FILTER (extreme = 'max'), '') AS max_months,
+       coalesce(string_agg(label, ',' ORDER BY month) FILTER (extreme = 'min'), '') AS min_months
+FROM {climate_of(table)} GROUP BY 1, 2"""
+
+
 def rose_of(table: str, keys: str) -> str:
     """The occupied wind rose cells per key."""
     return f"""(SELECT {keys}, {SECTOR} AS sector, {SPEED_BIN} AS speed_bin, count(*) AS n
@@ -43,6 +53,8 @@ def rose_with_calms_of(table: str, keys: str) -> str:
 
 CLIMATE_TABLE = f"WITH {NSW} FROM {climate_of('nsw')}"
 
+PIVOT_MONTHS = f"WITH {NSW} " + climate_by_month_of("nsw", "printf('%.2f', value)")
+
 CLIMATE_ANOMALIES = f"""WITH {NSW},
 days AS (SELECT station_id, year, month, max(air_temp) AS high, sum(rain) AS rain FROM nsw GROUP BY 1, 2, 3, date),
 months AS (SELECT station_id, year, month, avg(high) AS high, coalesce(sum(rain), 0) AS total

@@ -1,4 +1,7 @@
-"""The nsw workbooks: which exist, how they are read, and the reports made straight from them."""
+"""The nsw workbooks: which exist, how they are read, and the reports made straight from them.
+
+Workbooks come from the decoded ``nsw_workbooks`` table, or from the Excel files in ``folder`` if given.
+"""
 
 from collections.abc import Sequence
 
@@ -8,15 +11,21 @@ from airledger.jobs import workbooks as jobs
 from airledger.jobs.exports import download_exports
 from airledger.networks import NSW, REPORT_YEARS
 from airledger.plans.inputs import station_list
-from airledger.session import new_folder
+from airledger.session import checkpoint, new_folder
 from airledger.sources import export_form, web, workbooks
 from airledger.sources.tables import configured_networks, read_table
 from airledger.sources.workbooks import WORKBOOK_YEARS
 
 
-def _inputs(spark: SparkSession, data_dir: str, stations: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def _inputs(
+    spark: SparkSession, data_dir: str, stations: Sequence[str] = (), folder: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The named nsw stations, or all of them, and the decoded workbooks."""
-    return station_list(spark, data_dir, NSW, stations), read_table(spark, data_dir, "nsw_workbooks")
+    if folder:
+        books = checkpoint(workbooks.read_workbook_folder(spark, folder))
+    else:
+        books = read_table(spark, data_dir, "nsw_workbooks")
+    return station_list(spark, data_dir, NSW, stations), books
 
 
 def workbook_manifest(spark: SparkSession, data_dir: str, years: Sequence[int] = WORKBOOK_YEARS) -> DataFrame:
@@ -36,11 +45,12 @@ def nsw_workbook_ingest(
     data_dir: str,
     stations: Sequence[str] = (),
     years: Sequence[int] = WORKBOOK_YEARS,
+    folder: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The hourly readings in the nsw workbooks, without the rows that consecutive workbooks repeat."""
     output = output or new_folder(spark, "workbook-ingest")
-    return jobs.ingest_workbooks(*_inputs(spark, data_dir, stations), years, output)
+    return jobs.ingest_workbooks(*_inputs(spark, data_dir, stations, folder), years, output)
 
 
 def nsw_workbook_dust_report(
@@ -49,11 +59,12 @@ def nsw_workbook_dust_report(
     stations: Sequence[str] = (),
     years: Sequence[int] = WORKBOOK_YEARS,
     groups: Sequence[str] = ("dust",),
+    folder: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The yearly, 24-hour and 1-hour pollutant statistics of nsw stations, straight from their workbooks."""
     output = output or new_folder(spark, "dust-report")
-    return jobs.dust_report(*_inputs(spark, data_dir, stations), years, output, groups)
+    return jobs.dust_report(*_inputs(spark, data_dir, stations, folder), years, output, groups)
 
 
 def nsw_workbook_climate_report(
@@ -62,11 +73,12 @@ def nsw_workbook_climate_report(
     stations: Sequence[str] = (),
     years: Sequence[int] = WORKBOOK_YEARS,
     climate_years: Sequence[int] = REPORT_YEARS,
+    folder: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The three climate tables of nsw stations with months as columns, straight from their workbooks."""
     output = output or new_folder(spark, "climate-report")
-    return jobs.climate_report(*_inputs(spark, data_dir, stations), years, output, climate_years)
+    return jobs.climate_report(*_inputs(spark, data_dir, stations, folder), years, output, climate_years)
 
 
 def nsw_workbook_wind_report(
@@ -77,11 +89,12 @@ def nsw_workbook_wind_report(
     months: Sequence[int] = jobs.ROSE_MONTHS,
     hours: Sequence[int] = jobs.ROSE_HOURS,
     seasons: str = "legacy",
+    folder: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The monthly, annual and seasonal wind roses of nsw stations, straight from their workbooks."""
     output = output or new_folder(spark, "wind-report")
-    return jobs.wind_report(*_inputs(spark, data_dir, stations), years, output, months, hours, seasons)
+    return jobs.wind_report(*_inputs(spark, data_dir, stations, folder), years, output, months, hours, seasons)
 
 
 def nsw_export_download(
@@ -89,13 +102,14 @@ def nsw_export_download(
     data_dir: str,
     stations: Sequence[str] = (),
     years: Sequence[int] = WORKBOOK_YEARS,
+    form_url: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """The outcome of asking the recorded export form for every nsw station's yearly workbooks."""
-    responses = read_table(spark, data_dir, "web_responses")
-    return download_exports(
-        export_form.export_requests(station_list(spark, data_dir, NSW, stations), years),
-        export_form.recorded_form(responses),
-        web.recorded(responses),
-        output or new_folder(spark, "exports"),
-    )
+    """The outcome of asking the export form, recorded or at ``form_url``, for the stations' yearly workbooks."""
+    if form_url:
+        form, fetch = export_form.live_form(web.Web(), form_url), web.Web().files
+    else:
+        responses = read_table(spark, data_dir, "web_responses")
+        form, fetch = export_form.recorded_form(responses), web.recorded(responses)
+    requests = export_form.export_requests(station_list(spark, data_dir, NSW, stations), years)
+    return download_exports(requests, form, fetch, output or new_folder(spark, "exports"))

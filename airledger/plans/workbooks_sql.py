@@ -10,10 +10,8 @@ from airledger.plans.inputs_sql import (
     rounded,
     values_of,
 )
-from airledger.plans.weather_sql import climate_of, rose_with_calms_of
+from airledger.plans.weather_sql import climate_by_month_of, rose_with_calms_of
 
-_MONTHS = "jan, feb, mar, apr, may, jun, jul, aug, sep, oct, nov, dec, annual"
-_MONTH_COLUMN = "max(value) FILTER (lower(label) = '{m}') AS \"{m}\""
 _MEASURE_CELL = NUMBER.format(m="cells[list_position(measures, '{m}')]") + " AS {m}"
 
 _BOOKS = """books AS (
@@ -61,11 +59,7 @@ FROM readings"""
 
 NSW_WORKBOOK_DUST_REPORT = f"WITH {_READINGS} {reported_statistics_of(values_of('readings', 'no2, pm10, pm2_5'))}"
 
-NSW_WORKBOOK_CLIMATE_REPORT = f"""WITH {_READINGS}
-SELECT station_id, statistic, {each(_MONTHS, _MONTH_COLUMN)},
-       coalesce(string_agg(label, ',' ORDER BY month) FILTER (extreme = 'max'), '') AS max_months,
-       coalesce(string_agg(label, ',' ORDER BY month) FILTER (extreme = 'min'), '') AS min_months
-FROM {climate_of("readings")} GROUP BY 1, 2"""
+NSW_WORKBOOK_CLIMATE_REPORT = f"WITH {_READINGS} {climate_by_month_of('readings')}"
 
 NSW_WORKBOOK_WIND_REPORT = f"""WITH {_READINGS},
 sliced AS (
