@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from airledger.sources.folders import escape_glob
 from airledger.sources.store import KeyedTable
@@ -91,7 +92,12 @@ def update_in(
 
     Changed rows carry whole totals rather than increments, so a batch that is done again is harmless.
     """
-    apply = apply or table.upsert
+    spark, apply = aggregates.sparkSession, apply or table.upsert
+
+    def read() -> DataFrame:
+        if table.exists():
+            return table.read()
+        return spark.createDataFrame([], StructType([f for f in aggregates.schema if f.name != table.deleted]))
+
     writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changes, _: apply(changes))
-    query = _start(aggregates.sparkSession, writer, table.folder.path, every)
-    return LiveTable([query], table.read)
+    return LiveTable([_start(spark, writer, table.folder.path, every)], read)

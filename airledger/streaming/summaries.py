@@ -51,13 +51,13 @@ def exceedance_register(
     def record(changes: DataFrame) -> None:
         # Most days never exceed, so a withdrawal is written only for a day that is on the register.
         if register.exists():
-            changes = changes.join(register.read().selectExpr(*keys, "true AS listed"), keys, "left")
-            changes = changes.where("exceeds OR listed").drop("listed")
+            beside = changes.join(register.read().selectExpr(*keys, "true AS listed"), keys, "left")
+            register.upsert(beside.where("NOT withdrawn OR listed").drop("listed"))
         else:
-            changes = changes.where("exceeds")
-        register.upsert(changes.selectExpr("* EXCEPT (exceeds)", "NOT exceeds AS withdrawn"))
+            register.upsert(changes.where("NOT withdrawn"))
 
-    return update_in(criteria.daily_levels(readings, limits), register, every, record)
+    days = criteria.daily_levels(readings, limits).selectExpr("* EXCEPT (exceeds)", "NOT exceeds AS withdrawn")
+    return update_in(days, register, every, record)
 
 
 def annual_summary(

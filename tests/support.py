@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airledger.sources.store import Table
 from airledger.sources.tables import SCHEMAS
 
 
@@ -31,6 +34,45 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> Dat
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def line(ts: str, **fields) -> dict:
+    """A loaded line of station 1 at an ISO time."""
+    source = {"station_id": 1, "file_id": 1, "line_no": 1, "loaded_at": at("2024-01-01")}
+    return {**source, "date_text": f"{at(ts):%d/%m/%Y}", "time_text": f"{at(ts):%H:%M}", **fields}
+
+
+def failing(rows: DataFrame, column: str | None = None) -> DataFrame:
+    """The rows, but any task that computes them, or just one column of them, fails."""
+    check = "assert_true(spark_partition_id() < 0, 'interrupted') IS NULL"
+    if column is None:
+        return rows.repartition(2).where(check)
+    checked = f"if({check}, {column}, NULL) AS {column}"
+    return rows.repartition(2).selectExpr(*(checked if name == column else name for name in rows.columns))
+
+
+def stored(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """A table that a job wrote below its output folder."""
+    return Table(spark, f"{output}/{name}").read()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the session otherwise leaves at their defaults."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
