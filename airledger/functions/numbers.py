@@ -57,7 +57,7 @@ def denoised(value: str) -> str:
 def round_report(value: str) -> str:
     """The reported form of a value: eight decimals first, to drop noise, then half-even to two.
 
-    Adding zero turns the negative zero that small negative values round to into a plain zero.
+    Adding zero turns the negative zero that small negative values leave into a plain zero.
     """
     return f"(rint(rint(({value}) * 1e8) / 1e6) / 100 + 0D)"
 

@@ -20,15 +20,15 @@ from airledger.session import concurrently
 from airledger.sources.store import KeyedTable, Table, latest_per_key
 
 
-def _years(rows: DataFrame, year: str) -> list[int]:
-    """The distinct values of a year expression, of which the calendar allows only a few."""
-    return sorted(row[0] for row in rows.selectExpr(year).distinct().collect())
-
-
 def arrival_batches(raw: DataFrame) -> dict[str, DataFrame]:
     """Loaded lines by the calendar year of their arrival, oldest first. No lines make one empty batch."""
-    year = "year(loaded_at)"
-    return {str(each): raw.where(f"{year} = {each}") for each in _years(raw, year)} or {"empty": raw}
+    years = aggregate(raw, ["year(loaded_at)"], "min(file_id)", "max(file_id)").collect()
+    # Parquet scans can't skip by a timestamp without a zone, but they can by the year's range of files.
+    batches = {
+        str(year): raw.where(f"year(loaded_at) = {year} AND file_id BETWEEN {first} AND {last}")
+        for year, first, last in sorted(years)
+    }
+    return batches or {"empty": raw}
 
 
 class AppendLoad:
@@ -81,7 +81,8 @@ class DistinctLoad:
         logged = raw.drop(*PROVENANCE).columns
         new = aggregate(clean_values(raw), logged, "min(loaded_at) AS first_loaded_at")
         if self.table.exists():
-            held = filter_years(self.table.read(), _years(raw, self._YEAR))
+            years = [year for (year,) in raw.selectExpr(self._YEAR).distinct().collect()]
+            held = filter_years(self.table.read(), years)
             same = " AND ".join(f"new.{name} <=> held.{name}" for name in logged)
             new = new.alias("new").join(held.alias("held"), F.expr(same), "left_anti")
         self.table.append(new.selectExpr("*", f"{self._YEAR} AS year"))

@@ -35,8 +35,7 @@ def _run_on_lines(
     def opened(books: DataFrame) -> DataFrame:
         return source.refuse_collisions(source.data_sheets(books), network)
 
-    wanted = manifest.join(workbooks, "file_path").hint("rebalance", "station_id", "year")
-    lines = source.workbook_lines(opened(wanted), network, ["station_id", "file_path"])
+    lines = source.workbook_lines(opened(manifest.join(workbooks, "file_path")), network, ["station_id", "file_path"])
     skipped = source.manifest_states(manifest, opened(workbooks)).where("state != 'ok'").drop("n_rows")
     result, _ = concurrently(
         stations.sparkSession, lambda: job(lines), lambda: save_table(skipped, f"{output}/skipped_workbooks")

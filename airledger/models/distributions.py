@@ -103,20 +103,15 @@ class Clipping:
 
 
 def wind_weibull_fit(
-    readings: DataFrame,
-    speed: str = "wind_speed",
-    census: DataFrame | None = None,
-    max_station_rows: int = MAX_STATION_ROWS,
+    readings: DataFrame, speed: str = "wind_speed", max_station_rows: int = MAX_STATION_ROWS
 ) -> DataFrame:
     """Each station's Weibull ``shape`` and ``scale`` over its positive speeds; null if these never vary."""
     speeds = readings.where(f"{speed} > 0").selectExpr("station_id", f"{speed} AS value")
-    return fit_by_passes(speeds, STATION, WeibullFit, census, max_station_rows).select(*STATION, "n", "shape", "scale")
+    return fit_by_passes(speeds, STATION, WeibullFit, max_station_rows).select(*STATION, "n", "shape", "scale")
 
 
-def clipped_background_level(
-    readings: DataFrame, measure: str, census: DataFrame | None = None, max_station_rows: int = MAX_STATION_ROWS
-) -> DataFrame:
+def clipped_background_level(readings: DataFrame, measure: str, max_station_rows: int = MAX_STATION_ROWS) -> DataFrame:
     """Each station-year's ``background``: its mean once smoke events and spikes are stripped by `Clipping`."""
     values = readings.selectExpr(*STATION_YEAR, f"{measure} AS value")
-    fits = fit_by_passes(values, YEAR_KEYS, Clipping, census, max_station_rows)
+    fits = fit_by_passes(values, YEAR_KEYS, Clipping, max_station_rows)
     return fits.select(*YEAR_KEYS, "n_values", "n_kept", "n_rounds", "background")

@@ -48,15 +48,19 @@ def _outcomes(cases: DataFrame) -> tuple[int, int]:
     return tuple(cases.selectExpr("count_if(exceeded)", "count_if(NOT exceeded)").first())
 
 
+def _with_features(cases: DataFrame) -> DataFrame:
+    return cases.withColumn("features", array_to_vector("predictors"))
+
+
 def train(cases: DataFrame) -> LogisticRegressionModel:
     """Fit the model to `daily_cases` of both outcomes."""
-    labelled = cases.selectExpr("double(exceeded) AS label", "predictors")
-    return LogisticRegression(regParam=0.01, tol=1e-5).fit(labelled.withColumn("features", array_to_vector("predictors")))
+    labelled = _with_features(cases).selectExpr("features", "double(exceeded) AS label")
+    return LogisticRegression(regParam=0.01, tol=1e-5).fit(labelled)
 
 
 def predict(cases: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add the ``probability`` of an exceedance to `daily_cases`."""
-    scored = model.transform(cases.withColumn("features", array_to_vector("predictors")))
+    scored = model.transform(_with_features(cases))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))
 
 

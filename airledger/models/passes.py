@@ -1,7 +1,8 @@
 """Fits that pass over a station's values repeatedly, for stations of any size.
 
-A fit is a small state that says which sums the next pass needs. An ordinary station runs all its passes
-inside one task. A crowded one is cut into chunks whose sums Spark adds up, one job per pass.
+Equal values are tallied first, which leaves few rows even of a huge station when its instruments have a
+fixed resolution. A station with few tallies runs all its passes inside one task. Any other is cut into
+chunks whose sums Spark adds up, one job per pass.
 """
 
 from collections.abc import Callable, Sequence
@@ -48,55 +49,56 @@ def _per_row(function: Callable[..., Any], result_type: str, *columns: str) -> C
     return F.arrow_udf(apply, spark_type)(*columns)
 
 
-def _fit_in_tasks(rows: DataFrame, keys: Sequence[str], model: type[Fit]) -> DataFrame:
+def _packed(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return aggregate(tallies, keys, "collect_list(struct(value, n)) AS tallies")
+
+
+def _unpacked(tallies: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    values, counts = tallies.values.flatten()
+    return values.to_numpy(), counts.to_numpy()
+
+
+def _fit_in_tasks(tallies: DataFrame, keys: Sequence[str], model: type[Fit]) -> DataFrame:
     def solve(group: pa.ListScalar) -> dict:
-        values, counts = np.unique(group.values.to_numpy(), return_counts=True)
-        fit = model(low=float(values[0]), high=float(values[-1]))
+        values, counts = _unpacked(group)
+        fit = model(low=float(values.min()), high=float(values.max()))
         while not fit.done:
             fit = fit.step(fit.sums(values, counts))
         return asdict(fit)
 
-    groups = aggregate(rows, keys, "collect_list(value) AS group_values")
-    return groups.select(*keys, _per_row(solve, model.SCHEMA, "group_values").alias("fit"))
+    return _packed(tallies, keys).select(*keys, _per_row(solve, model.SCHEMA, "tallies").alias("fit"))
 
 
-def _fit_across_tasks(rows: DataFrame, keys: Sequence[str], model: type[Fit], chunk_size: int) -> DataFrame:
+def _fit_across_tasks(tallies: DataFrame, keys: Sequence[str], model: type[Fit], chunk_size: int) -> DataFrame:
     def start(low: pa.Scalar, high: pa.Scalar) -> dict:
         return asdict(model(low=low.as_py(), high=high.as_py()))
 
-    def chunk_sums(fit: pa.StructScalar, values: pa.ListScalar, counts: pa.ListScalar) -> list[float]:
-        return model(**fit.as_py()).sums(values.values.to_numpy(), counts.values.to_numpy())
+    def chunk_sums(fit: pa.StructScalar, chunk: pa.ListScalar) -> list[float]:
+        return model(**fit.as_py()).sums(*_unpacked(chunk))
 
     def step(fit: pa.StructScalar, sums: pa.ListScalar) -> dict:
         return asdict(model(**fit.as_py()).step(sums.as_py()))
 
-    tallies = checkpoint(aggregate(rows, [*keys, "value"], "count(*) AS n"))
     numbered = tallies.selectExpr("*", f"monotonically_increasing_id() DIV {chunk_size} AS chunk")
-    chunks = checkpoint(
-        aggregate(numbered, [*keys, "chunk"], "collect_list(value) AS chunk_values", "collect_list(n) AS counts")
-    )
+    chunks = checkpoint(_packed(numbered, [*keys, "chunk"]))
     extents = aggregate(tallies, keys, "min(value) AS low", "max(value) AS high")
     fits = checkpoint(extents.select(*keys, _per_row(start, model.SCHEMA, "low", "high").alias("fit")))
     added_up = f"array({', '.join(f'sum(sums[{index}])' for index in range(model.N_SUMS))}) AS sums"
+    sums = _per_row(chunk_sums, "array<double>", "fit", "tallies")
+    next_fit = _per_row(step, model.SCHEMA, "fit", "sums").alias("fit")
     while not (running := fits.where("NOT fit.done")).isEmpty():
-        parts = lookup_join(chunks, running, keys).withColumn(
-            "sums", _per_row(chunk_sums, "array<double>", "fit", "chunk_values", "counts")
-        )
-        totals = aggregate(parts, keys, "first(fit) AS fit", added_up)
-        stepped = totals.select(*keys, _per_row(step, model.SCHEMA, "fit", "sums").alias("fit"))
+        parts = lookup_join(chunks, running, keys).withColumn("sums", sums)
+        stepped = aggregate(parts, keys, "first(fit) AS fit", added_up).select(*keys, next_fit)
         fits = checkpoint(stepped.unionByName(fits.where("fit.done")).repartition(*keys))
     return fits
 
 
 def fit_by_passes(
-    rows: DataFrame,
-    keys: Sequence[str],
-    model: type[Fit],
-    census: DataFrame | None = None,
-    max_station_rows: int = MAX_STATION_ROWS,
+    rows: DataFrame, keys: Sequence[str], model: type[Fit], max_station_rows: int = MAX_STATION_ROWS
 ) -> DataFrame:
     """The keys, which include ``station_id``, and the final state of each group's non-null ``value``."""
-    ordinary, crowded = split_crowded(rows.where("value IS NOT NULL"), "station_id", max_station_rows, census)
+    tallies = checkpoint(aggregate(rows.where("value IS NOT NULL"), [*keys, "value"], "count(*) AS n"))
+    ordinary, crowded = split_crowded(tallies, "station_id", max_station_rows)
     fits = _fit_in_tasks(ordinary, keys, model)
     if crowded is not None:
         fits = fits.unionByName(_fit_across_tasks(crowded, keys, model, max_station_rows))

@@ -1,11 +1,32 @@
 """Connected components of a graph given as a table of edges."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airledger.operators.grouping import aggregate
 from airledger.session import checkpoint
 
 
+def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch's edges by one per node ``b``, to the smallest node ``a`` that the batch links it to."""
+    for batch in batches:
+        nodes, ends = np.unique([batch["a"].to_numpy(), batch["b"].to_numpy()], return_inverse=True)
+        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        moved = nodes[root] != nodes
+        yield pa.record_batch({"a": nodes[root][moved], "b": nodes[moved]})
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    return checkpoint(edges.select("a", "b").mapInArrow(_contract_batches, "a bigint, b bigint"))
+
+
 def _roots(parents: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` pointers to their roots, doubling the distance covered in each pass."""
     while True:
@@ -21,21 +42,17 @@ def _relabel(edges: DataFrame, end: str, roots: DataFrame) -> DataFrame:
     return moved.selectExpr(f"* EXCEPT ({end}, parent)", f"coalesce(parent, {end}) AS {end}")
 
 
-def _ordered(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``: the smallest node that chains of ``(a, b)`` edges connect it to.
 
-    Every node is hooked to its smallest neighbour, the resulting trees are contracted to their roots, and
-    this repeats on the edges between trees. The number of passes grows with the logarithm of a component's
-    size, and no task ever holds a whole component.
+    Edges are first thinned inside each task. Every node is then hooked to its smallest neighbour, the
+    resulting trees shrink to their roots, and this repeats on the edges between trees. The number of passes
+    grows with the logarithm of a component's size, and no task needs to hold a whole component.
     """
     labels = nodes.selectExpr("node", "node AS component")
-    edges = _ordered(edges)
+    edges = _contracted(edges)
     while not edges.isEmpty():
         roots = _roots(aggregate(edges, ["b AS node"], "min(a) AS parent"))
         labels = _relabel(labels, "component", roots)
-        edges = _ordered(_relabel(_relabel(edges, "a", roots), "b", roots))
+        edges = _contracted(_relabel(_relabel(edges, "a", roots), "b", roots))
     return labels

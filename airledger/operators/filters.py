@@ -23,7 +23,7 @@ def filter_years(readings: DataFrame, years: Iterable[int]) -> DataFrame:
 
 
 def filter_hour(readings: DataFrame, hour: int, *more_hours: int) -> DataFrame:
-    """The readings of one or more hours of the day, all year round."""
+    """The readings of one or more hours of the day, in every month."""
     listed = ", ".join(str(int(each)) for each in (hour, *more_hours))
     return readings.where(f"{_part(readings, 'hour')} IN ({listed})")
 

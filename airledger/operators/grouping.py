@@ -1,8 +1,9 @@
 """Grouping and reshaping of wide tables that hold one column per measure."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +60,19 @@ def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
+def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each row once. Copies merge before the shuffle, so that a flood of them doesn't land on one task.
+
+    Spark sees to that for a table, but sends every row of a stream to the state store.
+    """
+    return (rows.mapInArrow(_distinct_in_batches, rows.schema) if rows.isStreaming else rows).dropDuplicates()
+
+
 def union_extracts(frames: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name. Columns that a table lacks are null, and repeated rows stay."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -12,7 +12,7 @@ MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 5_000_000
 
 # One monitor logs 8,784 rows a year. A station above this size pools many monitors and has no bound.
-MAX_STATION_ROWS = 500_000
+MAX_STATION_ROWS = 200_000
 
 
 def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:

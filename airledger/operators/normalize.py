@@ -13,7 +13,7 @@ from airledger.functions import clock
 from airledger.functions.literals import double
 from airledger.functions.numbers import finite, is_finite
 from airledger.networks import Network
-from airledger.operators.grouping import computed_once, stack_measures, union_extracts
+from airledger.operators.grouping import computed_once, distinct_rows, stack_measures, union_extracts
 
 # The headers of the two clock columns in source files, and their raw names.
 CLOCK_HEADERS = {"Date": "date_text", "Time": "time_text"}
@@ -66,11 +66,8 @@ def clean_values(raw: DataFrame) -> DataFrame:
 
 
 def drop_duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Keep one of the rows that are equal in everything the station logged, whichever file held them.
-
-    Copies merge inside each task before the shuffle, so even a huge number of them costs nothing extra.
-    """
-    return clean_values(raw.drop(*PROVENANCE)).dropDuplicates()
+    """Keep one of the rows that are equal in everything the station logged, whichever file held them."""
+    return distinct_rows(clean_values(raw.drop(*PROVENANCE)))
 
 
 def union_extracts_distinct(frames: Iterable[DataFrame]) -> DataFrame:

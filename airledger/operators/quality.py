@@ -9,7 +9,9 @@ from airledger.functions.literals import double
 from airledger.functions.numbers import percentage
 from airledger.networks import Network
 from airledger.operators.grouping import STATION, STATION_DAY, aggregate, per_measure, stack_measures
+from airledger.operators.joins import lookup_join
 from airledger.operators.normalize import clean_values, unreadable_rows, with_timestamp
+from airledger.session import checkpoint
 
 # The lowest and highest physically possible raw value, both allowed; None is no bound.
 Range = tuple[float | None, float | None]
@@ -87,14 +89,17 @@ def record_gaps(readings: DataFrame, measure: str) -> DataFrame:
 def repeated_times(raw: DataFrame, network: Network) -> DataFrame:
     """Station times that were loaded more than once, and whether their values conflict."""
     lines = with_timestamp(clean_values(raw), network).where("ts IS NOT NULL")
+    time = ["station_id", "ts"]
+    # Distinct counts shuffle every row three times, so a narrow count first finds the few times that need them.
+    repeated = checkpoint(aggregate(lines, time, "count(*) AS n").where("n > 1").select(*time))
     times = aggregate(
-        lines,
-        ["station_id", "ts"],
+        lookup_join(lines, repeated, time, "left_semi"),
+        time,
         "count(*) AS n_rows",
         "count(DISTINCT file_id) AS n_files",
         f"count(DISTINCT struct({', '.join(network.names)})) AS n_versions",
     )
-    return times.where("n_rows > 1").selectExpr("*", "n_versions > 1 AS conflicting")
+    return times.selectExpr("*", "n_versions > 1 AS conflicting")
 
 
 def stuck_sensor_runs(readings: DataFrame, measures: Sequence[str], min_readings: int = 6) -> DataFrame:

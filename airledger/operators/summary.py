@@ -40,9 +40,14 @@ def annual_mean(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def daily_distribution(readings: DataFrame, measures: Sequence[str], fraction: float = P90) -> DataFrame:
-    """Per station and year, the mean, maximum and percentile of its at most 366 daily means."""
-    days = daily_mean(readings, measures).selectExpr("*", "year(date) AS year")
-    return bounded_distribution(days, YEAR_KEYS, measures, fraction)
+    """Per station and year, the maximum and percentile of its at most 366 daily means.
+
+    ``<measure>_mean`` weighs each day by its values, and so is the mean of all the year's values.
+    """
+    means, counts = (f"avg({m}) AS {m}" for m in measures), (f"count({m}) AS {m}_n" for m in measures)
+    days = aggregate(readings, STATION_DAY, *means, *counts).selectExpr("*", "year(date) AS year")
+    yearly_means = [f"try_divide(sum({m} * {m}_n), sum({m}_n)) AS {m}_mean" for m in measures]
+    return bounded_distribution(days, YEAR_KEYS, measures, fraction, yearly_means)
 
 
 def hourly_distribution(
@@ -52,7 +57,7 @@ def hourly_distribution(
     census: DataFrame | None = None,
     max_station_rows: int = MAX_STATION_ROWS,
 ) -> DataFrame:
-    """Per station and year, the mean, maximum and exact percentile of all values.
+    """Per station and year, the maximum and exact percentile of all values.
 
     Rows are counted per station first. Stations within ``max_station_rows`` are sorted in memory and
     the others are ranked across the cluster. ``census`` is as in `split_crowded`.
@@ -113,7 +118,7 @@ def yearly_statistics(
         YEAR_KEYS,
         measures,
         lambda m: [
-            f"hourly.{m}_mean AS annual_mean",
+            f"daily.{m}_mean AS annual_mean",
             f"hourly.{m}_max AS hourly_max",
             f"hourly.{m}_percentile AS hourly_p90",
             f"daily.{m}_max AS daily_max",

@@ -35,7 +35,7 @@ def filter_month_hour(spark: SparkSession, data_dir: str, month: int = 1, hour:
 
 
 def filter_hour(spark: SparkSession, data_dir: str, hour: int = 15) -> DataFrame:
-    """The nsw wind readings of one hour of the day, all year round."""
+    """The nsw wind readings of one hour of the day, in every month."""
     return filters.filter_hour(readings(spark, data_dir, NSW, WIND), hour)
 
 

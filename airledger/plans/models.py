@@ -13,20 +13,18 @@ from airledger.models import (
     wind_regimes,
 )
 from airledger.networks import NSW, QLD
-from airledger.plans.inputs import POLLUTANTS, WIND, raw_lines, readings, station_list, valued_readings
+from airledger.plans.inputs import POLLUTANTS, WIND, readings, station_list, valued_readings
 from airledger.session import new_folder
 
 
 def wind_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every qld station's Weibull distribution of wind speed in m/s, the usual summary of a site's wind."""
-    speeds = valued_readings(spark, data_dir, QLD, ["wind_speed"])
-    return distributions.wind_weibull_fit(speeds, census=raw_lines(spark, data_dir, QLD))
+    return distributions.wind_weibull_fit(valued_readings(spark, data_dir, QLD, ["wind_speed"]))
 
 
 def clipped_background_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every qld station's yearly pm10 background, with smoke events and spikes stripped."""
-    pm10 = valued_readings(spark, data_dir, QLD, ["pm10"])
-    return distributions.clipped_background_level(pm10, "pm10", census=raw_lines(spark, data_dir, QLD))
+    return distributions.clipped_background_level(valued_readings(spark, data_dir, QLD, ["pm10"]), "pm10")
 
 
 def coverage_adjusted_means(spark: SparkSession, data_dir: str) -> DataFrame:

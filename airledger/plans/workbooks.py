@@ -11,27 +11,27 @@ from airledger.jobs import workbooks as jobs
 from airledger.jobs.exports import download_exports
 from airledger.networks import NSW, REPORT_YEARS
 from airledger.plans.inputs import station_list
-from airledger.session import checkpoint, new_folder
+from airledger.session import checkpoint, new_folder, spread
 from airledger.sources import export_form, web, workbooks
 from airledger.sources.tables import configured_networks, read_table
 from airledger.sources.workbooks import WORKBOOK_YEARS
 
 
 def _inputs(
-    spark: SparkSession, data_dir: str, stations: Sequence[str] = (), folder: str | None = None
+    spark: SparkSession, data_dir: str, stations: Sequence[str], folder: str | None
 ) -> tuple[DataFrame, DataFrame]:
     """The named nsw stations, or all of them, and the decoded workbooks."""
     if folder:
         books = checkpoint(workbooks.read_workbook_folder(spark, folder))
     else:
         books = read_table(spark, data_dir, "nsw_workbooks")
-    return station_list(spark, data_dir, NSW, stations), books
+    return station_list(spark, data_dir, NSW, stations), spread(books, "file_path")
 
 
 def workbook_manifest(spark: SparkSession, data_dir: str, years: Sequence[int] = WORKBOOK_YEARS) -> DataFrame:
     """The workbooks that every nsw station should have, and which of them are absent or unusable."""
-    stations, books = _inputs(spark, data_dir)
-    return workbooks.manifest_states(workbooks.workbook_manifest(stations, years), workbooks.data_sheets(books))
+    manifest = workbooks.workbook_manifest(station_list(spark, data_dir, NSW), years)
+    return workbooks.manifest_states(manifest, workbooks.data_sheets(read_table(spark, data_dir, "nsw_workbooks")))
 
 
 def workbook_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

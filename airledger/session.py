@@ -15,8 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Readings compress to about twelve bytes a row, so even a small file is worth several tasks.
+    # Readings compress to about twelve bytes a row, so a few megabytes are already a task's worth.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # Tables are split by a handful of years, so a task can keep their files open instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -56,6 +59,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(stored: DataFrame) -> int:
+    """How many tasks suit heavy work on a scanned or checkpointed table: its splits, or else all cores."""
+    return max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Share out a table that has too few splits to occupy half the cores. A large one is left as it lies."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if 2 * stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that a small write doesn't wait for a large one."""
     inherit = inheritable_thread_target(spark)

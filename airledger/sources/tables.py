@@ -11,6 +11,8 @@ from airledger.sources.folders import escape_glob
 # Settings tables describe layouts and limits. They don't grow with the readings.
 MAX_SETTINGS_ROWS = 10_000
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 SHEETS_TYPE = "array<struct<sheet_name: string, grid: array<array<string>>>>"
 
 
@@ -47,10 +49,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool =
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of its present and future files."""
+    """An input table as a stream of its present and future files. A backlog is taken in several batches."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # A stream only watches folders and patterns; this pattern matches the table as a file or a folder.
     return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
 

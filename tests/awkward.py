@@ -85,7 +85,8 @@ def _hourly_lines(network: Network, station_ids: list[int]) -> list[dict]:
     on_the_limit = [{**clock(at(f"2021-03-01 0{hour}:00")), "pm10": 49.7 + hour / 10} for hour in range(1, 6)]
     add_file(station_ids[0], NOW, on_the_limit)
     add_file(98, NOW, [clock(at("1969-12-31 22:00")), {**clock(at("2021-05-05 05:00")), "pm10": math.nan}])
-    add_file(99, NOW, [{**clock(at(ts)), "pm10": 3.0, "wind_speed": 2.0} for ts in ("1969-12-31 21:30", "1970-01-01 02:00")])
+    around_the_epoch = [at("1969-12-31 21:30"), at("1970-01-01 02:00")]
+    add_file(99, NOW, [{**clock(ts), "pm10": 3.0, "wind_speed": 2.0} for ts in around_the_epoch])
     return lines + lines[100:140]
 
 
@@ -126,7 +127,9 @@ def _responses() -> list[tuple]:
         catalog(2023, "https://other.example"): f'<a href="{PORTAL}/r/2">50%_(x)</a><a href="/r/2">50%a(x)</a>',
         **{f"{PORTAL}/r/{n}": resource(name.replace("&", "&amp;"), "plain.csv") for n, name in enumerate(files)},
         f"{PORTAL}/r/8": f'<a class="{BUTTON}">Preview</a>' + resource("cut.csv"),
-        f"{PORTAL}/r/9": '<a class="btn" href="/tmp_table_1.xls">https://x</a><a class="" href="/tmpXtableX"> https</a>',
+        f"{PORTAL}/r/9": (
+            '<a class="btn" href="/tmp_table_1.xls">https://x</a><a class="" href="/tmpXtableX"> https</a>'
+        ),
         f"{PORTAL}/r/10": resource("absent.csv"),
     }
     return [

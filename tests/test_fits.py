@@ -44,8 +44,9 @@ def test_weibull_fit(spark, data_dir, qld):
 def test_weibull_fit_of_extreme_records(spark):
     records = [[5.0, 5.001], [1e-6, 1e6], [2.0] * 5000 + [2.1], [2.0] * 5000 + [0.1], [3.0, 3.0]]
     rows = [(station, speed) for station, speeds in enumerate(records) for speed in speeds]
-    expected = [(station, len(speeds), *weibull_by_bisection(np.array(speeds))) for station, speeds in enumerate(records)]
-    assert_rows(distributions.wind_weibull_fit(frame(spark, "station_id bigint, wind_speed double", rows)), expected, 1e-8)
+    expected = [(station, len(own), *weibull_by_bisection(np.array(own))) for station, own in enumerate(records)]
+    readings = frame(spark, "station_id bigint, wind_speed double", rows)
+    assert_rows(distributions.wind_weibull_fit(readings), expected, 1e-8)
 
 
 def clip_by_removal(values: np.ndarray) -> tuple:
@@ -63,7 +64,8 @@ def test_clipped_background(spark, data_dir, qld):
 
 def test_clipping_peels_a_long_tail_of_huge_spikes_one_by_one(spark):
     values = np.array([0.1] * 100 + [10.0**power for power in range(40)])
-    readings = frame(spark, "station_id bigint, ts timestamp_ntz, pm10 double", [(1, at("2020-01-01"), v) for v in values])
+    rows = [(1, at("2020-01-01"), value) for value in values]
+    readings = frame(spark, "station_id bigint, ts timestamp_ntz, pm10 double", rows)
     assert_rows(distributions.clipped_background_level(readings, "pm10"), [(1, 2020, 140, 100, 40, 0.1)])
 
 
@@ -73,7 +75,8 @@ def test_coverage_adjusted_means(spark, data_dir, qld):
     for area, own in days.groupby("area_id"):
         dates, stations = pd.get_dummies(own.date, dtype=float), pd.get_dummies(own.station_id, dtype=float)
         n_dates, n_stations = dates.shape[1], stations.shape[1]
-        design = np.block([[dates.to_numpy(), stations.to_numpy()], [np.zeros((n_stations, n_dates)), np.eye(n_stations)]])
+        penalty = [np.zeros((n_stations, n_dates)), np.eye(n_stations)]
+        design = np.block([[dates.to_numpy(), stations.to_numpy()], penalty])
         solution = np.linalg.lstsq(design, np.r_[own.pm10, np.zeros(n_stations)], rcond=None)[0]
         for (station, means), offset in zip(own.groupby("station_id").pm10, solution[n_dates:]):
             expected.append((station, int(area), len(means), means.mean(), offset + solution[:n_dates].mean()))

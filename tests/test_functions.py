@@ -81,7 +81,8 @@ def test_reported_values_go_half_to_even_after_dropping_noise(spark):
     reported = evaluate(spark, numbers.round_report("x"), "x double", values)
     assert reported == [0.12, 0.14, 1.02, 8.34, 2.68, 0.13, 0.0, None]
     assert math.copysign(1, reported[6]) == 1
-    assert evaluate(spark, numbers.format_report("x", "%"), "x double", [25.0, 0.125, None]) == ["25.00%", "0.12%", None]
+    printed = evaluate(spark, numbers.format_report("x", "%"), "x double", [25.0, 0.125, None])
+    assert printed == ["25.00%", "0.12%", None]
 
 
 def test_only_plain_decimal_numbers_are_numeric(spark):

@@ -38,10 +38,10 @@ def skewed_rows():
 @pytest.mark.parametrize("fraction", [0, 0.3, 0.9, 1])
 def test_percentiles_agree_with_numpy(spark, skewed_rows, distribution, fraction):
     rows = frame(spark, "key int, x double", [*skewed_rows, (0, None), (42, None)])
-    expected = [(42, None, None, None)]
+    expected = [(42, None, None)]
     for key in {key for key, _ in skewed_rows}:
         values = [x for k, x in skewed_rows if k == key]
-        expected.append((key, float(np.mean(values)), max(values), float(np.quantile(values, fraction))))
+        expected.append((key, max(values), float(np.quantile(values, fraction))))
     assert_rows(distribution(rows, ["key"], ["x"], fraction), expected)
 
 
@@ -86,7 +86,7 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_loner(spark):
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 50)), (7, 7), (50, 10)]
     nodes = frame(spark, "node bigint", [(node,) for node in [*chain, *range(10, 51), 7]])
     expected = [*((node, 100) for node in chain), *((node, 10) for node in range(10, 51)), (7, 7)]
-    assert_rows(connected_components(nodes, frame(spark, "a bigint, b bigint", edges)), expected)
+    assert_rows(connected_components(nodes, frame(spark, "a bigint, b bigint", edges).repartition(8)), expected)
 
 
 def test_neighbours_meet_once_however_an_area_is_cut_into_blocks(spark, tables):

@@ -16,10 +16,8 @@ from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of, s
 
 def test_fine_particle_estimates_beat_the_training_mean(spark, tables, output):
     estimates = models.pm2_5_gap_model(spark, tables, output)
-    ((mean,),) = sql_rows(
-        tables,
-        f"WITH {inputs_sql.QLD} SELECT avg(pm2_5) FROM (SELECT DISTINCT * FROM qld) WHERE pm10 IS NOT NULL AND year < 2023",
-    )
+    training = "SELECT DISTINCT * FROM qld WHERE pm10 IS NOT NULL AND year < 2023"
+    ((mean,),) = sql_rows(tables, f"WITH {inputs_sql.QLD} SELECT avg(pm2_5) FROM ({training})")
     observed, estimated = np.array(rows_of(estimates.where("role = 'test'"), "observed", "estimate")).T
     errors = float(np.abs(observed - estimated).mean()), float(np.abs(observed - mean).mean())
     assert errors[0] <= 0.8 * errors[1]
@@ -38,8 +36,8 @@ def test_every_wanted_line_gets_one_finite_estimate(spark, awkward):
 def test_test_labels_do_not_reach_the_fine_particle_model(spark, awkward, output):
     lines = readings(spark, awkward, QLD, fine_particles.MEASURES, keep=["file_id", "line_no"])
     altered = lines.selectExpr("* EXCEPT (pm2_5)", "if(year(ts) >= 2023, pm2_5 + 500, pm2_5) AS pm2_5")
-    key = ["file_id", "line_no", "estimate"]
-    assert_rows(fine_particles.fill_gaps(altered, output).select(*key), rows_of(fine_particles.fill_gaps(lines, output), *key))
+    expected = rows_of(fine_particles.fill_gaps(lines, output).drop("observed"))
+    assert_rows(fine_particles.fill_gaps(altered, output).drop("observed"), expected)
     untrained = fine_particles.fill_gaps(lines, output, first_test_year=1900)
     assert set(rows_of(untrained, "estimate")) == {(None,)}
 
@@ -95,12 +93,14 @@ def test_every_station_is_nearest_to_the_mean_of_its_own_regime(spark, data_dir,
         distances = np.linalg.norm(means - profiles[station], axis=1)
         assert n == counts[station].sum()
         assert distance == pytest.approx(distances[cluster], abs=1e-9) and distance <= distances.min() + 1e-3
-    assert np.allclose([mean for _, mean in rows_of(stored(spark, output, "regimes"), "cluster", "mean_profile")], means)
+    regimes = rows_of(stored(spark, output, "regimes"), "cluster", "mean_profile")
+    assert np.allclose([mean for _, mean in regimes], means)
 
 
 @pytest.mark.parametrize("directions", [[0], [0, 90], [0] * 300 + [90, 180, 270]])
 def test_there_are_as_many_regimes_as_distinct_profiles_allow(spark, output, directions):
-    winds = frame(spark, "station_id bigint, wind_dir double", enumerate(directions)).selectExpr("*", "5D AS wind_speed_kmh")
+    rows = [(station, direction, 5.0) for station, direction in enumerate(directions)]
+    winds = frame(spark, "station_id bigint, wind_dir double, wind_speed_kmh double", rows)
     regimes = set(rows_of(wind_regimes.wind_regimes(winds, output), "cluster", "distance"))
     assert regimes == {(cluster, 0.0) for cluster in range(len(set(directions)))}
 
@@ -122,10 +122,9 @@ def test_planted_faults_outscore_a_real_smoke_event(spark, output):
             values["air_temp"][day == 15] += 12
         if station == 4:
             values["pm10"][20 * 24 + 7] = 900.0
-        rows += [
-            {"station_id": station, "ts": at("2021-01-01") + timedelta(hours=int(h)), **{m: v[h] for m, v in values.items()}}
-            for h in hours
-        ]
+        for hour in hours.tolist():
+            ts = at("2021-01-01") + timedelta(hours=hour)
+            rows.append({"station_id": station, "ts": ts, **{m: series[hour] for m, series in values.items()}})
     schema = "station_id bigint, ts timestamp_ntz, " + ", ".join(f"{m} double" for m in sensor_faults.MEASURES)
     stations = frame(spark, SCHEMAS["stations"], [{"station_id": station, "area_id": 1} for station in range(1, 6)])
     scores = sensor_faults.fault_scores(frame(spark, schema, rows), stations, output)

@@ -31,7 +31,7 @@ def test_unusable_workbooks_and_rows_are_reported_with_reasons(spark, awkward, o
         ],
     )
     unreadable = stored(spark, output, "unreadable_rows").where("station_id = 11")
-    assert_rows(unreadable.select("row_no", "reason"), [(9, "missing_date"), (10, "missing_date"), (11, "missing_time")])
+    assert dict(rows_of(unreadable, "row_no", "reason")) == {9: "missing_date", 10: "missing_date", 11: "missing_time"}
 
 
 def test_climate_tables_are_written_as_text_with_two_decimals(spark, awkward, output):
