@@ -21,6 +21,16 @@ _STATE = """CASE WHEN NOT result_status <=> 200 THEN 'form_failed' WHEN download
     WHEN file_name IS NULL THEN 'download_failed' ELSE 'stored' END"""
 
 
+def _download(results: DataFrame, fetch: Responder, folder: str) -> DataFrame:
+    """Per ``download_url`` that answers: its status, and the name and size of the saved file if there is one."""
+    responses = fetch(results.where("download_url IS NOT NULL").selectExpr("download_url AS url"))
+    delivered = responses.where(f"{SUCCEEDED} AND octet_length(body) > 0").selectExpr(
+        "url", "bigint(octet_length(body)) AS n_bytes", "binary(body) AS content"
+    )
+    answered = responses.join(save_files(delivered, folder, ".xls"), "url", "left")
+    return answered.selectExpr("url AS download_url", "http_status AS download_status", "file_name", "n_bytes")
+
+
 def download_exports(requests: DataFrame, form: Form, fetch: Responder, output: str) -> DataFrame:
     """Submit export requests, follow each result's link and save the workbooks in ``files``.
 
@@ -30,20 +40,11 @@ def download_exports(requests: DataFrame, form: Form, fetch: Responder, output:
     exports = KeyedTable(requests.sparkSession, f"{output}/exports", _EXPORT)
     if exports.exists():
         requests = requests.join(exports.read().where("state = 'stored'"), _EXPORT, "left_anti")
-    results = checkpoint(
-        links.parse_pages(form(requests)).selectExpr(
-            *_EXPORT, "result_url", "http_status AS result_status", f"{_DOWNLOAD_URL} AS download_url"
-        )
-    )
-    linked = results.where("download_url IS NOT NULL").selectExpr(*_EXPORT, "download_url AS url")
-    responses = fetch(linked)
-    delivered = responses.where(f"{SUCCEEDED} AND octet_length(body) > 0").selectExpr(
-        "url", "bigint(octet_length(body)) AS n_bytes", "binary(body) AS content"
-    )
-    downloads = linked.join(responses.selectExpr("url", "http_status AS download_status"), "url").join(
-        save_files(delivered, f"{output}/files", ".xls"), "url", "left"
+    pages = links.parse_pages(form(requests)).selectExpr(
+        *_EXPORT, "result_url", "http_status AS result_status", f"{_DOWNLOAD_URL} AS download_url"
     )
-    outcomes = requests.join(results, _EXPORT, "left").join(downloads, _EXPORT, "left")
+    results = checkpoint(requests.select(*_EXPORT, "file_path").join(pages, _EXPORT, "left"))
+    outcomes = results.join(_download(results, fetch, f"{output}/files"), "download_url", "left")
     exports.upsert(
         outcomes.selectExpr(
             *_EXPORT,
