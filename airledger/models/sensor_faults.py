@@ -7,9 +7,9 @@ robustly so that the faults in it do no harm, and a day's score is its largest d
 
 from pyspark.sql import DataFrame
 
-from airledger.functions.literals import double, text
+from airledger.functions.literals import double, text, texts
 from airledger.functions.numbers import signed_log
-from airledger.operators.grouping import STATION_DAY, aggregate, struct_array
+from airledger.operators.grouping import STATION_DAY, aggregate, per_measure, struct_array
 from airledger.operators.joins import with_area
 from airledger.session import checkpoint
 from airledger.sources.store import save_table
@@ -18,11 +18,14 @@ from airledger.sources.store import save_table
 COMPANIONS = (("pm2_5", "pm10"), ("no2", "nox"), ("visibility_particles", "pm10"))
 # Measures that the stations of an area share.
 REGIONAL = ("pm10", "pm2_5", "air_temp", "humidity")
+# Measures that never stand still for hours, as humidity does in fog.
+RESTLESS = ("pm10", "pm2_5", "air_temp")
 MEASURES = tuple(dict.fromkeys([*REGIONAL, *(name for pair in COMPANIONS for name in pair)]))
 
 # A score counts standard deviations of normal days; from this one on, a day is worth an inspection.
 SUSPECT_SCORE = 6.0
 
+_SPELL_HOURS = 4
 _MIN_READINGS = 12
 _MIN_STATIONS = 3
 # A station's own norm outweighs the network's once it has more days than this.
@@ -36,28 +39,41 @@ _SIGNAL = ["instrument", "evidence"]
 
 def _own_signals(readings: DataFrame) -> DataFrame:
     """Per station-day, what its instruments show by themselves, and their ``level`` for the neighbours."""
-
-    def signal(instrument: str, evidence: str, value: str, basis: str) -> list[str]:
-        enough = f"if(count({basis}) >= {_MIN_READINGS}, {value}, NULL)"
-        return [f"{text(instrument)} AS instrument", f"{text(evidence)} AS evidence", f"{enough} AS value"]
-
-    signals = []
-    for m in REGIONAL:
-        signals.append(signal(m, "level", f"avg({m})", m))
-        signals.append(signal(m, "flatline", f"-ln(stddev_pop({m}) + 1e-4)", m))
-    for m, companion in COMPANIONS:
-        gap = f"{m} - {companion}"
-        signals.append(signal(f"{m}/{companion}", "ratio", f"avg({gap})", gap))
-        signals.append(signal(f"{m}/{companion}", "scatter", f"stddev_pop({gap})", gap))
-    logs = readings.selectExpr("station_id", "ts", *(f"{signed_log(m)} AS {m}" for m in MEASURES))
-    days = aggregate(logs, STATION_DAY, f"{struct_array(signals)} AS signals")
-    return days.selectExpr("station_id", "date", "inline(signals)").where("value IS NOT NULL")
+    series = {m: m for m in REGIONAL} | {f"{m}/{companion}": f"{m} - {companion}" for m, companion in COMPANIONS}
+    spells = per_measure(
+        readings.selectExpr("station_id", "ts", *(f"{signed_log(m)} AS {m}" for m in MEASURES)),
+        [*STATION_DAY, f"hour(ts) DIV {_SPELL_HOURS} AS spell"],
+        series,
+        lambda name: [
+            f"count({series[name]}) AS n",
+            f"avg({series[name]}) AS mean",
+            f"var_pop({series[name]}) AS variance",
+        ],
+    )
+    days = aggregate(
+        spells.where("n > 0"),
+        ["station_id", "date", "measure AS instrument"],
+        "sum(n) AS n",
+        "sum(n * mean) / sum(n) AS mean",
+        "sum(n * (variance + mean * mean)) / sum(n) AS mean_square",
+        f"min(variance) FILTER (WHERE n >= {_SPELL_HOURS}) AS quietest",
+    )
+    paired = "contains(instrument, '/')"
+    signals = {
+        "level": f"if({paired}, NULL, mean)",
+        "flatline": f"if(array_contains({texts(RESTLESS)}, instrument), -ln(sqrt(quietest) + 1e-6), NULL)",
+        "ratio": f"if({paired}, mean, NULL)",
+        "scatter": f"if({paired}, sqrt(greatest(mean_square - mean * mean, 0D)), NULL)",
+    }
+    stacked = struct_array([f"{text(name)} AS evidence", f"{value} AS value"] for name, value in signals.items())
+    judged = days.where(f"n >= {_MIN_READINGS}").selectExpr("station_id", "date", "instrument", f"inline({stacked})")
+    return judged.where("value IS NOT NULL")
 
 
 def daily_signals(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """One ``value`` per station, date, ``instrument`` and kind of ``evidence``.
 
-    ``flatline`` is a lack of movement, ``ratio`` and ``scatter`` compare an instrument with its companion,
+    ``flatline`` is a spell without movement, ``ratio`` and ``scatter`` compare an instrument with its companion,
     and ``neighbours`` compares it with the median of its area, which one faulty station can't shift.
     """
     own = checkpoint(_own_signals(readings))

@@ -8,8 +8,8 @@ from airledger.functions import clock
 from airledger.functions.literals import double
 from airledger.functions.numbers import TOLERANCE, above
 from airledger.operators.components import connected_components
-from airledger.operators.grouping import STATION, STATION_DAY, aggregate
-from airledger.operators.joins import lookup_join, with_area
+from airledger.operators.grouping import STATION_DAY, aggregate
+from airledger.operators.joins import broadcast_if_small, with_area
 from airledger.session import checkpoint
 
 MIN_COMMON_HOURS = 24
@@ -57,7 +57,7 @@ def _with_blocks(rows: DataFrame, stations: DataFrame, block_stations: int) -> D
     blocks = members.join(sizes, "area_id").selectExpr(
         "station_id", "area_id", "n_blocks", "int(pmod(xxhash64(station_id), n_blocks)) AS block"
     )
-    return lookup_join(rows, checkpoint(blocks), STATION)
+    return rows.join(broadcast_if_small(blocks), "station_id")
 
 
 def _meet_neighbours(rows: DataFrame, on: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -20,6 +20,12 @@ def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return rows.limit(max_rows + 1).count() <= max_rows
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A narrow derived table, computed once and marked for broadcast if it passes the size check."""
+    lookup = checkpoint(lookup)
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -38,9 +44,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), keys, how)
 
     sizes = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS _salts"))
-    hot = checkpoint(sizes.where("_salts > 1"))
-    if fits_broadcast(hot):
-        hot = F.broadcast(hot)
+    hot = broadcast_if_small(sizes.where("_salts > 1"))
     # The salt depends only on a row and its partition, so a retried task sends each row the same way,
     # while exact copies from different partitions still spread out.
     salted_rows = (

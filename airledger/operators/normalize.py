@@ -75,11 +75,15 @@ def union_extracts_distinct(frames: Iterable[DataFrame]) -> DataFrame:
     return drop_duplicate_rows(union_extracts(frames))
 
 
-def with_timestamp(raw: DataFrame, network: Network) -> DataFrame:
-    """Add ``ts`` by the network's clock convention; it is null where the texts can't be read."""
+def _timestamp(raw: DataFrame, network: Network) -> str:
     require_columns(raw, CLOCK_HEADERS.values())
     parse = clock.parse_hour_ending if network.hour_ending else clock.parse_timestamp
-    return computed_once(raw, "ts", parse("date_text", "time_text"))
+    return parse("date_text", "time_text")
+
+
+def with_timestamp(raw: DataFrame, network: Network) -> DataFrame:
+    """The rows whose date and time can be read by the network's clock convention, with that time as ``ts``."""
+    return computed_once(raw, "ts", _timestamp(raw, network)).where("ts IS NOT NULL")
 
 
 def convert_units(raw: DataFrame, network: Network, measures: Iterable[str], keep: Iterable[str]) -> DataFrame:
@@ -112,8 +116,7 @@ def to_readings(
         raw = raw.where(" OR ".join(is_finite(name) for name in measures if name in raw.columns) or "false")
     if network.drop_copies:
         raw = drop_duplicate_rows(raw)
-    timed = with_timestamp(raw, network).where("ts IS NOT NULL")
-    return convert_units(timed, network, measures, keep=[*keep, "ts"])
+    return convert_units(with_timestamp(raw, network), network, measures, keep=[*keep, "ts"])
 
 
 def measure_values(readings: DataFrame) -> DataFrame:
@@ -125,8 +128,8 @@ def measure_values(readings: DataFrame) -> DataFrame:
 
 def unreadable_rows(raw: DataFrame, network: Network) -> DataFrame:
     """The raw rows that `to_readings` leaves out for their time, unchanged and with a ``reason``."""
-    failed = with_timestamp(raw, network).where("ts IS NULL")
-    return failed.selectExpr("* EXCEPT (ts)", f"{clock.unreadable_reason('date_text', 'time_text')} AS reason")
+    failed = raw.where(f"{_timestamp(raw, network)} IS NULL")
+    return failed.selectExpr("*", f"{clock.unreadable_reason('date_text', 'time_text')} AS reason")
 
 
 def calendar_parts(

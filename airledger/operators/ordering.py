@@ -10,17 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from airledger.operators.grouping import aggregate
-from airledger.operators.joins import lookup_join
+from airledger.operators.joins import broadcast_if_small, lookup_join
 from airledger.session import checkpoint
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted_ranges(rows: DataFrame, order: Sequence[str], n_ranges: int | None = None) -> DataFrame:
     """Sorted rows with their ``_range`` and an ``_id`` that counts up by one inside it.
 
     The source partition breaks ties, so that a flood of identical rows is cut up too. Range bounds come
     from a sample; the checkpoint makes every reader, also after a lost executor, see the same ones.
     """
-    ranged = rows.selectExpr("*", "spark_partition_id() AS _source").repartitionByRange(*order, "_source")
+    sourced, bounds = rows.selectExpr("*", "spark_partition_id() AS _source"), [*order, "_source"]
+    ranged = sourced.repartitionByRange(n_ranges, *bounds) if n_ranges else sourced.repartitionByRange(*bounds)
     return checkpoint(
         ranged.sortWithinPartitions(*order).selectExpr(
             "* EXCEPT (_source)", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
@@ -33,13 +34,18 @@ def _sum_before(weight: str, keys: Sequence[str], order: str) -> str:
     return f"(sum({weight}) OVER ({frame}) - {weight})"
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``position``: 1, 2, 3 and so on within each group, ascending by the ``order`` columns."""
-    ranges = _sorted_ranges(rows, [*keys, *order])
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_ranges: int | None = None) -> DataFrame:
+    """Add ``position``: 1, 2, 3 and so on within each group, ascending by the ``order`` columns.
+
+    ``n_ranges`` gives ranges of equal row counts. Without it Spark sizes them by compressed bytes, of which
+    copies have few.
+    """
+    ranges = _sorted_ranges(rows, [*keys, *order], n_ranges)
     shifts = aggregate(ranges, ["_range", *keys], "count(*) AS _size", "min(_id) AS _first").selectExpr(
         "_range", *keys, f"{_sum_before('_size', keys, '_range')} + 1 - _first AS _shift"
     )
-    return ranges.join(shifts, ["_range", *keys]).selectExpr(*rows.columns, "_id + _shift AS position")
+    shifted = ranges.join(broadcast_if_small(shifts), ["_range", *keys])
+    return shifted.selectExpr(*rows.columns, "_id + _shift AS position")
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:

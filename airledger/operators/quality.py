@@ -88,7 +88,7 @@ def record_gaps(readings: DataFrame, measure: str) -> DataFrame:
 
 def repeated_times(raw: DataFrame, network: Network) -> DataFrame:
     """Station times that were loaded more than once, and whether their values conflict."""
-    lines = with_timestamp(clean_values(raw), network).where("ts IS NOT NULL")
+    lines = with_timestamp(clean_values(raw), network)
     time = ["station_id", "ts"]
     # Distinct counts shuffle every row three times, so a narrow count first finds the few times that need them.
     repeated = checkpoint(aggregate(lines, time, "count(*) AS n").where("n > 1").select(*time))

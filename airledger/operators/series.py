@@ -23,9 +23,9 @@ def hourly_series(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     return stack_measures(readings, ["station_id", "ts"], measures).select("station_id", "measure", "ts", "value")
 
 
-def sort_by_time(readings: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+def sort_by_time(readings: DataFrame, order: Sequence[str] = TIME_ORDER, n_ranges: int | None = None) -> DataFrame:
     """Every reading with its ``position`` in its station's record, each partition in that order."""
-    return number_rows(readings, STATION, order).sortWithinPartitions("station_id", "position")
+    return number_rows(readings, STATION, order, n_ranges).sortWithinPartitions("station_id", "position")
 
 
 def first_rows(readings: DataFrame, n: int = 5, order: Sequence[str] = TIME_ORDER) -> DataFrame:

@@ -6,7 +6,7 @@ from airledger.networks import NSW, QLD
 from airledger.operators import filters, series
 from airledger.operators.normalize import select_measures
 from airledger.plans.inputs import DUST, PARTICLES, POLLUTANTS, readings, valued_readings
-from airledger.session import new_folder
+from airledger.session import new_folder, task_count
 from airledger.sources.store import save_table
 
 _LINE = ("file_id", "line_no")
@@ -26,7 +26,8 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every qld station's dust record, numbered and exported in time order."""
-    ordered = series.sort_by_time(readings(spark, data_dir, QLD, DUST, keep=_LINE)).select(*_LISTING)
+    dust = readings(spark, data_dir, QLD, DUST, keep=_LINE)
+    ordered = series.sort_by_time(dust, n_ranges=task_count(dust)).select(*_LISTING)
     return save_table(ordered, f"{output or new_folder(spark, 'ordered-export')}/ordered_readings")
 
 

@@ -115,7 +115,7 @@ def test_planted_faults_outscore_a_real_smoke_event(spark, output):
         values = {"pm10": pm10, "pm2_5": 0.4 * pm10 * dice.lognormal(0, 0.1, len(hours))}
         values["air_temp"] = 22 + 5 * np.sin(hours * np.pi / 12) + dice.normal(0, 0.5, len(hours))
         if station == 1:
-            values["pm10"][day == 5] = 17.0
+            values["pm10"][5 * 24 + 3 : 5 * 24 + 10] = values["pm10"][5 * 24 + 6]
         if station == 2:
             values["pm2_5"][day == 10] *= 4
         if station == 3:

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,9 +17,24 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables, awkward):
+    """The selected comparisons, run a few at a time because one small query leaves most cores idle."""
+    folders = {"tables": tables, "awkward": awkward}
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[folder]), folders[folder], statement_of(name))
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(3)
+    yield {(case["name"], case["folder"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["tables", "awkward"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement_of(name))
+def test_query_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 def test_only_estimates_models_and_the_export_form_lack_a_statement():
