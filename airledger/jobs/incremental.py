@@ -13,6 +13,7 @@ from airledger.jobs.wrangle import standard_readings
 from airledger.networks import Network
 from airledger.operators.filters import filter_years
 from airledger.operators.grouping import STATION_DAY, aggregate
+from airledger.operators.joins import MAX_BROADCAST_ROWS
 from airledger.operators.normalize import PROVENANCE, calendar_parts, clean_values, to_readings, unreadable_rows
 from airledger.operators.percentiles import bounded_distribution
 from airledger.operators.summary import P90, YEAR_KEYS, interleave_stats
@@ -70,7 +71,7 @@ class AppendLoad:
 class DistinctLoad:
     """A raw table that holds every distinct logged row once, with the time it first arrived."""
 
-    # Copies share their date text, so a batch is compared only with the stored years that it names.
+    # The year that a date text ends in, or 0. Copies share it even if their time can't be read.
     _YEAR = r"int(concat('0', regexp_extract(coalesce(date_text, ''), r'/([0-9]{4})\z')))"
 
     def __init__(self, spark: SparkSession, output: str):
@@ -81,16 +82,23 @@ class DistinctLoad:
         logged = raw.drop(*PROVENANCE).columns
         new = aggregate(clean_values(raw), logged, "min(loaded_at) AS first_loaded_at")
         if self.table.exists():
-            years = [year for (year,) in raw.selectExpr(self._YEAR).distinct().collect()]
-            held = filter_years(self.table.read(), years)
             same = " AND ".join(f"new.{name} <=> held.{name}" for name in logged)
-            new = new.alias("new").join(held.alias("held"), F.expr(same), "left_anti")
+            new = new.alias("new").join(self._possible_copies(raw).alias("held"), F.expr(same), "left_anti")
         self.table.append(new.selectExpr("*", f"{self._YEAR} AS year"))
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self.table.read().drop("year")
 
+    def _possible_copies(self, raw: DataFrame) -> DataFrame:
+        """The stored rows of the batch's years, and only of its stations where that needs no shuffle."""
+        touched = raw.selectExpr("station_id", f"{self._YEAR} AS year").distinct()
+        stations_by_year = dict(touched.groupBy("year").count().collect())
+        held = filter_years(self.table.read(), stations_by_year)
+        if sum(stations_by_year.values()) > MAX_BROADCAST_ROWS:
+            return held
+        return held.join(F.broadcast(touched), list(YEAR_KEYS), "left_semi")
+
 
 class RevisionLoad:
     """A table with one reading per station and time, taken whole from the latest file and line."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.literals import text, texts
-from airledger.networks import PERIODS, QUANTITY_GROUPS, Network
+from airledger.networks import PERIODS, Network
 from airledger.operators.grouping import STATION, struct_array
 from airledger.operators.joins import fits_broadcast, lookup_join
 from airledger.operators.normalize import to_readings
@@ -19,26 +19,24 @@ from airledger.sources.store import save_table
 _PERIOD = "coalesce(avg_period, 'year')"
 _KNOWN_PERIOD = f"array_contains({texts(PERIODS)}, {_PERIOD})"
 
-# For each problem that shows in a request itself, the number of its offending items.
-_OFFENDING_ITEMS = {
-    "no_years": "int(coalesce(array_size(array_compact(report_years)), 0) = 0)",
-    "unknown_group": (
-        f"array_size(filter(quantity_groups, g -> g IS NULL OR NOT array_contains({texts(QUANTITY_GROUPS)}, g)))"
-    ),
-    "unknown_period": f"int(NOT {_KNOWN_PERIOD})",
-}
 
+def _problems(network: Network, **further_checks: str) -> str:
+    """A request's problems as an array of ``(problem, n_items)``. Every check counts offending items."""
+    unknown = f"item IS NULL OR NOT array_contains({texts(network.groups)}, item)"
+    checks = {
+        **further_checks,
+        "no_years": "int(coalesce(array_size(array_compact(report_years)), 0) = 0)",
+        "unknown_group": f"array_size(filter(quantity_groups, item -> {unknown}))",
+        "unknown_period": f"int(NOT {_KNOWN_PERIOD})",
+    }
+    results = struct_array([f"{text(name)} AS problem", f"{count} AS n_items"] for name, count in checks.items())
+    return f"filter({results}, found -> found.n_items > 0)"
 
-def _problems(offending_items: dict[str, str]) -> str:
-    """A request's problems as an array of ``(problem, n_items)``."""
-    checks = struct_array([f"{text(name)} AS problem", f"{n} AS n_items"] for name, n in offending_items.items())
-    return f"filter({checks}, found -> found.n_items > 0)"
 
-
-def screen_requests(requests: DataFrame, stations: DataFrame, output: str) -> DataFrame:
+def screen_requests(requests: DataFrame, stations: DataFrame, network: Network, output: str) -> DataFrame:
     """Sort requests into ``sound_requests`` and ``faulty_requests``, and return one row per problem."""
     listed = lookup_join(requests, stations.selectExpr("station_id", "true AS listed"), STATION, "left")
-    problems = _problems({"unknown_station": "int(listed IS NULL)", **_OFFENDING_ITEMS})
+    problems = _problems(network, unknown_station="int(listed IS NULL)")
     checked = listed.selectExpr(*requests.columns, f"{problems} AS problems")
     _, faulty = concurrently(
         requests.sparkSession,
@@ -52,7 +50,7 @@ def _selections(requests: DataFrame, network: Network) -> DataFrame:
     """One row per answerable request, distinct year and measure that it selects."""
     by_group = (
         f"if(array_contains(quantity_groups, {text(group)}), {texts(network.in_groups([group]))}, array())"
-        for group in QUANTITY_GROUPS
+        for group in network.groups
     )
     measures = f"if(array_size(quantity_groups) > 0, concat({', '.join(by_group)}), {texts(network.names)})"
     return (
@@ -84,7 +82,7 @@ def answer_requests(requests: DataFrame, raw: DataFrame, network: Network, outpu
     A station-year's statistics are computed once, however many requests ask for them. Unknown periods and
     groups select nothing and are listed in ``request_problems``.
     """
-    problems = requests.selectExpr("request_id", f"inline({_problems(_OFFENDING_ITEMS)})")
+    problems = requests.selectExpr("request_id", f"inline({_problems(network)})")
     answers, _ = concurrently(
         requests.sparkSession,
         lambda: save_table(_answers(requests, raw, network), f"{output}/answers"),

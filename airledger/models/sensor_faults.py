@@ -8,7 +8,7 @@ robustly so that the faults in it do no harm, and a day's score is its largest d
 from pyspark.sql import DataFrame
 
 from airledger.functions.literals import double, text, texts
-from airledger.functions.numbers import signed_log
+from airledger.functions.numbers import TOLERANCE, signed_log
 from airledger.operators.grouping import STATION_DAY, aggregate, per_measure, struct_array
 from airledger.operators.joins import with_area
 from airledger.session import checkpoint
@@ -56,12 +56,12 @@ def _own_signals(readings: DataFrame) -> DataFrame:
         "sum(n) AS n",
         "sum(n * mean) / sum(n) AS mean",
         "sum(n * (variance + mean * mean)) / sum(n) AS mean_square",
-        f"min(variance) FILTER (WHERE n >= {_SPELL_HOURS}) AS quietest",
+        f"avg(int(sqrt(variance) < {double(TOLERANCE)})) FILTER (WHERE n >= {_SPELL_HOURS}) AS still_share",
     )
     paired = "contains(instrument, '/')"
     signals = {
         "level": f"if({paired}, NULL, mean)",
-        "flatline": f"if(array_contains({texts(RESTLESS)}, instrument), -ln(sqrt(quietest) + 1e-6), NULL)",
+        "flatline": f"if(array_contains({texts(RESTLESS)}, instrument), still_share, NULL)",
         "ratio": f"if({paired}, mean, NULL)",
         "scatter": f"if({paired}, sqrt(greatest(mean_square - mean * mean, 0D)), NULL)",
     }
@@ -73,8 +73,9 @@ def _own_signals(readings: DataFrame) -> DataFrame:
 def daily_signals(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """One ``value`` per station, date, ``instrument`` and kind of ``evidence``.
 
-    ``flatline`` is a spell without movement, ``ratio`` and ``scatter`` compare an instrument with its companion,
-    and ``neighbours`` compares it with the median of its area, which one faulty station can't shift.
+    ``flatline`` is the share of the day's spells without movement, ``ratio`` and ``scatter`` compare an
+    instrument with its companion, and ``neighbours`` compares it with the median of its area, which one faulty
+    station can't shift.
     """
     own = checkpoint(_own_signals(readings))
     levels = with_area(own.where("evidence = 'level'"), stations)

@@ -63,6 +63,11 @@ class Network:
         """The raw names of all measures."""
         return list(dict.fromkeys(measure.name for measure in self.measures))
 
+    @property
+    def groups(self) -> list[str]:
+        """The quantity groups that may be asked for: the standard ones, even if empty here, and any others."""
+        return list(dict.fromkeys([*QUANTITY_GROUPS, *(m.group for m in self.measures if m.group)]))
+
     def measure(self, name: str) -> Measure:
         """The measure with this raw name."""
         for measure in self.measures:
@@ -80,9 +85,9 @@ class Network:
     def in_groups(self, groups: Iterable[str] | None) -> list[str]:
         """The raw names in some quantity groups, in the order asked for. No groups means all measures."""
         wanted = list(dict.fromkeys(groups or ()))
-        unknown = [group for group in wanted if group not in QUANTITY_GROUPS]
+        unknown = [group for group in wanted if group not in self.groups]
         if unknown:
-            raise ValueError(f"unknown quantity groups {unknown}; choose from {', '.join(QUANTITY_GROUPS)}")
+            raise ValueError(f"unknown quantity groups {unknown}; choose from {', '.join(self.groups)}")
         if not wanted:
             return self.names
         return [name for group in wanted for name in self.names if self.measure(name).group == group]

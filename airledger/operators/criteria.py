@@ -1,6 +1,7 @@
 """Readings set against air-quality limits. A value equal to its limit does not exceed it."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,14 @@ from airledger.operators.grouping import STATION_DAY, STATION_YEAR, aggregate, p
 # Limits for one averaging period, by measure.
 Criteria = Mapping[str, float]
 
-_YEAR_OF_DAY = ("station_id", "year(date) AS year")
+_LIMIT_KEYS = ("station_id", "year", "measure", "avg_period")
+
+# What a limit of each period looks at in a year, from the year's daily figures.
+_BY_PERIOD = {
+    "1hr": ["max(peak) AS value", "sum(n) AS n_assessed", "sum(n_above) AS n_exceeding"],
+    "24hr": ["max(mean) AS value", "count(*) AS n_assessed", f"count_if({above('mean', 'limit_24hr')}) AS n_exceeding"],
+    "year": ["sum(n * mean) / sum(n) AS value", "bigint(NULL) AS n_assessed", "bigint(NULL) AS n_exceeding"],
+}
 
 
 def daily_levels(readings: DataFrame, criteria: Criteria) -> DataFrame:
@@ -59,10 +67,30 @@ def hourly_vs_criterion(readings: DataFrame, measure: str, criterion: float) ->
     return readings.selectExpr("*", f"{limit} AS criterion", f"coalesce({measure} > {limit}, false) AS exceeds")
 
 
-def _limited_measures(network: Network) -> list[str]:
-    """The measures worth reading. A network without limits keeps one, which gives its empty result a shape."""
+def _yearly_compliance(readings: DataFrame, network: Network) -> DataFrame:
+    """The `_BY_PERIOD` figures per station, year and limit of the network whose measure has a value."""
+
+    def daily_figures(name: str) -> list[str]:
+        m = network.measure(name).column
+        limits = {period: double(network.criteria(period).get(name)) for period in PERIODS}
+        return [
+            f"count({m}) AS n",
+            f"avg({m}) AS mean",
+            f"max({m}) AS peak",
+            f"count_if({above(m, limits['1hr'])}) AS n_above",
+            *(f"{limit} AS limit_{period}" for period, limit in limits.items()),
+        ]
+
     limited = {limit.measure for limit in network.limits}
-    return [name for name in network.names if name in limited] or network.names[:1]
+    # A network without limits still needs a measure to give its empty result a shape.
+    measures = [name for name in network.names if name in limited] or network.names[:1]
+    days = per_measure(readings, STATION_DAY, measures, daily_figures).where("n > 0")
+    periods = struct_array(
+        [f"{text(period)} AS avg_period", f"max(limit_{period}) AS criterion", *figures]
+        for period, figures in _BY_PERIOD.items()
+    )
+    years = aggregate(days, ["station_id", "year(date) AS year", "measure"], f"{periods} AS periods")
+    return years.selectExpr("* EXCEPT (periods)", "inline(periods)").where("criterion IS NOT NULL")
 
 
 def assess_criteria(readings: DataFrame, network: Network) -> DataFrame:
@@ -71,60 +99,14 @@ def assess_criteria(readings: DataFrame, network: Network) -> DataFrame:
     The ``value`` judged is the highest reading for a 1-hour limit, the highest daily mean for a 24-hour
     limit, and the mean of all readings for a yearly limit. One pass over the readings serves all three.
     """
-    daily, verdicts = [], []
-    for name in _limited_measures(network):
-        m = network.measure(name).column
-        daily += [f"max({m}) AS {m}_max", f"sum({m}) AS {m}_sum", f"count({m}) AS {m}_n"]
-        values = {
-            "1hr": f"max({m}_max)",
-            "24hr": f"max(try_divide({m}_sum, {m}_n))",
-            "year": f"try_divide(sum({m}_sum), sum({m}_n))",
-        }
-        verdicts += [
-            [
-                f"{text(name)} AS measure",
-                f"{text(period)} AS avg_period",
-                f"{values[period]} AS value",
-                f"{double(network.criteria(period).get(name))} AS criterion",
-            ]
-            for period in PERIODS
-        ]
-    days = aggregate(readings, STATION_DAY, *daily)
-    return (
-        aggregate(days, _YEAR_OF_DAY, f"{struct_array(verdicts)} AS verdicts")
-        .selectExpr("station_id", "year", "inline(verdicts)")
-        .where("value IS NOT NULL AND criterion IS NOT NULL")
-        .selectExpr("*", f"{above('value', 'criterion')} AS exceeds")
-    )
+    exceeds = f"{above('value', 'criterion')} AS exceeds"
+    return _yearly_compliance(readings, network).selectExpr(*_LIMIT_KEYS, "value", "criterion", exceeds)
 
 
 def exceedance_counts(readings: DataFrame, network: Network) -> DataFrame:
     """Per station, year and short-term limit: how many readings or days were assessed, and how many exceed."""
-    daily, counts = [], []
-    for name in _limited_measures(network):
-        m = network.measure(name).column
-        hourly_limit, daily_limit = (double(network.criteria(period).get(name)) for period in ("1hr", "24hr"))
-        daily += [f"avg({m}) AS {m}", f"count({m}) AS {m}_n", f"count_if({above(m, hourly_limit)}) AS {m}_above"]
-        counts += [
-            [
-                f"{text(name)} AS measure",
-                f"{text(period)} AS avg_period",
-                f"{assessed} AS n_assessed",
-                f"{exceeding} AS n_exceeding",
-                f"{limit} AS criterion",
-            ]
-            for period, limit, assessed, exceeding in (
-                ("1hr", hourly_limit, f"sum({m}_n)", f"sum({m}_above)"),
-                ("24hr", daily_limit, f"count({m})", f"count_if({above(m, daily_limit)})"),
-            )
-        ]
-    days = aggregate(readings, STATION_DAY, *daily)
-    return (
-        aggregate(days, _YEAR_OF_DAY, f"{struct_array(counts)} AS counts")
-        .selectExpr("station_id", "year", "inline(counts)")
-        .where("n_assessed > 0 AND criterion IS NOT NULL")
-        .drop("criterion")
-    )
+    short_term = replace(network, limits=tuple(limit for limit in network.limits if limit.period != "year"))
+    return _yearly_compliance(readings, short_term).select(*_LIMIT_KEYS, "n_assessed", "n_exceeding")
 
 
 def factor_impact(

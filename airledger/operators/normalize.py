@@ -137,9 +137,9 @@ def calendar_parts(
     parts: Sequence[str] = ("year", "month", "day", "hour"),
     seasons: str = "legacy",
 ) -> DataFrame:
-    """Add any of year, month, day, hour and season right after ``ts``."""
+    """Add any of year, month, day, hour and season right after ``ts``, in place of columns of those names."""
     fields = {part: f"{part}(ts)" for part in ("year", "month", "day", "hour")}
     fields["season"] = clock.season("month(ts)", seasons)
-    columns = readings.columns
+    columns = [name for name in readings.columns if name not in parts]
     cut = columns.index("ts") + 1
     return readings.selectExpr(*columns[:cut], *(f"{fields[part]} AS {part}" for part in parts), *columns[cut:])

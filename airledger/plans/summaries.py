@@ -99,5 +99,6 @@ def validate_requests(spark: SparkSession, data_dir: str, output: str | None = N
     return requests.screen_requests(
         read_table(spark, data_dir, "report_requests"),
         station_list(spark, data_dir, QLD),
+        QLD,
         output or new_folder(spark, "request-screening"),
     )

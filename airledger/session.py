@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Tables are split by a handful of years, so a task can keep their files open instead of sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The jobs share most of their generated code, and more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

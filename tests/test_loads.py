@@ -1,17 +1,22 @@
 """Loads that are repeated, interrupted or delivered out of order."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from airledger.jobs import incremental, wrangle
+from airledger.models.regression import temperature_cycles
 from airledger.networks import NSW, QLD
+from airledger.operators import climate, criteria, quality, summary, wind
+from airledger.operators.normalize import calendar_parts
+from airledger.operators.series import diurnal_season_profile
 from airledger.plans import series, summaries
-from airledger.plans.inputs import raw_lines, station_list
+from airledger.plans.inputs import raw_lines, readings, station_list
 from airledger.sources.store import Table
 from airledger.sources.tables import SCHEMAS
-from tests.support import assert_rows, at, failing, frame, line, rows_of, stored
+from tests.support import assert_rows, at, failing, frame, line, plan_of, rows_of, stored
 
 
 def lines(spark, *rows, table="qld_hourly"):
@@ -28,6 +33,33 @@ def test_wrangled_and_quarantined_rows_add_up_also_after_a_rerun(spark, awkward,
     assert all("/year=" in name for name in again.inputFiles())
 
 
+REPORTS = {
+    "statistics": summary.yearly_statistics,
+    "change": lambda table: summary.year_over_year_change(table, ["pm10"]),
+    "verdicts": lambda table: criteria.assess_criteria(table, NSW),
+    "climate": climate.climate_table,
+    "anomalies": climate.climate_anomalies,
+    "rose": lambda table: wind.wind_rose(calendar_parts(table, ["season"], "southern"), ["season"]),
+    "profile": lambda table: diurnal_season_profile(table, ["pm10"], "southern"),
+    "capture": lambda table: quality.data_capture(table, ["pm10"]),
+    "cycles": temperature_cycles,
+}
+
+
+@pytest.fixture(scope="module")
+def wrangled(spark, awkward, tmp_path_factory):
+    return wrangle.wrangle(raw_lines(spark, awkward, NSW), NSW, str(tmp_path_factory.mktemp("nsw")), seasons="legacy")
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_reports_read_the_stored_table_like_fresh_readings(spark, awkward, wrangled, report):
+    assert_rows(REPORTS[report](wrangled), rows_of(REPORTS[report](readings(spark, awkward, NSW))))
+
+
+def test_climate_years_prune_the_stored_table(wrangled):
+    assert re.search(r"PartitionFilters: \[[^]]*year", plan_of(climate.climate_table(wrangled, [2020, 2021])))
+
+
 def test_wrangling_needs_both_clock_columns(spark, output):
     with pytest.raises(ValueError, match="time_text"):
         wrangle.wrangle(lines(spark).drop("time_text"), QLD, output)
@@ -83,19 +115,19 @@ def test_revisions_win_in_any_order_also_after_a_stop_and_compaction(spark, outp
 
 
 def test_a_refresh_rewrites_only_the_station_years_it_touches(spark, output):
-    summary = incremental.DailySummary(spark, QLD, "pm10", output)
-    summary.refresh(lines(spark, line("2019-01-01 01:00", pm10=10.0), line("2020-01-01 01:00", pm10=30.0)), "early")
+    load = incremental.DailySummary(spark, QLD, "pm10", output)
+    load.refresh(lines(spark, line("2019-01-01 01:00", pm10=10.0), line("2020-01-01 01:00", pm10=30.0)), "early")
     late = lines(spark, line("2020-01-01 02:00", pm10=10.0), line("2021-01-01 01:00"))
-    assert summary.refresh(late, "late") and not summary.refresh(late, "late")
+    assert load.refresh(late, "late") and not load.refresh(late, "late")
     assert_rows(
-        summary.read("late"),
+        load.read("late"),
         [
             (1, 2019, 10.0, 10.0, 10.0, "kept"),
             (1, 2020, 20.0, 20.0, 30.0, "refreshed"),
             (1, 2021, None, None, None, "new"),
         ],
     )
-    assert rows_of(spark.read.parquet(summary.summary.locations()[-1]), "year") == [(2020,), (2021,)]
+    assert rows_of(spark.read.parquet(load.summary.locations()[-1]), "year") == [(2020,), (2021,)]
 
 
 def test_exported_files_are_in_station_and_time_order(spark, tables, output):
