@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from airledger.session import checkpoint
 
-# Lookup rows are ids, flags and short names, so this many take some tens of megabytes.
+# Lookup rows hold a few numbers and texts, so these bounds keep a broadcast to some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_TEXT_BYTES = 32 * 2**20
 ROWS_PER_SALT = 5_000_000
 
 # One monitor logs 8,784 rows a year. A station above this size pools many monitors and has no bound.
@@ -17,7 +18,9 @@ MAX_STATION_ROWS = 200_000
 
 def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether a narrow table is small enough to send to every executor. Counting stops at the bound."""
-    return rows.limit(max_rows + 1).count() <= max_rows
+    text_sizes = (f"coalesce(sum(octet_length({name})), 0)" for name, kind in rows.dtypes if kind == "string")
+    n_rows, *text_bytes = rows.limit(max_rows + 1).selectExpr("count(*)", *text_sizes).first()
+    return n_rows <= max_rows and sum(text_bytes) <= MAX_BROADCAST_TEXT_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

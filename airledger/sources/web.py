@@ -16,9 +16,11 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airledger.operators.joins import fits_broadcast
 from airledger.session import checkpoint
 from airledger.sources.store import Table
 
@@ -126,7 +128,13 @@ class Web:
 
 def recorded(responses: DataFrame) -> Responder:
     """A responder that answers from a table of earlier responses, matching URLs exactly."""
-    return lambda urls: responses.select(*RESPONSE_COLUMNS).join(urls.select("url"), "url", "left_semi")
+
+    def look_up(urls: DataFrame) -> DataFrame:
+        wanted = urls.select("url")
+        wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
+        return responses.select(*RESPONSE_COLUMNS).join(wanted, "url", "left_semi")
+
+    return look_up
 
 
 def with_status(requests: DataFrame, responses: DataFrame) -> DataFrame:

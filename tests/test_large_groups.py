@@ -10,7 +10,7 @@ from airledger.models import coverage, distributions
 from airledger.networks import NSW, QLD
 from airledger.operators import areas, ordering, summary, wind
 from airledger.operators.components import connected_components
-from airledger.operators.joins import lookup_join
+from airledger.operators.joins import fits_broadcast, lookup_join
 from airledger.operators.percentiles import bounded_distribution, spread_distribution
 from airledger.plans.inputs import DUST, WIND, readings, station_list
 from tests.support import assert_rows, frame, plan_of, rows_of, session_settings
@@ -70,6 +70,12 @@ def test_ties_share_a_rank(spark, skewed_rows):
     assert_rows(ranked, expected)
 
 
+def test_the_broadcast_check_counts_rows_and_text(spark):
+    assert fits_broadcast(spark.range(1000).selectExpr("id", "string(id) AS name"))
+    assert not fits_broadcast(spark.range(10**12))
+    assert not fits_broadcast(spark.range(1000).selectExpr("repeat(string(id), 20000) AS url"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed_rows, how):
     rows = frame(spark, "key int, x double", [*skewed_rows, (None, 1.0)]).repartition(8)
