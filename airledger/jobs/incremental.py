@@ -4,6 +4,7 @@ Every step may be interrupted or offered again without losing or doubling a row.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,46 +14,63 @@ from airledger.jobs.wrangle import standard_readings
 from airledger.networks import Network
 from airledger.operators.filters import filter_years
 from airledger.operators.grouping import STATION_DAY, aggregate
-from airledger.operators.joins import MAX_BROADCAST_ROWS
+from airledger.operators.joins import MAX_BROADCAST_ROWS, broadcasts_allowed
 from airledger.operators.normalize import PROVENANCE, calendar_parts, clean_values, to_readings, unreadable_rows
 from airledger.operators.percentiles import bounded_distribution
 from airledger.operators.summary import P90, YEAR_KEYS, interleave_stats
 from airledger.session import concurrently
+from airledger.sources.folders import Folder
 from airledger.sources.store import KeyedTable, Table, latest_per_key
 
 
-def arrival_batches(raw: DataFrame) -> dict[str, DataFrame]:
-    """Loaded lines by the calendar year of their arrival, oldest first. No lines make one empty batch."""
-    years = aggregate(raw, ["year(loaded_at)"], "min(file_id)", "max(file_id)").collect()
-    # Parquet scans can't skip by a timestamp without a zone, but they can by the year's range of files.
-    batches = {
-        str(year): raw.where(f"year(loaded_at) = {year} AND file_id BETWEEN {first} AND {last}")
-        for year, first, last in sorted(years)
-    }
-    return batches or {"empty": raw}
+@dataclass(frozen=True)
+class Batch:
+    """Loaded lines that are taken in together. Lines are only ever added, so their number tells a grown batch."""
+
+    name: str
+    lines: DataFrame
+    n_lines: int
+
+    @property
+    def edition(self) -> str:
+        """What identifies the batch with its present content."""
+        return f"{self.name}-{self.n_lines}"
+
+
+def arrival_batches(raw: DataFrame, name: str = "year(loaded_at)") -> list[Batch]:
+    """Loaded lines split by a coarse expression of their arrival, oldest first. No lines make one empty batch."""
+    spans = aggregate(raw, [f"string({name})"], "count(*)", "min(file_id)", "max(file_id)", "min(loaded_at) AS start")
+    # Parquet scans can't skip by a timestamp without a zone, but they can by a batch's range of files.
+    batches = [
+        Batch(label, raw.where(f"file_id BETWEEN {first} AND {last} AND string({name}) = {text(label)}"), n_lines)
+        for label, n_lines, first, last, _ in sorted(spans.collect(), key=lambda span: span.start)
+    ]
+    return batches or [Batch("empty", raw, 0)]
 
 
 class AppendLoad:
-    """An hourly table to which each named batch of lines is added exactly once."""
+    """An hourly table that holds each batch exactly once. ``finished_batches`` records those that are done."""
 
     def __init__(self, spark: SparkSession, network: Network, output: str):
         self.network = network
         self.readings = Table(spark, f"{output}/readings", ["year"])
         self.quarantine = Table(spark, f"{output}/unreadable_rows")
+        self.record = Folder(spark, f"{output}/finished_batches")
 
     def finished(self) -> set[str]:
-        """The batches whose readings and quarantined rows are both stored."""
-        return self.readings.batches() & self.quarantine.batches()
+        """The editions of the batches whose readings and quarantined rows are both stored."""
+        return set(self.record.glob("*"))
 
-    def offer(self, raw: DataFrame, batch: str) -> bool:
-        """Load a batch unless it is finished, in place of anything an interrupted attempt left of it."""
-        if batch in self.finished():
+    def offer(self, batch: Batch) -> bool:
+        """Load a batch unless it is finished, in place of what an interrupted or smaller edition of it left."""
+        if batch.edition in self.finished():
             return False
         concurrently(
-            raw.sparkSession,
-            lambda: self.readings.put_batch(standard_readings(raw, self.network), batch),
-            lambda: self.quarantine.put_batch(unreadable_rows(raw, self.network), batch),
+            batch.lines.sparkSession,
+            lambda: self.readings.put_batch(standard_readings(batch.lines, self.network), batch.name),
+            lambda: self.quarantine.put_batch(unreadable_rows(batch.lines, self.network), batch.name),
         )
+        self.record.create(batch.edition, "")
         return True
 
     def holdings(self, measure: str = "pm10") -> DataFrame:
@@ -95,7 +113,7 @@ class DistinctLoad:
         touched = raw.selectExpr("station_id", f"{self._YEAR} AS year").distinct()
         stations_by_year = dict(touched.groupBy("year").count().collect())
         held = filter_years(self.table.read(), stations_by_year)
-        if sum(stations_by_year.values()) > MAX_BROADCAST_ROWS:
+        if sum(stations_by_year.values()) > MAX_BROADCAST_ROWS or not broadcasts_allowed(raw.sparkSession):
             return held
         return held.join(F.broadcast(touched), list(YEAR_KEYS), "left_semi")
 
@@ -134,17 +152,17 @@ class DailySummary:
         self.days = Table(spark, f"{output}/daily_totals", ["year"])
         self.summary = KeyedTable(spark, f"{output}/summary", YEAR_KEYS)
 
-    def refresh(self, raw: DataFrame, batch: str) -> bool:
-        """Take in a named batch of lines, unless it was taken in before."""
-        if batch in self.summary.batches():
+    def refresh(self, batch: Batch) -> bool:
+        """Take in a batch, unless it was taken in before and hasn't grown since."""
+        if batch.edition in self.summary.batches():
             return False
-        m, label = self.measure, f"{text(batch)} AS batch"
-        readings = to_readings(raw, self.network, [m])
+        m, label = self.measure, f"{text(batch.name)} AS batch"
+        readings = to_readings(batch.lines, self.network, [m])
         arrived = aggregate(readings, STATION_DAY, f"sum({m}) AS total", f"count({m}) AS n")
-        self.days.put_batch(arrived.selectExpr("*", "year(date) AS year", label), batch)
+        self.days.put_batch(arrived.selectExpr("*", "year(date) AS year", label), batch.name)
 
         totals = self.days.read()
-        touched = totals.where(f"batch = {text(batch)}").select(*YEAR_KEYS).distinct()
+        touched = totals.where(f"batch = {text(batch.name)}").select(*YEAR_KEYS).distinct()
         days = aggregate(
             totals.join(touched, list(YEAR_KEYS), "left_semi"),
             [*YEAR_KEYS, "date"],
@@ -153,8 +171,8 @@ class DailySummary:
         fresh = interleave_stats(bounded_distribution(days, YEAR_KEYS, [m], P90), [m])
         stored = self.summary.read() if self.summary.exists() else fresh.limit(0)
         before = stored.selectExpr(*YEAR_KEYS, f"{m} AS previous", "'refreshed' AS state")
-        changes = fresh.join(before, list(YEAR_KEYS), "left")
-        self.summary.put_batch(changes.selectExpr("* EXCEPT (state)", "coalesce(state, 'new') AS state", label), batch)
+        changes = fresh.join(before, list(YEAR_KEYS), "left").fillna({"state": "new"})
+        self.summary.put_batch(changes.selectExpr("*", label), batch.edition)
         return True
 
     def read(self, last_batch: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.session import checkpoint
@@ -16,8 +16,15 @@ ROWS_PER_SALT = 5_000_000
 MAX_STATION_ROWS = 200_000
 
 
+def broadcasts_allowed(spark: SparkSession) -> bool:
+    """False where the session has switched broadcast joins off, which a hint would otherwise overrule."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether a narrow table is small enough to send to every executor. Counting stops at the bound."""
+    if not broadcasts_allowed(rows.sparkSession):
+        return False
     text_sizes = (f"coalesce(sum(octet_length({name})), 0)" for name, kind in rows.dtypes if kind == "string")
     n_rows, *text_bytes = rows.limit(max_rows + 1).selectExpr("count(*)", *text_sizes).first()
     return n_rows <= max_rows and sum(text_bytes) <= MAX_BROADCAST_TEXT_BYTES

@@ -48,8 +48,8 @@ def qld_incremental_append(spark: SparkSession, data_dir: str, output: str | Non
     """Control totals of the qld hourly table after every batch was appended exactly once."""
     load = incremental.AppendLoad(spark, QLD, output or new_folder(spark, "qld-append"))
     batches = incremental.arrival_batches(raw_lines(spark, data_dir, QLD))
-    for name in [*batches, max(batches)]:
-        load.offer(batches[name], name)
+    for batch in [*batches, batches[-1]]:
+        load.offer(batch)
     return load.holdings()
 
 
@@ -57,8 +57,8 @@ def nsw_incremental_merge(spark: SparkSession, data_dir: str, output: str | None
     """The distinct nsw lines after merging the overlapping batches, each with its first arrival."""
     load = incremental.DistinctLoad(spark, output or new_folder(spark, "nsw-merge"))
     batches = incremental.arrival_batches(raw_lines(spark, data_dir, NSW))
-    for name in [*batches, max(batches)]:
-        load.merge(batches[name])
+    for batch in [*batches, batches[-1]]:
+        load.merge(batch.lines)
     return load.read()
 
 
@@ -66,8 +66,8 @@ def qld_revision_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """The current dust reading of every qld station and time, after reissued files replaced earlier ones."""
     load = incremental.RevisionLoad(spark, QLD, DUST, output or new_folder(spark, "qld-revisions"))
     batches = incremental.arrival_batches(raw_lines(spark, data_dir, QLD))
-    for name in [*batches, min(batches)]:
-        load.apply(batches[name])
+    for batch in [*batches, batches[0]]:
+        load.apply(batch.lines)
     load.table.compact()
     return load.read()
 
@@ -77,8 +77,8 @@ def summary_refresh(
 ) -> DataFrame:
     """The qld 24-hour pm10 summary as stored before a date, brought up to date with later arrivals."""
     summary = incremental.DailySummary(spark, QLD, "pm10", output or new_folder(spark, "summary-refresh"))
-    raw, early = raw_lines(spark, data_dir, QLD), f"loaded_at < TIMESTAMP_NTZ {text(since)}"
-    batches = {f"before-{since}": raw.where(early), f"since-{since}": raw.where(f"NOT {early}")}
-    for name in [*batches, max(batches)]:
-        summary.refresh(batches[name], name)
-    return summary.read(max(batches))
+    arrival = f"if(loaded_at < TIMESTAMP_NTZ {text(since)}, 'early', 'later')"
+    batches = incremental.arrival_batches(raw_lines(spark, data_dir, QLD), arrival)
+    for batch in [*batches, batches[-1]]:
+        summary.refresh(batch)
+    return summary.read("later")

@@ -23,6 +23,10 @@ def lines(spark, *rows, table="qld_hourly"):
     return frame(spark, SCHEMAS[table], rows)
 
 
+def named_batch(spark, name, *rows):
+    return incremental.Batch(name, lines(spark, *rows), len(rows))
+
+
 def test_wrangled_and_quarantined_rows_add_up_also_after_a_rerun(spark, awkward, output):
     raw = raw_lines(spark, awkward, QLD)
     first = rows_of(wrangle.wrangle(raw, QLD, output, ["wind"]))
@@ -77,18 +81,29 @@ def test_reloading_one_network_leaves_the_other_untouched(spark, awkward, output
 
 
 def test_an_interrupted_batch_is_redone_and_a_finished_one_skipped(spark, output, monkeypatch):
-    batch = lines(spark, line("2019-01-01 01:00"), line("2019-01-01 01:00"), line("2019-01-01 01:00", date_text=""))
+    readable = line("2019-01-01 01:00")
+    batch = named_batch(spark, "first", readable, readable, {**readable, "date_text": ""})
     stopped = incremental.AppendLoad(spark, QLD, output)
     monkeypatch.setattr(stopped.quarantine, "put_batch", lambda rows, name: failing(rows).collect())
     with pytest.raises(Exception, match="interrupted"):
-        stopped.offer(batch, "first")
+        stopped.offer(batch)
     assert stopped.readings.read().count() == 2 and not stopped.finished()
 
     load = incremental.AppendLoad(spark, QLD, output)
-    assert load.offer(batch, "first") and not load.offer(batch, "first")
+    assert load.offer(batch) and not load.offer(batch)
     assert (load.readings.read().count(), load.quarantine.read().count()) == (2, 1)
 
 
+def test_lines_that_join_a_finished_batch_are_loaded_by_the_next_run(spark, output):
+    first, second = line("2023-01-01 01:00", pm10=10.0), line("2023-01-01 02:00", file_id=2, pm10=30.0)
+    load, daily = incremental.AppendLoad(spark, QLD, output), incremental.DailySummary(spark, QLD, "pm10", output)
+    for arrived in ([first], [first, second]):
+        (batch,) = incremental.arrival_batches(lines(spark, *arrived))
+        assert load.offer(batch) and daily.refresh(batch)
+    assert rows_of(load.holdings(), "n_rows", "pm10_mean") == [(2, 20.0)]
+    assert rows_of(daily.read(batch.name), "pm10", "previous_pm10") == [(20.0, 10.0)]
+
+
 def test_a_stopped_merge_leaves_the_table_usable(spark, output):
     old = line("2019-01-01 01:00", loaded_at=at("2019-02-01"), rain=float("nan"))
     later = [line("2019-01-01 01:00", loaded_at=at("2020-02-01"), rain=rain) for rain in (None, 1.0)]
@@ -116,9 +131,9 @@ def test_revisions_win_in_any_order_also_after_a_stop_and_compaction(spark, outp
 
 def test_a_refresh_rewrites_only_the_station_years_it_touches(spark, output):
     load = incremental.DailySummary(spark, QLD, "pm10", output)
-    load.refresh(lines(spark, line("2019-01-01 01:00", pm10=10.0), line("2020-01-01 01:00", pm10=30.0)), "early")
-    late = lines(spark, line("2020-01-01 02:00", pm10=10.0), line("2021-01-01 01:00"))
-    assert load.refresh(late, "late") and not load.refresh(late, "late")
+    load.refresh(named_batch(spark, "early", line("2019-01-01 01:00", pm10=10.0), line("2020-01-01 01:00", pm10=30.0)))
+    late = named_batch(spark, "late", line("2020-01-01 02:00", pm10=10.0), line("2021-01-01 01:00"))
+    assert load.refresh(late) and not load.refresh(late)
     assert_rows(
         load.read("late"),
         [

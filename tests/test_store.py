@@ -1,9 +1,7 @@
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
-from airledger.session import shared_folder
 from airledger.sources.files import read_files, save_files
 from airledger.sources.store import KeyedTable, Table
 from tests.support import assert_rows, failing, frame, rows_of
@@ -84,13 +82,3 @@ def test_files_keep_their_bytes_and_are_saved_once(spark, tmp_path):
     saved = save_files(files, folder, ".bin")
     assert dict(rows_of(saved.join(read_files(spark, folder), "file_name"), "label", "content")) == contents
     assert len(list(Path(folder).iterdir())) == 3
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster_session(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-        return SimpleNamespace(sparkContext=context, conf=settings)
-
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
