@@ -24,6 +24,20 @@ def decimal_number(cell: str) -> str:
     return f"if({cell} RLIKE r'{_DECIMAL_NUMBER}', CAST({cell} AS double), NULL)"
 
 
+def decimal_numbers(cells: str, positions: str) -> str:
+    """`decimal_number` for the cells at some positions of a row, counted from 0.
+
+    The cast alone is too lenient only about letters and white space. Most rows have neither, and one test
+    of such a row spares a test of each cell.
+    """
+    cell = f"get({cells}, at)"
+    return (
+        rf"if(concat_ws('', {cells}) RLIKE r'^[0-9./:-]*+\z',"
+        f" transform({positions}, at -> if({cell} != '', try_cast({cell} AS double), NULL)),"
+        f" transform({positions}, at -> {decimal_number(cell)}))"
+    )
+
+
 def above(value: str, limit: str) -> str:
     """Whether a value is above a limit by more than floating-point noise. A missing value never is."""
     return f"coalesce({value} > {limit} + {double(TOLERANCE)}, false)"

@@ -9,8 +9,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
+# What has to be set before Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their generated code, and more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# What applies unless the cluster or the caller chose otherwise.
+QUERY_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
@@ -20,17 +29,23 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Tables are split by a handful of years, so a task can keep their files open instead of sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # The jobs share most of their generated code, and more of it than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Fill in the settings that the session leaves open, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for this library. Any other Spark session gives the same results."""
-    builder = SparkSession.builder.appName("airledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("airledger").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, QUERY_DEFAULTS)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,7 +1,7 @@
 """Requesting URLs in bulk, from the web or from a recording of it.
 
 A *responder* takes a table of ``url``, in which URLs may repeat, and returns at most one row of
-`RESPONSE_SCHEMA` for each. A URL without a row, or with a null status, gave no answer.
+`RESPONSE_COLUMNS` for each. A URL without a row, or with a null status, gave no answer.
 """
 
 import math
@@ -25,7 +25,6 @@ from airledger.session import checkpoint
 from airledger.sources.store import Table
 
 RESPONSE_COLUMNS = ("url", "http_status", "content_type", "body")
-RESPONSE_SCHEMA = "url string, http_status int, content_type string, body string"
 
 # Only a complete answer is used. Status 206 marks a cut-off file and counts as a failure.
 SUCCEEDED = "http_status <=> 200"
@@ -96,21 +95,19 @@ class Web:
 
     def pages(self, urls: DataFrame) -> DataFrame:
         """A responder whose bodies are text."""
-
-        def get(session: HttpSession, request: dict) -> dict:
-            reply = session.send(request["url"])
-            return {**request, **reply._asdict(), "body": reply.text()}
-
-        return self.exchange(urls.select("url").distinct(), get, RESPONSE_SCHEMA)
+        return self._get(urls, Reply.text, "string")
 
     def files(self, urls: DataFrame) -> DataFrame:
         """A responder whose bodies are binary."""
+        return self._get(urls, lambda reply: reply.content, "binary")
 
+    def _get(self, urls: DataFrame, body: Callable[[Reply], str | bytes | None], body_type: str) -> DataFrame:
         def get(session: HttpSession, request: dict) -> dict:
             reply = session.send(request["url"])
-            return {**request, **reply._asdict(), "body": reply.content}
+            return {**request, **reply._asdict(), "body": body(reply)}
 
-        return self.exchange(urls.select("url").distinct(), get, RESPONSE_SCHEMA.replace("body string", "body binary"))
+        schema = f"url string, http_status int, content_type string, body {body_type}"
+        return self.exchange(urls.select("url").distinct(), get, schema)
 
     def exchange(self, requests: DataFrame, ask: Callable[[HttpSession, dict], dict], schema: str) -> DataFrame:
         """Turn each request row into an answer row. Answers are saved, so using them asks nothing again."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from airledger.session import apply_defaults
 from airledger.sources.folders import escape_glob
 from airledger.sources.store import KeyedTable
 
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The metric of total state rows would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _starting = threading.Lock()
@@ -58,13 +61,11 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for just as long as a query takes to copy them."""
     defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        applied = apply_defaults(spark, defaults)
         try:
             yield
         finally:
-            for key in unset:
+            for key in applied:
                 spark.conf.unset(key)
 
 

@@ -90,6 +90,14 @@ def test_only_plain_decimal_numbers_are_numeric(spark):
     assert evaluate(spark, numbers.decimal_number("c"), "c string", cells) == [7, -1.5, 0.002, 0.5, 5] + [None] * 9
 
 
+def test_a_cell_is_the_same_number_in_a_plain_row_as_beside_a_remark(spark):
+    cells = ["".join(characters) for size in range(5) for characters in itertools.product("07./:-", repeat=size)]
+    alone = evaluate(spark, numbers.decimal_number("c"), "c string", cells)
+    for row in ("array(c, NULL)", "array(c, 'remark')"):
+        in_row = evaluate(spark, numbers.decimal_numbers(row, "array(0, 1, 2, -1)"), "c string", cells)
+        assert in_row == [[number, None, None, None] for number in alone]
+
+
 def test_rose_cells_at_their_edges(spark):
     directions = [0, 348.75, 360, 11.25, 348.7, -5, -12, 999, None]
     assert evaluate(spark, compass.sector("x"), "x double", directions) == [0, 0, 0, 1, 15, 0, 15, 12, None]

@@ -5,10 +5,19 @@ from types import SimpleNamespace
 import pytest
 
 from airledger.operators.joins import fits_broadcast, lookup_join
-from airledger.session import concurrently, shared_folder, spread
+from airledger.session import apply_defaults, concurrently, shared_folder, spread
 from tests.support import plan_of, session_settings
 
 
+def test_defaults_never_override_what_was_chosen(spark):
+    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    try:
+        assert apply_defaults(spark, {chosen: "3", left_open: "32m"}) == [left_open]
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("8", "32m")
+    finally:
+        spark.conf.unset(left_open)
+
+
 def test_the_broadcast_check_counts_rows_and_text(spark):
     assert fits_broadcast(spark.range(1000).selectExpr("id", "string(id) AS name"))
     assert not fits_broadcast(spark.range(10**12))
