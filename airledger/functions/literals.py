@@ -1,5 +1,6 @@
 """Python values written as Spark SQL literals."""
 
+import math
 from collections.abc import Iterable
 
 
@@ -21,4 +22,6 @@ def integers(values: Iterable[int]) -> str:
 
 def double(value: float | None) -> str:
     """A double literal. Without the suffix, Spark would read ``3.6`` as a decimal."""
-    return "CAST(NULL AS double)" if value is None else f"{float(value)!r}D"
+    if value is None:
+        return "CAST(NULL AS double)"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"CAST('{value}' AS double)"

@@ -1,7 +1,5 @@
 """Wind regimes: groups of stations whose winds come from similar directions."""
 
-import itertools
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,6 +10,7 @@ from airledger.session import checkpoint
 from airledger.sources.store import save_table
 
 N_REGIMES = 4
+_MAX_STARTS = 20
 
 
 def direction_profiles(readings: DataFrame) -> DataFrame:
@@ -29,8 +28,11 @@ def _clustered(profiles: DataFrame, n_regimes: int) -> DataFrame:
         return profiles.selectExpr("*", "0 AS cluster")
     points = profiles.withColumn("features", array_to_vector("profile"))
     kmeans = KMeans(predictionCol="cluster", k=k, tol=1e-6, maxIter=1000)
-    models = (kmeans.setSeed(attempt).setInitSteps(2 + attempt).fit(points) for attempt in itertools.count())
-    return next(model for model in models if all(model.summary.clusterSizes)).transform(points)
+    for start in range(_MAX_STARTS):
+        model = kmeans.setSeed(start).setInitSteps(2 + start).fit(points)
+        if all(model.summary.clusterSizes):
+            return model.transform(points)
+    raise RuntimeError(f"k-means left one of {k} regimes empty in each of {_MAX_STARTS} starts")
 
 
 def wind_regimes(readings: DataFrame, output: str, n_regimes: int = N_REGIMES) -> DataFrame:

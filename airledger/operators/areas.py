@@ -73,27 +73,27 @@ def _meet_neighbours(rows: DataFrame, on: Sequence[str], values: Sequence[str])
     return own.join(others, ["area_id", *on, "block"]).where("station_id < other_station_id")
 
 
-def _hourly_levels(readings: DataFrame, stations: DataFrame, measure: str, block_stations: int) -> DataFrame:
-    hours = aggregate(
+def _hourly_levels(readings: DataFrame, measure: str) -> DataFrame:
+    return aggregate(
         readings.where(f"{measure} IS NOT NULL"),
         ["station_id", f"{clock.hour_number('ts')} AS hour"],
         f"avg({measure}) AS level",
     )
-    return _with_blocks(hours, stations, block_stations)
 
 
-def _correlations(levels: DataFrame, min_hours: int) -> DataFrame:
+def _correlations(hours: DataFrame, keys: Sequence[str], min_hours: int) -> DataFrame:
+    """How ``level`` and ``other_level`` agree in each group that has enough hours."""
     varies = " AND ".join(f"max({c}) - min({c}) >= {double(TOLERANCE)}" for c in ("level", "other_level"))
     pearson = "try_divide(covar_pop(level, other_level), stddev_pop(level) * stddev_pop(other_level))"
-    pairs = aggregate(
-        _meet_neighbours(levels, ["hour"], ["level"]),
-        _PAIR,
+    groups = aggregate(
+        hours,
+        keys,
         "count(*) AS n_hours",
         "avg(level) AS mean_level",
         "avg(other_level) AS other_mean_level",
         f"if({varies}, greatest(-1D, least(1D, {pearson})), NULL) AS correlation",
     )
-    return pairs.where(f"n_hours >= {int(min_hours)}")
+    return groups.where(f"n_hours >= {int(min_hours)}")
 
 
 def station_correlation(
@@ -104,7 +104,18 @@ def station_correlation(
     block_stations: int = BLOCK_STATIONS,
 ) -> DataFrame:
     """Pearson's correlation of neighbours' hourly levels over their common hours; null if either is flat."""
-    return _correlations(_hourly_levels(readings, stations, measure, block_stations), min_hours)
+    levels = _with_blocks(_hourly_levels(readings, measure), stations, block_stations)
+    return _correlations(_meet_neighbours(levels, ["hour"], ["level"]), _PAIR, min_hours)
+
+
+def area_correlation(
+    readings: DataFrame, stations: DataFrame, measure: str, min_hours: int = MIN_COMMON_HOURS
+) -> DataFrame:
+    """Each station's `station_correlation` with the mean level of the rest of its area, without forming pairs."""
+    levels = with_area(_hourly_levels(readings, measure), stations)
+    pooled = aggregate(levels, ["area_id", "hour"], "count(*) AS n", "sum(level) AS total").where("n > 1")
+    beside = levels.join(pooled, ["area_id", "hour"]).selectExpr("*", "(total - level) / (n - 1) AS other_level")
+    return _correlations(beside, ["station_id", "area_id"], min_hours)
 
 
 def similar_station_groups(
@@ -115,8 +126,9 @@ def similar_station_groups(
     min_hours: int = MIN_COMMON_HOURS,
 ) -> DataFrame:
     """Groups of stations joined by chains of well-correlated neighbours, named by their smallest id."""
-    levels = checkpoint(_hourly_levels(readings, stations, measure, BLOCK_STATIONS))
-    links = _correlations(levels, min_hours).where(f"correlation >= {double(min_correlation)}")
+    levels = checkpoint(_with_blocks(_hourly_levels(readings, measure), stations, BLOCK_STATIONS))
+    pairs = _correlations(_meet_neighbours(levels, ["hour"], ["level"]), _PAIR, min_hours)
+    links = pairs.where(f"correlation >= {double(min_correlation)}")
     components = connected_components(
         levels.selectExpr("station_id AS node").distinct(),
         links.selectExpr("station_id AS a", "other_station_id AS b"),

@@ -31,6 +31,12 @@ def station_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.station_correlation(pm10, station_list(spark, data_dir), "pm10")
 
 
+def station_area_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely every qld station's hourly pm10 follows the mean of the rest of its area."""
+    pm10 = valued_readings(spark, data_dir, QLD, ["pm10"])
+    return areas.area_correlation(pm10, station_list(spark, data_dir), "pm10")
+
+
 def similar_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of neighbouring qld stations whose pm10 moves together, so that one can stand in for another."""
     pm10 = valued_readings(spark, data_dir, QLD, ["pm10"])

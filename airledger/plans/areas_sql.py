@@ -27,6 +27,15 @@ correlations AS (
 
 STATION_CORRELATION = f"WITH {_CORRELATIONS} FROM correlations"
 
+STATION_AREA_CORRELATION = f"""WITH {_CORRELATIONS}
+SELECT station_id, area_id, count(*) AS n_hours, avg(level) AS mean_level, avg(rest) AS other_mean_level,
+       CASE WHEN least(max(level) - min(level), max(rest) - min(rest)) >= 1e-9 THEN corr(level, rest) END
+           AS correlation
+FROM (SELECT a.station_id, area_id, a.level, avg(b.level) AS rest
+      FROM levels a JOIN levels b USING (area_id, date, hour)
+      WHERE a.station_id <> b.station_id GROUP BY 1, 2, 3, date, hour)
+GROUP BY 1, 2 HAVING n_hours >= 24"""
+
 SIMILAR_STATION_GROUPS = f"""WITH RECURSIVE {_CORRELATIONS},
 links AS (SELECT unnest([station_id, other_station_id]) AS one, unnest([other_station_id, station_id]) AS other
           FROM correlations WHERE correlation >= 0.7e0),

@@ -15,15 +15,16 @@ from airledger.sources.workbooks import WORKBOOK_YEARS, workbook_manifest
 
 RESULT_SCHEMA = "station_id bigint, year int, result_url string, http_status int, body string"
 
-# The form's boxes for an hourly export as a file, and for the quantities that are exported by default.
+# The form's field names: the boxes for an hourly export as a file, the default quantities, and the period.
 EXPORT_BOXES = ("Hourly", "Download data as file")
 QUANTITY_BOXES = ("Wind direction",)
+START_FIELD, END_FIELD = "Start date", "End date"
 
 Form = Callable[[DataFrame], DataFrame]
 
 
 def _site_name(name: str) -> str:
-    """A station as the site spells it: ``AlbionPark`` in file names is ``ALBION PARK`` there."""
+    """A station as the site spells it: ``OsierPark`` in file names is ``OSIER PARK`` there."""
     return rf"upper(regexp_replace({name}, r'(?<=\p{{Ll}})(?=\p{{Lu}})', ' '))"
 
 
@@ -33,7 +34,7 @@ def export_requests(
     """The workbook manifest with the ``form`` fields that ask for each workbook."""
     boxes = [*map(text, (*EXPORT_BOXES, *quantities)), _site_name("station_name")]
     ticked = ", ".join(f"{box}, 'true'" for box in boxes)
-    dates = "'Start date', concat('01/01/', year), 'End date', concat('01/01/', year + 1)"
+    dates = f"{text(START_FIELD)}, concat('01/01/', year), {text(END_FIELD)}, concat('01/01/', year + 1)"
     return workbook_manifest(stations, years).selectExpr(
         "station_id", "station_name", "year", "file_path", f"map({ticked}, {dates}) AS form"
     )

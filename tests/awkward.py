@@ -22,9 +22,9 @@ STATIONS = [
     (4, "Mill Creek", "qld", None, PORTAL),
     (5, "50%_(x)", "qld", 2, "https://other.example"),
     (6, "Silent", "qld", 2, "https://gone.example"),
-    (11, "Bargo", "nsw", 3, "/books/"),
+    (11, "Velmo", "nsw", 3, "/books/"),
     (12, "GrainSiding", "nsw", 3, "/books/"),
-    (13, "Bargo", "nsw", 3, "/books/"),
+    (13, "Velmo", "nsw", 3, "/books/"),
     (14, "Odd", "nsw", None, "/books/"),
 ]
 
@@ -151,11 +151,11 @@ def _workbooks() -> list[tuple]:
     def header(station: str, *tokens: str) -> list[str]:
         return ["Date", "Time", *(f"{station} {token} 1h average [unit]" for token in tokens)]
 
-    full = header("BARGO", "WDR", "WSP", "TEMP", "NO2", "PM10", "PM2.5", "RAIN", "OZONE")
+    full = header("VELMO", "WDR", "WSP", "TEMP", "NO2", "PM10", "PM2.5", "RAIN", "OZONE")
     new_year = ["31/12/2019", "24:00", "10", "2.5", "20", "2.0", "n/a", None, "1.5", "3"]
     books = {
-        "Bargo_2018-2019.xls": [sheet(full, name="Worksheet1"), sheet(full, new_year, name=None)],
-        "Bargo_2019-2020.xls": [
+        "Velmo_2018-2019.xls": [sheet(full, name="Worksheet1"), sheet(full, new_year, name=None)],
+        "Velmo_2019-2020.xls": [
             sheet(["Notes"], ["x"], name="notes"),
             sheet(
                 full,
@@ -170,7 +170,7 @@ def _workbooks() -> list[tuple]:
             ),
             sheet(full, ["02/02/2019", "01:00", "1"]),
         ],
-        "Bargo_2020-2021.xls": [
+        "Velmo_2020-2021.xls": [
             sheet(
                 [*reversed(full[:-1]), None, "Time"],
                 [*reversed(new_year[:-1]), "unknown", "05:00"],
@@ -178,8 +178,8 @@ def _workbooks() -> list[tuple]:
                 ["9", "", "-", "2", "20.0", "2.5", "10", "24:00", "31/12/2019"],
             )
         ],
-        "Bargo_2020-2021 (1).xls": [sheet(full, ["03/03/2020", "01:00", "1"])],
-        "Bargo_2023-2024.xls": [sheet(header("BARGO", "PM10"), ["31/12/2023", "24:00", "5"])],
+        "Velmo_2020-2021 (1).xls": [sheet(full, ["03/03/2020", "01:00", "1"])],
+        "Velmo_2023-2024.xls": [sheet(header("VELMO", "PM10"), ["31/12/2023", "24:00", "5"])],
         "GrainSiding_2019-2020.xls": [sheet(header("GRAIN SIDING", "RAIN", "OZONE"), ["1/1/2019", "1:00", "1", "2"])],
         "GrainSiding_2020-2021.xls": [sheet(header("GRAIN SIDING", "OZONE"), ["1/1/2020", "1:00", "2"])],
         "Odd_2018-2019.xls": None,

@@ -116,7 +116,7 @@ def test_a_new_network_needs_only_a_description(spark):
 
 
 def test_headers_map_by_their_first_token_and_must_not_collide(spark):
-    extract = frame(spark, "Date string, `BARGO PM2.5 1h` double, `TEMPE WSP 1h` double, Other double", [])
+    extract = frame(spark, "Date string, `VELMO PM2.5 1h` double, `TEMPE WSP 1h` double, Other double", [])
     assert normalize.rename_headers(extract, NSW).columns == ["date_text", "pm2_5", "wind_speed", "Other"]
     with pytest.raises(ValueError, match="air_temp"):
         normalize.rename_headers(frame(spark, "`TEMPE NO2` double, `TEMPE RAIN` double", []), NSW)

@@ -32,6 +32,18 @@ def test_a_resumed_stream_ends_with_the_whole_result(spark, awkward, tmp_path, o
     assert_matches_sql(result, awkward, getattr(streams_sql, name))
 
 
+def test_what_a_stream_leaves_out_is_set_aside(spark, awkward, output):
+    readings = streams.stream_qld_ingest(spark, awkward, output)
+    quarantined = spark.read.parquet(f"{output}/unreadable_rows")
+    assert readings.count() + quarantined.count() == len(pq.read_table(f"{awkward}/qld_hourly.parquet"))
+
+    streams.stream_csv_arrivals(spark, awkward, output)
+    assert_rows(
+        spark.read.parquet(f"{output}/set_aside").groupBy("reason").count(),
+        [("request_failed", 3), ("empty_file", 2), ("no_date_column", 1), ("no_time_column", 1)],
+    )
+
+
 class Inbox:
     """A folder that qld lines arrive in, one file and one batch at a time."""
 

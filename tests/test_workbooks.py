@@ -35,7 +35,7 @@ def test_unusable_workbooks_and_rows_are_reported_with_reasons(spark, awkward, o
 
 
 def test_climate_tables_are_written_as_text_with_two_decimals(spark, awkward, output):
-    plans.nsw_workbook_climate_report(spark, awkward, ["Bargo"], climate_years=[2019], output=output)
+    plans.nsw_workbook_climate_report(spark, awkward, ["Velmo"], climate_years=[2019], output=output)
     (folder,) = Table(spark, f"{output}/climate_text").locations()
     assert {path.name for path in Path(folder).glob("statistic=*")} == {
         "statistic=max_temp",
@@ -60,23 +60,23 @@ def test_the_calm_table_also_covers_slices_without_a_rose(spark, awkward, output
 def export_folder(tmp_path):
     folder = tmp_path / "exports é"
     folder.mkdir()
-    top = "Hourly averages\n\nDate,Time,BARGO WSP 1h average [m/s]\n"
-    (folder / "Bar go_2019-2020.xls").write_text(f"{top}31/12/2019,23:00,0\n31/12/2019,24:00,2.5\n")
-    (folder / "Bar go_2020-2021.xls").write_text(f"{top}31/12/2019,24:00,2.5\n")
-    (folder / "Bar go_2021-2022.xls").write_bytes(b"\xff\xfe damaged on purpose")
+    top = "Hourly averages\n\nDate,Time,VELMO WSP 1h average [m/s]\n"
+    (folder / "Vel mo_2019-2020.xls").write_text(f"{top}31/12/2019,23:00,0\n31/12/2019,24:00,2.5\n")
+    (folder / "Vel mo_2020-2021.xls").write_text(f"{top}31/12/2019,24:00,2.5\n")
+    (folder / "Vel mo_2021-2022.xls").write_bytes(b"\xff\xfe damaged on purpose")
     return folder
 
 
 def test_a_folder_of_files_goes_all_the_way_to_readings(spark, export_folder, output):
     books = read_workbook_folder(spark, str(export_folder), decoders.decode_csv_export)
-    stations = frame(spark, SCHEMAS["stations"], [(1, "Bar go", "nsw", None, f"{export_folder}/")])
+    stations = frame(spark, SCHEMAS["stations"], [(1, "Vel mo", "nsw", None, f"{export_folder}/")])
     readings = jobs.ingest_workbooks(stations, books, [2019, 2020, 2021, 2022], output)
     assert_rows(readings.select("ts", "wind_speed_kmh"), [(at("2019-12-31 23:00"), 0.0), (at("2020-01-01"), 9.0)])
     assert rows_of(stored(spark, output, "skipped_workbooks"), "year", "state") == [(2021, "corrupt")]
 
     assert jobs.tabulate_cells(books, output).count() == 9
     ((name, error),) = rows_of(stored(spark, output, "unreadable_files"), "file_name", "error")
-    assert name == "Bar go_2021-2022.xls" and error.startswith("UnicodeDecodeError")
+    assert name == "Vel mo_2021-2022.xls" and error.startswith("UnicodeDecodeError")
 
 
 def test_a_missing_decoder_library_is_not_taken_for_corrupt_files(spark, export_folder):
@@ -103,13 +103,13 @@ def test_exports_are_requested_followed_and_stored_once(spark, tmp_path, output)
             with log.open("a") as file:
                 file.write(f"{form['Start date']}\n")
             year = form["Start date"][-4:]
-            if form.get("ALBION PARK") != "true" or year == "2022":
+            if form.get("OSIER PARK") != "true" or year == "2022":
                 return web.Reply(500)
             page = "No rows" if year == "2021" else f'<a href="/help">?</a><a href="/tmp_table_{year}.xls">Save</a>'
             return web.Reply(200, "text/html", page.encode())
 
     site = web.Web(2, Site)
-    stations = frame(spark, SCHEMAS["stations"], [(1, "AlbionPark", "nsw", None, "/books/")])
+    stations = frame(spark, SCHEMAS["stations"], [(1, "OsierPark", "nsw", None, "/books/")])
     requests = export_form.export_requests(stations, range(2019, 2024))
     for _ in range(2):
         exports = download_exports(requests, export_form.live_form(site, "https://f.example/form"), site.files, output)
