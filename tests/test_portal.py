@@ -1,6 +1,7 @@
 """Crawling and CSV reading. All sites and their answers are made up, and nothing touches the network."""
 
 import io
+import random
 import urllib.error
 from email.message import Message
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from airledger.jobs.portal import ingest_csv_folder
 from airledger.networks import QLD, REPORT_YEARS
 from airledger.plans import portal as plans
 from airledger.plans.inputs import station_list
-from airledger.sources import portal, station_csv, web
+from airledger.sources import links, portal, station_csv, web
 from airledger.sources.tables import read_table
 from tests.awkward import PORTAL
 from tests.support import assert_rows, frame, rows_of, stored
@@ -70,6 +71,24 @@ def test_a_stopped_crawl_resumes_without_asking_for_any_url_twice(spark, awkward
     assert_rows(store.inventory().select("url"), [(url,) for url in asked])
 
 
+def test_names_are_found_like_a_plain_search_also_at_the_end_of_a_huge_text(spark):
+    dice = random.Random(8)
+
+    def words(longest: int) -> str:
+        return "".join(dice.choices("ab ?.\né\N{WIND BLOWING FACE}", k=dice.randint(0, longest)))
+
+    names = [words(4) for _ in range(60)] + ["", "Far End"]
+    texts = [words(12) for _ in range(200)] + ["", "é filler " * 100_000 + "Far End"]
+    manifest = frame(spark, "station_id bigint, station_name string", enumerate(names)).selectExpr(
+        "*", "'page' AS url", "2020 AS year", "'' AS source_root"
+    )
+    found = frame(spark, "position int, link_text string", enumerate(texts)).selectExpr("*", "'page' url", "'x' href")
+    assert_rows(
+        links.station_links(manifest, found).select("station_id", "position"),
+        [(station, at) for station, name in enumerate(names) for at, text in enumerate(texts) if name in text],
+    )
+
+
 def scripted_session(*outcomes):
     """A session whose requests get these statuses or errors in turn."""
     session, pending, sent = web.HttpSession(pause=0), list(outcomes), []
