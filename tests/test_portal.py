@@ -138,6 +138,15 @@ def test_the_live_responder_asks_once_per_url_however_often_it_is_read(spark, tm
     assert sorted(log.read_text().split()) == ["a", "down"]
 
 
+@pytest.mark.parametrize("n_lines", [6000, 6001])
+def test_a_long_file_is_parsed_whole_by_several_tasks(spark, n_lines):
+    body = "\N{BYTE ORDER MARK}Date,Time,PM10 (ug/m^3)\n" + "".join(f"1/1/2019,0:00,{n}\n\n" for n in range(n_lines))
+    files = frame(spark, "url string, body string", [("long", body), ("blank", "\n" * 200_000), ("null", None)])
+    lines = station_csv.parse_csv_payloads(files, QLD, tasks=4)
+    assert_rows(lines.select("line_no", "pm10"), [(n + 1, float(n)) for n in range(n_lines)])
+    assert len(set(rows_of(lines.selectExpr("spark_partition_id()")))) == 4
+
+
 @pytest.fixture
 def csv_folder(tmp_path):
     folder = tmp_path / "downloads"
