@@ -138,6 +138,23 @@ def test_the_live_responder_asks_once_per_url_however_often_it_is_read(spark, tm
     assert sorted(log.read_text().split()) == ["a", "down"]
 
 
+def test_a_live_load_gives_what_its_recording_gives(spark, awkward, output, monkeypatch):
+    site = {
+        url: web.Reply(status, content_type, None if body is None else body.encode())
+        for url, status, content_type, body in rows_of(read_table(spark, awkward, "web_responses").drop("fetched_at"))
+    }
+
+    class StubSession:
+        def send(self, url, form=None):
+            return site.get(url, web.Reply())
+
+    stub_web = web.Web(2, StubSession)
+    monkeypatch.setattr(web, "Web", lambda: stub_web)
+    live = plans.qld_portal_ingest(spark, awkward, live=True, output=output)
+    assert_rows(live, rows_of(plans.qld_portal_ingest(spark, awkward)))
+    assert not stored(spark, output, "responses").isEmpty()
+
+
 @pytest.mark.parametrize("n_lines", [6000, 6001])
 def test_a_long_file_is_parsed_whole_by_several_tasks(spark, n_lines):
     body = "\N{BYTE ORDER MARK}Date,Time,PM10 (ug/m^3)\n" + "".join(f"1/1/2019,0:00,{n}\n\n" for n in range(n_lines))
