@@ -25,8 +25,9 @@ def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether a narrow table is small enough to send to every executor. Counting stops at the bound."""
     if not broadcasts_allowed(rows.sparkSession):
         return False
-    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
-    sizes = rows.selectExpr(f"{' + '.join(['0L', *texts])} AS size").limit(max_rows + 1)
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary"))
+    lists = (f"coalesce(8L * array_size({name}), 0)" for name, kind in rows.dtypes if kind.startswith("array"))
+    sizes = rows.selectExpr(f"{' + '.join(['0L', *texts, *lists])} AS size").limit(max_rows + 1)
     n_rows, text_bytes = sizes.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
     return n_rows <= max_rows and text_bytes <= MAX_BROADCAST_TEXT_BYTES
 
