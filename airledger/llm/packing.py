@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from airledger.llm.batches import ChunkCoder, binaries, by_slice
 from airledger.llm.packing_plan import Pattern, plan_sequences
@@ -23,7 +24,9 @@ from airledger.session import checkpoint
 # The pieces of one length are numbered in lanes of about this many, so that no task sees all of a common length.
 _PIECES_PER_LANE = 100
 _MAX_LANES = 2**14
-_CHUNKS_AT_ONCE = 500
+
+# Byte-level vocabularies spell each invisible byte as a character from U+0100 on, and the others as in Latin-1.
+_SPELLING = {byte: 0x100 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -44,16 +47,22 @@ def tokenize(
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    separable = _splits_at_words(json.loads(definition))
 
     def translate(chunks: list[str]) -> Iterator[bytes]:
-        # This switch isn't part of what travels to a task.
-        tokenizer.encode_special_tokens = True
-        for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            some = chunks[start : start + _CHUNKS_AT_ONCE]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
-
-    coder = ChunkCoder(translate, _splits_at_words(json.loads(definition)))
+        # Neither setting travels to a task. The library's own cache would outlive each task in a reused worker.
+        tokenizer.encode_special_tokens, model = True, tokenizer.model
+        if isinstance(model, BPE):
+            model._resize_cache(0)
+        for chunk in chunks:
+            if separable and chunk.removeprefix(" ").isalpha():
+                # A plain word needs no splitting, which takes longer than merging it.
+                ids = [token.id for token in model.tokenize(chunk.encode().decode("latin-1").translate(_SPELLING))]
+            else:
+                ids = tokenizer.encode(chunk, add_special_tokens=False).ids
+            yield struct.pack(f"<{len(ids)}I", *ids)
+
+    coder = ChunkCoder(translate, separable)
 
     def tokenize_slice(texts: pa.Array) -> pa.Array:
         coded = coder(texts)
