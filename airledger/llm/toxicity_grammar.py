@@ -76,7 +76,7 @@ def _fading(left: int, role: Role) -> int:
 class Grammar:
     """The five transducers, by the factor that each pattern applies and the number of words that a cue reaches."""
 
-    reported: float = 0.25
+    reported: float = 0.2
     negated: float = 0.15
     aimed: float = 2.0
     piled_up: float = 1.25
@@ -92,10 +92,10 @@ class Grammar:
         return state, role, self.reported if state else 1.0
 
     def negation(self, left: int, role: Role) -> Arc:
-        """Weaken what closely follows a negation. Negated abuse carries the negation on to its own object."""
+        """Weaken what closely follows a negation. Any word of a pattern carries it on to the pattern's others."""
         if role == Role.NEGATION:
             return self.reach, role, 1.0
-        carried = left and role in (Role.INSULT, Role.THREAT)
+        carried = left and role in (Role.INSULT, Role.THREAT, Role.TARGET)
         return self.reach if carried else _fading(left, role), role, self.negated if left else 1.0
 
     def target(self, left: int, role: Role) -> Arc:
