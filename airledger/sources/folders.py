@@ -27,6 +27,10 @@ class Folder:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._hadoop_path(self.path))
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name exists, which takes no listing."""
+        return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a pattern."""
         found = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []

@@ -17,11 +17,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airledger.operators.grouping import aggregate
+from airledger.operators.grouping import aggregate, union_extracts
 from airledger.sources.folders import Folder, escape_glob
 
-# The kinds of write: the whole table, more rows, and the rows of a named batch.
-_WHOLE, _MORE, _BATCH = "whole", "more", "batch-"
+# The kinds of write: the whole table, some whole partitions, more rows, and the rows of a named batch.
+_WHOLE, _FOLDED, _MORE, _BATCH = "whole", "folded", "more", "batch-"
+
+
+def _number(write: str) -> int:
+    return int(write.removeprefix("write=").split("-")[0])
+
+
+def _claim(number: int) -> str:
+    """The file with which a write takes its number. While the next one is absent, a listing is still current."""
+    return f"_claims/{number:08d}"
 
 
 def _kind(write: str) -> str:
@@ -44,6 +53,7 @@ class Table:
         self.folder = Folder(spark, path)
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self._known: list[str] = []
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
@@ -85,7 +95,12 @@ class Table:
         return [f"{self.folder.path}/{write}" for write in older if write not in live]
 
     def _finished(self) -> list[str]:
-        return [marker.split("/")[0] for marker in self.folder.glob("write=*/_SUCCESS")]
+        if not self._is_current():
+            self._known = [marker.split("/")[0] for marker in self.folder.glob("write=*/_SUCCESS")]
+        return self._known
+
+    def _is_current(self) -> bool:
+        return bool(self._known) and not self.folder.holds(_claim(_number(self._known[-1]) + 1))
 
     @staticmethod
     def _live(finished: list[str]) -> list[str]:
@@ -96,22 +111,28 @@ class Table:
             live[write if _kind(write) == _MORE else _kind(write)] = write
         return sorted(live.values())
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        numbers = (int(write.removeprefix("write=").split("-")[0]) for write in self.folder.glob("write=*"))
-        write = f"write={max(numbers, default=0) + 1:08d}-{kind}"
-        # With the schema on record, a write without rows can be read back too.
+    def _write(self, rows: DataFrame, kind: str, partitions: Sequence[str] = ()) -> str:
+        finished = self._finished()
+        begun = finished[-1:] if self._is_current() else self.folder.glob("write=*")
+        number = max(map(_number, begun), default=0) + 1
+        write = f"write={number:08d}-{kind}"
+        # With its schema and partitions on record, a write without rows can be read back too.
         self.folder.create(f"{write}/_schema.json", rows.schema.json())
+        self.folder.create(_claim(number), "")
+        for partition in partitions:
+            self.folder.create(f"{write}/{partition}/_{kind}", "")
         writer = rows.write.format(self.file_format).mode("append").partitionBy(*self.partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).option("header", True)
         writer.save(f"{self.folder.path}/{write}")
+        self._known = [*finished, write]
         return write
 
     def _scan(self, writes: list[str], schema: StructType | None = None) -> DataFrame:
-        """The rows of some writes, with a ``write`` column that sorts in the order they were made."""
+        """The rows of some writes or their partitions, with a ``write`` column that sorts in the order of writing."""
         if not writes:
             raise FileNotFoundError(f"no finished write in {self.folder.path}")
         if schema is None:
-            schema = StructType.fromJson(json.loads(self.folder.read(f"{writes[-1]}/_schema.json")))
+            schema = StructType.fromJson(json.loads(self.folder.read(f"{max(writes).split('/')[0]}/_schema.json")))
         stored = StructType(list(schema)).add("write", "string")
         paths = [escape_glob(f"{self.folder.path}/{write}") for write in writes]
         rows = self.spark.read.load(paths, self.file_format, stored, basePath=self.folder.path, header=True)
@@ -124,6 +145,9 @@ class KeyedTable(Table):
     An update costs as much as its own rows, however large the table is. Per key, the row with the
     greatest ``version`` columns is current, and among equals the one written last. If the rows have a
     boolean column named by ``deleted``, a current row that sets it removes its key.
+
+    Partition columns must be among the keys. Each partition is compacted by itself, once it has more than
+    ``max_change_sets``, so old years are never rewritten for the sake of new ones.
     """
 
     def __init__(
@@ -141,29 +165,59 @@ class KeyedTable(Table):
         self.version = list(version)
         self.deleted = deleted
         self.max_change_sets = max_change_sets
+        self._partitions: dict[str, list[str]] = {}
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows, given at most one per key. Repeating the last update changes nothing."""
         self.append(changes)
-        if len(self._live(self._finished())) > self.max_change_sets:
-            self.compact()
+        self.compact(self.max_change_sets)
 
-    def compact(self) -> None:
-        """Fold the change sets into the base, after which reading is a plain scan."""
-        self.replace(self._current())
+    def compact(self, max_change_sets: int = 1) -> None:
+        """Fold the partitions that have more change sets than this, after which reading them is a plain scan."""
+        due = {partition: sets for partition, sets in self._change_sets().items() if len(sets) > max_change_sets}
+        if due and self.partition_by:
+            self._write(self._current(due), _FOLDED, list(due))
+        elif due:
+            self.replace(self._current(self._change_sets()))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        current = self._current()
+        current = self._current(self._change_sets())
         return current.drop(self.deleted) if self.deleted else current
 
-    def _current(self) -> DataFrame:
-        live = self._live(self._finished())
-        rows = self._scan(live)
-        columns = rows.columns[:-1]
-        if len(live) > 1:
-            rows = latest_per_key(rows, self.keys, [*self.version, "write"])
-        rows = rows.selectExpr(*columns)
+    def locations(self) -> list[str]:
+        """The folders that hold the table's present rows and change sets."""
+        return sorted(f"{self.folder.path}/{path}" for sets in self._change_sets().values() for path in sets)
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced and abandoned writes, and of partitions that were folded since."""
+        held = (f"{self.folder.path}/{path}" for write in self._live(self._finished()) for path in self._parts(write))
+        return super().superseded() + sorted(set(held) - set(self.locations()))
+
+    def _parts(self, write: str) -> list[str]:
+        """A finished write's partition folders, or in a table without partitions its own."""
+        if write not in self._partitions:
+            self._partitions[write] = self.folder.glob(f"{write}/*=*") or ([] if self.partition_by else [write])
+        return self._partitions[write]
+
+    def _change_sets(self) -> dict[str, list[str]]:
+        """For each partition, the folders that count."""
+        sets: dict[str, list[str]] = {}
+        for write in self._live(self._finished()):
+            for path in self._parts(write):
+                earlier = sets.setdefault(path.partition("/")[2], [])
+                if _kind(write) == _FOLDED:
+                    earlier.clear()
+                earlier.append(path)
+        return sets
+
+    def _current(self, change_sets: dict[str, list[str]]) -> DataFrame:
+        settled = [sets[0] for sets in change_sets.values() if len(sets) == 1]
+        changed = [path for sets in change_sets.values() if len(sets) > 1 for path in sets]
+        parts = [self._scan(settled)] if settled else []
+        if changed:
+            parts.append(latest_per_key(self._scan(changed), self.keys, [*self.version, "write"]))
+        rows = union_extracts(parts or [self._scan(self._finished()[-1:])]).drop("write")
         return rows.where(f"NOT {self.deleted}") if self.deleted else rows
 
 

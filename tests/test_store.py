@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from airledger.sources.files import read_files, save_files
+from airledger.sources.folders import Folder
 from airledger.sources.store import KeyedTable, Table
 from tests.support import assert_rows, failing, frame, rows_of
 
@@ -74,6 +75,34 @@ def test_keyed_rows_are_replaced_withdrawn_and_compacted(spark, output):
     assert_rows(table.read(), [(1, None), (2, 0.0)])
 
 
+def test_only_the_years_that_changed_are_compacted(spark, output):
+    schema = "key int, year int, x double, gone boolean"
+    table = KeyedTable(spark, output, ["key", "year"], ["year"], deleted="gone", max_change_sets=1)
+    table.upsert(frame(spark, schema, []))
+    assert table.read().isEmpty()
+    table.upsert(frame(spark, schema, [(1, year, 1.0, False) for year in (2019, 2020, 2021)]))
+    table.upsert(frame(spark, schema, [(1, 2020, 2.0, False), (1, 2021, 0.0, True)]))
+    for reader in (table, KeyedTable(spark, output, ["key", "year"], deleted="gone")):
+        assert_rows(reader.read(), [(1, 2019, 1.0), (1, 2020, 2.0)])
+    assert [folder.removeprefix(f"{output}/") for folder in table.locations()] == [
+        "write=00000002-more/year=2019",
+        "write=00000004-folded/year=2020",
+        "write=00000004-folded/year=2021",
+    ]
+    assert len(table.superseded()) == 4
+
+
+def test_a_writer_lists_its_table_only_after_another_has_written(spark, output, monkeypatch):
+    table, listed, glob = Table(spark, output), [], Folder.glob
+    table.append(frame(spark, SCHEMA, [(2019, 1.0)]))
+    monkeypatch.setattr(Folder, "glob", lambda folder, pattern: listed.append(pattern) or glob(folder, pattern))
+    table.append(frame(spark, SCHEMA, [(2020, 2.0)]))
+    assert table.read().count() == 2 and not listed
+    Table(spark, output).append(frame(spark, SCHEMA, [(2021, 3.0)]))
+    table.append(frame(spark, SCHEMA, [(2022, 4.0)]))
+    assert table.read().count() == 4
+
+
 def test_files_keep_their_bytes_and_are_saved_once(spark, tmp_path):
     folder = str(tmp_path / "saved files é")
     contents = {"a": b"\xef\xbb\xbfx\r\n", "b": b"\x00\xff", "c": b"\x00\xff"}
