@@ -13,6 +13,9 @@ MAX_SETTINGS_ROWS = 10_000
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# By default a stream passes over files dated a week before its newest, as a backfill that keeps its dates is.
+_ANY_FILE_AGE = "1000000d"
+
 SHEETS_TYPE = "array<struct<sheet_name: string, grid: array<array<string>>>>"
 
 
@@ -28,6 +31,11 @@ SCHEMAS = {
     "nsw_hourly": _hourly_schema(NSW),
     "web_responses": "url string, http_status int, content_type string, fetched_at timestamp_ntz, body string",
     "nsw_workbooks": f"file_path string, saved_at timestamp_ntz, sheets {SHEETS_TYPE}",
+    "nsw_export_posts": (
+        "post_id bigint, posted_at timestamp_ntz, station_id bigint, start_text string, end_text string,"
+        " quantities array<string>, http_status int, body string"
+    ),
+    "nsw_export_files": "url string, http_status int, content_type string, fetched_at timestamp_ntz, content binary",
     "report_requests": (
         "request_id bigint, requested_at timestamp_ntz, station_id bigint, report_years array<int>,"
         " quantity_groups array<string>, avg_period string"
@@ -50,7 +58,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its present and future files. A backlog is taken in several batches."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -72,17 +80,23 @@ def _measure(entry: Row) -> Measure:
     return Measure(entry.measure, entry.header_text, factor=entry.factor, group=entry.quantity_group)
 
 
+def configured_limits(spark: SparkSession, data_dir: str) -> dict[str, tuple[Limit, ...]]:
+    """The data folder's ``criteria`` by the name of their network."""
+    rows = _settings(spark, data_dir, "criteria")
+    return {
+        network.name: tuple(Limit(r.measure, r.avg_period, r.criterion) for r in rows if r.network == network.name)
+        for network in NETWORKS
+    }
+
+
 def configured_networks(spark: SparkSession, data_dir: str, with_limits: bool = False) -> dict[str, Network]:
     """The networks by name, with the data folder's ``measure_headers`` and optionally its ``criteria``."""
     headers = _settings(spark, data_dir, "measure_headers")
     headers.sort(key=lambda entry: (entry.match_rank, entry.header_text))
-    criteria = _settings(spark, data_dir, "criteria") if with_limits else None
+    limits = configured_limits(spark, data_dir) if with_limits else {}
 
     def configured(network: Network) -> Network:
-        network = replace(network, measures=tuple(_measure(h) for h in headers if h.network == network.name))
-        if criteria is None:
-            return network
-        own = (row for row in criteria if row.network == network.name)
-        return replace(network, limits=tuple(Limit(r.measure, r.avg_period, r.criterion) for r in own))
+        measures = tuple(_measure(entry) for entry in headers if entry.network == network.name)
+        return replace(network, measures=measures, limits=limits.get(network.name, network.limits))
 
     return {network.name: configured(network) for network in NETWORKS}

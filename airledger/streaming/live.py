@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from airledger.session import apply_defaults
+from airledger.session import apply_defaults, on_one_machine
 from airledger.sources.folders import escape_glob
 from airledger.sources.store import KeyedTable
 
@@ -27,6 +27,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The first start fixes the number of state partitions for good, when a cluster may not have any executor yet.
+CLUSTER_STATE_PARTITIONS = 512
+LOCAL_STATE_PARTITIONS = 16
+
 _starting = threading.Lock()
 
 
@@ -59,7 +63,9 @@ class LiveTable:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for just as long as a query takes to copy them."""
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    at_least = LOCAL_STATE_PARTITIONS if on_one_machine(spark) else CLUSTER_STATE_PARTITIONS
+    partitions = max(at_least, spark.sparkContext.defaultParallelism)
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     with _starting:
         applied = apply_defaults(spark, defaults)
         try:
@@ -94,11 +100,10 @@ def update_in(
     Changed rows carry whole totals rather than increments, so a batch that is done again is harmless.
     """
     spark, apply = aggregates.sparkSession, apply or table.upsert
+    shown = StructType([field for field in aggregates.schema if field.name != table.deleted])
 
     def read() -> DataFrame:
-        if table.exists():
-            return table.read()
-        return spark.createDataFrame([], StructType([f for f in aggregates.schema if f.name != table.deleted]))
+        return table.read().select(*shown.names) if table.exists() else spark.createDataFrame([], shown)
 
     writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changes, _: apply(changes))
     return LiveTable([_start(spark, writer, table.folder.path, every)], read)

@@ -6,10 +6,11 @@ batch operator. Spark's state store holds the running totals and a batch writes
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airledger.functions.numbers import denoised, round_report
 from airledger.operators import climate, criteria, summary, wind
+from airledger.operators.filters import filter_years
 from airledger.operators.grouping import STATION, STATION_YEAR, aggregate, per_measure
 from airledger.session import checkpoint
 from airledger.sources.store import KeyedTable
@@ -18,6 +19,15 @@ from airledger.streaming.live import LiveTable, update_in
 _DAY = ["station_id", "date"]
 
 
+def _yearly_table(spark: SparkSession, path: str, keys: Sequence[str], deleted: str | None = None) -> KeyedTable:
+    """A table split by year, so that updates never read or rewrite the years that they don't touch."""
+    return KeyedTable(spark, path, [*keys, "year"], ["year"], deleted=deleted)
+
+
+def _with_year(days: DataFrame) -> DataFrame:
+    return days.selectExpr("*", "year(date) AS year")
+
+
 def daily_means(readings: DataFrame, measures: Sequence[str], output: str, every: str | None = None) -> LiveTable:
     """Publish a day in ``daily_means`` once its station has a later one, and correct it for late rows.
 
@@ -25,7 +35,7 @@ def daily_means(readings: DataFrame, measures: Sequence[str], output: str, every
     station's latest day waits in ``open_days`` instead.
     """
     spark = readings.sparkSession
-    published = KeyedTable(spark, f"{output}/daily_means", _DAY)
+    published = _yearly_table(spark, f"{output}/daily_means", _DAY)
     open_days = KeyedTable(spark, f"{output}/open_days", STATION)
 
     def publish(changes: DataFrame) -> None:
@@ -35,7 +45,7 @@ def daily_means(readings: DataFrame, measures: Sequence[str], output: str, every
             changes = changes.unionByName(waiting)
         days = checkpoint(changes.selectExpr("*", "date < max(date) OVER (PARTITION BY station_id) AS is_over"))
         # A day stops waiting only after it is published, so a stop between the two writes loses nothing.
-        published.upsert(days.where("is_over").drop("is_over"))
+        published.upsert(_with_year(days.where("is_over").drop("is_over")))
         open_days.upsert(days.where("NOT is_over").drop("is_over"))
 
     return update_in(summary.daily_mean(readings, measures), published, every, publish)
@@ -46,12 +56,15 @@ def exceedance_register(
 ) -> LiveTable:
     """Keep ``register`` of the days above a limit, withdrawing those that later rows bring back under it."""
     keys = ["station_id", "measure", "date"]
-    register = KeyedTable(readings.sparkSession, f"{output}/register", keys, deleted="withdrawn")
+    register = _yearly_table(readings.sparkSession, f"{output}/register", keys, deleted="withdrawn")
 
     def record(changes: DataFrame) -> None:
         # Most days never exceed, so a withdrawal is written only for a day that is on the register.
+        changes = _with_year(changes)
         if register.exists():
-            beside = changes.join(register.read().selectExpr(*keys, "true AS listed"), keys, "left")
+            changes = checkpoint(changes)
+            listed = filter_years(register.read(), [row.year for row in changes.select("year").distinct().collect()])
+            beside = changes.join(listed.selectExpr(*keys, "true AS listed"), keys, "left")
             register.upsert(beside.where("NOT withdrawn OR listed").drop("listed"))
         else:
             register.upsert(changes.where("NOT withdrawn"))
@@ -74,7 +87,7 @@ def annual_summary(
             f"{round_report(f'max({m})')} AS hourly_max",
         ],
     )
-    table = KeyedTable(readings.sparkSession, f"{output}/annual_summary", ["station_id", "year", "measure"])
+    table = _yearly_table(readings.sparkSession, f"{output}/annual_summary", ["station_id", "measure"])
     return update_in(years.where("n_values > 0"), table, every)
 
 
@@ -89,7 +102,8 @@ def daily_weather(readings: DataFrame, output: str, every: str | None = None) ->
     days = climate.daily_weather(readings).selectExpr(
         "* EXCEPT (rain_total)", f"{denoised('rain_total')} AS rain_total"
     )
-    return update_in(days, KeyedTable(readings.sparkSession, f"{output}/daily_weather", _DAY), every)
+    table = _yearly_table(readings.sparkSession, f"{output}/daily_weather", _DAY)
+    return update_in(days, table, every, lambda changes: table.upsert(_with_year(changes)))
 
 
 def station_status(

@@ -1,5 +1,6 @@
 """Streams that get their files in several deliveries, out of order, and are stopped in between."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -14,20 +15,24 @@ from airledger.plans import streams, streams_sql
 from airledger.sources.store import KeyedTable
 from airledger.sources.tables import SCHEMAS, stream_table
 from airledger.streaming import summaries
+from airledger.streaming.live import LOCAL_STATE_PARTITIONS
 from tests.support import arrow_table, assert_matches_sql, assert_rows, line
 
 STREAMED = ("qld_hourly", "nsw_hourly", "web_responses")
 
 
 @pytest.mark.parametrize("name", [name for name in vars(streams_sql) if name.startswith("STREAM_")])
-def test_a_resumed_stream_ends_with_the_whole_result(spark, awkward, tmp_path, output, name):
+def test_a_stream_resumed_with_backdated_files_ends_with_the_whole_result(spark, awkward, tmp_path, output, name):
     inbox = tmp_path / "inbox"
     for delivery in range(2):
         for table in SCHEMAS:
             rows = pq.read_table(f"{awkward}/{table}.parquet")
             parts = np.random.default_rng(3).integers(2 if table in STREAMED else 1, size=len(rows))
             (inbox / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-            pq.write_table(rows.filter(parts == delivery), inbox / f"{table}.parquet" / f"{delivery}.parquet")
+            file = inbox / f"{table}.parquet" / f"{delivery}.parquet"
+            pq.write_table(rows.filter(parts == delivery), file)
+            dated = file.stat().st_mtime - delivery * 10 * 365 * 86400
+            os.utime(file, (dated, dated))
         result = getattr(streams, name.lower())(spark, str(inbox), output)
     assert_matches_sql(result, awkward, getattr(streams_sql, name))
 
@@ -99,3 +104,12 @@ def test_a_stream_without_files_gives_an_empty_table_and_leaves_the_session_as_i
     result = summaries.annual_summary(Inbox(spark, tmp_path).readings, ["pm10"], output).result()
     assert result.isEmpty() and "annual_mean" in result.columns
     assert spark.conf.getAll == settings
+
+
+def test_state_partitions_do_not_shrink_to_the_cores_at_the_start(spark, tmp_path, output):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    inbox = Inbox(session, tmp_path)
+    inbox.deliver(("2019-01-01 01:00", 10.0))
+    assert summaries.annual_summary(inbox.readings, ["pm10"], output).result().count() == 1
+    assert len(list(Path(output).glob("annual_summary_progress/state/0/[0-9]*"))) >= LOCAL_STATE_PARTITIONS
