@@ -3,13 +3,14 @@
 Every step may be interrupted or offered again without losing or doubling a row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.literals import text
+from airledger.functions.numbers import round_report
 from airledger.jobs.wrangle import standard_readings
 from airledger.networks import Network
 from airledger.operators.filters import filter_years
@@ -17,7 +18,7 @@ from airledger.operators.grouping import STATION_DAY, aggregate
 from airledger.operators.joins import MAX_BROADCAST_ROWS, broadcasts_allowed
 from airledger.operators.normalize import PROVENANCE, calendar_parts, clean_values, to_readings, unreadable_rows
 from airledger.operators.percentiles import bounded_distribution
-from airledger.operators.summary import P90, YEAR_KEYS, interleave_stats
+from airledger.operators.summary import P90, YEAR_KEYS
 from airledger.session import concurrently
 from airledger.sources.folders import Folder
 from airledger.sources.store import KeyedTable, Table, latest_per_key
@@ -48,30 +49,41 @@ def arrival_batches(raw: DataFrame, name: str = "year(loaded_at)") -> list[Batch
     return batches or [Batch("empty", raw, 0)]
 
 
+class BatchRecord:
+    """The editions of the batches that a load has finished, kept as ``finished_batches`` beside its tables."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.folder = Folder(spark, f"{output}/finished_batches")
+
+    def finished(self) -> set[str]:
+        """All editions on record."""
+        return set(self.folder.glob("*"))
+
+    def once(self, batch: Batch, load: Callable[[], object]) -> bool:
+        """Load a batch and record it, unless it was finished before and hasn't grown since."""
+        if self.folder.holds(batch.edition):
+            return False
+        load()
+        self.folder.create(batch.edition, "")
+        return True
+
+
 class AppendLoad:
-    """An hourly table that holds each batch exactly once. ``finished_batches`` records those that are done."""
+    """An hourly table that holds each batch exactly once."""
 
     def __init__(self, spark: SparkSession, network: Network, output: str):
         self.network = network
         self.readings = Table(spark, f"{output}/readings", ["year"])
         self.quarantine = Table(spark, f"{output}/unreadable_rows")
-        self.record = Folder(spark, f"{output}/finished_batches")
-
-    def finished(self) -> set[str]:
-        """The editions of the batches whose readings and quarantined rows are both stored."""
-        return set(self.record.glob("*"))
+        self.record = BatchRecord(spark, output)
 
     def offer(self, batch: Batch) -> bool:
         """Load a batch unless it is finished, in place of what an interrupted or smaller edition of it left."""
-        if batch.edition in self.finished():
-            return False
-        concurrently(
-            batch.lines.sparkSession,
+        writes = (
             lambda: self.readings.put_batch(standard_readings(batch.lines, self.network), batch.name),
             lambda: self.quarantine.put_batch(unreadable_rows(batch.lines, self.network), batch.name),
         )
-        self.record.create(batch.edition, "")
-        return True
+        return self.record.once(batch, lambda: concurrently(batch.lines.sparkSession, *writes))
 
     def holdings(self, measure: str = "pm10") -> DataFrame:
         """Control totals per station and year, for reconciling the table with its sources."""
@@ -94,6 +106,11 @@ class DistinctLoad:
 
     def __init__(self, spark: SparkSession, output: str):
         self.table = Table(spark, f"{output}/lines", ["year"])
+        self.record = BatchRecord(spark, output)
+
+    def offer(self, batch: Batch) -> bool:
+        """`merge` a batch unless it is finished."""
+        return self.record.once(batch, lambda: self.merge(batch.lines))
 
     def merge(self, raw: DataFrame) -> None:
         """Insert the rows that the table doesn't hold yet. Batches come in the order of their arrival."""
@@ -128,6 +145,11 @@ class RevisionLoad:
         self.network = network
         self.measures = measures
         self.table = KeyedTable(spark, f"{output}/current_readings", self._KEYS, ["year"], self._VERSION)
+        self.record = BatchRecord(spark, output)
+
+    def offer(self, batch: Batch) -> bool:
+        """`apply` a batch unless it is finished."""
+        return self.record.once(batch, lambda: self.apply(batch.lines))
 
     def apply(self, raw: DataFrame) -> None:
         """Insert new readings and replace revised ones. An older batch never undoes a newer value."""
@@ -140,48 +162,58 @@ class RevisionLoad:
 
 
 class DailySummary:
-    """A measure's stored 24-hour summary, in which a batch recomputes only the station-years it touches.
+    """A measure's stored 24-hour summary, in which a batch recomputes only the station-years that it changes.
 
     Sums and counts per day are stored beside it. They add up across batches, so a refresh never reads
-    earlier hourly rows again.
+    earlier hourly rows again. Each row is also set against the batch named ``baseline`` alone: it shows
+    the maximum there, and whether other batches have ``kept`` or ``refreshed`` it or brought it ``new``.
     """
 
-    def __init__(self, spark: SparkSession, network: Network, measure: str, output: str):
+    def __init__(self, spark: SparkSession, network: Network, measure: str, output: str, baseline: str = "early"):
         self.network = network
         self.measure = measure
+        self.in_baseline = f"batch = {text(baseline)}"
         self.days = Table(spark, f"{output}/daily_totals", ["year"])
-        self.summary = KeyedTable(spark, f"{output}/summary", YEAR_KEYS)
+        self.summary = KeyedTable(spark, f"{output}/summary", YEAR_KEYS, ["year"])
+        self.record = BatchRecord(spark, f"{output}/summary")
 
     def refresh(self, batch: Batch) -> bool:
         """Take in a batch, unless it was taken in before and hasn't grown since."""
-        if batch.edition in self.summary.batches():
-            return False
-        m, label = self.measure, f"{text(batch.name)} AS batch"
-        readings = to_readings(batch.lines, self.network, [m])
-        arrived = aggregate(readings, STATION_DAY, f"sum({m}) AS total", f"count({m}) AS n")
-        self.days.put_batch(arrived.selectExpr("*", "year(date) AS year", label), batch.name)
+        return self.record.once(batch, lambda: self._take_in(batch))
+
+    def read(self) -> DataFrame:
+        """The summary."""
+        state = "CASE n_baseline WHEN n_rows THEN 'kept' WHEN 0 THEN 'new' ELSE 'refreshed' END AS state"
+        return self.summary.read().selectExpr("* EXCEPT (n_rows, n_baseline)", state)
 
-        totals = self.days.read()
-        touched = totals.where(f"batch = {text(batch.name)}").select(*YEAR_KEYS).distinct()
+    def _take_in(self, batch: Batch) -> None:
+        m = self.measure
+        readings = to_readings(batch.lines, self.network, [m])
+        arrived = aggregate(readings, STATION_DAY, f"sum({m}) AS total", f"count({m}) AS n", "count(*) AS n_rows")
+        self.days.put_batch(arrived.selectExpr("*", "year(date) AS year", f"{text(batch.name)} AS batch"), batch.name)
+
+        totals = self.days.read().selectExpr("*", f"if({self.in_baseline}, n_rows, 0) AS n_baseline")
+        sizes = ("sum(n_rows) AS n_rows", "sum(n_baseline) AS n_baseline")
+        if self.summary.exists():
+            years = totals.where(f"batch = {text(batch.name)}").select("year").distinct().collect()
+            totals, stored = (filter_years(rows, [row.year for row in years]) for rows in (totals, self.summary.read()))
+            # Lines are only ever added, so a station-year whose numbers of rows are as stored hasn't changed.
+            counted = aggregate(totals, YEAR_KEYS, *sizes)
+            totals = totals.join(counted.join(stored, counted.columns, "left_anti"), list(YEAR_KEYS), "left_semi")
         days = aggregate(
-            totals.join(touched, list(YEAR_KEYS), "left_semi"),
+            totals,
             [*YEAR_KEYS, "date"],
             f"try_divide(sum(total), sum(n)) AS {m}",
+            f"max(try_divide(total, n)) FILTER (WHERE {self.in_baseline}) AS previous",
+            *sizes,
         )
-        fresh = interleave_stats(bounded_distribution(days, YEAR_KEYS, [m], P90), [m])
-        stored = self.summary.read() if self.summary.exists() else fresh.limit(0)
-        before = stored.selectExpr(*YEAR_KEYS, f"{m} AS previous", "'refreshed' AS state")
-        changes = fresh.join(before, list(YEAR_KEYS), "left").fillna({"state": "new"})
-        self.summary.put_batch(changes.selectExpr("*", label), batch.edition)
-        return True
-
-    def read(self, last_batch: str) -> DataFrame:
-        """The summary, with what the last batch did to each row and the maximum that it had before."""
-        m, touched = self.measure, f"batch = {text(last_batch)}"
-        return self.summary.read().selectExpr(
-            *YEAR_KEYS,
-            m,
-            f"{m}_90",
-            f"if({touched}, previous, {m}) AS previous_{m}",
-            f"if({touched}, state, 'kept') AS state",
+        self.summary.upsert(
+            bounded_distribution(days, YEAR_KEYS, [m], P90, ["max(previous) AS previous", *sizes]).selectExpr(
+                *YEAR_KEYS,
+                f"{round_report(f'{m}_max')} AS {m}",
+                f"{round_report(f'{m}_percentile')} AS {m}_90",
+                f"{round_report('previous')} AS previous_{m}",
+                "n_rows",
+                "n_baseline",
+            )
         )

@@ -1,7 +1,8 @@
 """Full and incremental loads of the hourly tables.
 
 Incremental loads take the lines in one batch per year of arrival. Schedulers deliver at least once, so
-each load also receives one batch a second time, which must change nothing.
+each load also receives one batch a second time, which must change nothing. A further run on the same
+``output`` takes in only the batches that are new or have grown.
 """
 
 from collections.abc import Sequence
@@ -57,8 +58,9 @@ def nsw_incremental_merge(spark: SparkSession, data_dir: str, output: str | None
     """The distinct nsw lines after merging the overlapping batches, each with its first arrival."""
     load = incremental.DistinctLoad(spark, output or new_folder(spark, "nsw-merge"))
     batches = incremental.arrival_batches(raw_lines(spark, data_dir, NSW))
-    for batch in [*batches, batches[-1]]:
-        load.merge(batch.lines)
+    for batch in batches:
+        load.offer(batch)
+    load.merge(batches[-1].lines)
     return load.read()
 
 
@@ -66,9 +68,10 @@ def qld_revision_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """The current dust reading of every qld station and time, after reissued files replaced earlier ones."""
     load = incremental.RevisionLoad(spark, QLD, DUST, output or new_folder(spark, "qld-revisions"))
     batches = incremental.arrival_batches(raw_lines(spark, data_dir, QLD))
-    for batch in [*batches, batches[0]]:
-        load.apply(batch.lines)
-    load.table.compact()
+    taken = [load.offer(batch) for batch in batches]
+    load.apply(batches[0].lines)
+    if any(taken):
+        load.table.compact()
     return load.read()
 
 
@@ -81,4 +84,4 @@ def summary_refresh(
     batches = incremental.arrival_batches(raw_lines(spark, data_dir, QLD), arrival)
     for batch in [*batches, batches[-1]]:
         summary.refresh(batch)
-    return summary.read("later")
+    return summary.read()

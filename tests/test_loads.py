@@ -12,11 +12,11 @@ from airledger.networks import NSW, QLD
 from airledger.operators import climate, criteria, quality, summary, wind
 from airledger.operators.normalize import calendar_parts
 from airledger.operators.series import diurnal_season_profile
-from airledger.plans import series, summaries
+from airledger.plans import loads, series, summaries
 from airledger.plans.inputs import raw_lines, readings, station_list
 from airledger.sources.store import Table
 from airledger.sources.tables import SCHEMAS
-from tests.support import assert_rows, at, failing, frame, line, plan_of, rows_of, stored
+from tests.support import arrow_table, assert_rows, at, failing, frame, line, plan_of, rows_of, stored
 
 
 def lines(spark, *rows, table="qld_hourly"):
@@ -87,7 +87,7 @@ def test_an_interrupted_batch_is_redone_and_a_finished_one_skipped(spark, output
     monkeypatch.setattr(stopped.quarantine, "put_batch", lambda rows, name: failing(rows).collect())
     with pytest.raises(Exception, match="interrupted"):
         stopped.offer(batch)
-    assert stopped.readings.read().count() == 2 and not stopped.finished()
+    assert stopped.readings.read().count() == 2 and not stopped.record.finished()
 
     load = incremental.AppendLoad(spark, QLD, output)
     assert load.offer(batch) and not load.offer(batch)
@@ -101,7 +101,7 @@ def test_lines_that_join_a_finished_batch_are_loaded_by_the_next_run(spark, outp
         (batch,) = incremental.arrival_batches(lines(spark, *arrived))
         assert load.offer(batch) and daily.refresh(batch)
     assert rows_of(load.holdings(), "n_rows", "pm10_mean") == [(2, 20.0)]
-    assert rows_of(daily.read(batch.name), "pm10", "previous_pm10") == [(20.0, 10.0)]
+    assert rows_of(daily.read(), "pm10", "previous_pm10", "state") == [(20.0, None, "new")]
 
 
 def test_a_stopped_merge_leaves_the_table_usable(spark, output):
@@ -135,14 +135,47 @@ def test_a_refresh_rewrites_only_the_station_years_it_touches(spark, output):
     late = named_batch(spark, "late", line("2020-01-01 02:00", pm10=10.0), line("2021-01-01 01:00"))
     assert load.refresh(late) and not load.refresh(late)
     assert_rows(
-        load.read("late"),
+        load.read(),
         [
             (1, 2019, 10.0, 10.0, 10.0, "kept"),
             (1, 2020, 20.0, 20.0, 30.0, "refreshed"),
             (1, 2021, None, None, None, "new"),
         ],
     )
-    assert rows_of(spark.read.parquet(load.summary.locations()[-1]), "year") == [(2020,), (2021,)]
+    assert rows_of(spark.read.parquet(writes(output, "summary")[-1]), "year") == [(2020,), (2021,)]
+
+
+def writes(output: str, table: str) -> list[str]:
+    return sorted(str(folder) for folder in Path(output, table).glob("write=*"))
+
+
+def test_a_reused_summary_equals_a_fresh_one_and_only_its_changes_are_written(spark, tmp_path, output):
+    arrived = [
+        line("2020-01-01 01:00", loaded_at=at("2020-02-01"), pm10=10.0),
+        line("2020-01-01 02:00", pm10=50.0),
+        line("2021-01-01 01:00", pm10=7.0),
+    ]
+    for rows in (arrived, [*arrived, line("2021-01-01 01:00", station_id=2, pm10=1.0)]):
+        pq.write_table(arrow_table(SCHEMAS["qld_hourly"], rows), tmp_path / "qld_hourly.parquet")
+        reused = loads.summary_refresh(spark, str(tmp_path), output=output)
+    assert_rows(
+        reused.drop("pm10_90"),
+        [(1, 2020, 30.0, 10.0, "refreshed"), (1, 2021, 7.0, None, "new"), (2, 2021, 1.0, None, "new")],
+    )
+    assert rows_of(spark.read.parquet(writes(output, "summary")[-1]), "station_id", "year") == [(2, 2021)]
+
+
+@pytest.mark.parametrize(
+    ("load", "table"), [(loads.nsw_incremental_merge, "lines"), (loads.qld_revision_upsert, "current_readings")]
+)
+def test_a_rerun_with_nothing_new_only_replays_one_batch(spark, tmp_path, output, load, table):
+    rows = [line(f"{year}-01-01 01:00", loaded_at=at(f"{year}-02-01"), file_id=year) for year in (2019, 2020)]
+    for name in ("qld_hourly", "nsw_hourly"):
+        pq.write_table(arrow_table(SCHEMAS[name], rows), tmp_path / f"{name}.parquet")
+    first = rows_of(load(spark, str(tmp_path), output))
+    n_writes = len(writes(output, table))
+    assert_rows(load(spark, str(tmp_path), output), first)
+    assert len(first) == 2 and len(writes(output, table)) == n_writes + 1
 
 
 def test_exported_files_are_in_station_and_time_order(spark, tables, output):
