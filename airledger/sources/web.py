@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airledger.operators.grouping import union_extracts
 from airledger.operators.joins import fits_broadcast
 from airledger.session import checkpoint
 from airledger.sources.store import Table
@@ -31,7 +32,11 @@ SUCCEEDED = "http_status <=> 200"
 
 Responder = Callable[[DataFrame], DataFrame]
 
+# Few enough for one site not to mind. A crawl over many sites can ask for as many as the cluster has cores.
+CONNECTIONS = 8
+
 _WORTH_RETRYING = (None, 429, 500, 502, 503, 504)
+_PASSING_FAILURE = f"(http_status IS NULL OR http_status IN {_WORTH_RETRYING[1:]})"
 _URL_CHARACTERS = "%/:=&?~#+!$,;'@()*[]"
 
 
@@ -90,7 +95,7 @@ class HttpSession:
 class Web:
     """The live web, reached from the executors over at most ``connections`` connections at a time."""
 
-    connections: int = 8
+    connections: int = CONNECTIONS
     open_session: Callable[[], HttpSession] = HttpSession
 
     def pages(self, urls: DataFrame) -> DataFrame:
@@ -144,24 +149,32 @@ class ResponseStore:
     """A responder that stores every outcome, failures included, and never asks for a stored URL again.
 
     New URLs are requested in instalments of about ``urls_per_write``, which is the most that a stop can lose.
+    With ``retry``, failures that may pass, such as a timeout or status 503, are answered but not stored, so the
+    next run asks again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, source: Responder, urls_per_write: int = 1_000_000):
+    def __init__(
+        self, spark: SparkSession, path: str, source: Responder, urls_per_write: int = 1_000_000, retry: bool = False
+    ):
         self.table = Table(spark, path)
         self.source = source
         self.urls_per_write = urls_per_write
+        self.is_final = f"NOT {_PASSING_FAILURE}" if retry else "true"
 
     def __call__(self, urls: DataFrame) -> DataFrame:
         new = urls.select("url").distinct()
         started = self.table.exists()
         if started:
-            new = new.join(self.table.read().select("url"), "url", "left_anti")
+            new = new.join(self.table.read().where(self.is_final).select("url"), "url", "left_anti")
         new = checkpoint(new)
         instalments = max(math.ceil(new.count() / self.urls_per_write), 0 if started else 1)
+        unsettled = []
         for instalment in range(instalments):
             asked = new.where(f"pmod(xxhash64(url), {instalments}) = {instalment}")
-            self.table.append(asked.join(self.source(asked), "url", "left"))
-        return recorded(self.table.read())(urls)
+            answers = asked.join(self.source(asked), "url", "left")
+            self.table.append(answers.where(self.is_final))
+            unsettled.append(answers.where(f"NOT {self.is_final}"))
+        return recorded(union_extracts([self.table.read().where(self.is_final), *unsettled]))(urls)
 
     def inventory(self) -> DataFrame:
         """Every stored URL with its status, and the size and SHA-256 digest of its body."""

@@ -2,6 +2,8 @@
 
 import io
 import random
+import re
+import string
 import urllib.error
 from email.message import Message
 from types import SimpleNamespace
@@ -16,7 +18,7 @@ from airledger.plans.inputs import station_list
 from airledger.sources import links, portal, station_csv, web
 from airledger.sources.tables import read_table
 from tests.awkward import PORTAL
-from tests.support import assert_rows, frame, rows_of, stored
+from tests.support import assert_rows, frame, plan_of, rows_of, session_settings, stored
 
 
 def test_ingest_reports_what_it_left_out_and_can_be_rerun(spark, awkward, output):
@@ -89,6 +91,29 @@ def test_names_are_found_like_a_plain_search_also_at_the_end_of_a_huge_text(spar
     )
 
 
+def test_substrings_are_shuffled_without_their_text(spark):
+    text = "".join(random.Random(9).choices(string.ascii_lowercase, k=50_000))
+    names = [text[-length:] for length in range(5, 15)] + ["Not There"]
+    manifest = frame(spark, "station_id bigint, station_name string", enumerate(names)).selectExpr(
+        "*", "'page' AS url", "2020 AS year", "'' AS source_root"
+    )
+    found = frame(spark, "url string, position int, href string, link_text string", [("page", 1, "x", text)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matches = links.station_links(manifest, found)
+        (carried,) = re.findall(r"Generate explode\(array_distinct\(regexp_extract_all.*\), (\[.*?])", plan_of(matches))
+        assert "link_text" not in carried and "href" not in carried
+        assert_rows(matches.select("station_id", "link_text"), [(station, text) for station in range(10)])
+
+
+@pytest.mark.parametrize(("retry", "later"), [(True, [200, 200, 404]), (False, [503, None, 404])])
+def test_only_a_retrying_store_asks_again_after_passing_failures(spark, output, retry, later):
+    schema, urls = "url string, http_status int, content_type string, body string", ["busy", "down", "gone"]
+    for statuses, expected in (([503, None, 404], [503, None, 404]), ([200, 200, 200], later)):
+        site = frame(spark, schema, [(url, status, None, None) for url, status in zip(urls, statuses)])
+        answers = web.ResponseStore(spark, output, web.recorded(site), retry=retry)(site.select("url"))
+        assert_rows(answers.select("url", "http_status"), zip(urls, expected))
+
+
 def scripted_session(*outcomes):
     """A session whose requests get these statuses or errors in turn."""
     session, pending, sent = web.HttpSession(pause=0), list(outcomes), []
@@ -149,7 +174,7 @@ def test_a_live_load_gives_what_its_recording_gives(spark, awkward, output, monk
             return site.get(url, web.Reply())
 
     stub_web = web.Web(2, StubSession)
-    monkeypatch.setattr(web, "Web", lambda: stub_web)
+    monkeypatch.setattr(web, "Web", lambda connections: stub_web)
     live = plans.qld_portal_ingest(spark, awkward, live=True, output=output)
     assert_rows(live, rows_of(plans.qld_portal_ingest(spark, awkward)))
     assert not stored(spark, output, "responses").isEmpty()
@@ -188,6 +213,7 @@ def test_a_folder_of_csv_files_is_matched_by_header(spark, csv_folder, output):
 def test_bulk_extracts_are_read_layout_by_layout(spark, csv_folder):
     table = station_csv.read_station_csv(spark, [f"{csv_folder}/a*.csv", f"{csv_folder}/c.csv"], QLD)
     assert_rows(table.select("pm10", "pm2_5", "Notes"), [(10.0, 4.0, None), (None, 5.0, 'x, "y"')])
+    assert rows_of(table.where("endswith(file_path, '/c.csv')"), "pm2_5") == [(5.0,)]
 
     (csv_folder / "a swapped.csv").write_text("Date,Time,PM2.5 (ug/m^3),PM10 (ug/m^3)\n1/1/2019,0:00,4,10\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
