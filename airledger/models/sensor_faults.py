@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from airledger.functions.literals import double, text, texts
 from airledger.functions.numbers import TOLERANCE, signed_log
 from airledger.operators.grouping import STATION_DAY, aggregate, per_measure, struct_array
-from airledger.operators.joins import with_area
+from airledger.operators.joins import lookup_join, with_area
 from airledger.session import checkpoint
 from airledger.sources.store import save_table
 
@@ -26,8 +26,7 @@ MEASURES = tuple(dict.fromkeys([*REGIONAL, *(name for pair in COMPANIONS for nam
 SUSPECT_SCORE = 6.0
 
 _SPELL_HOURS = 4
-_MIN_READINGS = 12
-_MIN_STATIONS = 3
+_FULL_DAY_READINGS = 24
 # A station's own norm outweighs the network's once it has more days than this.
 _PRIOR_DAYS = 10
 # Signals are differences of logarithms, so spreads below 1% are mere instrument resolution.
@@ -63,29 +62,41 @@ def _own_signals(readings: DataFrame) -> DataFrame:
         "level": f"if({paired}, NULL, mean)",
         "flatline": f"if(array_contains({texts(RESTLESS)}, instrument), still_share, NULL)",
         "ratio": f"if({paired}, mean, NULL)",
-        "scatter": f"if({paired}, sqrt(greatest(mean_square - mean * mean, 0D)), NULL)",
+        "scatter": f"if({paired} AND n > 1, sqrt(greatest(mean_square - mean * mean, 0D)), NULL)",
     }
     stacked = struct_array([f"{text(name)} AS evidence", f"{value} AS value"] for name, value in signals.items())
-    judged = days.where(f"n >= {_MIN_READINGS}").selectExpr("station_id", "date", "instrument", f"inline({stacked})")
-    return judged.where("value IS NOT NULL")
+    return days.selectExpr("station_id", "date", "instrument", "n", f"inline({stacked})").where("value IS NOT NULL")
 
 
 def daily_signals(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """One ``value`` per station, date, ``instrument`` and kind of ``evidence``.
+    """One ``value`` per station, date, ``instrument`` and kind of ``evidence``, from ``n`` readings.
 
     ``flatline`` is the share of the day's spells without movement, ``ratio`` and ``scatter`` compare an
     instrument with its companion, and ``neighbours`` compares it with the median of its area, which one faulty
-    station can't shift.
+    station can't shift. Where only two stations report, each is compared with the other.
     """
     own = checkpoint(_own_signals(readings))
     levels = with_area(own.where("evidence = 'level'"), stations)
     area_day = ["area_id", "date", "instrument"]
-    medians = aggregate(levels, area_day, "count(*) AS n", "percentile_approx(value, 0.5D, 1000) AS median")
-    departures = levels.join(medians.where(f"n >= {_MIN_STATIONS}"), area_day).selectExpr(
-        "station_id", "date", "instrument", "'neighbours' AS evidence", "value - median AS value"
+    around = aggregate(
+        levels,
+        area_day,
+        "count(*) AS n_stations",
+        "sum(value) AS total",
+        "percentile_approx(value, 0.5D, 1000) AS median",
+        "percentile_approx(n, 0.5D, 1000) AS usual_n",
     )
     # The median station agrees with itself exactly, which says nothing about normal disagreement.
-    return own.where("evidence != 'level'").unionByName(departures.where("value != 0"))
+    compared = levels.join(around, area_day).where("n_stations = 2 OR value != median")
+    departures = compared.selectExpr(
+        "station_id",
+        "date",
+        "instrument",
+        "least(n, usual_n) AS n",
+        "'neighbours' AS evidence",
+        "value - if(n_stations = 2, total - value, median) AS value",
+    )
+    return own.where("evidence != 'level'").unionByName(departures)
 
 
 def learn_norms(signals: DataFrame) -> DataFrame:
@@ -95,7 +106,7 @@ def learn_norms(signals: DataFrame) -> DataFrame:
     network = aggregate(signals, _SIGNAL, f"{quartiles} AS network")
     centre = f"(n_days * own[1] + {_PRIOR_DAYS} * network[1]) / (n_days + {_PRIOR_DAYS})"
     span = f"(n_days * (own[2] - own[0]) + {_PRIOR_DAYS} * (network[2] - network[0])) / (n_days + {_PRIOR_DAYS})"
-    return own.join(network, _SIGNAL).selectExpr(
+    return lookup_join(own, checkpoint(network), _SIGNAL).selectExpr(
         "station_id",
         *_SIGNAL,
         "n_days",
@@ -104,21 +115,26 @@ def learn_norms(signals: DataFrame) -> DataFrame:
     )
 
 
-def score_days(signals: DataFrame, norms: DataFrame) -> DataFrame:
-    """Per station-day with a signal: its ``score``, the signal behind it, and whether it is ``suspect``."""
-    departure = "(value - centre) / spread"
+def score_days(days: DataFrame, signals: DataFrame, norms: DataFrame) -> DataFrame:
+    """Each of some station-days with its ``score``, the signal behind it, and whether it is ``suspect``.
+
+    A signal from less than a day's readings is allowed a wider spread. A day without any signal scores 0.
+    """
+    departure = f"(value - centre) / (spread * sqrt(greatest({_FULL_DAY_READINGS} / n, 1D)))"
     # Lively readings and close agreement are no fault, so those two signals count in one direction only.
     score = f"if(evidence IN ('flatline', 'scatter'), greatest({departure}, 0D), abs({departure}))"
-    days = aggregate(
+    judged = aggregate(
         signals.join(norms, ["station_id", *_SIGNAL]),
         ["station_id", "date"],
         "count(*) AS n_signals",
         f"max(struct({score} AS score, instrument, evidence)) AS worst",
     )
-    return days.selectExpr("* EXCEPT (worst)", "worst.*", f"worst.score >= {double(SUSPECT_SCORE)} AS suspect")
+    scored = days.join(judged, ["station_id", "date"], "left").selectExpr("* EXCEPT (worst)", "worst.*")
+    return scored.fillna(0, ["n_signals", "score"]).selectExpr("*", f"score >= {double(SUSPECT_SCORE)} AS suspect")
 
 
 def fault_scores(readings: DataFrame, stations: DataFrame, output: str) -> DataFrame:
-    """Learn and store the ``norms``, and score every station-day that has enough readings to judge."""
+    """Learn and store the ``norms``, and score every station-day, however few ``n_readings`` it has."""
     signals = checkpoint(daily_signals(readings, stations))
-    return score_days(signals, save_table(learn_norms(signals), f"{output}/norms"))
+    days = aggregate(readings, STATION_DAY, "count(*) AS n_readings")
+    return score_days(days, signals, save_table(learn_norms(signals), f"{output}/norms"))

@@ -4,12 +4,12 @@ Pollutants are put on one scale by their network means, and a row's *mix* is its
 their sum, so that a smoke event weighs no more than any other hour. Missing pollutants are left out of a
 row's fit rather than taken for zero.
 
-Spark tallies all mixes on a fixed grid, the profiles are factorised from that tally, and a last pass
-apportions every single row. However many iterations the factorisation takes, they never reread the rows.
+The profiles are fitted by alternating least squares. In each pass the executors blend every row from the present
+profiles and add up the normal equations of the next ones, which are a few numbers per pollutant.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,28 +24,30 @@ from airledger.sources.store import save_table
 # Each source starts from, and is named after, the pollutant that marks it.
 TRACERS = {"traffic": "no2", "industry": "so2", "smoke": "pm2_5"}
 
-_GRID_STEPS = 10
-_MAX_GRID_CELLS = 1_000_000
+# Where the hours go that lack a tracer. Any split of them between the sources would be a guess.
+UNDETERMINED = "undetermined"
+
 _SWEEPS = 12
-_MAX_ITERATIONS = 200
 _SETTLED = 1e-3
+_PASSES_REMEMBERED = 5
+# Many sets of profiles fit equally well. This penalty picks the one in which sources hold least of others' tracers.
+_FOREIGN_TRACER_PENALTY = 0.3
 
 
-def _grid_cells(n_measures: int) -> int:
-    """The most cells that mixes can occupy: for each choice of present measures, steps that fit one whole."""
-    return sum(math.comb(n_measures, k) * math.comb(_GRID_STEPS + k, k) for k in range(n_measures + 1))
+def _non_negative(overlap: np.ndarray, pull: np.ndarray, sweeps: int) -> np.ndarray:
+    """Solve ``overlap[:, :, i] @ x = pull[:, i]`` for every i as nearly as x >= 0 allows, one unknown at a time."""
+    solution = np.zeros_like(pull)
+    for _ in range(sweeps):
+        for k in range(len(pull)):
+            shortfall = pull[k] - (overlap[k] * solution).sum(axis=0)
+            solution[k] = np.maximum(solution[k] + shortfall / (overlap[k, k] + 1e-3), 0)
+    return solution
 
 
-def _blend(targets: np.ndarray, weights: np.ndarray, parts: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-    """For each row of targets, the non-negative amounts of the parts with the least weighted squared error."""
-    overlap = np.einsum("ij,kj,nj->ikn", parts, parts, weights, optimize=True)
-    pull = parts @ (weights * targets).T
-    amounts = np.zeros_like(pull) if start is None else start.T.copy()
-    for _ in range(_SWEEPS):
-        for k in range(len(parts)):
-            shortfall = pull[k] - (overlap[k] * amounts).sum(axis=0)
-            amounts[k] = np.maximum(amounts[k] + shortfall / (overlap[k, k] + 1e-3), 0)
-    return amounts.T
+def _blend(shares: np.ndarray, present: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """For each mix, the amounts of the profiles with the least squared error over its present measures."""
+    overlap = (profiles[:, None] * profiles) @ present.T
+    return _non_negative(overlap, profiles @ shares.T, _SWEEPS).T
 
 
 def _matrix(mixes: pa.Array, n_measures: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,52 +56,82 @@ def _matrix(mixes: pa.Array, n_measures: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nan_to_num(shares), 1.0 - np.isnan(shares)
 
 
-def _learn_profiles(mixes: DataFrame, measures: Sequence[str], tracers: Mapping[str, str]) -> np.ndarray:
-    """One row of shares per source, by alternating least squares on the mean mix of every grid cell."""
-    if _grid_cells(len(measures)) > _MAX_GRID_CELLS:
-        raise ValueError(f"{len(measures)} measures are too many to tally their mixes")
-    tally = aggregate(
-        mixes,
-        [f"floor({m} * {_GRID_STEPS})" for m in measures],
-        "count(*) AS n",
-        f"array({', '.join(f'avg({m})' for m in measures)}) AS mix",
-    )
-    cells = tally.select("n", "mix").toArrow()
-    shares, present = _matrix(cells["mix"].combine_chunks(), len(measures))
-    evidence = present * cells["n"].to_numpy()[:, None]
-
-    profiles = np.array([[float(m == tracer) for m in measures] for tracer in tracers.values()])
-    amounts = None
-    for _ in range(_MAX_ITERATIONS):
-        amounts = _blend(shares, present, profiles, amounts)
-        previous, profiles = profiles, _blend(shares.T, evidence.T, amounts.T, profiles.T).T
-        profiles /= np.maximum(profiles.sum(axis=1, keepdims=True), 1e-12)
-        if np.abs(profiles - previous).max() < _SETTLED:
-            break
-    return profiles
+def _normal_equations(
+    batches: Iterator[pa.RecordBatch], profiles: np.ndarray, marks: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A task's sums of products of amounts with amounts and with shares, for each measure."""
+    n_sources, n_measures = profiles.shape
+    sums = np.zeros((n_sources + 1, n_sources, n_measures))
+    for batch in batches:
+        shares, present = _matrix(batch["mix"], n_measures)
+        # Any profiles reproduce a mix of no more measures than sources, so it only tells if those are the tracers.
+        telling = (present @ marks.T).all(axis=1) | (present.sum(axis=1) > n_sources)
+        shares, present = shares[telling], present[telling]
+        amounts = _blend(shares, present, profiles).T
+        sums[:-1] += (amounts[:, None] * amounts) @ present
+        sums[-1] += amounts @ shares
+    yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
+
+
+def _improved(mixes: DataFrame, marks: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """The profiles after one more pass over all mixes."""
+    terms = mixes.mapInArrow(partial(_normal_equations, profiles=profiles, marks=marks), "place bigint, total double")
+    sums = np.zeros((len(marks) + 1, *marks.shape))
+    for place, total in terms.groupBy("place").sum("total").collect():
+        sums.flat[place] = total
+    own = np.arange(len(marks))
+    sums[own, own] *= 1 + _FOREIGN_TRACER_PENALTY * (marks.any(axis=0) - marks)
+    # A source that no hour shows stays as it began.
+    profiles = _non_negative(sums[:-1], sums[-1], _SWEEPS**2) + 1e-12 * marks
+    return profiles / profiles.sum(axis=1, keepdims=True)
+
+
+def _fixed_point(
+    step: Callable[[np.ndarray], np.ndarray], start: np.ndarray, max_steps: int
+) -> tuple[np.ndarray, bool]:
+    """Repeat a step until it changes nothing, extrapolating from the last few (Anderson), and say if that was so."""
+    guess, results, changes = start, [], []
+    for _ in range(max_steps):
+        result = step(guess)
+        change = (result - guess).ravel()
+        if np.abs(change).max() < _SETTLED:
+            return result, True
+        if changes and change @ change > changes[-1] @ changes[-1]:
+            results, changes = [], []
+        results, changes = [*results, result][-_PASSES_REMEMBERED:], [*changes, change][-_PASSES_REMEMBERED:]
+        weights = np.linalg.lstsq(np.diff(changes, axis=0).T, change, rcond=1e-3)[0]
+        guess = np.maximum(result - np.tensordot(weights, np.diff(results, axis=0), 1), 0)
+    return (results or [start])[-1], False
 
 
 def apportion_sources(
-    readings: DataFrame, measures: Sequence[str], output: str, tracers: Mapping[str, str] = TRACERS
+    readings: DataFrame,
+    measures: Sequence[str],
+    output: str,
+    tracers: Mapping[str, str] = TRACERS,
+    max_passes: int = 200,
 ) -> DataFrame:
     """Per station and ``source``: its mean ``share`` of the hourly mixes, and the hours that it dominates.
 
-    ``unexplained`` is the share of the station's mix that the blends miss. The learned ``profiles`` are
-    stored, as each source's shares of the scaled mix and of the pollutant mass.
+    An hour that lacks any tracer or has nothing above zero counts wholly as ``undetermined``, so a station's shares
+    add up to 1. ``unexplained`` is the share of its other mixes that the blends miss. The learned ``profiles`` are
+    stored, as each source's shares of the scaled mix and of the pollutant mass. Both tables say whether the fit
+    ``settled`` within ``max_passes``.
     """
-    amounts = readings.selectExpr("station_id", *(f"if({m} < 0, 0D, {m}) AS {m}" for m in measures))
-    amounts = checkpoint(amounts.where(" OR ".join(f"{m} > 0" for m in measures)))
+    amounts = checkpoint(readings.selectExpr("station_id", *(f"if({m} < 0, 0D, {m}) AS {m}" for m in measures)))
     means = amounts.selectExpr(*(f"coalesce(nullif(avg({m}), 0), 1) AS {m}" for m in measures)).first()
-    scaled = {m: f"{m} / {double(means[m])}" for m in measures}
-    mixes = amounts.selectExpr("*", " + ".join(f"coalesce({value}, 0)" for value in scaled.values()) + " AS total")
-    mixes = mixes.selectExpr("station_id", *(f"{value} / total AS {m}" for m, value in scaled.items()))
-    profiles = _learn_profiles(mixes, measures, tracers)
+    scaled = [f"{m} / {double(means[m])}" for m in measures]
+    total = " + ".join(f"coalesce({value}, 0)" for value in scaled)
+    mix = f"array({', '.join(f'try_divide({value}, total)' for value in scaled)}) AS mix"
+    mixes = amounts.selectExpr("*", f"{total} AS total").selectExpr("station_id", mix)
+    marks = np.array([[float(m == tracer) for m in measures] for tracer in tracers.values()])
+    profiles, settled = _fixed_point(partial(_improved, mixes.select("mix"), marks), marks, max_passes)
 
     masses = profiles * np.array(means)
-    masses /= np.maximum(masses.sum(axis=1, keepdims=True), 1e-12)
+    masses /= masses.sum(axis=1, keepdims=True)
     described = pa.Table.from_pylist(
         [
-            {"source": source, "measure": m, "mix_share": profiles[k, j], "mass_share": masses[k, j]}
+            dict(source=source, measure=m, mix_share=profiles[k, j], mass_share=masses[k, j], settled=settled)
             for k, source in enumerate(tracers)
             for j, m in enumerate(measures)
         ]
@@ -107,25 +139,27 @@ def apportion_sources(
     save_table(readings.sparkSession.createDataFrame(described).coalesce(1), f"{output}/profiles")
 
     def split(batch: pa.Array) -> pa.Array:
-        """Per mix, each source's share of what the blend explains, followed by the blend's miss."""
+        """Per mix, each source's share of what the blend explains, the undetermined share, and the blend's miss."""
         shares, present = _matrix(batch, profiles.shape[1])
         blend = _blend(shares, present, profiles)
-        parts = blend * (present @ profiles.T)
-        parts /= np.maximum(parts.sum(axis=1, keepdims=True), 1e-12)
+        parts = blend * (present @ profiles.T) * (present @ marks.T).all(axis=1, keepdims=True)
+        explained = parts.sum(axis=1, keepdims=True)
         miss = (present * np.abs(shares - blend @ profiles)).sum(axis=1)
-        figures = np.column_stack([parts, miss])
+        figures = np.column_stack([parts / np.where(explained > 0, explained, 1), explained == 0, miss])
         return pa.FixedSizeListArray.from_arrays(figures.ravel(), figures.shape[1]).cast(pa.list_(pa.float64()))
 
-    hours = mixes.withColumn("parts", F.arrow_udf(split, "array<double>")(F.array(*measures)))
-    hours = hours.selectExpr("*", f"array_max(slice(parts, 1, {len(tracers)})) AS largest")
+    n = len(tracers)
+    hours = mixes.withColumn("parts", F.arrow_udf(split, "array<double>")("mix"))
+    hours = hours.selectExpr("*", f"array_max(slice(parts, 1, {n + 1})) AS largest")
     sources = struct_array(
         [
             f"{text(source)} AS source",
             "count(*) AS n_hours",
-            f"count_if(parts[{k}] = largest AND largest > 0) AS n_dominant",
+            f"count_if(parts[{k}] = largest) AS n_dominant",
             f"avg(parts[{k}]) AS share",
-            f"avg(parts[{len(tracers)}]) AS unexplained",
+            f"avg(parts[{n + 1}]) FILTER (WHERE parts[{n}] = 0) AS unexplained",
+            f"{settled} AS settled",
         ]
-        for k, source in enumerate(tracers)
+        for k, source in enumerate([*tracers, UNDETERMINED])
     )
     return aggregate(hours, STATION, f"{sources} AS sources").selectExpr("station_id", "inline(sources)")

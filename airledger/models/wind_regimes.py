@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from airledger.functions import compass
 from airledger.operators.grouping import STATION, aggregate
+from airledger.operators.joins import lookup_join
 from airledger.session import checkpoint
 from airledger.sources.store import save_table
 
@@ -44,6 +45,6 @@ def wind_regimes(readings: DataFrame, output: str, n_regimes: int = N_REGIMES) -
         f"{output}/regimes",
     )
     gaps = "zip_with(profile, mean_profile, (own, mean) -> own - mean)"
-    return stations.join(regimes, "cluster").selectExpr(
+    return lookup_join(stations, regimes, ["cluster"]).selectExpr(
         "station_id", "n", "cluster", f"sqrt(aggregate({gaps}, 0D, (total, gap) -> total + gap * gap)) AS distance"
     )

@@ -133,10 +133,28 @@ def test_planted_faults_outscore_a_real_smoke_event(spark, output):
     assert set(suspects) == {(station, date(2021, 1, 1) + timedelta(days=n)) for station, n in faults}
 
 
-def test_fault_scores_are_finite_and_one_per_station_day(spark, data_dir):
-    scores = rows_of(models.sensor_fault_scores(spark, data_dir), "station_id", "date", "score")
-    assert len({row[:2] for row in scores}) == len(scores) > 0
-    assert all(0 <= score < math.inf for _, _, score in scores)
+def test_every_station_day_with_a_value_has_one_finite_fault_score(spark, data_dir):
+    scores = rows_of(models.sensor_fault_scores(spark, data_dir), "station_id", "date", "n_readings", "score")
+    valued = f"qld WHERE coalesce({', '.join(sensor_faults.MEASURES)}) IS NOT NULL"
+    days = sql_rows(data_dir, f"WITH {inputs_sql.QLD} SELECT station_id, date, count(*) FROM {valued} GROUP BY ALL")
+    assert_rows([row[:3] for row in scores], days)
+    assert all(0 <= row[3] < math.inf for row in scores)
+
+
+def test_two_neighbours_check_each_other_and_a_thin_day_counts_for_less(spark, output):
+    dice, rows = np.random.default_rng(5), []
+    for hour in range(30 * 24):
+        day, ts, heat = hour // 24, at("2021-01-01") + timedelta(hours=hour), 22 + 5 * math.sin(hour / 50)
+        if day != 20 or hour % 24 == 0:
+            rows.append({"station_id": 1, "ts": ts, "air_temp": heat + dice.normal(0, 0.2) + 3 * (day in (10, 20))})
+            rows.append({"station_id": 2, "ts": ts, "air_temp": heat + dice.normal(0, 0.2)})
+    schema = "station_id bigint, ts timestamp_ntz, " + ", ".join(f"{m} double" for m in sensor_faults.MEASURES)
+    stations = frame(spark, SCHEMAS["stations"], [{"station_id": station, "area_id": 1} for station in (1, 2)])
+    scores = sensor_faults.fault_scores(frame(spark, schema, rows), stations, output)
+    assert_rows(
+        scores.where("station_id = 1 AND score > 1.5").selectExpr("day(date)", "n_readings", "evidence", "suspect"),
+        [(11, 24, "neighbours", True), (21, 1, "neighbours", False)],
+    )
 
 
 def test_planted_sources_are_recovered(spark, output):
@@ -157,6 +175,21 @@ def test_planted_sources_are_recovered(spark, output):
         assert [learned[source, m] for m in measures] == pytest.approx(np.array(masses) / sum(masses), abs=0.08)
 
 
+@pytest.mark.parametrize(("max_passes", "settled"), [(1, False), (200, True)])
+def test_hours_without_all_tracers_are_undetermined_among_many_measures(spark, output, max_passes, settled):
+    measures = ["no2", "so2", "pm2_5", "pm10", *(f"gas_{n}" for n in range(8))]
+    dice = np.random.default_rng(7)
+    complete = dice.gamma(0.7, size=(300, 3)) @ np.hstack([np.eye(3), dice.random((3, 9))])
+    rows = [(1, *row) for row in complete] + [{"station_id": 2, "pm10": 9.0}, {"station_id": 2, "pm10": -1.0}]
+    rows.append({"station_id": 3, "no2": 5.0, "pm10": 9.0})
+    values = frame(spark, "station_id bigint, " + ", ".join(f"{m} double" for m in measures), rows)
+    shares = source_factors.apportion_sources(values, measures, output, max_passes=max_passes)
+    assert_rows(
+        shares.where("source = 'undetermined'").select("station_id", "n_hours", "share", "settled"),
+        [(1, 300, 0.0, settled), (2, 2, 1.0, settled), (3, 1, 1.0, settled)],
+    )
+
+
 def test_source_shares_add_up_for_every_station(spark, data_dir):
     totals = rows_of(models.pollution_source_factors(spark, data_dir).groupBy("station_id").sum("share"))
     assert totals and all(total == pytest.approx(1, abs=1e-6) for _, total in totals)
