@@ -18,6 +18,7 @@ MIN_CORRELATION = 0.7
 # Pairwise comparisons cut an area into blocks of about this many stations and spread the block pairs.
 BLOCK_STATIONS = 256
 
+_WEEK_HOURS = 7 * 24
 _PAIR = ("station_id", "other_station_id")
 
 
@@ -64,13 +65,22 @@ def _meet_neighbours(rows: DataFrame, on: Sequence[str], values: Sequence[str])
     """Put each row beside the ``other_`` values of the area's later stations that share its ``on`` columns.
 
     Stations only meet where both have data, and the join key holds those columns and a block, so that
-    the work of a large area spreads over the cluster.
+    the work of a large area spreads over the cluster. A row visits only its own and later blocks, so
+    each two blocks meet once.
     """
-    own = rows.selectExpr("station_id", "area_id", *on, *values, "explode(sequence(0, n_blocks - 1)) AS block")
-    others = rows.selectExpr(
-        "area_id", *on, "block", *(f"{name} AS other_{name}" for name in ("station_id", *values))
+    fields = ("station_id", *values)
+    packed = rows.selectExpr("area_id", *on, "block", "n_blocks", f"struct({', '.join(fields)}) AS row")
+    guests = packed.selectExpr(
+        "area_id", *on, "row AS guest", "block AS home", "explode(sequence(block, n_blocks - 1)) AS visited"
+    )
+    hosts = packed.selectExpr("area_id", *on, "row AS host", "block AS visited")
+    guest_first = "guest.station_id < host.station_id"
+    met = guests.join(hosts, ["area_id", *on, "visited"]).where(f"home < visited OR {guest_first}")
+    return met.selectExpr(
+        *on,
+        *(f"if({guest_first}, guest.{name}, host.{name}) AS {name}" for name in fields),
+        *(f"if({guest_first}, host.{name}, guest.{name}) AS other_{name}" for name in fields),
     )
-    return own.join(others, ["area_id", *on, "block"]).where("station_id < other_station_id")
 
 
 def _hourly_levels(readings: DataFrame, measure: str) -> DataFrame:
@@ -81,6 +91,24 @@ def _hourly_levels(readings: DataFrame, measure: str) -> DataFrame:
     )
 
 
+def _weekly_levels(readings: DataFrame, measure: str) -> DataFrame:
+    """A station's ``levels`` in each hour of a ``week``, so that two stations meet once a week and not hourly."""
+    weeks = aggregate(
+        _hourly_levels(readings, measure),
+        ["station_id", f"floor(hour / {_WEEK_HOURS}) AS week"],
+        f"map_from_entries(collect_list(struct(int(pmod(hour, {_WEEK_HOURS})), level))) AS by_hour",
+    )
+    levels = f"transform(sequence(0, {_WEEK_HOURS - 1}), hour -> try_element_at(by_hour, hour)) AS levels"
+    return weeks.selectExpr("station_id", "week", levels)
+
+
+def _common_hours(weeks: DataFrame) -> DataFrame:
+    """The ``level`` and ``other_level`` of each two neighbours in every hour in which both have one."""
+    hours = _meet_neighbours(weeks, ["week"], ["levels"]).selectExpr("*", "posexplode_outer(levels) AS (hour, level)")
+    both = hours.selectExpr(*_PAIR, "level", "other_levels[hour] AS other_level")
+    return both.where("level IS NOT NULL AND other_level IS NOT NULL")
+
+
 def _correlations(hours: DataFrame, keys: Sequence[str], min_hours: int) -> DataFrame:
     """How ``level`` and ``other_level`` agree in each group that has enough hours."""
     varies = " AND ".join(f"max({c}) - min({c}) >= {double(TOLERANCE)}" for c in ("level", "other_level"))
@@ -104,8 +132,8 @@ def station_correlation(
     block_stations: int = BLOCK_STATIONS,
 ) -> DataFrame:
     """Pearson's correlation of neighbours' hourly levels over their common hours; null if either is flat."""
-    levels = _with_blocks(_hourly_levels(readings, measure), stations, block_stations)
-    return _correlations(_meet_neighbours(levels, ["hour"], ["level"]), _PAIR, min_hours)
+    weeks = _with_blocks(_weekly_levels(readings, measure), stations, block_stations)
+    return _correlations(_common_hours(checkpoint(weeks)), _PAIR, min_hours)
 
 
 def area_correlation(
@@ -126,11 +154,11 @@ def similar_station_groups(
     min_hours: int = MIN_COMMON_HOURS,
 ) -> DataFrame:
     """Groups of stations joined by chains of well-correlated neighbours, named by their smallest id."""
-    levels = checkpoint(_with_blocks(_hourly_levels(readings, measure), stations, BLOCK_STATIONS))
-    pairs = _correlations(_meet_neighbours(levels, ["hour"], ["level"]), _PAIR, min_hours)
+    weeks = checkpoint(_with_blocks(_weekly_levels(readings, measure), stations, BLOCK_STATIONS))
+    pairs = _correlations(_common_hours(weeks), _PAIR, min_hours)
     links = pairs.where(f"correlation >= {double(min_correlation)}")
     components = connected_components(
-        levels.selectExpr("station_id AS node").distinct(),
+        weeks.selectExpr("station_id AS node").distinct(),
         links.selectExpr("station_id AS a", "other_station_id AS b"),
     )
     members = checkpoint(components.selectExpr("node AS station_id", "component AS group_id"))

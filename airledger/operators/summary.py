@@ -22,7 +22,13 @@ from airledger.operators.grouping import (
 from airledger.operators.joins import MAX_STATION_ROWS, split_crowded
 from airledger.operators.normalize import select_measures
 from airledger.operators.ordering import rank_descending
-from airledger.operators.percentiles import bounded_distribution, spread_distribution
+from airledger.operators.percentiles import (
+    bounded_distribution,
+    sorted_maximum,
+    sorted_percentile,
+    spread_distribution,
+)
+from airledger.session import checkpoint
 
 P90 = 0.9
 YEAR_KEYS = ("station_id", "year")
@@ -106,15 +112,34 @@ def summarize(
     return interleave_stats(hourly_distribution(readings, measures, census=census), measures)
 
 
-def yearly_statistics(
-    readings: DataFrame, measures: Sequence[str] | None = None, census: DataFrame | None = None
-) -> DataFrame:
-    """All five unrounded `STATISTICS` side by side, per station, year and measure that has a value."""
-    measures = _measures_of(readings, measures)
-    hourly = hourly_distribution(readings, measures, census=census).alias("hourly")
-    daily = daily_distribution(readings, measures).alias("daily")
-    statistics = stack_measures(
-        hourly.join(daily, list(YEAR_KEYS)),
+def _bounded_statistics(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The `STATISTICS` of stations that fit one task. Once a year's rows are together, no step shuffles again."""
+    together = readings.selectExpr(*STATION_YEAR, "date(ts) AS date", *measures).repartition(*YEAR_KEYS)
+    means, values = (f"avg({m}) AS {m}" for m in measures), (f"collect_list({m}) AS {m}_values" for m in measures)
+    years = per_measure(
+        aggregate(together, [*YEAR_KEYS, "date"], *means, *values),
+        YEAR_KEYS,
+        measures,
+        lambda m: [
+            f"try_divide(sum({m} * size({m}_values)), sum(size({m}_values))) AS annual_mean",
+            f"sort_array(flatten(collect_list({m}_values))) AS hourly",
+            f"sort_array(collect_list({m})) AS daily",
+        ],
+    )
+    figures = (
+        figure
+        for period in ("hourly", "daily")
+        for figure in (f"{sorted_maximum(period)} AS {period}_max", f"{sorted_percentile(period, P90)} AS {period}_p90")
+    )
+    return years.selectExpr("* EXCEPT (hourly, daily)", *figures)
+
+
+def _spread_statistics(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The `STATISTICS` of stations of any size."""
+    readings = checkpoint(readings)
+    hourly = spread_distribution(readings.selectExpr(*STATION_YEAR, *measures), YEAR_KEYS, measures, P90)
+    return stack_measures(
+        hourly.alias("hourly").join(daily_distribution(readings, measures).alias("daily"), list(YEAR_KEYS)),
         YEAR_KEYS,
         measures,
         lambda m: [
@@ -125,9 +150,33 @@ def yearly_statistics(
             f"daily.{m}_percentile AS daily_p90",
         ],
     )
+
+
+def yearly_statistics(
+    readings: DataFrame,
+    measures: Sequence[str] | None = None,
+    census: DataFrame | None = None,
+    max_station_rows: int = MAX_STATION_ROWS,
+) -> DataFrame:
+    """All five unrounded `STATISTICS` side by side, per station, year and measure that has a value.
+
+    ``census`` and ``max_station_rows`` are as in `hourly_distribution`.
+    """
+    measures = _measures_of(readings, measures)
+    rows = readings.select("station_id", "ts", *measures)
+    ordinary, crowded = split_crowded(rows, "station_id", max_station_rows, census)
+    statistics = _bounded_statistics(ordinary, measures)
+    if crowded is not None:
+        statistics = statistics.unionByName(_spread_statistics(crowded, measures))
     return statistics.where("hourly_max IS NOT NULL")
 
 
+def value_statistics(values: DataFrame) -> DataFrame:
+    """`yearly_statistics` of readings in long form, whose measures needn't be known beforehand."""
+    series = yearly_statistics(values.selectExpr("struct(station_id, measure) AS station_id", "ts", "value"))
+    return series.selectExpr("station_id.station_id", "year", "station_id.measure", *STATISTICS)
+
+
 def reported(statistics: DataFrame) -> DataFrame:
     """`yearly_statistics` rounded for publication."""
     return statistics.selectExpr(*YEAR_KEYS, "measure", *(f"{round_report(s)} AS {s}" for s in STATISTICS))

@@ -89,6 +89,11 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_loner(spark):
     assert_rows(connected_components(nodes, frame(spark, "a bigint, b bigint", edges).repartition(8)), expected)
 
 
+def test_the_five_statistics_of_crowded_stations_equal_those_of_ordinary_ones(spark, awkward):
+    values = readings(spark, awkward, QLD, ["pm10", "benzene"])
+    assert_rows(summary.yearly_statistics(values, max_station_rows=20), rows_of(summary.yearly_statistics(values)))
+
+
 def test_neighbours_meet_once_however_an_area_is_cut_into_blocks(spark, tables):
     stations, pm10 = station_list(spark, tables), readings(spark, tables, QLD, ["pm10"])
     assert_rows(

@@ -24,6 +24,7 @@ def no_table_is_small(spark):
         ("summary_24hr", 2),
         ("daily_exceedances", 1),
         ("exceedance_episodes", 2),
+        ("transpose_summary", 2),
         ("peak_hourly", 1),
         ("data_capture", 2),
         ("record_gaps", 2),
@@ -51,8 +52,10 @@ def test_a_single_measure_is_pruned_and_filtered_in_the_scan(spark, tables):
 
 def test_times_and_pages_are_parsed_once(spark, tables):
     assert plan_of(QUERIES["annual_mean"](spark, tables)).count("regexp_replace") == 1
-    for name in ("extract_links", "first_download_link", "station_links"):
+    for name in ("extract_links", "first_download_link"):
         assert plan_of(QUERIES[name](spark, tables)).count("ArrowEvalPython") == 1
+    # Links are needed twice there, so they come from a checkpoint.
+    assert "ArrowEvalPython" not in plan_of(QUERIES["station_links"](spark, tables))
 
 
 def test_previews_are_cut_before_the_shuffle(spark, tables):
