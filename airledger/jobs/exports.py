@@ -4,53 +4,62 @@ from pyspark.sql import DataFrame
 
 from airledger.functions.html import resolve_url
 from airledger.session import checkpoint
-from airledger.sources import links
+from airledger.sources import links, xls
 from airledger.sources.export_form import Form
-from airledger.sources.files import save_files
+from airledger.sources.files import name_within, save_named_files
 from airledger.sources.store import KeyedTable
 from airledger.sources.web import SUCCEEDED, Responder
 
 _EXPORT = ["station_id", "year"]
 
-# The result page's link to the workbook: the temporary table if there is one, otherwise the shown address.
+# The result page's link to the workbook: the one that shows its address, otherwise the temporary table.
 _DOWNLOAD_URL = resolve_url(
-    f"coalesce({links.first_link('tmp_table')}, {links.first_link('https_text')}).href",
-    "regexp_extract(result_url, r'^[^/]*//[^/]*', 0)",
+    f"coalesce({links.first_link('https_text')}, {links.first_link('tmp_table')}).href",
+    "regexp_extract(coalesce(result_url, ''), r'^[^/]*//[^/]*', 0)",
 )
 _STATE = """CASE WHEN NOT result_status <=> 200 THEN 'form_failed' WHEN download_url IS NULL THEN 'no_link'
-    WHEN file_name IS NULL THEN 'download_failed' ELSE 'stored' END"""
+    WHEN NOT download_status <=> 200 THEN 'download_failed' WHEN file_name IS NULL THEN 'not_a_workbook'
+    ELSE 'stored' END"""
+
+
+def download_folder(output: str) -> str:
+    """Where `download_exports` saves the workbooks. The workbook jobs take it as their ``folder``."""
+    return f"{output}/files"
 
 
 def _download(results: DataFrame, fetch: Responder, folder: str) -> DataFrame:
-    """Per ``download_url`` that answers: its status, and the name and size of the saved file if there is one."""
+    """Add the status of each result's download, and the name and size of the saved file if it was a workbook."""
     responses = fetch(results.where("download_url IS NOT NULL").selectExpr("download_url AS url"))
-    delivered = responses.where(f"{SUCCEEDED} AND octet_length(body) > 0").selectExpr(
-        "url", "bigint(octet_length(body)) AS n_bytes", "binary(body) AS content"
+    responses = responses.withColumnRenamed("url", "download_url")
+    workbooks = responses.where(f"{SUCCEEDED} AND startswith(binary(body), X'{xls.SIGNATURE.hex()}')")
+    delivered = results.join(workbooks, "download_url").selectExpr(
+        *_EXPORT,
+        f"{name_within(folder, 'file_path')} AS file_name",
+        "bigint(octet_length(body)) AS n_bytes",
+        "binary(body) AS content",
     )
-    answered = responses.join(save_files(delivered, folder, ".xls"), "url", "left")
-    return answered.selectExpr("url AS download_url", "http_status AS download_status", "file_name", "n_bytes")
+    statuses = responses.selectExpr("download_url", "http_status AS download_status")
+    return results.join(statuses, "download_url", "left").join(save_named_files(delivered, folder), _EXPORT, "left")
 
 
 def download_exports(requests: DataFrame, form: Form, fetch: Responder, output: str) -> DataFrame:
-    """Submit export requests, follow each result's link and save the workbooks in ``files``.
+    """Submit export requests, follow each result's link and save the workbooks under their stations' paths.
 
-    The returned ``exports`` table tells for every request how far it got, and which saved ``file_name``
-    stands for its ``file_path``. A rerun repeats only the requests whose workbook isn't stored yet.
+    The returned ``exports`` table tells for every request how far it got. A download is ``stored`` if it has status
+    200 and begins like a workbook, whatever type the site gives it. A rerun repeats only the other requests.
     """
     exports = KeyedTable(requests.sparkSession, f"{output}/exports", _EXPORT)
     if exports.exists():
         requests = requests.join(exports.read().where("state = 'stored'"), _EXPORT, "left_anti")
     pages = links.parse_pages(form(requests)).selectExpr(
-        *_EXPORT, "result_url", "http_status AS result_status", f"{_DOWNLOAD_URL} AS download_url"
+        *_EXPORT, "http_status AS result_status", f"{_DOWNLOAD_URL} AS download_url"
     )
     results = checkpoint(requests.select(*_EXPORT, "file_path").join(pages, _EXPORT, "left"))
-    outcomes = results.join(_download(results, fetch, f"{output}/files"), "download_url", "left")
     exports.upsert(
-        outcomes.selectExpr(
+        _download(results, fetch, download_folder(output)).selectExpr(
             *_EXPORT,
             "file_path",
             f"{_STATE} AS state",
-            "result_url",
             "result_status",
             "download_url",
             "download_status",

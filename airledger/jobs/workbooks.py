@@ -5,13 +5,15 @@ Every job lists the absent and unusable workbooks in ``skipped_workbooks`` and c
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from airledger.functions.literals import texts
 from airledger.functions.numbers import format_report
-from airledger.networks import NSW, REPORT_YEARS, Network
+from airledger.networks import NSW, NSW_FURTHER_MEASURES, REPORT_YEARS, Measure, Network
 from airledger.operators import climate, summary, wind
-from airledger.operators.normalize import calendar_parts, to_readings, unreadable_rows
+from airledger.operators.normalize import calendar_parts, to_readings, unreadable_rows, with_timestamp
 from airledger.session import checkpoint, concurrently
 from airledger.sources import workbooks as source
 from airledger.sources.store import Table, save_table, write_observations
@@ -21,7 +23,7 @@ ROSE_MONTHS = (1, 7)
 ROSE_HOURS = (3, 9, 15)
 
 
-def _run_on_lines(
+def _run_on_books(
     job: Callable[[DataFrame], DataFrame],
     stations: DataFrame,
     workbooks: DataFrame,
@@ -29,20 +31,37 @@ def _run_on_lines(
     network: Network,
     output: str,
 ) -> DataFrame:
-    """Run a job on the raw lines of the stations' usable workbooks while reporting the others."""
+    """Run a job on the stations' data sheets while reporting the workbooks that are absent or unusable."""
     manifest = source.workbook_manifest(stations, years).select("station_id", "year", "file_path")
 
     def opened(books: DataFrame) -> DataFrame:
         return source.refuse_collisions(source.data_sheets(books), network)
 
-    lines = source.workbook_lines(opened(manifest.join(workbooks, "file_path")), network, ["station_id", "file_path"])
     skipped = source.manifest_states(manifest, opened(workbooks)).where("state != 'ok'").drop("n_rows")
     result, _ = concurrently(
-        stations.sparkSession, lambda: job(lines), lambda: save_table(skipped, f"{output}/skipped_workbooks")
+        stations.sparkSession,
+        lambda: job(opened(manifest.join(workbooks, "file_path"))),
+        lambda: save_table(skipped, f"{output}/skipped_workbooks"),
     )
     return result
 
 
+def _run_on_lines(
+    job: Callable[[DataFrame], DataFrame],
+    stations: DataFrame,
+    workbooks: DataFrame,
+    years: Sequence[int],
+    network: Network,
+    output: str,
+) -> DataFrame:
+    """`_run_on_books` for a job that takes the raw lines of the usable ones."""
+
+    def on_books(books: DataFrame) -> DataFrame:
+        return job(source.workbook_lines(books, network, ["station_id", "file_path"]))
+
+    return _run_on_books(on_books, stations, workbooks, years, network, output)
+
+
 def ingest_workbooks(
     stations: DataFrame, workbooks: DataFrame, years: Sequence[int], output: str, network: Network = NSW
 ) -> DataFrame:
@@ -61,6 +80,37 @@ def ingest_workbooks(
     return _run_on_lines(job, stations, workbooks, years, network, output)
 
 
+def ingest_all_measures(
+    stations: DataFrame,
+    workbooks: DataFrame,
+    years: Sequence[int],
+    output: str,
+    groups: Sequence[str] = (),
+    tokens: Sequence[Measure] = (),
+    exact: Sequence[Measure] = NSW_FURTHER_MEASURES,
+    network: Network = NSW,
+) -> DataFrame:
+    """Load every column that the workbooks have into ``readings``, a row per value, and store their ``statistics``.
+
+    A header that neither the network, ``tokens`` nor ``exact`` knows is a measure of that name, unconverted. Rows
+    count once if all their values are equal, whichever ``groups`` are then kept; no groups keeps all measures.
+    """
+    known = replace(network, measures=(*network.measures, *tokens, *exact))
+    chosen = texts(known.measure(name).column for name in known.in_groups(groups))
+
+    def job(books: DataFrame) -> DataFrame:
+        lines = with_timestamp(source.open_lines(books, network, tokens, exact, ["station_id"]), network).distinct()
+        values = lines.selectExpr("station_id", "ts", "inline(values)").selectExpr(
+            "station_id", "ts", "year(ts) AS year", "measure", "value * factor AS value"
+        )
+        values = values.where(f"array_contains({chosen}, measure)") if groups else values
+        stored = write_observations(values, f"{output}/readings")
+        save_table(summary.reported(summary.value_statistics(stored)), f"{output}/statistics")
+        return stored
+
+    return _run_on_books(job, stations, workbooks, years, network, output)
+
+
 def dust_report(
     stations: DataFrame,
     workbooks: DataFrame,

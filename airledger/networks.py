@@ -3,6 +3,7 @@
 One normalisation path serves every network, so supporting another means describing it here.
 """
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
@@ -32,6 +33,14 @@ class Measure:
         """The column's name once converted."""
         return self.converted_name or self.name
 
+    @classmethod
+    def parse(cls, entry: str) -> "Measure":
+        """A measure written as ``HEADER=name``, ``HEADER=name:factor`` or ``HEADER=name:factor:group``."""
+        parts = re.fullmatch(r"(.+)=(\w+)(?::([^:]+)(?::(\w+))?)?", entry)
+        if not parts:
+            raise ValueError(f"write a measure like OZONE=o3:21.4:dust, got {entry!r}")
+        return cls(parts[2], parts[1], factor=float(parts[3] or 1), group=parts[4])
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -106,6 +115,17 @@ class Network:
         changed = replace(self.measure(name), **changes)
         return replace(self, measures=tuple(changed if m == self.measure(name) else m for m in self.measures))
 
+    def with_limits(self, entries: Iterable[str], period: str | None = None) -> "Network":
+        """The same network with some limits set anew, written like ``pm10/24hr=40``, or ``pm10=40`` for ``period``."""
+        limits = {(limit.measure, limit.period): limit for limit in self.limits}
+        known = {*self.names, *(name for network in NETWORKS for name in network.names)}
+        for entry in entries:
+            parts = re.fullmatch(r"(\w+)(?:/(\w+))?=(.+)", entry)
+            if not parts or parts[1] not in known or (parts[2] or period) not in PERIODS:
+                raise ValueError(f"write a limit of a known measure like pm10/24hr=40, got {entry!r}")
+            limits[parts[1], parts[2] or period] = Limit(parts[1], parts[2] or period, float(parts[3]))
+        return replace(self, limits=tuple(limits.values()))
+
     def corrected(self) -> "Network":
         """The same network with its doubtful factors replaced by the `CORRECTED_FACTORS`."""
         network = self
@@ -181,6 +201,23 @@ NSW = Network(
     drop_copies=True,
 )
 
+# Whole headers that hand-made New South Wales workbooks use for further gases, one of them misspelled, with
+# their factors to µg/m³. These measures keep their header as their name.
+NSW_FURTHER_MEASURES = tuple(
+    Measure(header, header, "ug/m3", factor, group)
+    for header, factor, group in (
+        ("NO", 1248, None),
+        ("NOx", 1311.2, None),
+        ("SO2", 2620, "dust"),
+        ("nitric_oxide", 1248, None),
+        ("O_3", 214, None),
+        ("Benzene", 3.2, "voc"),
+        ("Toluene", 3.77, "voc"),
+        ("Xylenes", 4.34, "voc"),
+        ("Fromaldehyde", 1.23, None),
+    )
+)
+
 NETWORKS = (QLD, NSW)
 
 

@@ -23,11 +23,13 @@ def _attribute(name: str) -> str:
     return _decoded(rf"regexp_replace({found}, '{_ATTRIBUTE}', '\2\3\4')")
 
 
-_LINKS = rf"""elements AS (
+def links_of(pages: str) -> str:
+    """Common table expressions that end in the ``links`` of a table of responses."""
+    return rf"""elements AS (
     SELECT url, content_type, unnest(found) AS element, generate_subscripts(found, 1) AS place
     FROM (SELECT *, regexp_extract_all(body, '(?is)<!--.*?-->|<script\b.*?</script>|<a\s{_INSIDE_TAG}>.*?</a\s*>')
                     AS found
-          FROM web_responses WHERE http_status = 200)),
+          FROM {pages} WHERE http_status = 200)),
 anchors AS (
     SELECT *, regexp_extract_all(regexp_extract(element, '(?is)^<a({_INSIDE_TAG})>', 1), '{_ATTRIBUTE}') AS attributes,
            regexp_replace(element, '<{_INSIDE_TAG}>', '', 'g') AS content
@@ -37,6 +39,9 @@ links AS (
            href, {_attribute("class")} AS css_class, {_decoded("content")} AS link_text
     FROM (SELECT *, {_attribute("href")} AS href FROM anchors) WHERE href IS NOT NULL)"""
 
+
+_LINKS = links_of("web_responses")
+
 _CRAWL = f"""{_LINKS},
 catalogs AS (
     SELECT station_id, station_name, source_root, year::INT AS year,

@@ -1,6 +1,7 @@
 """The nsw workbooks: which exist, how they are read, and the reports made straight from them.
 
-Workbooks come from the decoded ``nsw_workbooks`` table, or from the Excel files in ``folder`` if given.
+Workbooks come from the decoded ``nsw_workbooks`` table, or from files if a ``folder`` is given. That is a folder
+above the stations' own, such as ``/exports`` for ``/exports/north/``, or one that holds a copy of their whole paths.
 """
 
 from collections.abc import Sequence
@@ -8,24 +9,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.jobs import workbooks as jobs
-from airledger.jobs.exports import download_exports
-from airledger.networks import NSW, REPORT_YEARS
+from airledger.jobs.exports import download_exports, download_folder
+from airledger.networks import NSW, REPORT_YEARS, Measure
 from airledger.plans.inputs import station_list
-from airledger.session import checkpoint, new_folder, spread
+from airledger.session import new_folder, spread
 from airledger.sources import export_form, web, workbooks
+from airledger.sources.decoders import decoder_named
 from airledger.sources.tables import configured_networks, read_table
 from airledger.sources.workbooks import WORKBOOK_YEARS
 
 
 def _inputs(
-    spark: SparkSession, data_dir: str, stations: Sequence[str], folder: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """The named nsw stations, or all of them, and the decoded workbooks."""
+    spark: SparkSession, data_dir: str, names: Sequence[str], years: Sequence[int], folder: str | None, decoder: str
+) -> tuple[DataFrame, DataFrame, Sequence[int]]:
+    """What every workbook job takes: the named nsw stations or all of them, the decoded workbooks, and the years."""
+    stations = station_list(spark, data_dir, NSW, names)
     if folder:
-        books = checkpoint(workbooks.read_workbook_folder(spark, folder))
+        books = workbooks.read_workbooks(workbooks.workbook_manifest(stations, years), folder, decoder_named(decoder))
     else:
-        books = read_table(spark, data_dir, "nsw_workbooks")
-    return station_list(spark, data_dir, NSW, stations), spread(books, "file_path")
+        books = spread(read_table(spark, data_dir, "nsw_workbooks"), "file_path")
+    return stations, books, years
 
 
 def workbook_manifest(spark: SparkSession, data_dir: str, years: Sequence[int] = WORKBOOK_YEARS) -> DataFrame:
@@ -46,11 +49,13 @@ def nsw_workbook_ingest(
     stations: Sequence[str] = (),
     years: Sequence[int] = WORKBOOK_YEARS,
     folder: str | None = None,
+    decoder: str = "xls",
     output: str | None = None,
 ) -> DataFrame:
     """The hourly readings in the nsw workbooks, without the rows that consecutive workbooks repeat."""
     output = output or new_folder(spark, "workbook-ingest")
-    return jobs.ingest_workbooks(*_inputs(spark, data_dir, stations, folder), years, output)
+    inputs = _inputs(spark, data_dir, stations, years, folder, decoder)
+    return jobs.ingest_workbooks(*inputs, output)
 
 
 def nsw_workbook_dust_report(
@@ -60,11 +65,13 @@ def nsw_workbook_dust_report(
     years: Sequence[int] = WORKBOOK_YEARS,
     groups: Sequence[str] = ("dust",),
     folder: str | None = None,
+    decoder: str = "xls",
     output: str | None = None,
 ) -> DataFrame:
     """The yearly, 24-hour and 1-hour pollutant statistics of nsw stations, straight from their workbooks."""
     output = output or new_folder(spark, "dust-report")
-    return jobs.dust_report(*_inputs(spark, data_dir, stations, folder), years, output, groups)
+    inputs = _inputs(spark, data_dir, stations, years, folder, decoder)
+    return jobs.dust_report(*inputs, output, groups)
 
 
 def nsw_workbook_climate_report(
@@ -74,11 +81,13 @@ def nsw_workbook_climate_report(
     years: Sequence[int] = WORKBOOK_YEARS,
     climate_years: Sequence[int] = REPORT_YEARS,
     folder: str | None = None,
+    decoder: str = "xls",
     output: str | None = None,
 ) -> DataFrame:
     """The three climate tables of nsw stations with months as columns, straight from their workbooks."""
     output = output or new_folder(spark, "climate-report")
-    return jobs.climate_report(*_inputs(spark, data_dir, stations, folder), years, output, climate_years)
+    inputs = _inputs(spark, data_dir, stations, years, folder, decoder)
+    return jobs.climate_report(*inputs, output, climate_years)
 
 
 def nsw_workbook_wind_report(
@@ -90,11 +99,30 @@ def nsw_workbook_wind_report(
     hours: Sequence[int] = jobs.ROSE_HOURS,
     seasons: str = "legacy",
     folder: str | None = None,
+    decoder: str = "xls",
     output: str | None = None,
 ) -> DataFrame:
     """The monthly, annual and seasonal wind roses of nsw stations, straight from their workbooks."""
     output = output or new_folder(spark, "wind-report")
-    return jobs.wind_report(*_inputs(spark, data_dir, stations, folder), years, output, months, hours, seasons)
+    inputs = _inputs(spark, data_dir, stations, years, folder, decoder)
+    return jobs.wind_report(*inputs, output, months, hours, seasons)
+
+
+def nsw_workbook_all_measures(
+    spark: SparkSession,
+    data_dir: str,
+    stations: Sequence[str] = (),
+    years: Sequence[int] = WORKBOOK_YEARS,
+    groups: Sequence[str] = (),
+    tokens: Sequence[str] = (),
+    folder: str | None = None,
+    decoder: str = "xls",
+    output: str | None = None,
+) -> DataFrame:
+    """Every value in the nsw workbooks, also of further measures, which tokens like OZONE=o3:21.4:dust can name."""
+    output = output or new_folder(spark, "all-measures")
+    inputs = _inputs(spark, data_dir, stations, years, folder, decoder)
+    return jobs.ingest_all_measures(*inputs, output, groups, [*map(Measure.parse, tokens)]).drop("year")
 
 
 def nsw_export_download(
@@ -102,14 +130,32 @@ def nsw_export_download(
     data_dir: str,
     stations: Sequence[str] = (),
     years: Sequence[int] = WORKBOOK_YEARS,
+    quantities: Sequence[str] = export_form.QUANTITY_BOXES,
     form_url: str | None = None,
+    connections: int = web.CONNECTIONS,
     output: str | None = None,
 ) -> DataFrame:
     """The outcome of asking the export form, recorded or at ``form_url``, for the stations' yearly workbooks."""
     if form_url:
-        form, fetch = export_form.live_form(web.Web(), form_url), web.Web().files
+        site = web.Web(connections)
+        form, fetch = export_form.live_form(site, form_url), site.files
     else:
-        responses = read_table(spark, data_dir, "web_responses")
-        form, fetch = export_form.recorded_form(responses), web.recorded(responses)
-    requests = export_form.export_requests(station_list(spark, data_dir, NSW, stations), years)
+        form = export_form.recorded_form(read_table(spark, data_dir, "nsw_export_posts"))
+        fetch = web.recorded(read_table(spark, data_dir, "nsw_export_files").withColumnRenamed("content", "body"))
+    requests = export_form.export_requests(station_list(spark, data_dir, NSW, stations), years, quantities)
     return download_exports(requests, form, fetch, output or new_folder(spark, "exports"))
+
+
+def nsw_export_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    stations: Sequence[str] = (),
+    years: Sequence[int] = WORKBOOK_YEARS,
+    form_url: str | None = None,
+    connections: int = web.CONNECTIONS,
+    output: str | None = None,
+) -> DataFrame:
+    """The hourly readings of nsw stations, from the export form by way of the .xls files that it delivers."""
+    output = output or new_folder(spark, "export-ingest")
+    nsw_export_download(spark, data_dir, stations, years, form_url=form_url, connections=connections, output=output)
+    return nsw_workbook_ingest(spark, data_dir, stations, years, download_folder(output), output=output).drop("season")

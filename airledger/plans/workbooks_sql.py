@@ -10,6 +10,7 @@ from airledger.plans.inputs_sql import (
     rounded,
     values_of,
 )
+from airledger.plans.portal_sql import links_of
 from airledger.plans.weather_sql import climate_by_month_of, rose_with_calms_of
 
 _MEASURE_CELL = NUMBER.format(m="cells[list_position(measures, '{m}')]") + " AS {m}"
@@ -68,3 +69,49 @@ sliced AS (
     UNION ALL SELECT *, season FROM readings)
 SELECT * EXCLUDE (calm_pct), printf('%.2f%%', {rounded("calm_pct")}) AS calm_text
 FROM {rose_with_calms_of("sliced", "station_id, slice")}"""
+
+NSW_WORKBOOK_ALL_MEASURES = f"""WITH {_READINGS},
+factors(header, factor) AS (VALUES
+    ('NO', 1248e0), ('nitric_oxide', 1248), ('NOx', 1311.2), ('SO2', 2620), ('O_3', 214), ('Benzene', 3.2),
+    ('Toluene', 3.77), ('Xylenes', 4.34), ('Fromaldehyde', 1.23)),
+meanings AS (
+    SELECT file_path, min(col_no) AS col_no, coalesce(replace(measure, 'wind_speed', 'wind_speed_kmh'), header) AS name,
+           CASE WHEN measure = 'wind_speed' THEN 3.6e0 ELSE coalesce(factor, 1) END AS scale
+    FROM headers LEFT JOIN factors USING (header)
+    WHERE header NOT IN
+        ('', 'Date', 'Time', 'wind_dir', 'wind_speed_kmh', 'air_temp', 'no2', 'pm10', 'pm2_5', 'humidity', 'rain')
+    GROUP BY ALL),
+numbers AS (
+    SELECT file_path, row_no, cells[date_at] AS date_text, cells[time_at] AS time_text, name, scale,
+           {NUMBER.format(m="cells[col_no]")} + 0 AS raw
+    FROM (SELECT file_path, generate_subscripts(sheet.grid, 1) AS row_no, unnest(sheet.grid) AS cells FROM books)
+    JOIN usable USING (file_path) JOIN meanings USING (file_path) WHERE row_no > 3),
+logged AS (
+    SELECT DISTINCT station_id, date_text, time_text, list(struct_pack(name, scale, raw) ORDER BY name) AS found
+    FROM numbers JOIN manifest USING (file_path) WHERE raw IS NOT NULL
+    GROUP BY station_id, file_path, row_no, date_text, time_text)
+SELECT station_id, ts, one.name AS measure, one.raw * one.scale AS value
+FROM (SELECT station_id, {NSW_TS} AS ts, unnest(found) AS one FROM logged) WHERE ts IS NOT NULL"""
+
+NSW_EXPORT_DOWNLOAD = f"""WITH {_BOOKS},
+answers AS (
+    SELECT manifest.*, post_id AS url, 'text/html' AS content_type, http_status, body
+    FROM manifest LEFT JOIN nsw_export_posts AS posts
+        ON posts.station_id = manifest.station_id AND start_text = '01/01/' || year
+       AND end_text = '01/01/' || (year + 1)
+       AND list_sort(list_distinct(quantities)) = ['Air temperature', 'Nitrogen dioxide', 'PM10', 'PM2.5', 'Rainfall',
+                                                   'Relative humidity', 'Wind direction', 'Wind speed']
+    QUALIFY row_number() OVER (PARTITION BY manifest.station_id, year
+                               ORDER BY http_status IS DISTINCT FROM 200, posted_at DESC, post_id DESC) = 1),
+{links_of("answers")},
+picks AS (
+    SELECT url, first(href ORDER BY NOT starts_with(link_text, 'https'), position) AS download_url
+    FROM links WHERE starts_with(link_text, 'https') OR contains(href, 'tmp_table_') GROUP BY url)
+SELECT station_id, year, file_path,
+       CASE WHEN answers.http_status IS DISTINCT FROM 200 THEN 'form_failed' WHEN download_url IS NULL THEN 'no_link'
+            WHEN files.http_status IS DISTINCT FROM 200 THEN 'download_failed'
+            WHEN starts_with(hex(content), 'D0CF11E0A1B11AE1') THEN 'stored' ELSE 'not_a_workbook' END AS state,
+       answers.http_status AS result_status, download_url, files.http_status AS download_status,
+       CASE WHEN state = 'stored' THEN ltrim(file_path, '/') END AS file_name,
+       CASE WHEN state = 'stored' THEN octet_length(content) END AS n_bytes
+FROM answers LEFT JOIN picks USING (url) LEFT JOIN nsw_export_files AS files ON files.url = download_url"""

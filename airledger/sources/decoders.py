@@ -5,6 +5,8 @@ import datetime
 import io
 from collections.abc import Callable, Iterable
 
+from airledger.sources.xls import decode_xls
+
 # The name of the sheet that holds a station's readings.
 DATA_SHEET = "worksheet1"
 
@@ -32,3 +34,11 @@ def decode_excel(content: bytes) -> list[tuple[str, Grid]]:
 def decode_csv_export(content: bytes) -> list[tuple[str, Grid]]:
     """A data sheet that was saved as UTF-8 CSV, title rows included."""
     return [(DATA_SHEET, list(csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))))]
+
+
+def decoder_named(name: str) -> Decoder:
+    """``xls`` for exports as they are downloaded, ``excel`` for any spreadsheet, or ``csv``."""
+    decoders = {"xls": decode_xls, "excel": decode_excel, "csv": decode_csv_export}
+    if name not in decoders:
+        raise ValueError(f"unknown decoder {name!r}; choose from {', '.join(decoders)}")
+    return decoders[name]

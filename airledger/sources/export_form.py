@@ -8,16 +8,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from airledger.functions.literals import text
+from airledger.functions.literals import text, texts
 from airledger.sources.store import latest_per_key
 from airledger.sources.web import SUCCEEDED, HttpSession, Web
 from airledger.sources.workbooks import WORKBOOK_YEARS, workbook_manifest
 
 RESULT_SCHEMA = "station_id bigint, year int, result_url string, http_status int, body string"
 
-# The form's field names: the boxes for an hourly export as a file, the default quantities, and the period.
+# The form's field names: the boxes for an hourly export as a file, those of the quantities, and the period.
 EXPORT_BOXES = ("Hourly", "Download data as file")
-QUANTITY_BOXES = ("Wind direction",)
+QUANTITY_BOXES = (
+    "Wind direction",
+    "Wind speed",
+    "Air temperature",
+    "Nitrogen dioxide",
+    "PM10",
+    "PM2.5",
+    "Relative humidity",
+    "Rainfall",
+)
 START_FIELD, END_FIELD = "Start date", "End date"
 
 Form = Callable[[DataFrame], DataFrame]
@@ -31,12 +40,18 @@ def _site_name(name: str) -> str:
 def export_requests(
     stations: DataFrame, years: Sequence[int] = WORKBOOK_YEARS, quantities: Sequence[str] = QUANTITY_BOXES
 ) -> DataFrame:
-    """The workbook manifest with the ``form`` fields that ask for each workbook."""
+    """The workbook manifest with the period and quantities to ask for, and the ``form`` fields that do so."""
+    quantities = sorted(set(quantities))
     boxes = [*map(text, (*EXPORT_BOXES, *quantities)), _site_name("station_name")]
     ticked = ", ".join(f"{box}, 'true'" for box in boxes)
-    dates = f"{text(START_FIELD)}, concat('01/01/', year), {text(END_FIELD)}, concat('01/01/', year + 1)"
     return workbook_manifest(stations, years).selectExpr(
-        "station_id", "station_name", "year", "file_path", f"map({ticked}, {dates}) AS form"
+        "station_id",
+        "year",
+        "file_path",
+        "concat('01/01/', year) AS start_text",
+        "concat('01/01/', year + 1) AS end_text",
+        f"{texts(quantities)} AS quantities",
+        f"map({ticked}, {text(START_FIELD)}, start_text, {text(END_FIELD)}, end_text) AS form",
     )
 
 
@@ -51,23 +66,16 @@ def live_form(web: Web, url: str) -> Form:
     return lambda requests: web.exchange(requests, submit, RESULT_SCHEMA)
 
 
-def recorded_form(responses: DataFrame) -> Form:
-    """A form that answers from recorded result pages, which are titled ``<station> export``.
+def recorded_form(posts: DataFrame) -> Form:
+    """A form that answers from a table of earlier posts with the same station, period and quantities.
 
-    A recording doesn't hold what was posted, so a station's newest page answers for each of its years.
+    Of several answers, the latest with status 200 counts, and without one the latest of all.
     """
-
-    def letters(name: str) -> str:
-        return rf"lower(regexp_replace({name}, r'&#?\w+;|[^\p{{L}}\p{{N}}]', ''))"
-
-    title = "regexp_extract(body, r'(?i)<title>([^<]*) export</title>')"
-    pages = responses.where(f"{SUCCEEDED} AND content_type = 'text/html'").selectExpr(
-        f"{letters(title)} AS site_name", "fetched_at", "url AS result_url", "http_status", "body"
+    posted = ["station_id", "start_text", "end_text", "quantities"]
+    answers = posts.selectExpr(
+        "* EXCEPT (quantities)", "sort_array(array_distinct(quantities)) AS quantities", f"{SUCCEEDED} AS succeeded"
+    )
+    best = latest_per_key(answers, posted, ["succeeded", "posted_at", "post_id"])
+    return lambda requests: requests.join(best, posted).selectExpr(
+        "station_id", "year", "string(NULL) AS result_url", "http_status", "body"
     )
-    newest = latest_per_key(pages.where("site_name != ''"), ["site_name"], ["fetched_at", "result_url"])
-
-    def answer(requests: DataFrame) -> DataFrame:
-        named = requests.selectExpr("station_id", "year", f"{letters('station_name')} AS site_name")
-        return named.join(newest, "site_name").select("station_id", "year", "result_url", "http_status", "body")
-
-    return answer

@@ -4,6 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
@@ -14,21 +15,58 @@ from airledger.session import checkpoint
 from airledger.sources.folders import Folder, escape_glob
 
 
+def _uri(spark: SparkSession, folder: str) -> str:
+    return re.sub(r"^s3[an]:", "s3:", Folder(spark, folder).uri())
+
+
+def name_within(folder: str, path: str) -> str:
+    """An expression for where a full path lies within a folder.
+
+    The folder is either one that the path passes through, or the root of a copy of its whole tree. No path
+    leads out of it.
+    """
+    prefix = text(folder.rstrip("/") + "/")
+    below = f"if(startswith({path}, {prefix}), substr({path}, length({prefix}) + 1), {path})"
+    return rf"regexp_replace(regexp_replace({below}, r'^(\w+:)?/+', ''), r'(?<![^/])\.\.(?![^/])', '_')"
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``file_name`` and binary ``content`` of a folder's non-empty files that match a pattern."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(escape_glob(folder))
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+    """The ``file_name`` and binary ``content`` of a folder's files that match a pattern, empty ones too."""
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(escape_glob(folder))
+    filled = scan.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+    # The scan gives no row for an empty file, but has it in the listing that it was planned from.
+    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"file_name": names})).join(filled, "file_name", "left_anti")
+    return filled.union(empty.selectExpr("file_name", "X''"))
 
 
-def save_files(files: DataFrame, folder: str, suffix: str) -> DataFrame:
-    """Save each row's binary ``content`` unchanged as a file. Return the rows with ``file_name`` instead.
+def read_named_files(wanted: DataFrame, folder: str) -> DataFrame:
+    """The rows whose ``file_name``, a path within the folder, exists, each with the file's ``content``.
+
+    Nothing is listed and no other file is opened, however many the folder holds.
+    """
+    uri = _uri(wanted.sparkSession, folder)
 
-    A file is named by a digest of its row and only takes that name once it is whole. Retried tasks and
-    repeated runs thus find it in place, and no file is ever replaced by a different one.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for row, name in enumerate(batch["file_name"].to_pylist()):
+                path = posixpath.join(root, name)
+                if system.get_file_info(path).type == FileType.File:
+                    with system.open_input_stream(path, compression=None) as stream:
+                        yield batch.slice(row, 1).append_column("content", pa.array([stream.read()], pa.binary()))
+
+    return wanted.mapInArrow(read, wanted.selectExpr("*", "binary(NULL) AS content").schema)
+
+
+def save_named_files(files: DataFrame, folder: str) -> DataFrame:
+    """Save each row's binary ``content`` unchanged under its ``file_name``, and return the rows without it.
+
+    A file only takes its name once it is whole. Retried tasks and repeated runs thus find it in place, and
+    no file is ever replaced.
     """
-    target = Folder(files.sparkSession, folder)
-    target.make()
-    uri = re.sub(r"^s3[an]:", "s3:", target.uri())
+    Folder(files.sparkSession, folder).make()
+    uri = _uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -36,12 +74,17 @@ def save_files(files: DataFrame, folder: str, suffix: str) -> DataFrame:
             for name, content in zip(batch["file_name"], batch["content"]):
                 path = posixpath.join(root, name.as_py())
                 if system.get_file_info(path).type == FileType.NotFound:
+                    system.create_dir(posixpath.dirname(path))
                     draft = posixpath.join(root, f".{uuid.uuid4().hex}")
                     with system.open_output_stream(draft) as stream:
                         stream.write(content.as_py() or b"")
                     system.move(draft, path)
             yield batch.drop_columns("content")
 
+    return checkpoint(files.mapInArrow(write, files.drop("content").schema))
+
+
+def save_files(files: DataFrame, folder: str, suffix: str) -> DataFrame:
+    """`save_named_files` for rows without a ``file_name``, which get a digest of the row as theirs."""
     digest = "sha2(to_json(struct(* EXCEPT (content), sha2(content, 256) AS content)), 256)"
-    named = files.selectExpr("*", f"concat({digest}, {text(suffix)}) AS file_name")
-    return checkpoint(named.mapInArrow(write, named.drop("content").schema))
+    return save_named_files(files.selectExpr("*", f"concat({digest}, {text(suffix)}) AS file_name"), folder)

@@ -11,28 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from airledger.functions.literals import integers, text
-from airledger.networks import Network
+from airledger.functions.literals import double, integers, text, texts
+from airledger.functions.numbers import decimal_numbers, is_finite
+from airledger.networks import Measure, Network
+from airledger.operators.grouping import computed_once
+from airledger.operators.normalize import CLOCK_HEADERS
+from airledger.session import checkpoint
 from airledger.sources import sheets
-from airledger.sources.decoders import DATA_SHEET, Decoder, decode_excel
-from airledger.sources.files import read_files
+from airledger.sources.decoders import DATA_SHEET, Decoder
+from airledger.sources.files import name_within, read_files, read_named_files
+from airledger.sources.xls import decode_xls
 
 HEADER_ROW = 3
 
 # Workbooks run from one New Year to the next, so these boundaries stand for six of them.
 WORKBOOK_YEARS = (2018, 2019, 2020, 2021, 2022, 2023, 2024)
 
+_FILES_PER_TASK = 200
+
 _SHEETS = pa.list_(pa.struct({"sheet_name": pa.string(), "grid": pa.list_(pa.list_(pa.string()))}))
 _DECODED = pa.struct({"sheets": _SHEETS, "error": pa.string()})
 
 
-def read_workbook_folder(spark: SparkSession, folder: str, decoder: Decoder = decode_excel) -> DataFrame:
-    """Decode a folder's files on the executors. A file that fails has null ``sheets`` and an ``error``.
-
-    ``file_path`` is the folder as given plus ``file_name``, so it matches a station's ``source_root``.
-    """
+def _decoded(files: DataFrame, decoder: Decoder) -> DataFrame:
+    """Files with ``sheets`` in place of their content. One that fails has none, and an ``error``."""
 
     def decoded(content: bytes) -> dict:
+        if not content:
+            return {"error": "the file is empty"}
         try:
             return {"sheets": [{"sheet_name": name, "grid": grid} for name, grid in decoder(content)]}
         except (ImportError, MemoryError):
@@ -43,8 +49,25 @@ def read_workbook_folder(spark: SparkSession, folder: str, decoder: Decoder = de
     def decode(contents: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([decoded(content.as_py())], _DECODED) for content in contents])
 
-    files = read_files(spark, folder).withColumn("file", F.arrow_udf(decode, from_arrow_type(_DECODED))("content"))
-    return files.selectExpr(f"concat({text(folder.rstrip('/'))}, '/', file_name) AS file_path", "file_name", "file.*")
+    opened = files.withColumn("file", F.arrow_udf(decode, from_arrow_type(_DECODED))("content"))
+    return opened.select("file_path", "file_name", "file.*")
+
+
+def read_workbook_folder(spark: SparkSession, folder: str, decoder: Decoder = decode_xls) -> DataFrame:
+    """Decode every file in a folder on the executors. ``file_path`` is the folder as given plus ``file_name``."""
+    files = read_files(spark, folder)
+    return _decoded(files.selectExpr("*", f"concat({text(folder.rstrip('/'))}, '/', file_name) AS file_path"), decoder)
+
+
+def read_workbooks(manifest: DataFrame, folder: str, decoder: Decoder = decode_xls) -> DataFrame:
+    """Decode just the files that a manifest names, wherever they lie below a folder. Absent ones get no row.
+
+    Each ``file_path`` is looked up in full, as `name_within` describes.
+    """
+    wanted = checkpoint(manifest.select("file_path").distinct())
+    tasks = max(manifest.sparkSession.sparkContext.defaultParallelism, wanted.count() // _FILES_PER_TASK)
+    named = wanted.repartition(tasks).selectExpr("*", f"{name_within(folder, 'file_path')} AS file_name")
+    return checkpoint(_decoded(read_named_files(named, folder), decoder))
 
 
 def workbook_manifest(stations: DataFrame, years: Sequence[int] = WORKBOOK_YEARS) -> DataFrame:
@@ -108,6 +131,46 @@ def workbook_lines(books: DataFrame, network: Network, keep: Sequence[str] = ("f
     return sheets.raw_columns(_numbered_rows(usable), network, [*keep, "row_no"])
 
 
+def _column_measure(header: str, network: Network, tokens: Sequence[Measure], exact: Sequence[Measure]) -> str:
+    """The ``measure`` and ``factor`` of a header cell. A header that nothing recognises is its own measure."""
+
+    def named(name: str, factor: float) -> str:
+        return f"named_struct('measure', {name}, 'factor', {double(factor)})"
+
+    recognised = [*network.measures, *tokens]
+    reserved = texts(["", *CLOCK_HEADERS, *(m.column for m in recognised)])
+    cases = [
+        f"WHEN {header} IS NULL OR array_contains({texts(CLOCK_HEADERS)}, {header}) THEN NULL",
+        *(f"WHEN contains({header}, {text(m.header)}) THEN {named(text(m.column), m.factor)}" for m in recognised),
+        f"WHEN array_contains({reserved}, {header}) THEN NULL",
+        *(f"WHEN {header} = {text(m.header)} THEN {named(text(m.column), m.factor)}" for m in exact),
+    ]
+    return f"CASE {' '.join(cases)} ELSE {named(header, 1)} END"
+
+
+def open_lines(
+    books: DataFrame, network: Network, tokens: Sequence[Measure], exact: Sequence[Measure], keep: Sequence[str]
+) -> DataFrame:
+    """As `workbook_lines` for whatever measures the workbooks hold, each in its first column.
+
+    A row's ``values`` are the ``measure``, ``factor`` and raw ``value`` of its numeric cells, sorted so that the
+    order of columns doesn't matter. The network's tokens are tried first, then ``tokens``, then ``exact`` headers.
+    """
+    meanings = f"transform(header, cell -> {_column_measure('cell', network, tokens, exact)})"
+    names = "meanings.measure"
+    firsts = f"transform(array_distinct(array_compact({names})), name -> int(array_position({names}, name)) - 1)"
+    usable = computed_once(computed_once(books.where("state = 'ok'"), "meanings", meanings), "places", firsts)
+    values = (
+        f"zip_with(places, {decimal_numbers('cells', 'places')},"
+        " (place, value) -> struct(meanings[place].measure AS measure, meanings[place].factor AS factor, value))"
+    )
+    return _numbered_rows(usable).selectExpr(
+        *keep,
+        *(f"get(cells, int(array_position(header, {text(h)})) - 1) AS {name}" for h, name in CLOCK_HEADERS.items()),
+        f"sort_array(filter({values}, found -> {is_finite('found.value')})) AS values",
+    )
+
+
 def workbook_cells(books: DataFrame) -> DataFrame:
     """Every filled cell below the header row of some `data_sheets`, with its place and its column's header."""
     cells = _numbered_rows(books).selectExpr("file_path", "row_no", "header", "posexplode(cells) AS (index, cell)")

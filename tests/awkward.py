@@ -8,8 +8,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from airledger.networks import NETWORKS, NSW, QLD, Network
+from airledger.sources.export_form import QUANTITY_BOXES
 from airledger.sources.tables import SCHEMAS
 from tests.support import arrow_table, at
+from tests.xls_files import xls_file
 
 PORTAL = "https://portal.example"
 BUTTON = "btn btn-primary resource-url-analytics resource-type-None resource-btn"
@@ -182,6 +184,14 @@ def _workbooks() -> list[tuple]:
         "Velmo_2023-2024.xls": [sheet(header("VELMO", "PM10"), ["31/12/2023", "24:00", "5"])],
         "GrainSiding_2019-2020.xls": [sheet(header("GRAIN SIDING", "RAIN", "OZONE"), ["1/1/2019", "1:00", "1", "2"])],
         "GrainSiding_2020-2021.xls": [sheet(header("GRAIN SIDING", "OZONE"), ["1/1/2020", "1:00", "2"])],
+        "GrainSiding_2021-2022.xls": [
+            sheet(
+                ["Date", "Time", "SO2", "Benzene", "SO2", "pm10", "", "Date", "OZONE"],
+                ["1/1/2022", "1:00", "0.01", "2", "9", "9", "9", "9"],
+                ["1/1/2022", "1:00", "0.01", "2", "8", "8", "8", "8", "0"],
+            )
+        ],
+        "GrainSiding_2022-2023.xls": [sheet(["Benzene", "SO2", "Time", "Date"], ["2.0", ".01", "1:00", "1/1/2022"])],
         "Odd_2018-2019.xls": None,
         "Odd_2019-2020.xls": [],
         "Odd_2020-2021.xls": [None, {"sheet_name": "worksheet1", "grid": None}],
@@ -192,6 +202,38 @@ def _workbooks() -> list[tuple]:
     return [(f"/books/{name}", NOW, sheets) for name, sheets in books.items()]
 
 
+def _export_posts() -> list[tuple]:
+    def link(name: str) -> str:
+        return f'<a href="{PORTAL}/tmp_table_0.zip">Archive</a><a href="{PORTAL}/{name}">{PORTAL}/{name}</a>'
+
+    every = list(QUANTITY_BOXES)
+    posts = [
+        (11, 2018, "01/01/2019", every[:1], 200, link("first")),
+        (11, 2018, "01/07/2018", every, 200, link("first")),
+        (11, 2018, "01/01/2019", None, 200, link("first")),
+        (11, 2019, "01/01/2020", every, 200, link("first")),
+        (11, 2019, "01/01/2020", [*reversed(every), "PM10"], 200, link("revised")),
+        (11, 2019, "01/01/2020", every, 503, link("first")),
+        (11, 2020, "01/01/2021", every, 200, link("cut")),
+        (11, 2021, "01/01/2022", every, 200, link("page")),
+        (11, 2022, "01/01/2023", every, 200, '<a href="/tmp_table_1">Save</a>'),
+        (11, 2023, "01/01/2024", every, 200, None),
+        (12, 2019, "01/01/2020", every, None, None),
+        (12, 2020, "01/01/2021", every, 200, link("first")),
+        (None, 2019, "01/01/2020", every, 200, link("first")),
+    ]
+    return [(n, NOW, station, f"01/01/{year}", *rest) for n, (station, year, *rest) in enumerate(posts)]
+
+
+def _export_files() -> list[tuple]:
+    def book(pm10: float) -> bytes:
+        rows = [["31/12/2019", "24:00", pm10, "2.5"], ["31/12/2019", "24:00", str(pm10), 2.5], ["End", None, math.inf]]
+        return xls_file({"worksheet1": [["Title"], [], ["Date", "Time", "X PM10", "X WSP"], *rows]})
+
+    contents = {"first": book(1.0), "revised": book(-2.5), "cut": book(3.0)[:-9], "page": b"<html>", "none": None}
+    return [(f"{PORTAL}/{name}", 200, "text/html", NOW, content) for name, content in contents.items()]
+
+
 def _requests() -> list[tuple]:
     dice = random.Random(1)
     stations = [1, 1, 2, 3, 6, 11, 77, 99, None]
@@ -229,6 +271,8 @@ def write_awkward_tables(folder: Path) -> None:
         "nsw_hourly": _hourly_lines(NSW, [11, 12, 13, 14, 78]),
         "web_responses": _responses(),
         "nsw_workbooks": _workbooks(),
+        "nsw_export_posts": _export_posts(),
+        "nsw_export_files": _export_files(),
         "report_requests": _requests(),
     }
     write_tables(folder, contents)

@@ -1,4 +1,4 @@
-"""Workbook files and the export form. All files, pages and answers are made up for the tests."""
+"""Workbooks and folders of them. All files are made up for the tests."""
 
 import csv
 import datetime
@@ -8,13 +8,13 @@ import pandas as pd
 import pytest
 
 from airledger.jobs import workbooks as jobs
-from airledger.jobs.exports import download_exports
 from airledger.plans import workbooks as plans
-from airledger.sources import decoders, export_form, web
+from airledger.sources import decoders
 from airledger.sources.store import Table
 from airledger.sources.tables import SCHEMAS
 from airledger.sources.workbooks import read_workbook_folder
-from tests.support import assert_rows, at, frame, rows_of, sql_rows, stored
+from tests.awkward import write_tables
+from tests.support import assert_rows, at, frame, rows_of, stored
 
 
 def test_unusable_workbooks_and_rows_are_reported_with_reasons(spark, awkward, output):
@@ -93,46 +93,36 @@ def test_excel_cells_become_the_texts_of_an_export(monkeypatch):
     assert decoders.decode_excel(b"") == [("worksheet1", [["01/02/2019", "01:00", "24:00", "2.5", ""]])]
 
 
-def test_exports_are_requested_followed_and_stored_once(spark, tmp_path, output):
-    log = tmp_path / "posts.log"
-
-    class Site:
-        def send(self, url, form=None):
-            if form is None:
-                return web.Reply(200, None, b"\xd0\xcf workbook") if "2019" in url else web.Reply(404)
-            with log.open("a") as file:
-                file.write(f"{form['Start date']}\n")
-            year = form["Start date"][-4:]
-            if form.get("OSIER PARK") != "true" or year == "2022":
-                return web.Reply(500)
-            page = "No rows" if year == "2021" else f'<a href="/help">?</a><a href="/tmp_table_{year}.xls">Save</a>'
-            return web.Reply(200, "text/html", page.encode())
-
-    site = web.Web(2, Site)
-    stations = frame(spark, SCHEMAS["stations"], [(1, "OsierPark", "nsw", None, "/books/")])
-    requests = export_form.export_requests(stations, range(2019, 2024))
-    for _ in range(2):
-        exports = download_exports(requests, export_form.live_form(site, "https://f.example/form"), site.files, output)
-    assert_rows(
-        exports.select("year", "state", "download_url"),
-        [
-            (2019, "stored", "https://f.example/tmp_table_2019.xls"),
-            (2020, "download_failed", "https://f.example/tmp_table_2020.xls"),
-            (2021, "no_link", None),
-            (2022, "form_failed", None),
-        ],
-    )
-    ((name,),) = rows_of(exports.where("state = 'stored'"), "file_name")
-    assert (Path(output) / "files" / name).read_bytes() == b"\xd0\xcf workbook"
-    assert log.read_text().count("2019") == 1 and log.read_text().count("2020") == 2
-
-
-def test_recorded_exports_agree_with_a_search_of_the_pages(spark, tables):
-    pages = sql_rows(tables, "SELECT url, body FROM web_responses WHERE http_status = 200 ORDER BY fetched_at, url")
-    expected = []
-    for station_id, name in sql_rows(tables, "SELECT station_id, station_name FROM stations WHERE network = 'nsw'"):
-        own = [(url, body) for url, body in pages if f"<title>{name}export<" in (body or "").replace(" ", "")]
-        url, body = own[-1] if own else (None, None)
-        state = "form_failed" if not own else "download_failed" if ".xls" in body else "no_link"
-        expected += [(station_id, year, url, state) for year in range(2018, 2024)]
-    assert_rows(plans.nsw_export_download(spark, tables).select("station_id", "year", "result_url", "state"), expected)
+def test_stations_under_two_roots_load_in_one_run_and_no_other_file_is_decoded(spark, tmp_path, output, monkeypatch):
+    book = "\n\nDate,Time,PM10\n1/1/2019,1:00,{}\n"
+    files = {"north/A_2019-2020.xls": book.format(1), "south/A_2019-2020.xls": book.format(2)}
+    files |= {"south/A_2020-2021.xls": "", "south/A_2019-2020 (1).xls": "unwanted", "A_2019-2020.xls": "unwanted"}
+    for name, content in files.items():
+        (tmp_path / "exports" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "exports" / name).write_text(content)
+    stations = [(n, "A", "nsw", None, f"{tmp_path}/exports/{root}/") for n, root in enumerate(["north", "south"], 1)]
+    write_tables(tmp_path, {"stations": stations})
+
+    def decoder(content):
+        if content == b"unwanted":
+            raise MemoryError("a file was decoded that no station asked for")
+        return decoders.decode_csv_export(content)
+
+    monkeypatch.setattr(plans, "decoder_named", lambda name: decoder)
+    options = {"years": [2019, 2020, 2021], "folder": f"{tmp_path}/exports", "output": output}
+    readings = plans.nsw_workbook_ingest(spark, str(tmp_path), **options)
+    assert rows_of(readings, "station_id", "pm10") == [(1, 1.0), (2, 2.0)]
+    assert rows_of(stored(spark, output, "skipped_workbooks"), "station_id", "state") == [(1, "absent"), (2, "corrupt")]
+
+
+def test_an_empty_file_is_listed_as_corrupt(spark, export_folder, output):
+    (export_folder / "no bytes 100%.xls").touch()
+    jobs.tabulate_cells(read_workbook_folder(spark, str(export_folder), decoders.decode_csv_export), output)
+    assert ("no bytes 100%.xls", "corrupt") in rows_of(stored(spark, output, "unreadable_files"), "file_name", "state")
+
+
+def test_further_measures_are_named_converted_chosen_and_summarised(spark, awkward, output):
+    options = {"years": [2021, 2022, 2023], "groups": ["dust"], "tokens": ["OZONE=o3:21.4:dust"], "output": output}
+    values = plans.nsw_workbook_all_measures(spark, awkward, ["GrainSiding"], **options)
+    assert_rows(values.select("measure", "value"), [("SO2", 26.2), ("SO2", 26.2), ("o3", 0.0)])
+    assert_rows(stored(spark, output, "statistics"), [(12, 2022, "SO2", *[26.2] * 5), (12, 2022, "o3", *[0.0] * 5)])
