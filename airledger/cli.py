@@ -18,14 +18,17 @@ from airledger.plans import (
     quality,
     series,
     streams,
+    studies,
     summaries,
     weather,
     workbooks,
 )
+from airledger.plans.inputs import Scope
 from airledger.session import build_session
 from airledger.sources.store import Table
 
 _MODULES = (
+    studies,
     summaries,
     limits,
     weather,
@@ -52,6 +55,13 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _parameters(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """A query's parameters after the session and the data folder, with the fields of its scope if it takes one."""
+    own = dict(inspect.signature(query).parameters)
+    shared = inspect.signature(Scope).parameters if own.pop("scope", None) else {}
+    return [*list(own.values())[2:], *(field for name, field in shared.items() if name not in own)]
+
+
 def _option(parameter: inspect.Parameter) -> dict:
     """How argparse reads a parameter, going by its type."""
     if parameter.annotation is bool:
@@ -70,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
         command = choices.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(query=query)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        for parameter in list(inspect.signature(query).parameters.values())[2:]:
+        for parameter in _parameters(query):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save", metavar="PATH", help="store the result as a table instead of previewing it")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of the saved table")

@@ -44,6 +44,9 @@ def wrangle(
 ) -> DataFrame:
     """Store the `standard_readings` as ``readings``, and the lines left out as ``unreadable_rows``."""
     readings = standard_readings(raw, network, groups, seasons)
+    if network.drop_copies:
+        # Comparing copies scatters a station's rows. Together again, they let a scan skip the other stations.
+        readings = readings.sortWithinPartitions("year", "station_id")
     stored, _ = concurrently(
         raw.sparkSession,
         lambda: write_observations(readings, f"{output}/readings"),

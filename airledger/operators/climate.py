@@ -82,9 +82,9 @@ def flag_extreme_months(climate: DataFrame) -> DataFrame:
     return climate.selectExpr("*", f"{extreme} AS extreme")
 
 
-def climate_table(readings: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
-    """One rounded ``value`` per station, statistic and month, with the extreme months marked."""
-    climate = attach_annual(monthly_climate(filter_years(readings, years)))
+def climate_table(readings: DataFrame, years: Sequence[int] | None = REPORT_YEARS) -> DataFrame:
+    """One rounded ``value`` per station, statistic and month over some years or all, with the extremes marked."""
+    climate = attach_annual(monthly_climate(readings if years is None else filter_years(readings, years)))
     values = stack_measures(climate, ["station_id", "month"], CLIMATE_STATISTICS).selectExpr(
         "station_id",
         "measure AS statistic",

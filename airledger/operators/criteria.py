@@ -1,6 +1,6 @@
 """Readings set against air-quality limits. A value equal to its limit does not exceed it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -109,6 +109,21 @@ def exceedance_counts(readings: DataFrame, network: Network) -> DataFrame:
     return _yearly_compliance(readings, short_term).select(*_LIMIT_KEYS, "n_assessed", "n_exceeding")
 
 
+def breaches(readings: DataFrame, network: Network, measures: Sequence[str]) -> DataFrame:
+    """Per station, year and limited measure: its ``values_above``, ``days_above`` and whether the year is above.
+
+    Each is null where the network has no limit for that period. The readings' columns have the measures' raw names.
+    """
+    judged = replace(network, measures=tuple(replace(network.measure(name), converted_name=None) for name in measures))
+    return aggregate(
+        _yearly_compliance(readings, judged),
+        _LIMIT_KEYS[:-1],
+        "max(n_exceeding) FILTER (WHERE avg_period = '1hr') AS values_above",
+        "max(n_exceeding) FILTER (WHERE avg_period = '24hr') AS days_above",
+        f"max({above('value', 'criterion')}) FILTER (WHERE avg_period = 'year') AS year_above",
+    )
+
+
 def factor_impact(
     raw_values: DataFrame, measure: str, factors: Mapping[str, float], criterion: float | None
 ) -> DataFrame:

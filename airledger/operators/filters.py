@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from airledger.functions import clock
 from airledger.functions.literals import text
+from airledger.networks import Network
 from airledger.operators.grouping import STATION, aggregate
 from airledger.operators.joins import lookup_join
 from airledger.session import checkpoint
@@ -22,6 +23,14 @@ def filter_years(readings: DataFrame, years: Iterable[int]) -> DataFrame:
     return readings.where(f"{_part(readings, 'year')} IN ({listed})" if listed else "false")
 
 
+def lines_of_years(raw: DataFrame, network: Network, years: Sequence[int]) -> DataFrame:
+    """The raw lines that can fall in some years, told by their date text so that the scan can pick them."""
+    tests = [f"endswith(date_text, '/{int(year):04d}')" for year in years]
+    if network.hour_ending:
+        tests += [f"date_text = '31/12/{int(year) - 1:04d}'" for year in years]
+    return raw.where(" OR ".join(tests) or "false")
+
+
 def filter_hour(readings: DataFrame, hour: int, *more_hours: int) -> DataFrame:
     """The readings of one or more hours of the day, in every month."""
     listed = ", ".join(str(int(each)) for each in (hour, *more_hours))

@@ -109,14 +109,34 @@ def to_readings(
     """The rows with a readable time: the ``keep`` columns, ``ts`` and the converted measures.
 
     ``measures`` are raw names and default to all. ``only_valued`` leaves out rows without a value in
-    any of them; the scan does that, before times are parsed or copies compared.
+    any of them; the scan does that, before times are parsed or copies compared. Copies share their time, so
+    Spark also applies any later filter on ``ts`` before it shuffles the rows to compare them.
     """
     measures = network.names if measures is None else measures
     if only_valued:
         raw = raw.where(" OR ".join(is_finite(name) for name in measures if name in raw.columns) or "false")
+    timed = with_timestamp(raw, network)
     if network.drop_copies:
-        raw = drop_duplicate_rows(raw)
-    return convert_units(with_timestamp(raw, network), network, measures, keep=[*keep, "ts"])
+        timed = drop_duplicate_rows(timed)
+    return convert_units(timed, network, measures, keep=[*keep, "ts"])
+
+
+def restate_readings(
+    stored: DataFrame,
+    stored_as: Network,
+    network: Network,
+    measures: Sequence[str] | None = None,
+    keep: Sequence[str] = ("station_id",),
+    only_valued: bool = False,
+) -> DataFrame:
+    """What `to_readings` gives, from readings that were converted before, perhaps under other factors."""
+    measures = network.names if measures is None else measures
+    pairs = [(stored_as.measure(name), network.measure(name)) for name in measures]
+    require_columns(stored, [*keep, *(old.column for old, _ in pairs)])
+    if only_valued:
+        stored = stored.where(" OR ".join(f"{old.column} IS NOT NULL" for old, _ in pairs) or "false")
+    restated = (f"{old.column} * {double(new.factor / old.factor)} AS {new.column}" for old, new in pairs)
+    return stored.selectExpr(*keep, "ts", *restated)
 
 
 def measure_values(readings: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """The inputs that most queries start from."""
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.functions.literals import text, texts
-from airledger.networks import NETWORKS, QLD, Network
+from airledger.networks import NETWORKS, QLD, Network, network_named
+from airledger.operators.filters import filter_years, lines_of_years
 from airledger.operators.grouping import union_extracts
-from airledger.operators.normalize import to_readings
+from airledger.operators.normalize import restate_readings, to_readings
+from airledger.sources.store import Table
 from airledger.sources.tables import read_table
 
 POLLUTANT_GROUPS = ("dust", "voc")
@@ -16,6 +19,58 @@ DUST = tuple(QLD.in_groups(["dust"]))
 WIND = tuple(QLD.in_groups(["wind"]))
 PARTICLES = ("pm10", "pm2_5")
 
+# Chosen stations are written into the scan as a list. A choice is for studies, not for most of a network.
+MAX_CHOSEN_STATIONS = 100_000
+
+
+@dataclass(frozen=True)
+class Scope:
+    """Which readings a report covers, and where it takes them from. Queries accept these fields as ``**scope``.
+
+    ``stations`` are names and add to ``station_ids``; with neither, all stations count, and likewise all ``years``.
+    ``stored_qld`` and ``stored_nsw`` are output folders of the wrangle jobs, read in place of the raw lines.
+    """
+
+    stations: Sequence[str] = ()
+    station_ids: Sequence[int] = ()
+    years: Sequence[int] = ()
+    stored_qld: str | None = None
+    stored_nsw: str | None = None
+
+    def source(self, spark: SparkSession, data_dir: str, network: Network) -> DataFrame:
+        """The stored readings or else the raw lines, narrowed by conditions that their scan can apply."""
+        stored = getattr(self, f"stored_{network.name}", None)
+        rows = Table(spark, f"{stored}/readings").read() if stored else raw_lines(spark, data_dir, network)
+        if self.stations or self.station_ids:
+            rows = rows.where(rows["station_id"].isin(self._chosen_ids(spark, data_dir, network)))
+        if not self.years:
+            return rows
+        return filter_years(rows, self.years) if stored else lines_of_years(rows, network, self.years)
+
+    def readings(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        network: Network,
+        measures: Sequence[str] | None,
+        keep: Sequence[str],
+        only_valued: bool,
+    ) -> DataFrame:
+        """The readings in scope, which are the same from either source."""
+        rows, keep = self.source(spark, data_dir, network), ["station_id", *keep]
+        if "ts" in rows.columns:
+            return restate_readings(rows, network_named(network.name), network, measures, keep, only_valued)
+        rows = to_readings(rows, network, measures, keep, only_valued)
+        return filter_years(rows, self.years) if self.years else rows
+
+    def _chosen_ids(self, spark: SparkSession, data_dir: str, network: Network) -> list[int]:
+        if not self.stations:
+            return list(self.station_ids)
+        named = station_list(spark, data_dir, network, self.stations).select("station_id").take(MAX_CHOSEN_STATIONS + 1)
+        if len(named) > MAX_CHOSEN_STATIONS:
+            raise ValueError(f"the names stand for more than {MAX_CHOSEN_STATIONS} stations")
+        return [*self.station_ids, *(row.station_id for row in named)]
+
 
 def raw_lines(spark: SparkSession, data_dir: str, network: Network) -> DataFrame:
     """A network's loaded lines as they arrived."""
@@ -28,17 +83,22 @@ def readings(
     network: Network,
     measures: Sequence[str] | None = None,
     keep: Sequence[str] = (),
+    **scope,
 ) -> DataFrame:
-    """All of a network's readings, with some of its measures."""
-    return to_readings(raw_lines(spark, data_dir, network), network, measures, ["station_id", *keep])
+    """A network's readings in some `Scope`, with some of its measures."""
+    return Scope(**scope).readings(spark, data_dir, network, measures, keep, only_valued=False)
 
 
 def valued_readings(
-    spark: SparkSession, data_dir: str, network: Network, measures: Sequence[str], keep: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, network: Network, measures: Sequence[str], keep: Sequence[str] = (), **scope
 ) -> DataFrame:
     """The readings with a value in any of the measures, for results to which the others add nothing."""
-    raw = raw_lines(spark, data_dir, network)
-    return to_readings(raw, network, measures, ["station_id", *keep], only_valued=True)
+    return Scope(**scope).readings(spark, data_dir, network, measures, keep, only_valued=True)
+
+
+def census(spark: SparkSession, data_dir: str, network: Network, **scope) -> DataFrame:
+    """The rows behind some `readings`, which are cheaper to count per station."""
+    return Scope(**scope).source(spark, data_dir, network)
 
 
 def station_list(

@@ -1,8 +1,11 @@
 """Compliance with air-quality limits."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.networks import CORRECTED_FACTORS, NSW, QLD, Network
+from airledger.networks import CORRECTED_FACTORS, Network, network_named
 from airledger.operators import criteria
 from airledger.operators.grouping import union_extracts
 from airledger.plans.inputs import PARTICLES, each_network, readings, valued_readings
@@ -11,54 +14,71 @@ from airledger.sources.store import save_table
 from airledger.sources.tables import configured_networks
 
 
-def daily_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a qld station's mean particle level was above its 24-hour limit."""
-    particles = valued_readings(spark, data_dir, QLD, PARTICLES)
-    return criteria.daily_exceedances(particles, QLD.criteria("24hr", PARTICLES))
+def _daily_limits(name: str, limits: Sequence[str]) -> tuple[Network, list[str], dict[str, float]]:
+    """A network with the measures that ``limits`` name, or else its particles, and their 24-hour limits by column."""
+    network = network_named(name)
+    if limits:
+        chosen = replace(network, limits=()).with_limits(limits, "24hr").criteria("24hr")
+    else:
+        chosen = network.criteria("24hr", PARTICLES)
+    if not chosen:
+        raise ValueError(f"none of {list(limits)} is a 24-hour limit of something that {name} measures")
+    return network, list(chosen), {network.measure(measure).column: limit for measure, limit in chosen.items()}
+
+
+def daily_exceedances(
+    spark: SparkSession, data_dir: str, network: str = "qld", limits: Sequence[str] = (), **scope
+) -> DataFrame:
+    """The days on which a station's mean was above the 24-hour particle limits, or above limits like pm10=40."""
+    layout, measures, daily = _daily_limits(network, limits)
+    return criteria.daily_exceedances(valued_readings(spark, data_dir, layout, measures, **scope), daily)
 
 
-def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pollution episodes at qld stations: unbroken runs of days above a particle limit."""
-    particles = valued_readings(spark, data_dir, QLD, PARTICLES)
-    return criteria.exceedance_episodes(particles, QLD.criteria("24hr", PARTICLES))
+def exceedance_episodes(
+    spark: SparkSession, data_dir: str, network: str = "qld", limits: Sequence[str] = (), **scope
+) -> DataFrame:
+    """Pollution episodes: unbroken runs of days above the particle limits, or above limits like pm10=40."""
+    layout, measures, daily = _daily_limits(network, limits)
+    return criteria.exceedance_episodes(valued_readings(spark, data_dir, layout, measures, **scope), daily)
 
 
-def nsw_background_particles(spark: SparkSession, data_dir: str) -> DataFrame:
+def nsw_background_particles(spark: SparkSession, data_dir: str, limits: Sequence[str] = (), **scope) -> DataFrame:
     """Every nsw station's daily particle series, with the limit and the record's highest day."""
-    return criteria.background_series(readings(spark, data_dir, NSW, PARTICLES), NSW.criteria("24hr", PARTICLES))
+    layout, measures, daily = _daily_limits("nsw", limits)
+    return criteria.background_series(readings(spark, data_dir, layout, measures, **scope), daily)
 
 
-def hourly_no2_vs_criterion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every nitrogen dioxide reading of both networks against the 1-hour limit."""
+def hourly_no2_vs_criterion(spark: SparkSession, data_dir: str, limits: Sequence[str] = (), **scope) -> DataFrame:
+    """Every nitrogen dioxide reading of both networks against the 1-hour limit, or against one like no2=120."""
 
     def judged(network: Network) -> DataFrame:
-        no2 = readings(spark, data_dir, network, ["no2"])
-        return criteria.hourly_vs_criterion(no2, "no2", network.criteria("1hr")["no2"])
+        no2 = readings(spark, data_dir, network, ["no2"], **scope)
+        return criteria.hourly_vs_criterion(no2, "no2", network.with_limits(limits, "1hr").criteria("1hr")["no2"])
 
     return each_network(judged)
 
 
-def assess_criteria(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def assess_criteria(spark: SparkSession, data_dir: str, output: str | None = None, **scope) -> DataFrame:
     """The stored verdict on every station and year under each limit in the ``criteria`` table."""
     verdicts = each_network(
-        lambda network: criteria.assess_criteria(readings(spark, data_dir, network), network),
+        lambda network: criteria.assess_criteria(readings(spark, data_dir, network, **scope), network),
         configured_networks(spark, data_dir, with_limits=True).values(),
     )
     return save_table(verdicts, f"{output or new_folder(spark, 'assessment')}/assessment")
 
 
-def assess_criteria_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def assess_criteria_corrected(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """The verdicts under the physical unit factors, in which nsw nitrogen dioxide meets its limits in µg/m³."""
     return each_network(
-        lambda network: criteria.assess_criteria(readings(spark, data_dir, network), network),
+        lambda network: criteria.assess_criteria(readings(spark, data_dir, network, **scope), network),
         [network.corrected() for network in configured_networks(spark, data_dir, with_limits=True).values()],
     )
 
 
-def exceedance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def exceedance_counts(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """The readings and days above each short-term limit in the ``criteria`` table, per station and year."""
     return each_network(
-        lambda network: criteria.exceedance_counts(readings(spark, data_dir, network), network),
+        lambda network: criteria.exceedance_counts(readings(spark, data_dir, network, **scope), network),
         configured_networks(spark, data_dir, with_limits=True).values(),
     )
 

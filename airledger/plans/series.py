@@ -13,9 +13,9 @@ _LINE = ("file_id", "line_no")
 _LISTING = ("station_id", "position", "ts", *DUST)
 
 
-def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_series(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """The points of the nsw wind speed, particle and nitrogen dioxide charts."""
-    charted = readings(spark, data_dir, NSW, ["wind_speed", "pm2_5", "pm10", "no2"])
+    charted = readings(spark, data_dir, NSW, ["wind_speed", "pm2_5", "pm10", "no2"], **scope)
     return series.hourly_series(charted, select_measures(charted))
 
 
@@ -31,24 +31,24 @@ def sort_by_time(spark: SparkSession, data_dir: str, output: str | None = None)
     return save_table(ordered, f"{output or new_folder(spark, 'ordered-export')}/ordered_readings")
 
 
-def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def first_rows(spark: SparkSession, data_dir: str, n: int = 5, **scope) -> DataFrame:
     """A preview of every qld station's earliest dust readings."""
-    return series.first_rows(readings(spark, data_dir, QLD, DUST, keep=_LINE), n).select(*_LISTING)
+    return series.first_rows(readings(spark, data_dir, QLD, DUST, keep=_LINE, **scope), n).select(*_LISTING)
 
 
-def peak_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_hourly(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """Every qld station's record hourly value per pollutant, and its time."""
-    return series.peak_hourly(valued_readings(spark, data_dir, QLD, POLLUTANTS), POLLUTANTS)
+    return series.peak_hourly(valued_readings(spark, data_dir, QLD, POLLUTANTS, **scope), POLLUTANTS)
 
 
-def peak_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_daily(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """Every qld station's record daily mean particle level, and its date."""
-    return series.peak_daily(valued_readings(spark, data_dir, QLD, PARTICLES), PARTICLES)
+    return series.peak_daily(valued_readings(spark, data_dir, QLD, PARTICLES, **scope), PARTICLES)
 
 
-def highest_days(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def highest_days(spark: SparkSession, data_dir: str, n: int = 5, **scope) -> DataFrame:
     """The worst particle days of every qld station and year."""
-    return series.highest_days(valued_readings(spark, data_dir, QLD, PARTICLES), PARTICLES, n)
+    return series.highest_days(valued_readings(spark, data_dir, QLD, PARTICLES, **scope), PARTICLES, n)
 
 
 def rolling_24h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +57,11 @@ def rolling_24h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.rolling_24h_mean(pm10, "pm10", QLD.criteria("24hr")["pm10"])
 
 
-def chart_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_envelope(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """Weekly lows and highs of every qld station's dust measures, for charts of long records."""
-    return series.chart_envelope(valued_readings(spark, data_dir, QLD, DUST), DUST)
+    return series.chart_envelope(valued_readings(spark, data_dir, QLD, DUST, **scope), DUST)
 
 
-def diurnal_season_profile(spark: SparkSession, data_dir: str, seasons: str = "legacy") -> DataFrame:
+def diurnal_season_profile(spark: SparkSession, data_dir: str, seasons: str = "legacy", **scope) -> DataFrame:
     """Every qld station's typical dust levels by season and hour of day, with subtotals."""
-    return series.diurnal_season_profile(valued_readings(spark, data_dir, QLD, DUST), DUST, seasons)
+    return series.diurnal_season_profile(valued_readings(spark, data_dir, QLD, DUST, **scope), DUST, seasons)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.jobs import requests
 from airledger.networks import QLD, REPORT_YEARS, network_named
 from airledger.operators import summary
-from airledger.operators.normalize import to_readings
 from airledger.plans.inputs import (
     DUST,
     POLLUTANT_GROUPS,
     POLLUTANTS,
+    census,
     raw_lines,
     readings,
     station_list,
@@ -28,60 +28,70 @@ def yearly_summary(
     period: str = "year",
     groups: Sequence[str] = (),
     network: str = "qld",
+    **scope,
 ) -> DataFrame:
     """A network's yearly report for any averaging period and quantity groups; no groups means all measures."""
     layout = network_named(network)
-    raw = raw_lines(spark, data_dir, layout)
-    return summary.summarize(to_readings(raw, layout, layout.in_groups(groups)), period, census=raw)
+    values = readings(spark, data_dir, layout, layout.in_groups(groups), **scope)
+    counted = census(spark, data_dir, layout, **scope) if period == "1hr" else None
+    return summary.summarize(values, period, census=counted)
 
 
-def summary_24hr(spark: SparkSession, data_dir: str, groups: Sequence[str] = POLLUTANT_GROUPS) -> DataFrame:
+def summary_24hr(spark: SparkSession, data_dir: str, groups: Sequence[str] = POLLUTANT_GROUPS, **scope) -> DataFrame:
     """The highest and the 90th-percentile daily mean of every qld station and year."""
-    return yearly_summary(spark, data_dir, "24hr", groups)
+    return yearly_summary(spark, data_dir, "24hr", groups, **scope)
 
 
-def summary_1hr(spark: SparkSession, data_dir: str, groups: Sequence[str] = POLLUTANT_GROUPS) -> DataFrame:
+def summary_1hr(spark: SparkSession, data_dir: str, groups: Sequence[str] = POLLUTANT_GROUPS, **scope) -> DataFrame:
     """The highest and the 90th-percentile hourly value of every qld station and year."""
-    return yearly_summary(spark, data_dir, "1hr", groups)
+    return yearly_summary(spark, data_dir, "1hr", groups, **scope)
 
 
-def annual_mean(spark: SparkSession, data_dir: str, groups: Sequence[str] = POLLUTANT_GROUPS) -> DataFrame:
+def annual_mean(spark: SparkSession, data_dir: str, groups: Sequence[str] = POLLUTANT_GROUPS, **scope) -> DataFrame:
     """The mean of all values of every qld station and year."""
-    return yearly_summary(spark, data_dir, "year", groups)
+    return yearly_summary(spark, data_dir, "year", groups, **scope)
 
 
-def nsw_summary_24hr(spark: SparkSession, data_dir: str, groups: Sequence[str] = ("dust",)) -> DataFrame:
+def nsw_summary_24hr(spark: SparkSession, data_dir: str, groups: Sequence[str] = ("dust",), **scope) -> DataFrame:
     """The highest and the 90th-percentile daily mean of every nsw station and year."""
-    return yearly_summary(spark, data_dir, "24hr", groups, "nsw")
+    return yearly_summary(spark, data_dir, "24hr", groups, "nsw", **scope)
 
 
-def nsw_summary_1hr(spark: SparkSession, data_dir: str, groups: Sequence[str] = ("dust",)) -> DataFrame:
+def nsw_summary_1hr(spark: SparkSession, data_dir: str, groups: Sequence[str] = ("dust",), **scope) -> DataFrame:
     """The highest and the 90th-percentile hourly value of every nsw station and year."""
-    return yearly_summary(spark, data_dir, "1hr", groups, "nsw")
+    return yearly_summary(spark, data_dir, "1hr", groups, "nsw", **scope)
 
 
-def nsw_annual_mean(spark: SparkSession, data_dir: str, groups: Sequence[str] = ("dust",)) -> DataFrame:
+def nsw_annual_mean(spark: SparkSession, data_dir: str, groups: Sequence[str] = ("dust",), **scope) -> DataFrame:
     """The mean of all values of every nsw station and year."""
-    return yearly_summary(spark, data_dir, "year", groups, "nsw")
+    return yearly_summary(spark, data_dir, "year", groups, "nsw", **scope)
 
 
-def daily_mean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def daily_mean(spark: SparkSession, data_dir: str, output: str | None = None, **scope) -> DataFrame:
     """The calendar-day pollutant means of every qld station, stored split by year."""
-    days = summary.daily_mean(readings(spark, data_dir, QLD, POLLUTANTS), POLLUTANTS)
+    days = summary.daily_mean(readings(spark, data_dir, QLD, POLLUTANTS, **scope), POLLUTANTS)
     path = f"{output or new_folder(spark, 'daily-means')}/daily_means"
     return save_table(days.selectExpr("*", "year(date) AS year"), path, ["year"]).drop("year")
 
 
-def transpose_summary(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
-    """Every qld station's five yearly statistics, with pollutants down and years across."""
-    values = valued_readings(spark, data_dir, QLD, POLLUTANTS)
-    statistics = summary.yearly_statistics(values, POLLUTANTS, census=raw_lines(spark, data_dir, QLD))
+def transpose_summary(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = REPORT_YEARS,
+    groups: Sequence[str] = POLLUTANT_GROUPS,
+    network: str = "qld",
+    **scope,
+) -> DataFrame:
+    """Every station's five yearly statistics, with pollutants down and years across."""
+    layout = network_named(network)
+    values = valued_readings(spark, data_dir, layout, layout.in_groups(groups), years=years, **scope)
+    statistics = summary.yearly_statistics(values, census=census(spark, data_dir, layout, **scope))
     return summary.transpose_summary(statistics, years)
 
 
-def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year_change(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """How every qld station's yearly dust means move, and where they rank in the network."""
-    return summary.year_over_year_change(valued_readings(spark, data_dir, QLD, DUST), DUST)
+    return summary.year_over_year_change(valued_readings(spark, data_dir, QLD, DUST, **scope), DUST)
 
 
 def summary_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

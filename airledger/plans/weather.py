@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.functions import clock
-from airledger.networks import NSW, QLD, REPORT_YEARS, Network
+from airledger.networks import NSW, QLD, REPORT_YEARS, Network, network_named
 from airledger.operators import climate, wind
 from airledger.operators.normalize import calendar_parts
 from airledger.plans.inputs import DUST, WIND, each_network, readings, valued_readings
@@ -13,64 +13,70 @@ from airledger.plans.inputs import DUST, WIND, each_network, readings, valued_re
 _CLIMATE = ("air_temp", "rain")
 
 
-def climate_table(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+def climate_table(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS, **scope) -> DataFrame:
     """Every nsw station's mean daily extremes and mean rainfall, per calendar month and for the year."""
-    return climate.climate_table(readings(spark, data_dir, NSW, _CLIMATE), years)
+    return climate.climate_table(readings(spark, data_dir, NSW, _CLIMATE, years=years, **scope), years)
 
 
-def pivot_months(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+def pivot_months(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS, **scope) -> DataFrame:
     """The nsw climate tables ready to print: months as columns, and figures as text with two decimals."""
-    return climate.format_months(climate.pivot_months(climate_table(spark, data_dir, years)))
+    return climate.format_months(climate.pivot_months(climate_table(spark, data_dir, years, **scope)))
 
 
-def climate_anomalies(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+def climate_anomalies(spark: SparkSession, data_dir: str, years: Sequence[int] = REPORT_YEARS, **scope) -> DataFrame:
     """How much warmer or wetter each month was at an nsw station than its normal over some years."""
-    return climate.climate_anomalies(readings(spark, data_dir, NSW, _CLIMATE), years)
+    return climate.climate_anomalies(readings(spark, data_dir, NSW, _CLIMATE, **scope), years)
 
 
-def exceedance_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def exceedance_day_weather(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """The wind, heat and rain on the days when an nsw station was above the daily pm10 limit."""
-    return climate.exceedance_day_weather(readings(spark, data_dir, NSW), "pm10", NSW.criteria("24hr")["pm10"])
+    return climate.exceedance_day_weather(readings(spark, data_dir, NSW, **scope), "pm10", NSW.criteria("24hr")["pm10"])
 
 
-def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_rose(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """The whole-record wind rose of every station in both networks, as counts and percentages."""
 
     def rose(network: Network) -> DataFrame:
-        winds = valued_readings(spark, data_dir, network.with_wind_in_kmh(), WIND)
+        winds = valued_readings(spark, data_dir, network.with_wind_in_kmh(), WIND, **scope)
         return wind.with_percentages(wind.wind_rose(winds))
 
     return each_network(rose)
 
 
-def wind_rose_month_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every nsw station's wind rose for each month and hour of day."""
+def wind_rose_month_hour(spark: SparkSession, data_dir: str, network: str = "nsw", **scope) -> DataFrame:
+    """Every station's wind rose for each month and hour of day."""
     by = ["month", "hour"]
-    return wind.wind_rose(calendar_parts(valued_readings(spark, data_dir, NSW, WIND), by), by)
+    winds = valued_readings(spark, data_dir, network_named(network).with_wind_in_kmh(), WIND, **scope)
+    return wind.wind_rose(calendar_parts(winds, by), by)
 
 
-def _rose_with_calms(spark: SparkSession, data_dir: str, part: str, seasons: str = "legacy") -> DataFrame:
-    winds = calendar_parts(readings(spark, data_dir, NSW, WIND), [part], seasons)
-    return wind.rose_with_calms(wind.wind_cells(winds, [part]), [part])
+def _rose_with_calms(winds: DataFrame, part: str, seasons: str = "legacy") -> DataFrame:
+    return wind.rose_with_calms(wind.wind_cells(calendar_parts(winds, [part], seasons), [part]), [part])
 
 
-def wind_rose_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every nsw station's all-year wind rose and calm percentage for each hour of day."""
-    return _rose_with_calms(spark, data_dir, "hour")
+def wind_rose_hour(spark: SparkSession, data_dir: str, network: str = "nsw", **scope) -> DataFrame:
+    """Every station's all-year wind rose and calm percentage for each hour of day."""
+    winds = readings(spark, data_dir, network_named(network).with_wind_in_kmh(), WIND, **scope)
+    return _rose_with_calms(winds, "hour")
 
 
-def wind_rose_season(spark: SparkSession, data_dir: str, seasons: str = "legacy") -> DataFrame:
-    """Every nsw station's wind rose and calm percentage for each season."""
-    return _rose_with_calms(spark, data_dir, "season", seasons)
+def wind_rose_season(
+    spark: SparkSession, data_dir: str, seasons: str = "legacy", network: str = "nsw", **scope
+) -> DataFrame:
+    """Every station's wind rose and calm percentage for each season."""
+    winds = readings(spark, data_dir, network_named(network).with_wind_in_kmh(), WIND, **scope)
+    return _rose_with_calms(winds, "season", seasons)
 
 
-def calm_percentage(spark: SparkSession, data_dir: str, seasons: str = "legacy") -> DataFrame:
-    """Every nsw station's share of calm hours overall, per hour of day and per season."""
+def calm_percentage(
+    spark: SparkSession, data_dir: str, seasons: str = "legacy", network: str = "nsw", **scope
+) -> DataFrame:
+    """Every station's share of calm hours overall, per hour of day and per season."""
     slices = [wind.WHOLE_RECORD, wind.HOUR_OF_DAY, clock.season("month(ts)", seasons)]
-    speeds = readings(spark, data_dir, NSW, ["wind_speed"])
+    speeds = readings(spark, data_dir, network_named(network).with_wind_in_kmh(), ["wind_speed"], **scope)
     return wind.calm_percentage(wind.with_slices(speeds, slices), ["slice"])
 
 
-def pollution_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+def pollution_rose(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     """From which wind directions every qld station's pollution comes."""
-    return wind.pollution_rose(readings(spark, data_dir, QLD.with_wind_in_kmh(), [*WIND, *DUST]), DUST)
+    return wind.pollution_rose(readings(spark, data_dir, QLD.with_wind_in_kmh(), [*WIND, *DUST], **scope), DUST)

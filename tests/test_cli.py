@@ -1,4 +1,5 @@
 import csv
+import re
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,11 @@ def test_a_result_is_saved_with_the_options_given(awkward, output, capsys):
     assert list(rows[0]) == ["station_id", "year", "wind_dir", "wind_dir_90", "wind_speed_kmh", "wind_speed_kmh_90"]
 
 
+def test_the_scope_of_a_report_is_given_as_options(awkward, capsys):
+    cli.main(["annual_mean", awkward, "--station-ids", "77", "--years", "2020"])
+    assert re.findall(r"^\|(\d+) *\|(\d+)", capsys.readouterr().out, re.MULTILINE) == [("77", "2020")]
+
+
 def test_a_result_is_previewed_by_default(awkward, capsys):
     cli.main(["transpose_summary", awkward, "--years", "2020", "2021"])
     assert "|y2020" in capsys.readouterr().out
