@@ -7,19 +7,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.frames import beside_texts
-from airledger.operators.joins import broadcast_if_small
 from airledger.operators.ordering import first_per_group
 from airledger.session import checkpoint
 
 # A sample is bounded, and so is the number of tasks that it is worth.
 SAMPLE_TASKS = 12
 
+_MAX_THINNED_STRATA = 1000
+
 
 def in_fold(id_col: str, n_folds: int, fold: int) -> Column:
     """Whether the CRC-32 of an id, written as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col(id_col).cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def _thinned(drawn: DataFrame, stratum: Column, size: int) -> DataFrame:
+    """About ``size`` rows with the lowest ``draw`` of each large stratum, so that no task has to rank all of one."""
+    large = drawn.groupBy(stratum.alias("stratum")).count().where(f"count > {size}")
+    rate = F.when(F.lit(False), 1.0)
+    for name, count in large.orderBy(F.desc("count")).take(_MAX_THINNED_STRATA):
+        rate = rate.when(stratum == name, size / count)
+    return drawn.where(F.col("draw") <= rate.otherwise(1.0))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, per_label: bool = False) -> DataFrame:
     """The ``doc_id``, ``label`` and ``text`` of at most ``max_examples`` labels, in all or for each label.
 
@@ -27,12 +37,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, per_l
     their hash, so the sample doesn't depend on partitioning, and only the chosen texts are shuffled. Rows with a
     null id or label are left out, a null text is empty, and a repeated row counts once.
     """
-    drawn = labels.toDF("doc_id", "label").where("doc_id IS NOT NULL AND label IS NOT NULL").selectExpr(
-        "*", f"{'label' if per_label else 'true'} AS stratum", f"pmod(xxhash64(doc_id), {2**52}) / {2**52} AS draw"
-    )
-    # Thinning to about twice the sample first keeps a large stratum out of the window that ranks it.
-    sized = drawn.join(broadcast_if_small(drawn.groupBy("stratum").count()), "stratum")
-    likely = sized.where(f"draw * count < {2 * max_examples + 100}").distinct()
+    drawn = labels.toDF("doc_id", "label").dropna().selectExpr("*", f"xxhash64(doc_id) / {2**64}D + 0.5 AS draw")
+    likely = _thinned(drawn, F.col("label") if per_label else F.lit(True), 2 * max_examples + 100).distinct()
     order = ["draw", "doc_id", "label"]
     if per_label:
         chosen = first_per_group(likely, ["label"], order, max_examples)
