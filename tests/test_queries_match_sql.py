@@ -37,7 +37,7 @@ def test_query_matches_its_statement(comparisons, name, folder):
     comparisons[name, folder].result()
 
 
-def test_only_estimates_models_and_the_export_form_lack_a_statement():
+def test_only_estimates_models_and_binary_exports_lack_a_statement():
     lacking = {name for name in QUERIES if not statement_of(name)}
     inexact = {name for name, query in QUERIES.items() if query.__module__.endswith((".estimates", ".models"))}
-    assert lacking == inexact | {"nsw_export_download"}
+    assert lacking == inexact | {"nsw_export_ingest"}
