@@ -13,6 +13,7 @@ A table has one writer at a time. `Table.superseded` lists the folders that a re
 import json
 import re
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -54,6 +55,7 @@ class Table:
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self._known: list[str] = []
+        self._last_own: str | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
@@ -95,13 +97,10 @@ class Table:
         return [f"{self.folder.path}/{write}" for write in older if write not in live]
 
     def _finished(self) -> list[str]:
-        if not self._is_current():
+        if not self._known or self.folder.holds(_claim(_number(self._known[-1]) + 1)):
             self._known = [marker.split("/")[0] for marker in self.folder.glob("write=*/_SUCCESS")]
         return self._known
 
-    def _is_current(self) -> bool:
-        return bool(self._known) and not self.folder.holds(_claim(_number(self._known[-1]) + 1))
-
     @staticmethod
     def _live(finished: list[str]) -> list[str]:
         live: dict[str, str] = {}
@@ -113,18 +112,18 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, partitions: Sequence[str] = ()) -> str:
         finished = self._finished()
-        begun = finished[-1:] if self._is_current() else self.folder.glob("write=*")
-        number = max(map(_number, begun), default=0) + 1
+        begun = finished[-1:] if finished[-1:] == [self._last_own] else self.folder.glob("write=*")
+        number = next(n for n in count(max(map(_number, begun), default=0) + 1) if not self.folder.holds(_claim(n)))
+        self.folder.create(_claim(number), "")
         write = f"write={number:08d}-{kind}"
         # With its schema and partitions on record, a write without rows can be read back too.
         self.folder.create(f"{write}/_schema.json", rows.schema.json())
-        self.folder.create(_claim(number), "")
         for partition in partitions:
             self.folder.create(f"{write}/{partition}/_{kind}", "")
         writer = rows.write.format(self.file_format).mode("append").partitionBy(*self.partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).option("header", True)
         writer.save(f"{self.folder.path}/{write}")
-        self._known = [*finished, write]
+        self._known, self._last_own = [*finished, write], write
         return write
 
     def _scan(self, writes: list[str], schema: StructType | None = None) -> DataFrame:
@@ -146,7 +145,7 @@ class KeyedTable(Table):
     greatest ``version`` columns is current, and among equals the one written last. If the rows have a
     boolean column named by ``deleted``, a current row that sets it removes its key.
 
-    Partition columns must be among the keys. Each partition is compacted by itself, once it has more than
+    One of the keys may partition the table. Each partition is compacted by itself, once it has more than
     ``max_change_sets``, so old years are never rewritten for the sake of new ones.
     """
 
@@ -169,16 +168,18 @@ class KeyedTable(Table):
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows, given at most one per key. Repeating the last update changes nothing."""
+        self._check_layout()
         self.append(changes)
         self.compact(self.max_change_sets)
 
     def compact(self, max_change_sets: int = 1) -> None:
         """Fold the partitions that have more change sets than this, after which reading them is a plain scan."""
+        self._check_layout()
         due = {partition: sets for partition, sets in self._change_sets().items() if len(sets) > max_change_sets}
         if due and self.partition_by:
             self._write(self._current(due), _FOLDED, list(due))
         elif due:
-            self.replace(self._current(self._change_sets()))
+            self.replace(self._current(due))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -194,10 +195,15 @@ class KeyedTable(Table):
         held = (f"{self.folder.path}/{path}" for write in self._live(self._finished()) for path in self._parts(write))
         return super().superseded() + sorted(set(held) - set(self.locations()))
 
+    def _check_layout(self) -> None:
+        if any(partition.count("=") != len(self.partition_by) for partition in self._change_sets()):
+            raise ValueError(f"{self.folder.path} isn't partitioned by {self.partition_by}")
+
     def _parts(self, write: str) -> list[str]:
         """A finished write's partition folders, or in a table without partitions its own."""
         if write not in self._partitions:
-            self._partitions[write] = self.folder.glob(f"{write}/*=*") or ([] if self.partition_by else [write])
+            held = self.folder.glob(f"{write}/[^_.]*")
+            self._partitions[write] = sorted({path if path.count("=") > 1 else write for path in held})
         return self._partitions[write]
 
     def _change_sets(self) -> dict[str, list[str]]:

@@ -90,6 +90,8 @@ def test_only_the_years_that_changed_are_compacted(spark, output):
         "write=00000004-folded/year=2021",
     ]
     assert len(table.superseded()) == 4
+    with pytest.raises(ValueError, match="isn't partitioned"):
+        reader.upsert(frame(spark, schema, []))
 
 
 def test_a_writer_lists_its_table_only_after_another_has_written(spark, output, monkeypatch):
