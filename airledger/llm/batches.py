@@ -7,13 +7,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.session import apply_defaults
+
 # Work on a slice takes some tens of bytes per byte of text, so these bound a task's memory.
 SLICE_BYTES = 2**20
 SLICE_ROWS = 1024
 
+# The JVM and the Python worker each hold several copies of a batch outside the heap, and Spark's default is 64 MB.
+BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
+
 MEMO_ENTRIES = 500_000
 MEMO_CHUNK_CHARS = 40
 
@@ -27,12 +32,17 @@ def slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def by_slice(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
-    """A column function that hands ``compute`` one slice of its argument at a time."""
+    """A column function that hands ``compute`` one slice of its argument at a time.
+
+    The session gets the `BATCH_DEFAULTS`, unless it has chosen otherwise.
+    """
+    apply_defaults(SparkSession.active(), BATCH_DEFAULTS)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start, stop in slice_bounds(batch):
                 yield compute(batch[start:stop])
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, result_type)
 
