@@ -38,18 +38,25 @@ def group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: str, having:
     return checkpoint(aggregate(rows, keys, "count(*) AS group_size", *aggregates).where(having))
 
 
-def salted_join(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join rows to a checkpointed table with one row per key, whose ``group_size`` says how many rows have it.
+def salted_sides(
+    rows: DataFrame, lookup: DataFrame, sizes: DataFrame, key: str, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_salt`` to both sides of a join. ``sizes`` is a checkpointed table of keys and their ``group_size``.
 
-    The rows of large groups, and those without a key, are dealt out by their ``spread_by`` columns.
+    The rows of large groups, and those without a key, are dealt out by their ``spread_by`` columns. Only the lookup
+    rows of large groups are repeated.
     """
-    largest = groups.where(f"group_size > {ROWS_PER_SALT}").orderBy(F.desc("group_size"), key).limit(MAX_HOT_KEYS)
+    largest = sizes.where(f"group_size > {ROWS_PER_SALT}").orderBy(F.desc("group_size"), key).limit(MAX_HOT_KEYS)
     hot = F.broadcast(largest.selectExpr(key, f"least(ceil(group_size / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts"))
-    salt = f"pmod(xxhash64({spread_by}), if({key} IS NULL, {MAX_SALTS}, coalesce(_salts, 1)))"
-    dealt = rows.join(hot, key, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
-    repeated = groups.join(hot, key, "left").selectExpr(
-        "* EXCEPT (_salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
-    )
+    salt = f"pmod(xxhash64({spread_by}), if({key} IS NULL, {MAX_SALTS}, coalesce(_salts, 1))) AS _salt"
+    every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
+    dealt = rows.join(hot, key, "left").selectExpr("* EXCEPT (_salts)", salt)
+    return dealt, lookup.join(hot, key, "left").selectExpr("* EXCEPT (_salts)", every_salt)
+
+
+def salted_join(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join rows to a checkpointed table with one row per key, whose ``group_size`` says how many rows have it."""
+    dealt, repeated = salted_sides(rows, groups, groups, key, spread_by)
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import Words, by_slice, flat_bytes, scramble, structs
-from airledger.llm.frames import group_totals, kept_documents, mark_possible, salted_join
+from airledger.llm.frames import ROWS_PER_SALT, group_totals, kept_documents, mark_possible, salted_join, salted_sides
 from airledger.llm.stars import star_components
 from airledger.llm.tiles import facing, first_connected, map_tiles, seat_blocks
 from airledger.operators.grouping import aggregate
@@ -113,7 +113,7 @@ class MinHash:
             partners = others[close][~agree[close, :earlier].all(axis=2).any(axis=1)]
             plausible[partners] = True
             plausible[row] |= len(partners) > 0
-        return tile.select(["tile", "side", "node", "component"]).filter(plausible)
+        return tile.select(["tile", "side", "node"]).filter(plausible)
 
     def confirm(self, tile: pa.RecordBatch) -> pa.RecordBatch:
         """Compare the full sets, and tie each linked node to the first one that it reaches in the tile."""
@@ -151,7 +151,9 @@ def _bucket_members(nodes: DataFrame, method: MinHash) -> DataFrame:
 
 def _leader_seats(members: DataFrame, method: MinHash) -> DataFrame:
     """Tiles in which a leader faces the other members of its buckets, each of them once."""
-    led = aggregate(members, ["leader", "node"], f"ceil(max(load) / {method.block_weight}) AS n_blocks")
+    # A node can lead a bucket in every band, so each bucket may only fill that share of a block.
+    n_blocks = f"ceil(max(load) * {method.n_bands} / {method.block_weight})"
+    led = aggregate(members, ["leader", "node"], f"{n_blocks} AS n_blocks")
     seats = led.selectExpr(
         "xxhash64(leader, n_blocks, pmod(xxhash64(node), n_blocks)) AS tile",
         "stack(2, -1, leader, 1, node) AS (side, seated)",
@@ -183,10 +185,16 @@ def _remaining_seats(members: DataFrame, components: DataFrame, method: MinHash)
 
 
 def _confirmed_links(seats: DataFrame, nodes: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    signed = seats.join(nodes.select("node", "signature"), "node")
-    plausible = checkpoint(map_tiles(signed, method.screen, "tile bigint, side int, node bigint, component bigint"))
+    """Screen the tiles by signature and confirm them by text. The leader of a flood has many seats, and is salted."""
+    seats = checkpoint(seats)
+    busy = group_totals(seats, ["node"], having=f"group_size > {ROWS_PER_SALT}")
+    dealt, signatures = salted_sides(seats, nodes.select("node", "signature"), busy, "node", "tile")
+    signed = dealt.join(signatures, ["node", "_salt"]).drop("_salt")
+    plausible = checkpoint(map_tiles(signed, method.screen, "tile bigint, side int, node bigint"))
+
     wanted = mark_possible(texts.selectExpr("doc_id AS node", "text"), plausible, ["node"]).where("possible")
-    with_texts = wanted.join(plausible.hint("shuffle_hash"), "node").select("tile", "side", "node", "text")
+    dealt, wanted = salted_sides(plausible, wanted, busy, "node", "tile")
+    with_texts = wanted.join(dealt.hint("shuffle_hash"), ["node", "_salt"]).select("tile", "side", "node", "text")
     return map_tiles(with_texts, method.confirm, "node bigint, component bigint")
 
 
