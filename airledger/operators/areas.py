@@ -18,7 +18,6 @@ MIN_CORRELATION = 0.7
 # Pairwise comparisons cut an area into blocks of about this many stations and spread the block pairs.
 BLOCK_STATIONS = 256
 
-_WEEK_HOURS = 7 * 24
 _PAIR = ("station_id", "other_station_id")
 
 
@@ -91,20 +90,16 @@ def _hourly_levels(readings: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def _weekly_levels(readings: DataFrame, measure: str) -> DataFrame:
-    """A station's ``levels`` in each hour of a ``week``, so that two stations meet once a week and not hourly."""
-    weeks = aggregate(
-        _hourly_levels(readings, measure),
-        ["station_id", f"floor(hour / {_WEEK_HOURS}) AS week"],
-        f"map_from_entries(collect_list(struct(int(pmod(hour, {_WEEK_HOURS})), level))) AS by_hour",
-    )
-    levels = f"transform(sequence(0, {_WEEK_HOURS - 1}), hour -> try_element_at(by_hour, hour)) AS levels"
-    return weeks.selectExpr("station_id", "week", levels)
+def _levels_by_day(readings: DataFrame, measure: str) -> DataFrame:
+    """A station's ``levels`` in the 24 hours of each ``date``, so that two stations meet daily and not hourly."""
+    values = readings.where(f"{measure} IS NOT NULL").selectExpr(*STATION_DAY, "hour(ts) AS hour", measure)
+    levels = ", ".join(f"avg({measure}) FILTER (WHERE hour = {hour})" for hour in range(24))
+    return aggregate(values, ["station_id", "date"], f"array({levels}) AS levels")
 
 
-def _common_hours(weeks: DataFrame) -> DataFrame:
+def _common_hours(days: DataFrame) -> DataFrame:
     """The ``level`` and ``other_level`` of each two neighbours in every hour in which both have one."""
-    hours = _meet_neighbours(weeks, ["week"], ["levels"]).selectExpr("*", "posexplode_outer(levels) AS (hour, level)")
+    hours = _meet_neighbours(days, ["date"], ["levels"]).selectExpr("*", "posexplode_outer(levels) AS (hour, level)")
     both = hours.selectExpr(*_PAIR, "level", "other_levels[hour] AS other_level")
     return both.where("level IS NOT NULL AND other_level IS NOT NULL")
 
@@ -132,8 +127,8 @@ def station_correlation(
     block_stations: int = BLOCK_STATIONS,
 ) -> DataFrame:
     """Pearson's correlation of neighbours' hourly levels over their common hours; null if either is flat."""
-    weeks = _with_blocks(_weekly_levels(readings, measure), stations, block_stations)
-    return _correlations(_common_hours(checkpoint(weeks)), _PAIR, min_hours)
+    days = _with_blocks(_levels_by_day(readings, measure), stations, block_stations)
+    return _correlations(_common_hours(checkpoint(days)), _PAIR, min_hours)
 
 
 def area_correlation(
@@ -154,11 +149,11 @@ def similar_station_groups(
     min_hours: int = MIN_COMMON_HOURS,
 ) -> DataFrame:
     """Groups of stations joined by chains of well-correlated neighbours, named by their smallest id."""
-    weeks = checkpoint(_with_blocks(_weekly_levels(readings, measure), stations, BLOCK_STATIONS))
-    pairs = _correlations(_common_hours(weeks), _PAIR, min_hours)
+    days = checkpoint(_with_blocks(_levels_by_day(readings, measure), stations, BLOCK_STATIONS))
+    pairs = _correlations(_common_hours(days), _PAIR, min_hours)
     links = pairs.where(f"correlation >= {double(min_correlation)}")
     components = connected_components(
-        weeks.selectExpr("station_id AS node").distinct(),
+        days.selectExpr("station_id AS node").distinct(),
         links.selectExpr("station_id AS a", "other_station_id AS b"),
     )
     members = checkpoint(components.selectExpr("node AS station_id", "component AS group_id"))
