@@ -11,6 +11,7 @@ from airledger.session import checkpoint
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_TEXT_BYTES = 32 * 2**20
 ROWS_PER_SALT = 5_000_000
+JOIN_LANES = 4096
 
 # One monitor logs 8,784 rows a year. A station above this size pools many monitors and has no bound.
 MAX_STATION_ROWS = 200_000
@@ -70,6 +71,18 @@ def lookup_join(
     return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def lane_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A `lookup_join` that runs no job until its result is used, and computes the lookup only once.
+
+    Rows are dealt into lanes by their content. A lookup row is fetched once for each lane in which its key occurs
+    and then meets that lane's rows, so a rare key is never repeated and a common one is spread. The rows are read
+    twice and should be narrow and stored.
+    """
+    laned = rows.selectExpr("*", f"pmod(xxhash64(*), {JOIN_LANES}) AS _lane")
+    fetched = laned.select(*keys, "_lane").distinct().join(lookup, list(keys))
+    return laned.join(fetched, [*keys, "_lane"], how).drop("_lane")
+
+
 def split_crowded(
     rows: DataFrame, key: str, max_rows: int, census: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airledger.operators.grouping import union_extracts
-from airledger.operators.joins import fits_broadcast
+from airledger.operators.joins import fits_broadcast, lane_join
 from airledger.session import checkpoint
 from airledger.sources.store import Table
 
@@ -140,8 +140,8 @@ def recorded(responses: DataFrame) -> Responder:
 
 
 def with_status(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the ``http_status`` that each request's ``url`` got."""
-    answered = requests.join(responses.select("url", "http_status"), "url", "left")
+    """Add the ``http_status`` that each request's ``url`` got. All stations of a portal may ask for the same one."""
+    answered = lane_join(requests, responses.select("url", "http_status"), ["url"], "left")
     return answered.select(*requests.columns, "http_status")
 
 

@@ -10,9 +10,10 @@ from airledger.models import coverage, distributions
 from airledger.networks import NSW, QLD
 from airledger.operators import areas, ordering, summary, wind
 from airledger.operators.components import connected_components
-from airledger.operators.joins import lookup_join
+from airledger.operators.joins import lane_join, lookup_join
 from airledger.operators.percentiles import bounded_distribution, spread_distribution
 from airledger.plans.inputs import DUST, WIND, readings, station_list
+from airledger.sources.web import with_status
 from tests.support import assert_rows, frame, plan_of, rows_of, session_settings
 
 
@@ -70,6 +71,21 @@ def test_ties_share_a_rank(spark, skewed_rows):
     assert_rows(ranked, expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_in_lanes_equals_a_plain_one(spark, skewed_rows, how):
+    rows = frame(spark, "key int, x double", [*skewed_rows, (None, 1.0)])
+    lookup = frame(spark, "key int, name string", [(0, "common"), (0, "again"), (3, None), (None, "none"), (99, "")])
+    assert_rows(lane_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
+
+
+def test_requests_for_one_page_get_their_status_in_all_tasks(spark):
+    requests = frame(spark, "station_id bigint, url string", [(station, "catalogue") for station in range(4000)])
+    answered = with_status(requests, frame(spark, "url string, http_status int", [("catalogue", 503)]))
+    placed = rows_of(answered.selectExpr("http_status", "spark_partition_id()"))
+    assert [status for status, _ in placed] == [503] * 4000
+    assert max(Counter(placed).values()) < 1000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed_rows, how):
     rows = frame(spark, "key int, x double", [*skewed_rows, (None, 1.0)]).repartition(8)
