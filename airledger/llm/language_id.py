@@ -28,6 +28,9 @@ _ORDERS = (3, 4, 5)
 _N_PROBES = 3
 _SLOT_BITS = 19
 
+# Hashing takes some 70 bytes a character, so texts are read through a window.
+WINDOW_CHARS = 2**18
+
 # An n-gram is typical of a language if it makes up this share of the language's n-grams, which allows each
 # language 100,000 at most, and is at most so many times as frequent in another.
 _MIN_SHARE = 1e-5
@@ -36,11 +39,10 @@ _MAX_RIVALRY = 4
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
-def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hashes of all n-grams within words and their two ends, and the numbers of their texts."""
-    padded = [f" {text or ''} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join([*padded, " " * max(_ORDERS)]).encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(padded), dtype=np.int32), [len(text) for text in padded])
+def _window_ngrams(text: str, start: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the hashes and places of the n-grams that begin in a window, wherever they end."""
+    reach = size + max(_ORDERS)
+    points = np.frombuffer(text[start : start + reach].ljust(reach).encode("utf-32-le"), np.uint32)
     folded, is_letter = np.zeros(points.max() + 1, np.uint64), np.zeros(points.max() + 1, bool)
     for point in np.flatnonzero(np.bincount(points)):
         kind = unicodedata.category(chr(point))[0]
@@ -53,8 +55,19 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + chars[order - 1 :]
         valid = valid[: len(hashes)] & inside[max(order - 2, 1) :][: len(hashes)]
         if order in _ORDERS:
-            starts = np.flatnonzero(valid)
-            yield scramble(hashes[starts]).view(np.int64), owners[starts]
+            places = np.flatnonzero(valid[:size])
+            yield scramble(hashes[places]).view(np.int64), places
+
+
+def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In parts of bounded size, the hashes of all n-grams within words and their two ends, and their texts' numbers."""
+    padded = [f" {text or ''} " for text in texts.to_pylist()]
+    joined, ends = "".join(padded), np.cumsum([len(text) for text in padded])
+    for start in range(0, len(joined), WINDOW_CHARS):
+        within = np.diff(ends.clip(start, start + WINDOW_CHARS), prepend=start)
+        owners = np.repeat(np.arange(len(padded), dtype=np.int32), within)
+        for hashes, places in _window_ngrams(joined, start, len(owners)):
+            yield hashes, owners[places]
 
 
 def _slots(hashes: np.ndarray) -> list[np.ndarray]:
@@ -105,9 +118,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for label in batch["label"].unique():
             texts = batch["text"].filter(pc.equal(batch["label"], label))
             for start, stop in slice_bounds(texts):
-                hashes = np.concatenate([hashes for hashes, _ in _ngrams(texts[start:stop])])
-                ngram, n = np.unique(hashes, return_counts=True)
-                yield pa.record_batch({"label": pa.repeat(label, len(ngram)), "ngram": ngram, "n": n})
+                for hashes, _ in _ngrams(texts[start:stop]):
+                    ngram, n = np.unique(hashes, return_counts=True)
+                    yield pa.record_batch({"label": pa.repeat(label, len(ngram)), "ngram": ngram, "n": n})
 
 
 def fit_language_filters(
@@ -144,8 +157,9 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text_col: str =
     """Add ``lang_pred`` and its ``score``: the share of the whole text's n-grams that are typical of that language.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the filters know no
-    language. A tie goes to the language with more training text. Rows are independent of each other, so repeats
-    and other columns pass through; columns of the two new names are replaced. Nothing is shuffled.
+    language. A tie goes to the language with more training text. A very long text is counted window by window,
+    with the same result. Rows are independent of each other, so repeats and other columns pass through; columns
+    of the two new names are replaced. Nothing is shuffled.
     """
     return with_fields(docs, _verdict(filters, text_col))
 

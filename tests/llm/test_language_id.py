@@ -1,10 +1,11 @@
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from airledger.llm import queries
+from airledger.llm import language_id, queries
 from airledger.llm.language_id import LanguageFilters, fit_language_filters, identify_language, keep_identified
 from tests.llm.support import DOCUMENTS, cluttered, documents, keeps_clutter, prose, table_rows
 from tests.support import frame, rows_of
@@ -58,6 +59,25 @@ def test_odd_texts_and_the_end_of_a_long_one(spark, filters):
     assert rows_of(kept, "doc_id") == [(4,), (5,), (6,)] and kept.columns == docs.columns
 
 
+@pytest.mark.parametrize("window_chars", [1, 2, 7, 100])
+def test_windows_neither_lose_nor_repeat_an_ngram(filters, monkeypatch, window_chars):
+    texts = pa.array([speak("l1", 30), None, "", "x", f"{speak('l2', 9)}, {speak('l9', 20).replace(' ', '')}"])
+    whole = filters.shares(texts)
+    monkeypatch.setattr(language_id, "WINDOW_CHARS", window_chars)
+    assert all(map(np.array_equal, filters.shares(texts), whole))
+
+
+@pytest.mark.parametrize("unit", ["some words ", "unbroken"])
+def test_a_very_long_text_takes_only_a_few_times_its_size(filters, unit):
+    texts = pa.array([unit * 1_000_000])
+    tracemalloc.start()
+    try:
+        filters.identify(texts)
+        assert tracemalloc.get_traced_memory()[1] < 8 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_without_examples_no_language_is_known_and_nothing_is_rejected(spark):
     blank, docs = fit_language_filters(documents(spark, [])), documents(spark, [(1, "some words")])
     assert rows_of(identify_language(docs, blank), "lang_pred", "score") == [("und", 0.0)]
