@@ -2,12 +2,15 @@
 
 import json
 import operator
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Schema = Mapping | bool
+Check = Callable[[Column, Schema], Column]
+
 # How the canonical JSON text of each type begins.
 _OPENINGS = {
     "object": r"^\{",
@@ -26,9 +29,13 @@ _BOUNDS = {
     "maxLength": ("string", operator.le),
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
 }
-_CHECKED = {"type", "enum", "const", "pattern", "required", "properties", "additionalProperties", "items", "anyOf"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+_OF_VALUES = {"type", "enum", "const", "pattern", *_BOUNDS}
+_OF_MEMBERS = {"required", "properties", "additionalProperties", "items", "uniqueItems"}
+_COMBINING = {"allOf", "anyOf", "oneOf", "not", "$ref"}
+_ANNOTATIONS = {"$schema", "$comment", "$defs", "definitions", "title", "description", "default", "examples", "format"}
 
 
 def _any(tests) -> Column:
@@ -41,16 +48,39 @@ def _has_type(value: Column, name: str) -> Column:
     return F.to_json(value).rlike(_OPENINGS[name])
 
 
-def conforms(value: Column, schema: Mapping | bool) -> Column:
-    """Whether a variant satisfies a JSON Schema. A keyword that can't be checked raises a ``ValueError``."""
-    if isinstance(schema, bool):
-        return F.lit(schema)
-    if unknown := set(schema) - _CHECKED - set(_BOUNDS) - _ANNOTATIONS:
-        raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
+def _equals(value: Column, constant: object) -> Column:
+    return F.to_json(value) == F.to_json(F.parse_json(F.lit(json.dumps(constant))))
+
+
+def _pointed_to(root: Schema, pointer: str) -> Schema:
+    """The part of a schema that a pointer such as ``#/$defs/place`` names."""
+    document, *steps = pointer.split("/")
+    part = root if document == "#" else None
+    for step in steps:
+        part = part.get(step.replace("~1", "/").replace("~0", "~")) if isinstance(part, Mapping) else None
+    if part is None:
+        raise ValueError(f"{pointer} names no part of the schema")
+    return part
+
+
+def _combined_tests(value: Column, schema: Mapping, fits: Check) -> list[Column]:
+    """One test for each keyword that applies further schemas to the value itself."""
+    tests = [fits(value, part) for part in schema.get("allOf", ())]
+    if "anyOf" in schema:
+        tests.append(_any(fits(value, option) for option in schema["anyOf"]))
+    if "oneOf" in schema:
+        tests.append(sum((fits(value, option).cast("int") for option in schema["oneOf"]), F.lit(0)) == 1)
+    if "not" in schema:
+        tests.append(~fits(value, schema["not"]))
+    return tests
+
+
+def _own_tests(value: Column, schema: Mapping, fits: Check) -> list[Column]:
+    """One test for each keyword about the value's type, extent, items and fields."""
     fields, items = value.try_cast("map<string, variant>"), value.try_cast("array<variant>")
-    wording = value.try_cast("string")
-    extents = {"number": value.try_cast("double"), "string": F.length(wording), "array": F.size(items)}
-    tests = [F.lit(True)]
+    wording, number = value.try_cast("string"), value.try_cast("double")
+    extents = {"number": number, "string": F.length(wording), "array": F.size(items), "object": F.size(fields)}
+    tests = []
 
     def of_type(name: str, test: Column) -> None:
         tests.append(~_has_type(value, name) | test)
@@ -58,24 +88,48 @@ def conforms(value: Column, schema: Mapping | bool) -> Column:
     if "type" in schema:
         names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         tests.append(_any(_has_type(value, name) for name in names))
-    if "enum" in schema or "const" in schema:
-        choices = [schema["const"]] if "const" in schema else schema["enum"]
-        tests.append(_any(F.to_json(value) == F.to_json(F.parse_json(F.lit(json.dumps(one)))) for one in choices))
-    if "anyOf" in schema:
-        tests.append(_any(conforms(value, option) for option in schema["anyOf"]))
+    if "const" in schema:
+        tests.append(_equals(value, schema["const"]))
+    if "enum" in schema:
+        tests.append(_any(_equals(value, choice) for choice in schema["enum"]))
     for keyword, (name, holds) in _BOUNDS.items():
         if keyword in schema:
             of_type(name, holds(extents[name], schema[keyword]))
     if "pattern" in schema:
         of_type("string", wording.rlike(schema["pattern"]))
     if "items" in schema:
-        of_type("array", F.forall(items, lambda item: conforms(item, schema["items"])))
+        of_type("array", F.forall(items, lambda item: fits(item, schema["items"])))
+    if schema.get("uniqueItems"):
+        of_type("array", F.size(F.array_distinct(F.transform(items, lambda item: F.to_json(item)))) == F.size(items))
     for key in schema.get("required", ()):
         of_type("object", F.map_contains_key(fields, key))
     properties = schema.get("properties", {})
     for key, inner in properties.items():
-        of_type("object", ~F.map_contains_key(fields, key) | conforms(fields[key], inner))
+        of_type("object", ~F.map_contains_key(fields, key) | fits(fields[key], inner))
     if "additionalProperties" in schema:
         further = F.map_values(F.map_filter(fields, lambda key, _: ~key.isin(list(properties))))
-        of_type("object", F.forall(further, lambda item: conforms(item, schema["additionalProperties"])))
-    return reduce(operator.and_, tests).eqNullSafe(True)
+        of_type("object", F.forall(further, lambda item: fits(item, schema["additionalProperties"])))
+    return tests
+
+
+def _conforms(value: Column, schema: Schema, root: Schema, followed: tuple[str, ...]) -> Column:
+    if isinstance(schema, bool):
+        return F.lit(schema)
+    if unknown := set(schema) - _OF_VALUES - _OF_MEMBERS - _COMBINING - _ANNOTATIONS:
+        raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
+    fits = partial(_conforms, root=root, followed=followed)
+    tests = [*_own_tests(value, schema, fits), *_combined_tests(value, schema, fits)]
+    if (pointer := schema.get("$ref")) is not None:
+        if pointer in followed:
+            raise ValueError(f"{pointer} is defined in terms of itself")
+        tests.append(_conforms(value, _pointed_to(root, pointer), root, (*followed, pointer)))
+    return reduce(operator.and_, tests, F.lit(True)).eqNullSafe(True)
+
+
+def conforms(value: Column, schema: Schema) -> Column:
+    """Whether a variant satisfies a JSON Schema.
+
+    A keyword that can't be checked raises a ``ValueError``, and so does a ``$ref`` that leads out of the schema or
+    back to itself.
+    """
+    return _conforms(value, schema, schema, ())

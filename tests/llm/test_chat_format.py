@@ -110,6 +110,15 @@ def test_schema_keywords_accept_and_refuse(spark):
         ({"enum": ["on", 1, {"b": 1, "a": 2}]}, ['"on"', "1.0", '{"a": 2, "b": 1}'], ['"1"', "true", "{}"]),
         ({"items": {"type": "boolean"}, "minItems": 1}, ["[true, false]", '"no array"'], ["[]", "[true, null]"]),
         ({"anyOf": [{"const": 0}, {"type": "array"}]}, ["0", "[1]"], ["1", "{}"]),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 2}]}, ["1", "2.5", '"a"'], ["3", "1.5"]),
+        ({"allOf": [{"maxProperties": 1}, {"not": {"const": {}}}]}, ['{"a": 1}', "[]"], ["{}", '{"a": 1, "b": 2}']),
+        ({"const": 1, "enum": [2]}, [], ["1", "2"]),
+        ({"uniqueItems": True}, ['[1, "1", null]', "[]", "7"], ["[1, 1.0]", '[{"a": 1, "b": 2}, {"b": 2, "a": 1}]']),
+        (
+            {"$defs": {"a/b": {"type": "string"}}, "items": {"$ref": "#/$defs/a~1b", "minLength": 1}},
+            ['["x", "y"]'],
+            ['["x", 1]', '[""]'],
+        ),
         (
             {"properties": {"a.b": {"required": ["c"]}}, "required": ["a.b"], "additionalProperties": False},
             ['{"a.b": {"c": null}}', '{"a.b": null}'],
@@ -120,5 +129,17 @@ def test_schema_keywords_accept_and_refuse(spark):
         values = frame(spark, "value string", [(value,) for value in [*good, *bad]])
         verdicts = dict(rows_of(values.select("value", conforms(F.parse_json("value"), schema))))
         assert verdicts == dict.fromkeys(good, True) | dict.fromkeys(bad, False), schema
-    with pytest.raises(ValueError, match="oneOf"):
-        conforms(F.col("value"), {"oneOf": []})
+
+
+@pytest.mark.parametrize(
+    ("schema", "reason"),
+    [
+        ({"items": {"patternProperties": {}}}, "patternProperties"),
+        ({"$ref": "#/$defs/absent"}, "no part"),
+        ({"$ref": "https://schemas.example/place"}, "no part"),
+        ({"properties": {"next": {"$ref": "#"}}}, "itself"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(spark, schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        conforms(F.col("value"), schema)
