@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets are one node. Every bucket's members are first compared with its smallest node,
 which connects a flood of near copies in linear work. Whatever that leaves apart within a bucket is then compared
-tile by tile, so no candidate is given up. Texts are fetched only for nodes whose signatures pass.
+tile by tile, so no candidate is given up. A bucket that would take many tiles is first split into families that no
+link can cross. Texts are fetched only for such buckets, and for nodes whose signatures pass.
 """
 
 import math
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import Words, by_slice, flat_bytes, scramble, structs
+from airledger.llm.families import overlap_families
 from airledger.llm.frames import ROWS_PER_SALT, group_totals, kept_documents, mark_possible, salted_join, salted_sides
 from airledger.llm.stars import star_components
-from airledger.llm.tiles import facing, first_connected, map_tiles, seat_blocks
+from airledger.llm.tiles import facing, first_connected, map_tiles, mixed_buckets, seat_mixed
 from airledger.operators.grouping import aggregate
 from airledger.session import checkpoint
 
@@ -27,6 +29,9 @@ from airledger.session import checkpoint
 _NODE_WEIGHT = 256
 _SHINGLES_AT_ONCE = 512
 
+# Tiles grow with the square of a bucket's open blocks. Beyond this many, splitting the bucket costs less.
+_CROWDED = "n_open > 4"
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -80,6 +85,10 @@ class MinHash:
             sets.append(np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]]))
         return sets
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """The `shingle_sets` as arrays of Spark's signed integers."""
+        return pa.array([shingles.view(np.int64) for shingles in self.shingle_sets(texts)], pa.list_(pa.int64()))
+
     def signature(self, shingles: np.ndarray) -> bytes:
         """The last 16 bits of the smallest value under each multiply-add hash."""
         factors, offsets = self._hash_family
@@ -135,6 +144,19 @@ class MinHash:
         return pa.record_batch({"node": node[first != node], "component": first[first != node]})
 
 
+@dataclass(frozen=True)
+class _Texts:
+    """The ``node`` and ``text`` of all documents, and whether any id occurs more than once."""
+
+    rows: DataFrame
+    repeated: bool
+
+    def including(self, wanted: DataFrame) -> DataFrame:
+        """The texts of the wanted nodes and of a few others. Each comes once, or its repeats would swell a tile."""
+        likely = mark_possible(self.rows, wanted, ["node"]).where("possible AND node IS NOT NULL").drop("possible")
+        return likely.distinct() if self.repeated else likely
+
+
 def _bucket_members(nodes: DataFrame, method: MinHash) -> DataFrame:
     """The nodes that share a ``bucket`` with a smaller one, the smallest being the bucket's ``leader``."""
     width = 2 * method.band_rows
@@ -161,30 +183,29 @@ def _leader_seats(members: DataFrame, method: MinHash) -> DataFrame:
     return seats.distinct().selectExpr("tile", "side", "seated AS node", "seated AS component", "0 AS band")
 
 
-def _remaining_seats(members: DataFrame, components: DataFrame, method: MinHash) -> DataFrame:
-    """Tiles for the buckets whose members aren't all connected. The main component doesn't face itself."""
+def _split_crowds(labelled: DataFrame, mixed: DataFrame, texts: _Texts, method: MinHash) -> DataFrame:
+    """The members of mixed buckets, where each family within a crowded bucket has become a bucket of its own."""
+    sized = checkpoint(salted_join(labelled, mixed.select("bucket", "group_size", "n_open"), "bucket", "node"))
+    crowd = checkpoint(sized.where(_CROWDED).select("node").distinct())
+    shingles = by_slice(method.shingle_lists, "array<bigint>")("text").alias("shingles")
+    sets = texts.including(crowd).join(crowd.hint("shuffle_hash"), "node").select("node", shingles)
+    related = sized.join(overlap_families(checkpoint(sets), method.percent), "node", "left")
+    bucket = F.expr(f"if({_CROWDED}, xxhash64(bucket, nvl(family, node)), bucket)")
+    return checkpoint(related.withColumn("bucket", bucket).select(labelled.columns))
+
+
+def _remaining_seats(members: DataFrame, components: DataFrame, texts: _Texts, method: MinHash) -> DataFrame:
+    """Tiles for the buckets whose members aren't all connected."""
     labelled = members.where("group_size > 2").join(components, "node", "left")
     labelled = checkpoint(labelled.selectExpr("bucket", "band", "node", "weight", "nvl(component, node) AS component"))
-    parts = aggregate(labelled, ["bucket", "component"], "count(*) AS n", "sum(weight) AS load")
-    totals = aggregate(
-        parts, ["bucket"], "sum(n) AS group_size", "sum(load) AS total", "max(struct(load, component)) AS main"
-    )
-    mixed = totals.where("total > main.load").selectExpr(
-        "bucket",
-        "group_size",
-        "main.component AS main",
-        f"ceil((total - main.load) / {method.block_weight}) AS n_open",
-        f"ceil(main.load / {method.block_weight}) AS n_main",
-    )
-    block = "if(component = main, n_open + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_open))"
-    return seat_blocks(
-        salted_join(labelled, checkpoint(mixed), "bucket", "node").selectExpr(
-            "bucket", "band", "node", "component", "n_open", "n_open + n_main AS n_blocks", f"{block} AS block"
-        )
-    )
+    mixed = mixed_buckets(labelled, method.block_weight)
+    if not mixed.where(_CROWDED).isEmpty():
+        labelled = _split_crowds(labelled, mixed, texts, method)
+        mixed = mixed_buckets(labelled, method.block_weight)
+    return seat_mixed(labelled, mixed, "node")
 
 
-def _confirmed_links(seats: DataFrame, nodes: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+def _confirmed_links(seats: DataFrame, nodes: DataFrame, texts: _Texts, method: MinHash) -> DataFrame:
     """Screen the tiles by signature and confirm them by text. The leader of a flood has many seats, and is salted."""
     seats = checkpoint(seats)
     busy = group_totals(seats, ["node"], having=f"group_size > {ROWS_PER_SALT}")
@@ -192,8 +213,7 @@ def _confirmed_links(seats: DataFrame, nodes: DataFrame, texts: DataFrame, metho
     signed = dealt.join(signatures, ["node", "_salt"]).drop("_salt")
     plausible = checkpoint(map_tiles(signed, method.screen, "tile bigint, side int, node bigint"))
 
-    wanted = mark_possible(texts.selectExpr("doc_id AS node", "text"), plausible, ["node"]).where("possible")
-    dealt, wanted = salted_sides(plausible, wanted, busy, "node", "tile")
+    dealt, wanted = salted_sides(plausible, texts.including(plausible), busy, "node", "tile")
     with_texts = wanted.join(dealt.hint("shuffle_hash"), ["node", "_salt"]).select("tile", "side", "node", "text")
     return map_tiles(with_texts, method.confirm, "node bigint, component bigint")
 
@@ -210,10 +230,10 @@ def near_duplicates(
     component. Repeated rows get equal results; different texts under one id lend each other their links. Other
     columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     sketch = by_slice(method.sketch, "struct<n_shingles: bigint, digest: binary, signature: binary>")
     sketches = checkpoint(
-        texts.select("doc_id", sketch("text").alias("sketch")).selectExpr(
+        rows.select("doc_id", sketch("text").alias("sketch")).selectExpr(
             "doc_id",
             "sketch.n_shingles",
             "sketch.signature",
@@ -228,9 +248,12 @@ def near_duplicates(
         "any_value(signature) AS signature",
     )
 
+    ids = aggregate(sketches.where("doc_id IS NOT NULL"), ["doc_id"], "count(*) AS n_rows")
+    texts = _Texts(rows.toDF("node", "text"), repeated=not ids.where("n_rows > 1").isEmpty())
+
     members = _bucket_members(nodes, method)
     components = star_components(_confirmed_links(_leader_seats(members, method), nodes, texts, method))
-    further = checkpoint(_confirmed_links(_remaining_seats(members, components, method), nodes, texts, method))
+    further = checkpoint(_confirmed_links(_remaining_seats(members, components, texts, method), nodes, texts, method))
     if not further.isEmpty():
         components = star_components(components.union(further))
 

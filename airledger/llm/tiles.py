@@ -11,6 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from airledger.llm.frames import salted_join
+from airledger.operators.grouping import aggregate
+from airledger.session import checkpoint
+
 _TILES_PER_BATCH = 256
 
 
@@ -28,6 +32,34 @@ def seat_blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def mixed_buckets(members: DataFrame, block_weight: int) -> DataFrame:
+    """Each ``bucket`` whose members aren't all of one ``component``, with its ``group_size`` and ``main`` component.
+
+    By their ``weight``, the members of that component fill ``n_main`` blocks and the others ``n_open``.
+    """
+    parts = aggregate(members, ["bucket", "component"], "count(*) AS n", "sum(weight) AS load")
+    totals = aggregate(
+        parts, ["bucket"], "sum(n) AS group_size", "sum(load) AS total", "max(struct(load, component)) AS main"
+    )
+    mixed = totals.where("total > main.load").selectExpr(
+        "bucket",
+        "group_size",
+        "main.component AS main",
+        f"ceil((total - main.load) / {block_weight}) AS n_open",
+        f"ceil(main.load / {block_weight}) AS n_main",
+    )
+    return checkpoint(mixed)
+
+
+def seat_mixed(members: DataFrame, mixed: DataFrame, id_col: str) -> DataFrame:
+    """Seat the members of the `mixed_buckets` so that a bucket's main component doesn't face itself."""
+    drawn = f"xxhash64({id_col})"
+    block = f"if(component = main, n_open + pmod({drawn}, n_main), pmod({drawn}, n_open)) AS block"
+    sized = salted_join(members, mixed, "bucket", id_col)
+    unneeded = "weight, group_size, main, n_main"
+    return seat_blocks(sized.selectExpr(f"* EXCEPT ({unneeded})", "n_open + n_main AS n_blocks", block))
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:

@@ -4,9 +4,11 @@ import os
 import random
 from collections.abc import Iterable
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,18 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
     return {node: min(group) for node, group in groups.items()}
 
 
+def counted_seats(monkeypatch: pytest.MonkeyPatch, operator: ModuleType) -> list[int]:
+    """A list that gets the number of rows in an operator's tiles, each time that it compares some."""
+    counts, map_tiles = [], operator.map_tiles
+
+    def counting(seats: DataFrame, *arguments) -> DataFrame:
+        counts.append(seats.count())
+        return map_tiles(seats, *arguments)
+
+    monkeypatch.setattr(operator, "map_tiles", counting)
+    return counts
+
+
 def assert_matches_corpus_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """A result has the columns, types and rows of a DuckDB statement over the corpus tables."""
     with duckdb.connect() as database:

@@ -5,10 +5,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airledger.llm import queries, queries_sql
+from airledger.llm import minhash, queries, queries_sql
+from airledger.llm.families import overlap_families
 from airledger.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
-from tests.llm.support import assert_matches_corpus_sql, cluttered, documents, keeps_clutter, prose, smallest_reachable
-from tests.support import assert_rows
+from tests.llm.support import (
+    assert_matches_corpus_sql,
+    cluttered,
+    counted_seats,
+    documents,
+    keeps_clutter,
+    prose,
+    smallest_reachable,
+)
+from tests.support import assert_rows, frame, rows_of
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -44,6 +53,34 @@ def test_a_crowd_around_the_threshold_is_connected_exactly_however_small_the_til
     assert_rows(near_duplicates(documents(spark, by_id.items()), MinHash(block_weight=10_000)), expected)
 
 
+def test_pages_of_one_template_are_connected_exactly_without_all_facing_each_other(spark, monkeypatch):
+    template, seats = prose(70), counted_seats(monkeypatch, minhash)
+    texts = {n: f"{template} {prose(14, seed=1 + n - (n % 10 == 1))} {n}" for n in range(400)}
+    expected, method = brute_force(texts, 5), MinHash(block_weight=3000)
+    assert 300 < sum(row[3] for row in expected) <= 360
+    assert_rows(near_duplicates(documents(spark, texts.items()), method), expected)
+    assert max(seats) < method.n_bands * len(texts)
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_no_link_crosses_between_families(spark, percent):
+    dice = random.Random(percent)
+    sets = [{n // 6 * 10 + item for item in dice.sample(range(10), dice.randint(1, 10))} | {-1, -2} for n in range(240)]
+    table = frame(spark, "node bigint, shingles array<bigint>", [(n, list(items)) for n, items in enumerate(sets)])
+    family = {n: n for n in range(len(sets))} | dict(rows_of(overlap_families(table, percent)))
+    pairs = combinations(enumerate(sets), 2)
+    links = [(m, n) for (m, one), (n, other) in pairs if 100 * len(one & other) >= percent * len(one | other)]
+    assert len(links) > 30 and all(family[m] == family[n] for m, n in links)
+    assert len(set(family.values())) > 1
+
+
+def test_a_row_that_is_repeated_very_often_takes_one_seat(spark, monkeypatch):
+    text, seats = prose(80), counted_seats(monkeypatch, minhash)
+    result = near_duplicates(documents(spark, [(1, f"{text} end"), *[(2, text)] * 2000]))
+    assert_rows(result.groupBy("doc_id", "component_id").count(), [(1, 1, 1), (2, 1, 2000)])
+    assert max(seats) == 2
+
+
 def test_odd_texts_and_the_very_threshold(spark):
     words, long = prose(40).split(), prose(200_000, seed=3)
     texts = [None, "", " \n", "One two", "one\tTWO ", "one two three", "É a", "é a", "a a a a a a a", "a a a a"]
