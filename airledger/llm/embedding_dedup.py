@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.llm.cores import tight_cores
 from airledger.llm.frames import group_totals, salted_join
 from airledger.llm.stars import star_components
-from airledger.llm.tiles import facing, first_connected, map_tiles, seat_blocks
+from airledger.llm.tiles import facing, first_connected, map_tiles, mixed_buckets, seat_mixed
 from airledger.operators.grouping import aggregate
 from airledger.session import checkpoint
 
@@ -58,8 +59,13 @@ class SignTables:
 
 
 def _verify(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
-    """Each linked member's number of links and the first node that it reaches. A pair counts in its first table."""
+    """Each linked member's number of links and the first node that it reaches.
+
+    A pair counts in its first table, unless it lies within one core and has been counted there.
+    """
     left, right, pairs = facing(tile)
+    component = tile["component"].to_numpy()
+    pairs &= component[left, None] != component[right]
     matrix = _matrix(tile["vector"])
     norms = np.linalg.norm(matrix, axis=1)
     cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
@@ -76,28 +82,54 @@ def _verify(tile: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
     return pa.record_batch(report).filter(n_links > 0)
 
 
-def _seats(members: DataFrame, block_rows: int) -> DataFrame:
-    """The tiles of all buckets with several members. Of buckets with the same members, the first will do."""
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several, and their ``leader``. Of buckets with equal members, the first will do."""
     filed = members.selectExpr("member", "space", "posexplode(signs) AS (table_no, pattern)").selectExpr(
         "member", "table_no", "xxhash64(space, table_no, pattern) AS bucket"
     )
-    buckets = aggregate(
-        filed, ["bucket"], "count(*) AS group_size", "min(table_no) AS table_no", "bit_xor(xxhash64(member)) AS roll"
-    )
-    needed = aggregate(buckets.where("group_size > 1"), ["roll", "group_size"], "min_by(bucket, table_no) AS bucket")
-    n_blocks = f"ceil(group_size / {block_rows})"
-    blocks = salted_join(filed, checkpoint(needed.drop("roll")), "bucket", "member").selectExpr(
-        "bucket",
-        "member",
-        "table_no",
-        f"{n_blocks} AS n_blocks",
-        f"{n_blocks} AS n_open",
-        f"pmod(xxhash64(member), {n_blocks}) AS block",
+    outline = ("count(*) AS group_size", "min(member) AS leader", "bit_xor(xxhash64(member)) AS roll")
+    buckets = aggregate(filed, ["bucket"], *outline, "min(table_no) AS table_no").where("group_size > 1")
+    needed = aggregate(buckets, ["group_size", "leader", "roll"], "min_by(bucket, table_no) AS bucket")
+    return checkpoint(salted_join(filed, checkpoint(needed.drop("roll")), "bucket", "member"))
+
+
+def _cores(large: DataFrame, members: DataFrame, min_cosine: float) -> DataFrame:
+    """The members of large buckets that lie in a core. A flood's members nearly all have the same smallest leader."""
+    crowds = aggregate(large, ["member"], "min(leader) AS crowd").join(members, "member")
+    return tight_cores(crowds.selectExpr("member", "crowd", "node", "group_size AS copies", "vector"), min_cosine)
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """What `_verify` would report if it compared all members of each core."""
+    totals = group_totals(cores, ["crowd"], "sum(copies) AS n_vectors", "min(node) AS reaches")
+    counted = salted_join(cores, totals, "crowd", "member")
+    return counted.selectExpr("member", "n_vectors - copies AS n_links", "node", "reaches")
+
+
+def _links_in_tiles(seats: DataFrame, members: DataFrame, min_cosine: float) -> DataFrame:
+    seated = seats.join(members, "member").selectExpr(
+        *seats.columns, "node", "group_size AS copies", "vector", "slice(signs, 1, table_no) AS earlier_signs"
     )
-    seated = seat_blocks(blocks).join(members, "member")
-    return seated.selectExpr(
-        "tile", "side", "member", "node", "group_size AS copies", "vector", "slice(signs, 1, table_no) AS earlier_signs"
+    verify = partial(_verify, min_cosine=min_cosine)
+    return map_tiles(seated.drop("table_no"), verify, "member bigint, n_links bigint, node bigint, reaches bigint")
+
+
+def _link_reports(members: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """Reports that count every link once for each of its ends. A bucket within ``block_rows`` is a single tile."""
+    shared, is_large = _shared_buckets(members), F.col("group_size") > block_rows
+    single_tile = ("member", "table_no", "bucket AS tile", "0 AS side")
+    if shared.where(is_large).isEmpty():
+        return _links_in_tiles(shared.selectExpr(*single_tile, "member AS component"), members, min_cosine)
+
+    cores = _cores(shared.where(is_large), members, min_cosine)
+    # Members are numbered from 0, which leaves the negative numbers to name the cores.
+    labelled = shared.join(cores.select("member", "crowd"), "member", "left").selectExpr(
+        "bucket", "member", "table_no", "group_size", "nvl(-1 - crowd, member) AS component"
     )
+    large = checkpoint(labelled.where(is_large).selectExpr("* EXCEPT (group_size)", "1 AS weight"))
+    small = labelled.where(~is_large).selectExpr(*single_tile, "component")
+    seats = small.unionByName(seat_mixed(large, mixed_buckets(large, block_rows), "member"))
+    return _links_in_tiles(seats, members, min_cosine).unionByName(_links_within(cores))
 
 
 def embedding_duplicates(
@@ -117,7 +149,8 @@ def embedding_duplicates(
     ``n_links`` counts direct links, and ``component_id`` is the smallest of the integer ids that links lead to.
 
     Identical vectors are hashed once. A bucket is compared in blocks of about ``block_rows`` vectors, however large
-    it is. Counting the links of n distinct vectors that all lie close together takes n² cosines, spread over tiles.
+    it is. In a flood of near copies, those within half the linking angle of their mean are all linked, and are
+    counted without being compared with each other. Only the flood's fringe has to face all of it.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero or holds a null or
     non-finite component. Vectors of different lengths never link. A repeated row links with its repeats. Other
@@ -145,13 +178,7 @@ def embedding_duplicates(
 
     signed = distinct.withColumn("signs", F.arrow_udf(signs, "array<bigint>")("vector"))
     members = checkpoint(signed.withColumn("member", F.monotonically_increasing_id()))
-    reports = checkpoint(
-        map_tiles(
-            _seats(members, block_rows),
-            partial(_verify, min_cosine=min_cosine),
-            "member bigint, n_links bigint, node bigint, reaches bigint",
-        )
-    )
+    reports = checkpoint(_link_reports(members, min_cosine, block_rows))
 
     linked = (
         members.join(aggregate(reports, ["member"], "sum(n_links) AS n_links"), "member", "left")

@@ -4,14 +4,22 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airledger.llm import queries, queries_sql
+from airledger.llm import embedding_dedup, queries, queries_sql
+from airledger.llm.cores import tight_cores
 from airledger.llm.embedding_dedup import SignTables, embedding_duplicates
-from tests.llm.support import assert_matches_corpus_sql, cluttered, smallest_reachable
+from tests.llm.support import assert_matches_corpus_sql, cluttered, counted_seats, smallest_reachable
 from tests.support import assert_rows, frame
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
 
 
+def brute_force(ids: list[int], vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
+    smallest = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in np.argwhere(linked)])
+    return [(n, int(row.sum()), smallest[n], n == smallest[n]) for n, row in zip(ids, linked)]
+
+
 def test_the_query_matches_its_statement(spark, tables):
     assert_matches_corpus_sql(queries.embedding_dedup(spark, tables), tables, queries_sql.EMBEDDING_DEDUP)
 
@@ -21,15 +29,34 @@ def test_every_link_of_a_crowd_is_counted_once_across_tables_and_tiles(spark):
     centres = dice.normal(size=(40, 16))[np.minimum(dice.integers(60, size=600), 39)]
     vectors = (centres + dice.normal(size=(600, 16)) * 0.15)[dice.integers(600, size=700)]
     labels, ids = dice.integers(2, size=700), dice.permutation(700).tolist()
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(700, dtype=bool)
-    smallest = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in np.argwhere(linked)])
+    table = frame(spark, VECTORS, zip(ids, vectors.tolist(), labels.tolist()))
+    assert_rows(embedding_duplicates(table, label_col="label", block_rows=25), brute_force(ids, vectors, labels))
+
 
+def test_links_within_cores_and_to_their_fringes_add_up_exactly(spark):
+    dice = np.random.default_rng(3)
+    noise = dice.normal(size=(700, 16)) * dice.choice([0.02, 0.02, 0.09, 0.2], (700, 1))
+    vectors = (dice.normal(size=(2, 16))[dice.integers(2, size=700)] + noise)[dice.integers(700, size=800)]
+    labels, ids = dice.integers(2, size=800), dice.permutation(800).tolist()
     table = frame(spark, VECTORS, zip(ids, vectors.tolist(), labels.tolist()))
-    assert_rows(
-        embedding_duplicates(table, label_col="label", block_rows=25),
-        [(n, int(row.sum()), smallest[n], n == smallest[n]) for n, row in zip(ids, linked)],
-    )
+    assert_rows(embedding_duplicates(table, label_col="label", block_rows=40), brute_force(ids, vectors, labels))
+
+
+def test_a_flood_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    dice, seats = np.random.default_rng(4), counted_seats(monkeypatch, embedding_dedup)
+    vectors = dice.normal(size=16) + dice.normal(size=(3000, 16)) * 0.02
+    result = embedding_duplicates(frame(spark, VECTORS, zip(range(3000), vectors.tolist(), [0] * 3000)), block_rows=20)
+    assert_rows(result, [(n, 2999, 0, n == 0) for n in range(3000)])
+    assert sum(seats) < 3000
+
+
+def test_a_core_ends_at_half_the_linking_angle_whatever_the_lengths(spark):
+    half = math.acos(0.98) / 2
+    rays = [(0.999, 1e200), (-0.999, 1e-200), (1.001, 1.0), (-1.001, 5.0), (0.0, 1e-320)]
+    rows = [(n, 0, [size * math.cos(at * half), size * math.sin(at * half)]) for n, (at, size) in enumerate(rays)]
+    opposed = [(5, 1, [1.0, 0.0]), (6, 1, [-1.0, 0.0])]
+    crowds = frame(spark, "member bigint, crowd bigint, vector array<double>", rows + opposed)
+    assert_rows(tight_cores(crowds, 0.98), [(0, 0), (1, 0)])
 
 
 def test_odd_vectors_link_with_nothing_and_the_very_threshold_links(spark):
