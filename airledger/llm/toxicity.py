@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from airledger.llm.batches import ChunkCoder, Coded, by_slice, structs
 from airledger.llm.frames import with_fields
 from airledger.llm.toxicity_grammar import ArcTable, Grammar, Role
-from airledger.llm.training import Adam, binary_labels, labelled_sample, sigmoid
+from airledger.llm.training import Adam, binary_labels, labelled_sample, once_per_text, sigmoid
 from airledger.operators.grouping import aggregate
 from airledger.session import checkpoint
 
@@ -150,8 +150,8 @@ class ToxicityModel:
         )
 
 
-def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that toxic texts hold far more often than chance would have it."""
+def _candidate_terms(sample: DataFrame) -> list[str]:
+    """All words and stems that toxic texts hold far more often than chance would have it."""
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_LETTERS), 0)))
     tallies = ("sum(n_toxic) AS n_toxic", "sum(n) AS n")
     held = sample.select(words.alias("term"), F.col("label").alias("n_toxic"), F.lit(1).alias("n"))
@@ -168,8 +168,8 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
         f" + (n - n_toxic) * nvl(ln(1 - n_toxic / n) - {math.log1p(-by_chance)}, 0)"
     )
     telling = whole.union(stems).where(f"n_toxic / n >= {by_chance + _MIN_PRECISION * (1 - by_chance)}")
-    rated = telling.selectExpr("term", f"{likelihood} AS likelihood").where(f"likelihood >= {_MIN_LOG_LIKELIHOOD}")
-    return [row.term for row in rated.orderBy(F.desc("likelihood"), "term").take(max_terms)]
+    evident = telling.where(f"{likelihood} >= {_MIN_LOG_LIKELIHOOD}")
+    return sorted(row.term for row in evident.select("term").collect())
 
 
 def _tuned(model: ToxicityModel, examples: pa.Table) -> ToxicityModel:
@@ -193,33 +193,43 @@ def _tuned(model: ToxicityModel, examples: pa.Table) -> ToxicityModel:
     return replace(model, weights=learned, bias=bias.item(), length_penalty=penalty.item())
 
 
+def _pruned(model: ToxicityModel, candidates: list[str]) -> ToxicityModel:
+    """The model without the candidates of weight 0, except those that exempt their words from a weighted stem."""
+    idle = {term for term in candidates if not model.weights[term]}
+    active = model.lexicon.keys() - idle
+    kept = [term for term in model.lexicon if term in active or any(f"{term[:n]}*" in active for n in _STEM_LENGTHS)]
+    lexicon, weights = ({term: entries[term] for term in kept} for entries in (model.lexicon, model.weights))
+    return replace(model, lexicon=lexicon, weights=weights)
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     start: ToxicityModel = ToxicityModel(),
     max_examples: int = 20_000,
-    max_terms: int = 2000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
     """Extend and tune a model on the whole texts of at most ``max_examples`` documents marked 1 (toxic) or 0.
 
-    At most ``max_terms`` words and stems join the lexicon as insults. Weights are fitted together, so a word that
-    only stands out because one toxic text was copied often ends up with next to none. Other labels and labels
-    without a document are ignored. With no example at all, the model stays as it was.
+    Exact copies with the same label are one example. Every word and stem that stands out in toxic texts is fitted,
+    and joins the lexicon as an insult if it earns a weight. Weights are fitted together, so a word that only stands
+    out through near copies of one toxic text ends up with next to none. Other labels and labels without a document
+    are ignored. With no example at all, the model stays as it was.
     """
-    sample = labelled_sample(docs.select(id_col, text_col), binary_labels(labels, id_col, label_col), max_examples)
-    new = [term for term in _candidate_terms(sample, max_terms) if term not in start.lexicon]
+    texts = docs.select(id_col, text_col)
+    sample = labelled_sample(texts, once_per_text(texts, binary_labels(labels, id_col, label_col)), max_examples)
+    new = [term for term in _candidate_terms(sample) if term not in start.lexicon]
     extended = replace(
         start,
         lexicon={**start.lexicon, **dict.fromkeys(new, Role.INSULT)},
         weights={**start.weights, **dict.fromkeys(new, 0.0)},
     )
     evidence = by_slice(extended.evidence, "struct<n_words: bigint, terms: array<int>, amounts: array<double>>")
-    examples = sample.select("label", F.xxhash64("*").alias("draw"), evidence("text").alias("evidence"))
+    examples = sample.select("label", F.xxhash64("label", "text").alias("draw"), evidence("text").alias("evidence"))
     examples = examples.select("label", "draw", "evidence.*").toArrow().sort_by("draw")
-    return _tuned(extended, examples) if examples.num_rows else start
+    return _pruned(_tuned(extended, examples), new) if examples.num_rows else start
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), text_col: str = "text") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.frames import beside_texts
+from airledger.operators.grouping import aggregate
 from airledger.operators.ordering import first_per_group
 from airledger.session import checkpoint
 
@@ -49,6 +50,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, per_l
     return checkpoint(texts.repartition(SAMPLE_TASKS, "doc_id").distinct().coalesce(SAMPLE_TASKS))
 
 
+def once_per_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The smallest id and the label of each group of equal texts with equal labels.
+
+    The tables are those of `labelled_sample`. Only hashes of texts are shuffled. A null text is empty, and labels
+    without a document are left out.
+    """
+    digests = docs.toDF("doc_id", "text").selectExpr("doc_id", "xxhash64(coalesce(text, '')) AS digest")
+    marked = digests.join(labels.toDF("doc_id", "label").hint("shuffle_hash"), "doc_id")
+    return checkpoint(aggregate(marked, ["digest", "label"], "min(doc_id) AS doc_id").select("doc_id", "label"))
+
+
 def binary_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     """The ids and labels of the rows labelled 0 or 1."""
     label = F.col(label_col).try_cast("int")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airledger.llm import queries
+from airledger.llm import queries, toxicity
 from airledger.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from airledger.llm.toxicity_grammar import Grammar, Role
 from tests.llm.support import cluttered, documents, keeps_clutter, prose, table_rows
@@ -70,6 +70,36 @@ def test_new_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark)
     assert [score >= queries.MIN_SCORE for score in found] == [True, True, False, True]
 
 
+def fitted(spark, toxic: list[str], clean: list[str], **options) -> ToxicityModel:
+    labels = frame(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))])
+    return fit_toxicity_model(documents(spark, enumerate(toxic + clean)), labels, **options)
+
+
+def test_copies_of_a_long_toxic_text_count_once_and_take_one_place_in_the_sample(spark):
+    toxic = [f"{prose(30, n)} zorblat" for n in range(20)] + [f"{prose(2000, seed=1000)} you idiot"]
+    clean = [prose(40, n) for n in range(100, 300)]
+    flooded = fitted(spark, toxic + toxic[-1:] * 300, clean, max_examples=len(toxic + clean))
+    assert scores(["you zorblat"], flooded)[0] > 0.5
+    single = fitted(spark, toxic, clean)
+    assert flooded.weights == pytest.approx(single.weights) and flooded.bias == pytest.approx(single.bias)
+
+
+def test_every_telling_term_is_learned_however_many_there_are(spark):
+    insults = sorted(set(prose(3000, seed=1000).split()) - set(prose(400).split()))
+    toxic = [f"{' '.join(insults[n % 100 :: 100])} {n}" for n in range(600)]
+    model = fitted(spark, toxic, [f"{prose(400)} {n}" for n in range(300)])
+    assert len(insults) > 2500 and all(model.weights.get(word, 0) > 0 for word in insults)
+
+
+def test_weightless_terms_are_dropped_unless_they_exempt_words_from_a_stem():
+    weights = {"zorbl*": 6.0, "zorblume": 0.0, "zorblen*": 0.0, "table": 0.0, "table*": 0.0}
+    model = ToxicityModel(dict.fromkeys(weights, Role.INSULT), weights=weights)
+    pruned = toxicity._pruned(model, list(weights))
+    assert list(pruned.lexicon) == ["zorbl*", "zorblume", "zorblen*"]
+    texts = ["zorblat", "zorblume", "zorblender", "table", "tables"]
+    assert scores(texts, pruned) == scores(texts, model)
+
+
 def test_odd_texts_and_abuse_at_the_end_of_a_long_one(spark):
     long = f"{prose(200_000)}. A fool, they say. You pathetic loser! You stupid idiot!"
     result = score_toxicity(cluttered(documents(spark, [(1, None), (2, ""), (3, long), (3, long), (None, "?!")])))
