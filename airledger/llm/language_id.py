@@ -5,9 +5,10 @@ and are stored side by side, one bit per language in each slot, so one probe ret
 that hold an n-gram. A text goes to the language whose bit is set most often, after allowing for false positives.
 """
 
+import math
 import unicodedata
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -76,11 +77,15 @@ def _slots(hashes: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The Bloom filters of some languages: bit ``i % 8`` of ``masks[i // 8, slot]`` belongs to language i."""
+    """The Bloom filters of some languages: bit ``i % 8`` of ``masks[i // 8, slot]`` belongs to language i.
+
+    ``usual_scores`` says what a language's own texts score, which is far below 1 if most of its n-grams are rare.
+    """
 
     languages: tuple[str, ...]
     masks: np.ndarray
     false_positive_rates: np.ndarray
+    usual_scores: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
     def holding(cls, ngrams: Mapping[str, np.ndarray]) -> "LanguageFilters":
@@ -142,11 +147,13 @@ def fit_language_filters(
     totals = broadcast_if_small(aggregate(counts, ["label"], "sum(n) AS total"))
     common = counts.join(totals, "label").selectExpr("*", "n / total AS share").where(f"share >= {_MIN_SHARE}")
     rivalled = common.selectExpr("*", "max(share) OVER (PARTITION BY ngram) AS highest")
-    typical = rivalled.where(f"share * {_MAX_RIVALRY} >= highest").select("label", "ngram").toArrow()
+    # An occurrence adds to the usual score if its n-gram is common even without it, as it must be for a new text.
+    usual = f"if(greatest(n - 1, 1) / total >= {_MIN_SHARE}, share, 0) AS usual"
+    typical = rivalled.where(f"share * {_MAX_RIVALRY} >= highest").selectExpr("label", "ngram", usual).toArrow()
     languages = [row.label for row in sorted(totals.collect(), key=lambda row: (-row.total, row.label))]
-    return LanguageFilters.holding(
-        {label: typical["ngram"].filter(pc.equal(typical["label"], label)).to_numpy() for label in languages}
-    )
+    held = {label: typical.filter(pc.equal(typical["label"], label)) for label in languages}
+    filters = LanguageFilters.holding({label: own["ngram"].to_numpy() for label, own in held.items()})
+    return replace(filters, usual_scores={label: math.fsum(own["usual"].to_numpy()) for label, own in held.items()})
 
 
 def _verdict(filters: LanguageFilters, text_col: str) -> Column:
@@ -167,8 +174,14 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text_col: str =
 def keep_identified(
     docs: DataFrame, filters: LanguageFilters, min_score: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
-    """The documents that are mostly in one known language, unchanged. Filters that know none reject nothing."""
+    """The documents that are mostly in one known language, unchanged. Filters that know none reject nothing.
+
+    ``min_score`` is a share of what the language's own texts score, so n-grams that are too rare for its filter don't
+    count against a text. For a language without a usual score, it is a share of all the text's n-grams.
+    """
     if not filters.languages:
         return docs
     verdict = _verdict(filters, text_col)
-    return docs.where((verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= min_score))
+    bars = [min_score * (filters.usual_scores.get(language) or 1.0) for language in filters.languages]
+    bar = F.map_from_arrays(F.lit(list(filters.languages)), F.lit(bars))[verdict["lang_pred"]]
+    return docs.where((verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= bar))

@@ -59,6 +59,23 @@ def test_odd_texts_and_the_end_of_a_long_one(spark, filters):
     assert rows_of(kept, "doc_id") == [(4,), (5,), (6,)] and kept.columns == docs.columns
 
 
+def test_a_language_of_mostly_rare_ngrams_is_held_to_its_own_usual_score(spark):
+    # A made-up language of 3,000 signs without spaces: a few common words among ever new ones.
+    def write(seed: int) -> str:
+        dice = np.random.default_rng(seed)
+        common = 4 * dice.integers(50, size=(200, 1)) + np.arange(4)
+        return "".join(map(chr, 0x5000 + np.hstack([common, dice.integers(3000, size=(200, 3))]).ravel()))
+
+    rows = [(n, write(n), "wide", None, None) for n in range(100)] + [(100, speak("l0", 3000), "l0", None, None)]
+    learned = fit_language_filters(frame(spark, DOCUMENTS, rows))
+    clean = [write(1000), write(1001), speak("l0", 50, seed=1)]
+    foreign = [prose(300), f"{write(1002)[:200]} {prose(300)}", f"{speak('l0', 100)} {prose(200)}", None]
+    docs = documents(spark, enumerate(clean + foreign))
+    found = rows_of(identify_language(docs, learned), "doc_id", "lang_pred", "score")
+    assert all(language == "wide" and score < 0.3 for _, language, score in found[:2])
+    assert rows_of(keep_identified(docs, learned), "doc_id") == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("window_chars", [1, 2, 7, 100])
 def test_windows_neither_lose_nor_repeat_an_ngram(filters, monkeypatch, window_chars):
     texts = pa.array([speak("l1", 30), None, "", "x", f"{speak('l2', 9)}, {speak('l9', 20).replace(' ', '')}"])
