@@ -5,23 +5,28 @@ is the sum of its own index vector, that of its shape, and its context vector, w
 the words seen beside it. Shapes let the model judge words that it has never met.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import Words, by_slice, flat_bytes, scramble, slice_bounds
-from airledger.llm.training import Adam, binary_labels, labelled_sample, sigmoid
+from airledger.llm.batches import BATCH_DEFAULTS, Words, binaries, by_slice, flat_bytes, scramble, slice_bounds
+from airledger.llm.training import SAMPLE_TASKS, Adam, binary_labels, labelled_sample, sigmoid
 from airledger.operators.grouping import aggregate
+from airledger.session import apply_defaults
 
 DIMENSIONS = 256
 
+# Context vectors are unpacked for so many words at a time, which bounds a task's memory.
+BLOCK_WORDS = 1024
+
 _NON_ZEROS = 4
-_CONTEXT_WORDS = 1024
+_ENTRY = np.dtype([("axis", "u1"), ("amount", "i1")])
+_MAX_AMOUNT = 127
 _HIDDEN_UNITS = 32
 _TRAINING_STEPS = 1500
 _BATCH_ROWS = 128
@@ -36,11 +41,16 @@ _KIND_OF_BYTE = np.array(
 )
 
 
+def _signed_places(hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """Each non-zero of the hashes' index vectors in turn. Nine bits of a hash give one place and sign."""
+    return (hashes.view(np.int64) >> 16 * part & 2 * DIMENSIONS - 1 for part in range(_NON_ZEROS))
+
+
 def _sum_index_vectors(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
-    """Add the unit index vector of each hash to its row. Nine bits of a hash give one place and sign."""
+    """Add the unit index vector of each hash to its row."""
     sums, width = np.zeros((n_rows, DIMENSIONS)), 2 * DIMENSIONS
-    for part in range(_NON_ZEROS):
-        signed_places = rows * width + (hashes.view(np.int64) >> 16 * part & width - 1)
+    for part in _signed_places(hashes):
+        signed_places = rows * width + part
         counts = np.bincount(signed_places, minlength=n_rows * width).reshape(n_rows, 2, DIMENSIONS)
         sums += counts[:, 0] - counts[:, 1]
     return sums / np.sqrt(_NON_ZEROS)
@@ -56,25 +66,52 @@ def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
 def _places(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which hashes a sorted vocabulary holds, and where."""
     places = np.searchsorted(vocabulary, hashes)
-    return np.append(vocabulary, np.uint64(0))[places] == hashes, places
+    known = places < len(vocabulary)
+    known[known] = vocabulary[places[known]] == hashes[known]
+    return known, places
 
 
 @dataclass(frozen=True)
 class WordSpace:
-    """The sorted hashes of the most frequent words, and their context vectors. Other words have none."""
+    """The sorted hashes of all words learned from, and their context vectors as whole amounts along axes."""
 
     vocabulary: np.ndarray
-    contexts: np.ndarray
+    norms: np.ndarray  # the length of each context vector
+    bounds: np.ndarray  # the axes and amounts of word i are bounds[i] to bounds[i + 1]
+    axes: np.ndarray
+    amounts: np.ndarray
+
+    def __getstate__(self) -> dict:
+        """Every executor stores a copy, so it travels compressed, with the small steps between axes in their place."""
+        arrays = vars(self) | {"axes": np.diff(self.axes, prepend=np.uint8(0))}
+        return {name: (zlib.compress(array.tobytes(), 1), array.dtype) for name, array in arrays.items()}
+
+    def __setstate__(self, state: dict) -> None:
+        arrays = {name: np.frombuffer(zlib.decompress(packed), dtype) for name, (packed, dtype) in state.items()}
+        vars(self).update(arrays, axes=np.cumsum(arrays["axes"], dtype=np.uint8))
+
+    def _sum_contexts(self, hashes: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
+        known, places = _places(self.vocabulary, hashes)
+        pairs, counts = np.unique(owners[known] << 32 | places[known], return_counts=True)
+        sums = np.zeros((n_texts, DIMENSIONS))
+        for start in range(0, len(pairs), BLOCK_WORDS):
+            texts, words = np.divmod(pairs[start : start + BLOCK_WORDS], 2**32)
+            sizes = self.bounds[words + 1] - self.bounds[words]
+            entries = np.repeat(self.bounds[words + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            cells = np.repeat((texts - texts[0]) * DIMENSIONS, sizes) + self.axes.take(entries)
+            scales = counts[start : start + BLOCK_WORDS] / np.maximum(self.norms[words], 1)
+            amounts = np.repeat(scales, sizes) * self.amounts.take(entries)
+            touched = sums[texts[0] : texts[-1] + 1]
+            touched += np.bincount(cells, amounts, touched.size).reshape(touched.shape)
+        return sums
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """The mean of each text's word vectors, then how alike two of its words are, and a measure of its length."""
         words, n_texts = Words.of(texts), len(texts)
         hashes, owners, n_words = words.hashes(), words.owners(), np.diff(words.bounds)[:, None]
-        known, places = _places(self.vocabulary, hashes)
-        shape = (n_texts, len(self.vocabulary))
-        counts = np.bincount(owners[known] * shape[1] + places[known], minlength=shape[0] * shape[1]).reshape(shape)
         own = _sum_index_vectors(hashes, owners, n_texts)
-        sums = own + _sum_index_vectors(_shapes(words, hashes), owners, n_texts) + counts @ self.contexts
+        sums = own + _sum_index_vectors(_shapes(words, hashes), owners, n_texts)
+        sums += self._sum_contexts(hashes, owners, n_texts)
         likeness = ((own**2).sum(axis=1, keepdims=True) - n_words) / np.maximum(n_words**2, 1)
         return np.hstack([sums / np.maximum(n_words, 1), likeness, np.log1p(n_words) / 20])
 
@@ -84,31 +121,51 @@ def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
         yield from (Words.of(batch["text"][start:stop]) for start, stop in slice_bounds(batch["text"]))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _word_slices(batches):
-        word, n = np.unique(words.hashes(), return_counts=True)
-        yield pa.record_batch({"word": word.view(np.int64), "n": n})
+def _sparse(rows: np.ndarray, axes: np.ndarray, sums: np.ndarray, n_rows: int) -> pa.Array:
+    """The entries of each row, from non-zero whole sums in the order of rows. A large sum takes several entries."""
+    parts = (np.abs(sums) - 1) // _MAX_AMOUNT + 1
+    full = np.sign(sums) * _MAX_AMOUNT
+    entries = np.empty(parts.sum(), _ENTRY)
+    entries["axis"], entries["amount"] = np.repeat(axes, parts), np.repeat(full, parts)
+    entries["amount"][np.cumsum(parts) - 1] = sums - full * (parts - 1)
+    return binaries(entries, np.searchsorted(np.repeat(rows, parts), np.arange(n_rows + 1)))
 
 
-def _sum_contexts(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros((len(vocabulary), DIMENSIONS))
+def _partial_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per slice and word, however common, with the index vectors of its neighbours there."""
+    width = 2 * DIMENSIONS
     for words in _word_slices(batches):
         hashes, owners = words.hashes(), words.owners()
-        known, places = _places(vocabulary, hashes)
+        distinct, numbers = np.unique(hashes, return_inverse=True)
         firsts = np.flatnonzero(owners[:-1] == owners[1:])
-        for word, beside in ((firsts, firsts + 1), (firsts + 1, firsts)):
-            sums += _sum_index_vectors(hashes[beside[known[word]]], places[word[known[word]]], len(vocabulary))
-    yield pa.record_batch({"sums": [sums.astype(np.float32).tobytes()]})
+        rows, beside = numbers[np.r_[firsts, firsts + 1]], hashes[np.r_[firsts + 1, firsts]]
+        cells, n = np.unique([rows * width + part for part in _signed_places(beside)], return_counts=True)
+        part = _sparse(cells // width, cells % DIMENSIONS, np.where(cells & DIMENSIONS, -n, n), len(distinct))
+        yield pa.record_batch({"word": distinct.view(np.int64), "part": part})
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's context vector and its length, from all its parts."""
+    for block in (batch.slice(at, BLOCK_WORDS) for batch in batches for at in range(0, len(batch), BLOCK_WORDS)):
+        data, edges = flat_bytes(block["parts"].flatten())
+        owners = np.repeat(np.arange(len(block)), block["parts"].value_lengths().to_numpy())
+        entries, rows = data.view(_ENTRY), np.repeat(owners, np.diff(edges) // _ENTRY.itemsize)
+        sums = np.bincount(rows * DIMENSIONS + entries["axis"], entries["amount"], len(block) * DIMENSIONS)
+        sums = sums.astype(np.int64).reshape(len(block), DIMENSIONS)
+        context = _sparse(*np.nonzero(sums), sums[sums != 0], len(block))
+        yield pa.record_batch({"word": block["word"], "norm": np.linalg.norm(sums, axis=1), "context": context})
 
 
 def _learn_word_space(texts: DataFrame) -> WordSpace:
-    counts = aggregate(texts.mapInArrow(_count_words, "word bigint, n bigint"), ["word"], "sum(n) AS n")
-    frequent = counts.orderBy(F.desc("n"), "word").take(_CONTEXT_WORDS)
-    vocabulary = np.sort(np.array([row.word for row in frequent], np.int64).view(np.uint64))
-    contexts = np.zeros((len(vocabulary), DIMENSIONS))
-    for task in texts.mapInArrow(partial(_sum_contexts, vocabulary=vocabulary), "sums binary").collect():
-        contexts += np.frombuffer(task.sums, np.float32).reshape(contexts.shape)
-    return WordSpace(vocabulary, contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1))
+    apply_defaults(texts.sparkSession, BATCH_DEFAULTS)
+    parts = texts.mapInArrow(_partial_contexts, "word bigint, part binary").repartition(SAMPLE_TASKS, "word")
+    gathered = aggregate(parts, ["word"], "collect_list(part) AS parts")
+    learned = gathered.mapInArrow(_whole_contexts, "word bigint, norm double, context binary").toArrow()
+    words = learned["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    data, edges = flat_bytes(learned["context"].combine_chunks().take(order))
+    axes, amounts = (data.view(_ENTRY)[name].copy() for name in _ENTRY.names)
+    return WordSpace(words[order], learned["norm"].to_numpy()[order], edges // _ENTRY.itemsize, axes, amounts)
 
 
 @dataclass(frozen=True)
@@ -161,7 +218,7 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Everything that scoring a text takes: about 2 MB, whatever it was learned from."""
+    """Everything that scoring a text takes: some 40 bytes for a word seen once, and 500 or more for a common one."""
 
     space: WordSpace
     network: Network

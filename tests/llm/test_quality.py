@@ -1,3 +1,4 @@
+import pickle
 import zlib
 
 import numpy as np
@@ -5,10 +6,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from airledger.llm import queries
+from airledger.llm import quality, queries
+from airledger.llm.batches import Words
 from airledger.llm.quality import best_temperature, fit_quality_model, keep_good, score_quality, train_network
 from airledger.llm.training import labelled_sample, sigmoid
-from tests.llm.support import cluttered, documents, keeps_clutter, table_rows
+from tests.llm.support import cluttered, documents, keeps_clutter, prose, table_rows
 from tests.support import frame, rows_of
 
 LABELS = "doc_id bigint, quality int"
@@ -54,6 +56,30 @@ def test_without_usable_labels_every_text_scores_a_half(spark):
     assert score_quality(documents(spark, []), blank).isEmpty()
 
 
+def test_every_word_has_the_context_vector_of_all_its_neighbours(spark):
+    texts = [f"{prose(1500, n % 3)} {prose(50, 100 + n)}" for n in range(9)] + ["alone", "", "to and fro " * 1000]
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(len(texts))])
+    space = pickle.loads(pickle.dumps(fit_quality_model(documents(spark, enumerate(texts)), labels))).space
+
+    words = Words.of(pa.array(texts))
+    hashes, owners = words.hashes(), words.owners()
+    distinct, numbers = np.unique(hashes, return_inverse=True)
+    assert len(space.vocabulary) == len(distinct) > 4000
+
+    own, shapes = (
+        quality._sum_index_vectors(each, np.arange(len(hashes)), len(hashes))
+        for each in (hashes, quality._shapes(words, hashes))
+    )
+    contexts = np.zeros((len(distinct), quality.DIMENSIONS))
+    for first in np.flatnonzero(owners[:-1] == owners[1:]):
+        contexts[numbers[first]] += own[first + 1]
+        contexts[numbers[first + 1]] += own[first]
+    contexts /= np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1e-9)
+    vectors = own + shapes + contexts[numbers]
+    expected = [vectors[owners == n].sum(axis=0) / max(len(text.split()), 1) for n, text in enumerate(texts)]
+    assert space.pool(pa.array(texts))[:, : quality.DIMENSIONS] == pytest.approx(np.array(expected), abs=1e-12)
+
+
 def test_the_hidden_layer_learns_what_no_line_separates():
     points = np.random.default_rng(1).normal(size=(2000, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(int)
