@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airledger.functions.html import resolve_url
+from airledger.operators.joins import payload_join
 from airledger.session import checkpoint
 from airledger.sources import links, xls
 from airledger.sources.export_form import Form
@@ -32,7 +33,7 @@ def _download(results: DataFrame, fetch: Responder, folder: str) -> DataFrame:
     responses = fetch(results.where("download_url IS NOT NULL").selectExpr("download_url AS url"))
     responses = responses.withColumnRenamed("url", "download_url")
     workbooks = responses.where(f"{SUCCEEDED} AND startswith(binary(body), X'{xls.SIGNATURE.hex()}')")
-    delivered = results.join(workbooks, "download_url").selectExpr(
+    delivered = payload_join(results, workbooks, "download_url").selectExpr(
         *_EXPORT,
         f"{name_within(folder, 'file_path')} AS file_name",
         "bigint(octet_length(body)) AS n_bytes",

@@ -13,6 +13,7 @@ from airledger.functions.literals import texts
 from airledger.functions.numbers import format_report
 from airledger.networks import NSW, NSW_FURTHER_MEASURES, REPORT_YEARS, Measure, Network
 from airledger.operators import climate, summary, wind
+from airledger.operators.joins import payload_join
 from airledger.operators.normalize import calendar_parts, to_readings, unreadable_rows, with_timestamp
 from airledger.session import checkpoint, concurrently
 from airledger.sources import workbooks as source
@@ -40,7 +41,7 @@ def _run_on_books(
     skipped = source.manifest_states(manifest, opened(workbooks)).where("state != 'ok'").drop("n_rows")
     result, _ = concurrently(
         stations.sparkSession,
-        lambda: job(opened(manifest.join(workbooks, "file_path"))),
+        lambda: job(opened(payload_join(manifest, workbooks, "file_path"))),
         lambda: save_table(skipped, f"{output}/skipped_workbooks"),
     )
     return result

@@ -76,6 +76,7 @@ def recorded_form(posts: DataFrame) -> Form:
         "* EXCEPT (quantities)", "sort_array(array_distinct(quantities)) AS quantities", f"{SUCCEEDED} AS succeeded"
     )
     best = latest_per_key(answers, posted, ["succeeded", "posted_at", "post_id"])
-    return lambda requests: requests.join(best, posted).selectExpr(
+    # Neither side is fit to broadcast: pages and requests are both many times the size of the tables they come from.
+    return lambda requests: requests.hint("shuffle_hash").join(best, posted).selectExpr(
         "station_id", "year", "string(NULL) AS result_url", "http_status", "body"
     )

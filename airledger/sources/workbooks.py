@@ -101,7 +101,8 @@ def refuse_collisions(books: DataFrame, network: Network) -> DataFrame:
 def manifest_states(manifest: DataFrame, books: DataFrame) -> DataFrame:
     """Each wanted workbook's ``state`` among some `data_sheets`, or ``absent``, and its number of rows."""
     found = books.selectExpr("file_path", "state", "if(state = 'ok', size(data_rows), NULL) AS n_rows")
-    return manifest.join(found, "file_path", "left").selectExpr(
+    # Spark underrates the size of decoded files, and would broadcast a row for each however many there are.
+    return manifest.join(found.hint("shuffle_hash"), "file_path", "left").selectExpr(
         "station_id", "year", "file_path", "coalesce(state, 'absent') AS state", "n_rows"
     )
 
