@@ -1,19 +1,26 @@
 """What the loads hold in memory. All files, pages and readings are made up for the tests."""
 
+import uuid
+from contextlib import ExitStack
+
 import pytest
 
 from airledger.jobs import exports
 from airledger.jobs import workbooks as jobs
 from airledger.operators import joins
+from airledger.plans import loads
+from airledger.session import temporary_defaults
 from airledger.sources import export_form, web, workbooks
+from airledger.sources.store import write_observations
 from airledger.sources.tables import read_table
 from tests.awkward import NOW, write_tables
-from tests.support import at, rows_of
+from tests.support import at, line, rows_of, stored
 from tests.xls_files import xls_file
 
 BOOK = xls_file({"worksheet1": [[], [], ["Date", "Time", "OSIER PARK WSP"], ["31/12/2019", "24:00", 2.5]]})
 STATIONS = [(n, f"OsierPark{n}", "nsw", None, "/books/") for n in range(1, 1001)]
 YEARS = (2019, 2020)
+DECADES = range(1995, 2025)
 
 
 def broadcast_columns(rows) -> set[str]:
@@ -33,6 +40,30 @@ def rows_given_to(monkeypatch, module, name: str) -> list:
     return given
 
 
+def memory_of_writes(spark, n_rows: int, action) -> list[int]:
+    """For each stage of an action that writes so many rows, the bytes that its tasks took to sort or group them."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    tracker = core.statusTracker()
+    ids = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    stages = (core.statusStore().lastStageAttempt(stage) for stage in ids)
+    return [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == n_rows]
+
+
+@pytest.fixture
+def long_record(tmp_path) -> str:
+    """A data folder with two qld readings a year, out of order."""
+    lines = [line(f"{year}-03-01 0{hour}:00", pm10=10.0 * hour) for hour in (1, 2) for year in DECADES]
+    write_tables(tmp_path, {"qld_hourly": lines})
+    return str(tmp_path)
+
+
 @pytest.fixture(params=["few", "many"])
 def stations(request, spark, tmp_path, monkeypatch):
     """Stations whose list of files passes the size check for a broadcast, and then the same ones failing it."""
@@ -69,3 +100,28 @@ def test_decoded_workbooks_are_never_broadcast(stations, tmp_path, output, monke
 
     assert rows_of(loaded, "station_id", "ts", "wind_speed_kmh") == [(1, at("2020-01-01"), 9.0)]
     assert [broadcast_columns(rows) & {"sheets", "state"} for rows in readings + reports] == [set()] * 3
+
+
+def test_wrangled_readings_are_split_by_year_without_being_held(spark, long_record, output):
+    held = memory_of_writes(spark, 2 * len(DECADES), lambda: loads.qld_wrangle(spark, long_record, output=output))
+
+    readings = stored(spark, output, "readings")
+    assert held == [0]
+    assert rows_of(readings, "year", "pm10") == [(year, value) for year in DECADES for value in (10.0, 20.0)]
+    assert sorted(path.split("/")[-2] for path in readings.inputFiles()) == [f"year={year}" for year in DECADES]
+
+
+def test_more_years_than_open_files_are_all_stored(spark, output):
+    readings = spark.range(0, 140, 1, 1).selectExpr("id", "int(1950 + id % 70) AS year")
+    assert rows_of(write_observations(readings, output)) == rows_of(readings)
+
+
+def test_a_temporary_default_lasts_until_its_last_user_ends(spark):
+    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    settings, defaults = spark.conf.getAll, {chosen: "3", left_open: "32m"}
+    with ExitStack() as first:
+        first.enter_context(temporary_defaults(spark, defaults))
+        with temporary_defaults(spark, defaults):
+            first.close()
+            assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("8", "32m")
+    assert spark.conf.getAll == settings
