@@ -10,7 +10,7 @@ from airledger.jobs import study
 from airledger.networks import NSW, QLD, Network, network_named
 from airledger.plans import loads
 from airledger.plans.inputs import POLLUTANT_GROUPS, each_network, readings, valued_readings
-from airledger.session import concurrently, new_folder
+from airledger.session import READING_SCAN_DEFAULTS, concurrently, new_folder, temporary_defaults
 from airledger.sources.store import Table
 from airledger.sources.tables import configured_limits
 
@@ -49,5 +49,7 @@ def station_study_report(
     chosen = [
         replace(network_named(each), limits=criteria[each]).with_limits(limits) for each in dict.fromkeys(networks)
     ]
-    reports = concurrently(spark, *(partial(report, network) for network in chosen))
+    # A task that merges copies or sums days holds an entry for many of the rows it scans.
+    with temporary_defaults(spark, READING_SCAN_DEFAULTS):
+        reports = concurrently(spark, *(partial(report, network) for network in chosen))
     return each_network(dict(zip(chosen, reports)).get, chosen)

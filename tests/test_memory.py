@@ -5,10 +5,10 @@ from contextlib import ExitStack
 
 import pytest
 
-from airledger.jobs import exports
+from airledger.jobs import exports, wrangle
 from airledger.jobs import workbooks as jobs
 from airledger.operators import joins
-from airledger.plans import loads
+from airledger.plans import loads, studies
 from airledger.session import temporary_defaults
 from airledger.sources import export_form, web, workbooks
 from airledger.sources.store import write_observations
@@ -52,7 +52,7 @@ def memory_of_writes(spark, n_rows: int, action) -> list[int]:
     core.listenerBus().waitUntilEmpty()
     tracker = core.statusTracker()
     ids = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
-    stages = (core.statusStore().lastStageAttempt(stage) for stage in ids)
+    stages = (core.statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage).isDefined())
     return [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == n_rows]
 
 
@@ -125,3 +125,21 @@ def test_a_temporary_default_lasts_until_its_last_user_ends(spark):
             first.close()
             assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("8", "32m")
     assert spark.conf.getAll == settings
+
+
+def test_a_study_stores_its_readings_from_small_splits_without_holding_them(spark, long_record, output, monkeypatch):
+    settings, splits = spark.conf.getAll, []
+
+    def write(readings, path):
+        splits.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return write_observations(readings, path)
+
+    monkeypatch.setattr(wrangle, "write_observations", write)
+    held = memory_of_writes(
+        spark, 2 * len(DECADES), lambda: studies.station_study_report(spark, long_record, ["qld"], output=output)
+    )
+
+    assert (held, splits) == ([0], ["32m"])
+    assert spark.conf.getAll == settings
+    statistics = stored(spark, output, "study/qld/statistics")
+    assert rows_of(statistics, "year", "annual_mean", "hourly_max") == [(year, 15.0, 20.0) for year in DECADES]
